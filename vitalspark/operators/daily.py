@@ -61,10 +61,11 @@ def cycle_spine(records: DataFrame) -> DataFrame:
 
 def _join_nights(records: DataFrame, sleep_columns: Sequence[str], how: str) -> DataFrame:
     """Join cycles to the winning recovery and sleep of each cycle id or, lacking that, match date."""
-    contenders = records.where("endpoint IN ('recovery', 'sleep')").selectExpr(
+    placed = "cycle_id IS NOT NULL OR match_date IS NOT NULL"
+    contenders = records.where(f"endpoint IN ('recovery', 'sleep') AND ({placed})").selectExpr(
         "user_id",
         "match_date",
-        f"{slot('cycle_id', 'match_date', 'seq')} AS slot",
+        f"{slot('cycle_id', 'match_date')} AS slot",
         *(
             f"IF(endpoint = '{name}', struct({listed(rank)}, struct({listed(columns)}) AS shown), NULL) AS {name}"
             for name, rank, columns in (

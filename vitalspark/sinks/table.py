@@ -112,8 +112,11 @@ class Table:
         stamped = schemas.struct(schema, commit=schemas.STRING)
         if not folders:
             return conform_schema(self.spark.range(0).drop("id"), stamped)
-        rows = reader.schema(stamped).load(list(folders))
-        return rows.select(*stamped.names) if self.partition_by else rows
+        if not self.partition_by:
+            return reader.schema(stamped).load(list(folders))
+        # Without rows a partitioned write leaves no files, and so no partition columns to discover.
+        in_files = StructType([field for field in schema if field.name not in self.partition_by])
+        return conform_schema(reader.schema(in_files).load(list(folders)), stamped.toNullable())
 
 
 class KeyedTable(Table):
