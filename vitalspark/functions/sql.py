@@ -22,8 +22,8 @@ def identifier(name: str) -> str:
 
 
 def string_literal(text: str) -> str:
-    """``text`` as a quoted string."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """``text`` as a quoted string. Dollars are escaped too, or Spark would substitute ``${name}``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\044") + "'"
 
 
 def string_list(texts: Iterable[str]) -> str:

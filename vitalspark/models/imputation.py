@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalspark.functions.sql import double_literal, exprs
-from vitalspark.operators.trends import over_dates
+from vitalspark.functions.sql import double_literal, exprs, listed
 from vitalspark.session import materialize
 
 NIGHT_METRICS = ("recovery_score", "hrv_rmssd_milli", "resting_hr", "sleep_asleep_hours_est", "resp_rate")
@@ -18,8 +17,9 @@ _PEER_BAND = "IF(usual_hr IS NULL, 0, floor(least(greatest(usual_hr, 36), 129) /
 # A user's own mean and that of their peers weigh the same once the user has this many values.
 _PEER_WEIGHT = 1
 
-_NEARBY = over_dates("2 PRECEDING AND 2 FOLLOWING")
-_ADJACENT = over_dates("1 PRECEDING AND 1 FOLLOWING")
+# The rows on either side that inform a day. Their weight halves with each day of distance.
+_NEIGHBOURS = (-2, -1, 1, 2)
+
 _USER = "OVER (PARTITION BY user_id)"
 
 
@@ -44,19 +44,18 @@ def impute_vitals(days: DataFrame, metrics: Sequence[str] = NIGHT_METRICS) -> Da
 
 def _describe_days(days: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Add the peer band and, per metric, the user's count and mean and the mean of the nearby days."""
-
-    def around(term: str) -> str:
-        # Adjacent days lie in both windows and so count double; the day itself is taken out of both.
-        return f"(sum({term}) {_NEARBY} + sum({term}) {_ADJACENT} - 2 * {term})"
-
-    columns = [f"avg(cycle_avg_hr) {_USER} AS usual_hr"]
+    around = [
+        f"lead(struct(date, {listed(metrics)}), {offset}) OVER (PARTITION BY user_id ORDER BY date) AS near{i}"
+        for i, offset in enumerate(_NEIGHBOURS)
+    ]
+    weights = [f"pow(0.5D, abs(datediff(near{i}.date, date))) AS weight{i}" for i in range(len(around))]
+    usual, columns = [f"avg(cycle_avg_hr) {_USER} AS usual_hr"], [f"{_PEER_BAND} AS band"]
     for name in metrics:
-        columns += [
-            f"count({name}) {_USER} AS count_{name}",
-            f"avg({name}) {_USER} AS mean_{name}",
-            f"try_divide({around(f'coalesce({name}, 0)')}, {around(f'int({name} IS NOT NULL)')}) AS near_{name}",
-        ]
-    return days.selectExpr("*", *columns).selectExpr("*", f"{_PEER_BAND} AS band")
+        total = " + ".join(f"coalesce(near{i}.{name} * weight{i}, 0)" for i in range(len(around)))
+        weight = " + ".join(f"IF(near{i}.{name} IS NULL, 0, weight{i})" for i in range(len(around)))
+        usual += [f"count({name}) {_USER} AS count_{name}", f"avg({name}) {_USER} AS mean_{name}"]
+        columns += [f"count_{name}", f"mean_{name}", f"try_divide({total}, {weight}) AS near_{name}"]
+    return days.selectExpr("*", *around, *usual).selectExpr("*", *weights).selectExpr(*days.columns, *columns)
 
 
 def _describe_peers(described: DataFrame, metrics: Sequence[str]) -> DataFrame:

@@ -14,6 +14,10 @@ from vitalspark.functions.times import TimeLike, time_literal
 from vitalspark.operators.landed import SLEEP_NEEDS, STAGE_HOURS, current_records
 
 DAY_KEY = ("user_id", "date")
+CYCLE_KEY = ("user_id", "cycle_id")
+
+# The records of a night belong to a cycle by its id, whereas workouts belong to a date.
+IS_NIGHT = "(endpoint IN ('recovery', 'sleep'))"
 
 # Where several compete, the greatest in these terms wins and nulls lose: the newest recovery, and a
 # night before a nap, then the latest sleep (not the longest).
@@ -22,6 +26,7 @@ SLEEP_RANK = ("(NOT nap)", "start_at", "seq")
 
 RECOVERY_COLUMNS = (*schemas.RECOVERY_METRICS, "score_user_calibrating")
 SLEEP_COLUMNS = (*schemas.SLEEP_METRICS, "sleep_asleep_hours_est")
+CYCLE_DETAIL = ("end_at AS cycle_end", "timezone_offset", "score_state AS cycle_score_state")
 SLEEP_DETAIL = (
     "start_at AS sleep_start",
     "end_at AS sleep_end",
@@ -32,6 +37,16 @@ SLEEP_DETAIL = (
     *STAGE_HOURS,
     "sleep_asleep_hours_est",
 )
+WORKOUT_COLUMNS = ("workout_minutes", "workout_strain", "workout_kj", "workout_avg_hr", "workout_max_hr")
+
+# The columns of a record that the daily table is made of.
+DAILY_INPUTS = (
+    *("user_id", "endpoint", "seq", "cycle_id", "match_date", "date", "start_at", "created_at", "nap"),
+    *schemas.CYCLE_METRICS,
+    *RECOVERY_COLUMNS,
+    *SLEEP_COLUMNS,
+    *WORKOUT_COLUMNS,
+)
 
 RESTATED_METRICS = (*schemas.TREND_METRICS, "workout_count")
 
@@ -44,25 +59,16 @@ def slot(cycle_id: str = "NULL", day: str = "NULL", seq: str = "NULL") -> str:
     return f"coalesce({cycle_id} || '/cycle', string({day}) || '/date', string({seq}) || '/row')"
 
 
-def cycle_spine(records: DataFrame) -> DataFrame:
+def cycle_spine(records: DataFrame, detail: Sequence[str] = CYCLE_DETAIL) -> DataFrame:
     """One row per cycle with its own fields, the base that everything else is attached to."""
-    return records.where("endpoint = 'cycle'").selectExpr(
-        "seq AS cycle_seq",
-        "user_id",
-        "cycle_id",
-        "date",
-        "start_at AS cycle_start",
-        "end_at AS cycle_end",
-        "timezone_offset",
-        "score_state AS cycle_score_state",
-        *schemas.CYCLE_METRICS,
-    )
+    identity = ("seq AS cycle_seq", "user_id", "cycle_id", "date", "start_at AS cycle_start")
+    return records.where("endpoint = 'cycle'").selectExpr(*identity, *detail, *schemas.CYCLE_METRICS)
 
 
-def _join_nights(records: DataFrame, sleep_columns: Sequence[str], how: str) -> DataFrame:
+def _join_nights(cycles: DataFrame, records: DataFrame, sleep_columns: Sequence[str], how: str) -> DataFrame:
     """Join cycles to the winning recovery and sleep of each cycle id or, lacking that, match date."""
     placed = "cycle_id IS NOT NULL OR match_date IS NOT NULL"
-    contenders = records.where(f"endpoint IN ('recovery', 'sleep') AND ({placed})").selectExpr(
+    contenders = records.where(f"{IS_NIGHT} AND ({placed})").selectExpr(
         "user_id",
         "match_date",
         f"{slot('cycle_id', 'match_date')} AS slot",
@@ -77,7 +83,6 @@ def _join_nights(records: DataFrame, sleep_columns: Sequence[str], how: str) ->
     nights = contenders.groupBy("slot", "user_id").agg(
         *exprs("max(match_date) AS match_date", "max(recovery).shown AS recovery", "max(sleep).shown AS sleep")
     )
-    cycles = cycle_spine(records)
     return (
         cycles.selectExpr("*", f"{slot('cycle_id', seq='cycle_seq')} AS slot")
         .join(nights.hint("merge"), ["slot", "user_id"], how)
@@ -87,7 +92,7 @@ def _join_nights(records: DataFrame, sleep_columns: Sequence[str], how: str) ->
 
 def cycle_wide(records: DataFrame) -> DataFrame:
     """One row per cycle with its newest recovery, its main sleep and that sleep's stage hours."""
-    return _join_nights(records, SLEEP_DETAIL, "left").drop("match_date")
+    return _join_nights(cycle_spine(records), records, SLEEP_DETAIL, "left").drop("match_date")
 
 
 def collapse_daily(cycles: DataFrame) -> DataFrame:
@@ -137,7 +142,7 @@ def days_without_workouts(records: DataFrame) -> DataFrame:
     Recoveries and sleeps that carry a ``match_date`` instead of a cycle id pass the outer join alone
     and meet their cycles when the dates are collapsed.
     """
-    cycles = _join_nights(records, SLEEP_COLUMNS, "full")
+    cycles = _join_nights(cycle_spine(records, detail=()), records, SLEEP_COLUMNS, "full")
     return collapse_daily(cycles.selectExpr("* EXCEPT (date)", "coalesce(date, match_date) AS date"))
 
 

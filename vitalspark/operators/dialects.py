@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame
 from vitalspark.functions.json_text import id_value, parse_json
 from vitalspark.functions.sql import exprs, identifier, listed, once, string_list, string_literal
 from vitalspark.functions.times import parse_time
+from vitalspark.operators.daily import IS_NIGHT, daily_table
 from vitalspark.operators.landed import current_copies, identify, typed_records
-from vitalspark.operators.normalize import flatten_score
-from vitalspark.operators.payloads import json_schema, record_columns
+from vitalspark.operators.normalize import flatten_score, union_batches
+from vitalspark.operators.payloads import TIME_FIELDS, RecordReader
 from vitalspark.operators.skew import attach_summary
 from vitalspark.operators.snapshots import COLLECTION_KEY, ENTRY_KEY, parsed_records
-from vitalspark.schemas import ANY_RECORD, ENDPOINTS
+from vitalspark.schemas import ENDPOINTS, ESSENTIAL_RECORD, without
 from vitalspark.session import materialize
 
 # Candidate fields in order of preference: for the cycle key, for the date of a record without one
@@ -30,8 +31,6 @@ SLEEP_DATE_FIELDS = ("start", "end", "created_at", "updated_at", "timestamp")
 RECOVERY_RANGE_FIELDS = ("created_at", "updated_at", "timestamp")
 OTHER_RANGE_FIELDS = ("start", "end")
 
-_IS_NIGHT = "endpoint IN ('recovery', 'sleep')"
-
 
 def _field(name: str) -> str:
     return f"record.{identifier(name)}"
@@ -75,7 +74,7 @@ def _range_offer() -> str:
 
 
 def _choose(entries: DataFrame, fields: Sequence[str], offer: str, field_as: str, value_as: str) -> DataFrame:
-    nights = parsed_records(entries.where(_IS_NIGHT), listed(f"{identifier(name)} VARIANT" for name in fields))
+    nights = parsed_records(entries.where(IS_NIGHT), listed(f"{identifier(name)} VARIANT" for name in fields))
     offers = materialize(nights.selectExpr(*ENTRY_KEY, "endpoint", f"{offer} AS offer"))
     choices = offers.groupBy(*COLLECTION_KEY).agg(
         *exprs(f"min_by(offer.field, offer.rank) AS {field_as}", "count(*) AS weight")
@@ -95,79 +94,83 @@ def derive_date(entries: DataFrame) -> DataFrame:
     return _choose(entries, ("date", *SLEEP_DATE_FIELDS), _date_offer(), "date_field", "date")
 
 
-class SnapshotRecords(NamedTuple):
-    """The records read from snapshots, and the users who were left out, each with a ``reason``."""
+class SnapshotBuild(NamedTuple):
+    """A daily table built from snapshots, and the users who were left out of it, each with a ``reason``."""
 
-    records: DataFrame
+    daily: DataFrame
     rejected_users: DataFrame
 
 
-def snapshot_records(
-    entries: DataFrame,
-    *,
-    order: Sequence[str] = ("file_name", "pos"),
-    required_endpoints: Sequence[str] = ENDPOINTS,
-    ranges: DataFrame | None = None,
-) -> SnapshotRecords:
-    """Read snapshot entries as the current records for a daily build.
+def daily_from_snapshots(
+    entries: DataFrame, order: Sequence[str] = ("file_name", "pos"), ranges: DataFrame | None = None
+) -> SnapshotBuild:
+    """Build the daily table from snapshot entries, which landed in ``order``.
 
-    Users with an invalid snapshot, or without one for a required endpoint, are rejected. Where a
-    collection has no cycle key at all, its records get a ``match_date`` instead. ``order`` is the
-    landing order. ``ranges`` (``user_id``, ``range_start``, ``range_end``; a null bound is open) cuts
-    each user's records to a time range, after corrections have been applied.
+    Users with an invalid snapshot, or without one of every endpoint, are rejected. A collection that has
+    no cycle key at all is matched by date. ``ranges`` (``user_id``, ``range_start``, ``range_end``; a null
+    bound is open) cuts each user's records to a time range, after corrections have been applied.
     """
     decoded = materialize(_decode(entries, order, with_range=ranges is not None))
-    collections = _describe_collections(decoded, required_endpoints)
-    rejected = collections.where("reason IS NOT NULL").select("user_id", "reason").distinct()
-    choices = collections.selectExpr("* EXCEPT (reason)", "reason IS NULL AS accepted")
-    if ranges is not None:
-        choices = choices.join(ranges.select("user_id", "range_start", "range_end"), "user_id", "left")
-
-    rows = (
-        attach_summary(decoded.where("is_record"), choices, COLLECTION_KEY, spread_by=["seq"])
-        .where("accepted")
-        .selectExpr(
-            "*",
-            "IF(key_offer.rank = key_rank, key_offer.value, NULL) AS cycle_id",
-            "IF(key_rank IS NULL AND date_offer.rank = date_rank, date_offer.value, NULL) AS match_date",
-        )
-    )
-    current = current_copies(identify(rows))
+    collections = _describe_collections(decoded)
     if ranges is not None:
-        own_time = parse_time("IF(range_offer.rank = range_rank, range_offer.value, NULL)")
-        current = current.selectExpr("*", f"{once(own_time)} AS own_time").where(
-            "range_rank IS NULL OR"
-            " (range_start IS NULL OR own_time >= range_start) AND (range_end IS NULL OR own_time < range_end)"
-        )
-    return SnapshotRecords(typed_records(current), rejected)
+        collections = collections.join(ranges.select("user_id", "range_start", "range_end"), "user_id", "left")
+    collections = materialize(collections)
+
+    rows = decoded.where("is_record")
+    if ranges is None:
+        nights = _apply_choices(rows.where(IS_NIGHT), collections)
+        current = current_copies(identify(union_batches([nights, rows.where(f"NOT {IS_NIGHT}")])))
+    else:
+        current = _cut_to_range(current_copies(identify(_apply_choices(rows, collections))))
+    rejected = collections.where("reason IS NOT NULL").select("user_id", "reason")
+    return SnapshotBuild(daily_table(typed_records(current)).join(rejected, "user_id", "anti"), rejected)
 
 
 def _decode(entries: DataFrame, order: Sequence[str], with_range: bool) -> DataFrame:
-    fields = json_schema(ANY_RECORD, (*CYCLE_KEY_FIELDS, "date", "timestamp"))
-    parsed = entries.selectExpr("*", f"{once(parse_json('record_json', fields))} AS record")
+    """Flat rows, each with what it offers as its cycle key, date and time."""
+    fields = (*CYCLE_KEY_FIELDS, "date", "timestamp", *(TIME_FIELDS if with_range else ()))
+    reader = RecordReader(without(ESSENTIAL_RECORD, "cycle_id"), fields)
     keyless = " AND ".join(f"{_field(name)} IS NULL" for name in CYCLE_KEY_FIELDS)
+    parsed = entries.selectExpr("*", f"{once(parse_json('record_json', reader.ddl()))} AS record")
     columns = parsed.selectExpr(
         *COLLECTION_KEY,
         f"struct({listed(order)}) AS seq",
         "record_json IS NOT NULL AS is_record",
         "concat(file_name, ': ', problem) AS problem",
-        f"IF({_IS_NIGHT}, {_key_offer()}, NULL) AS key_offer",
-        f"IF({_IS_NIGHT} AND {keyless}, {_date_offer()}, NULL) AS date_offer",
+        f"IF({IS_NIGHT}, {_key_offer()}, NULL) AS key_offer",
+        f"IF({IS_NIGHT} AND {keyless}, {_date_offer()}, NULL) AS date_offer",
         f"IF({with_range}, {_range_offer()}, NULL) AS range_offer",
-        *record_columns(ANY_RECORD, "record"),
+        *reader.columns(),
     )
-    return flatten_score(columns.drop("cycle_id"))
+    return flatten_score(columns)
+
+
+def _apply_choices(rows: DataFrame, collections: DataFrame) -> DataFrame:
+    return attach_summary(rows, collections.drop("reason"), COLLECTION_KEY, spread_by=["seq"]).selectExpr(
+        "*",
+        "IF(key_offer.rank = key_rank, key_offer.value, NULL) AS cycle_id",
+        "IF(key_rank IS NULL AND date_offer.rank = date_rank, date_offer.value, NULL) AS match_date",
+    )
+
+
+def _cut_to_range(rows: DataFrame) -> DataFrame:
+    """A collection without any time field passes whole."""
+    own_time = parse_time("IF(range_offer.rank = range_rank, range_offer.value, NULL)")
+    inside = "(range_start IS NULL OR own_time >= range_start) AND (range_end IS NULL OR own_time < range_end)"
+    return rows.selectExpr("*", f"{once(own_time)} AS own_time").where(f"range_rank IS NULL OR {inside}")
 
 
-def _describe_collections(decoded: DataFrame, required_endpoints: Sequence[str]) -> DataFrame:
+def _describe_collections(decoded: DataFrame) -> DataFrame:
+    """Each collection's choices. One collection of every rejected user gives the ``reason``."""
     ranks = [f"min({kind}_offer.rank) AS {kind}_rank" for kind in ("key", "date", "range")]
     collections = decoded.groupBy(*COLLECTION_KEY).agg(
         *exprs(*ranks, "min(problem) AS problem", "count(*) AS weight")
     )
     user = "OVER (PARTITION BY user_id)"
-    missing = f"array_except(array({string_list(required_endpoints)}), collect_list(endpoint) {user})"
+    missing = f"array_except(array({string_list(ENDPOINTS)}), collect_list(endpoint) {user})"
     reasons = (
         f"'invalid snapshot ' || min(problem) {user}",
         f"'no snapshot of ' || nullif(array_join({missing}, ', '), '')",
     )
-    return collections.selectExpr("* EXCEPT (problem)", f"coalesce({listed(reasons)}) AS reason")
+    reason = f"IF(endpoint = min(endpoint) {user}, coalesce({listed(reasons)}), NULL) AS reason"
+    return collections.selectExpr("* EXCEPT (problem)", reason)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from vitalspark.functions.sql import exprs, string_list, string_literal
 from vitalspark.functions.times import MICROS_PER_HOUR, epoch_minute, hours_between, micros_between
-from vitalspark.operators.skew import Running, with_running
+from vitalspark.operators.skew import MAX_GROUP_ROWS, Running, has_large_group, with_running
 from vitalspark.schemas import RUN_KEY
 
 # A wearer produces these every day, so a longer window without any is a bad sign.
@@ -57,22 +57,19 @@ def check_run(
         raise EmptyWindowsError(f"Run {run_id} of user {user_id} has {verdict.empty_required} empty fetches.")
 
 
-def coverage_gaps(fetch_log: DataFrame) -> DataFrame:
+def coverage_gaps(fetch_log: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """The spans between successful fetches that none of them covers, per user and endpoint."""
     keys = ("user_id", "endpoint")
-    windows = (
-        fetch_log.where("ok AND window_start < window_end")
-        .groupBy(*keys, "window_start")
-        .agg(*exprs("max(window_end) AS window_end"))
+    covered = fetch_log.where("ok AND window_start < window_end")
+    scanned = with_running(
+        covered.groupBy(*keys, "window_start").agg(*exprs("max(window_end) AS window_end")),
+        keys,
+        order=["window_start"],
+        slice_by=epoch_minute("window_start") if has_large_group(covered, keys, max_group_rows) else None,
+        gap_start=Running("max", "window_end"),
     )
-    return (
-        with_running(
-            windows, keys, ["window_start"], epoch_minute("window_start"), gap_start=Running("max", "window_end")
-        )
-        .where("gap_start < window_start")
-        .selectExpr(
-            *keys, "gap_start", "window_start AS gap_end", f"{hours_between('gap_start', 'window_start')} AS gap_hours"
-        )
+    return scanned.where("gap_start < window_start").selectExpr(
+        *keys, "gap_start", "window_start AS gap_end", f"{hours_between('gap_start', 'window_start')} AS gap_hours"
     )
 
 

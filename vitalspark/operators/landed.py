@@ -25,8 +25,7 @@ from vitalspark.operators.normalize import (
     union_batches,
 )
 from vitalspark.operators.ranking import counted_top_per_key, top_per_key
-from vitalspark.operators.skew import Running, with_running
-from vitalspark.schemas import STORE_KEY
+from vitalspark.operators.skew import MAX_GROUP_ROWS, Running, has_large_group, with_running
 
 FLAT_RECORD = schemas.struct(**{name: kind for _, name, kind in flat_fields(schemas.ANY_RECORD)})
 SLEEP_NEEDS = tuple(name for name in FLAT_RECORD.names if name.startswith("sleep_needed_"))
@@ -38,18 +37,23 @@ CURRENT_RANK = ("version", "seq")
 # Sets rows without an id apart from each other: each is a record of its own.
 LONE_ROW = "IF(record_id IS NULL, seq, NULL)"
 
+# Landing numbers are unique, so no block of them holds more than a million rows of a table.
+LANDING_BLOCK = "(seq DIV 1000000)"
+
+# The id comes first because sorting is fastest when the first column tells most rows apart.
+_RECORD_KEY = ("record_id", "user_id", "endpoint")
 _ID_FIELDS = schemas.struct(**dict.fromkeys(("id", "cycle_id", "sleep_id", "updated_at"), schemas.STRING))
 
 
 def landed_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Stack record tables, given by endpoint, into landed rows. Absent tables and fields are fine."""
     tagged = (flatten_score(df).selectExpr("*", f"'{name}' AS endpoint") for name, df in tables.items())
-    return identify(add_missing_columns(union_batches(tagged), FLAT_RECORD))
+    return identify(union_batches(tagged))
 
 
 def identify(rows: DataFrame) -> DataFrame:
     """Add ``record_id``, and ``version``: the instant in ``updated_at``."""
-    return add_missing_columns(rows, _ID_FIELDS).selectExpr(
+    return add_missing_columns(rows.drop("record_id", "version"), _ID_FIELDS).selectExpr(
         "*",
         f"{record_id('endpoint', 'id', 'cycle_id', 'sleep_id')} AS record_id",
         f"{parse_time('updated_at')} AS version",
@@ -58,15 +62,15 @@ def identify(rows: DataFrame) -> DataFrame:
 
 def current_copies(landed: DataFrame) -> DataFrame:
     """One row per record: the latest version, undated ones last, then the last to land."""
-    return top_per_key(landed, ("record_id", "user_id", "endpoint", LONE_ROW), CURRENT_RANK)
+    return top_per_key(landed, (*_RECORD_KEY, LONE_ROW), CURRENT_RANK)
 
 
 def typed_records(rows: DataFrame) -> DataFrame:
     """Turn landed rows into records. ``date`` is the UTC date on which a record starts."""
     metrics = {**schemas.CYCLE_METRICS, **schemas.RECOVERY_METRICS, **schemas.SLEEP_METRICS}
     asleep = asleep_hours("stage_total_in_bed_time_milli", "stage_total_awake_time_milli")
-    dated = add_missing_columns(rows, schemas.struct(match_date=schemas.DATE))
-    return dated.selectExpr("*", f"{once(parse_time('start_at'))} AS started").selectExpr(
+    padded = add_missing_columns(rows, schemas.struct(FLAT_RECORD, match_date=schemas.DATE))
+    return padded.selectExpr("*", f"{once(parse_time('start_at'))} AS started").selectExpr(
         "user_id",
         "endpoint",
         "record_id",
@@ -108,45 +112,55 @@ def records_in_range(records: DataFrame, start: TimeLike | None, end: TimeLike |
 
 def compact_table(table: DataFrame, endpoint: str) -> DataFrame:
     """The current copies of one record table, unchanged, plus ``record_id``, ``version`` and ``copies``."""
-    rows = identify(table.selectExpr("*", f"'{endpoint}' AS endpoint")).selectExpr(
-        *table.columns, "record_id", "version", f"{LONE_ROW} AS lone_seq"
-    )
-    kept = counted_top_per_key(rows, ("record_id", "user_id", "lone_seq"), CURRENT_RANK, "copies")
-    return kept.selectExpr(*table.columns, "record_id", "version", "copies")
+    own = [name for name in table.columns if name not in ("record_id", "version", "copies")]
+    rows = identify(table.selectExpr(*own, f"'{endpoint}' AS endpoint"))
+    keyed = rows.selectExpr(*own, "record_id", "version", f"{LONE_ROW} AS lone_seq")
+    kept = counted_top_per_key(keyed, ("record_id", "user_id", "lone_seq"), CURRENT_RANK, "copies")
+    return kept.selectExpr(*own, "record_id", "version", "copies")
 
 
 def _versioned_copies(landed: DataFrame) -> DataFrame:
-    copies = landed.selectExpr(*STORE_KEY, "seq", "snapshot_at", f"{once('version')} AS updated_at")
+    copies = landed.selectExpr(*_RECORD_KEY, "seq", "snapshot_at", f"{once('version')} AS updated_at")
     return copies.where("record_id IS NOT NULL AND updated_at IS NOT NULL")
 
 
-def distinct_versions(landed: DataFrame) -> DataFrame:
-    """One row per record and version instant, with when and how often it landed."""
-    return (
-        _versioned_copies(landed)
-        .groupBy(*STORE_KEY, "updated_at")
-        .agg(*exprs("min(snapshot_at) AS first_seen_at", "min(seq) AS first_seq", "count(*) AS copies"))
-    )
+def first_sightings(landed: DataFrame) -> DataFrame:
+    """One row per record and version instant, with the time of the first pull that brought it."""
+    versions = _versioned_copies(landed).groupBy(*_RECORD_KEY, "updated_at")
+    return versions.agg(*exprs("min(snapshot_at) AS first_seen_at"))
 
 
-def version_history(landed: DataFrame) -> DataFrame:
+def version_history(landed: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Each record's versions in order, with how long each was valid.
 
-    ``late_copies`` counts the copies of a version that landed after a newer version had.
+    ``late_copies`` counts the copies of a version that landed after a newer version had. All steps share
+    one shuffle, unless some record has so many copies that they must be split.
     """
-    history = with_running(
-        distinct_versions(landed),
-        STORE_KEY,
+    split = has_large_group(landed, _RECORD_KEY, max_group_rows)
+    copies = with_running(
+        _versioned_copies(landed),
+        _RECORD_KEY,
+        order=["seq"],
+        slice_by=LANDING_BLOCK if split else None,
+        newest_so_far=Running("max", "updated_at"),
+    )
+    counts = ("count(*) AS copies", "count_if(newest_so_far > updated_at) AS late_copies")
+    versions = copies.groupBy(*_RECORD_KEY, "updated_at").agg(*exprs("min(snapshot_at) AS first_seen_at", *counts))
+    return with_running(
+        versions,
+        _RECORD_KEY,
         order=["updated_at"],
-        slice_by=epoch_minute("updated_at"),
+        slice_by=epoch_minute("updated_at") if split else None,
         older=Running("sum", "1"),
         valid_to=Running("min", "updated_at", "after"),
-        outdated_from=Running("min", "first_seq", "after"),
-    ).selectExpr("*", "int(older + 1) AS version_no")
-    described = ("version_no", "valid_to", "first_seen_at", "copies")
-    return (
-        _versioned_copies(landed)
-        .join(history, [*STORE_KEY, "updated_at"])
-        .groupBy("endpoint", "user_id", "record_id", "updated_at", *described)
-        .agg(*exprs("count_if(seq > outdated_from) AS late_copies"))
+    ).selectExpr(
+        "endpoint",
+        "user_id",
+        "record_id",
+        "updated_at",
+        "int(older + 1) AS version_no",
+        "valid_to",
+        "first_seen_at",
+        "copies",
+        "late_copies",
     )

@@ -8,28 +8,27 @@ from vitalspark import schemas
 from vitalspark.functions.sql import exprs, listed, once
 from vitalspark.functions.times import epoch_minute, hours_between, local_date
 from vitalspark.operators.daily import (
+    CYCLE_KEY,
     DAY_KEY,
+    IS_NIGHT,
     RECOVERY_RANK,
     SLEEP_COLUMNS,
     SLEEP_RANK,
+    WORKOUT_COLUMNS,
     cycle_spine,
     days_without_workouts,
     join_workouts,
     slot,
     workout_daily,
 )
+from vitalspark.operators.landed import LANDING_BLOCK, current_records
 from vitalspark.operators.ranking import top_per_key
-from vitalspark.operators.skew import Running, attach_summary, with_running
+from vitalspark.operators.skew import MAX_GROUP_ROWS, Running, attach_summary, has_large_group, with_running
 from vitalspark.session import materialize
 
-CYCLE_KEY = ("user_id", "cycle_id")
-
 _RECOVERY_OUTPUT = ("seq AS recovery_seq", *schemas.RECOVERY_METRICS)
 _SLEEP_OUTPUT = ("seq AS sleep_seq", "start_at AS sleep_start", "nap", *SLEEP_COLUMNS)
 
-# Recoveries without a time are ranked in slices of this many landing numbers.
-_UNDATED_SLICE = 1_000_000
-
 
 def latest_recoveries(records: DataFrame) -> DataFrame:
     """The newest recovery of each cycle id, whether or not that cycle has landed."""
@@ -44,33 +43,39 @@ def main_sleeps(records: DataFrame) -> DataFrame:
     return top_per_key(sleeps, CYCLE_KEY, SLEEP_RANK).selectExpr(*CYCLE_KEY, *_SLEEP_OUTPUT)
 
 
-def join_recovery_by_cycle(records: DataFrame) -> DataFrame:
-    """Every recovery of every cycle, newest first. A cycle without any has one row of rank 0."""
-    both = materialize(
-        records.where("endpoint = 'cycle' OR endpoint = 'recovery' AND cycle_id IS NOT NULL").selectExpr(
-            "endpoint", *CYCLE_KEY, "date", *RECOVERY_RANK, *schemas.RECOVERY_METRICS
-        )
+def join_recovery_by_cycle(landed: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """Every current recovery of every current cycle, newest first. A cycle without any has one row of rank 0.
+
+    A cycle is sorted in behind its recoveries rather than joined to them, so that a cycle with very many
+    can be split.
+    """
+    split = has_large_group(landed.where("endpoint = 'recovery'"), CYCLE_KEY, max_group_rows)
+    both = current_records(landed).where("endpoint = 'cycle' OR endpoint = 'recovery' AND cycle_id IS NOT NULL")
+    lined_up = both.selectExpr(
+        *CYCLE_KEY,
+        "IF(cycle_id IS NULL, seq, NULL) AS lone_seq",
+        "endpoint = 'cycle' AS is_cycle",
+        "date",
+        *RECOVERY_RANK,
+        *schemas.RECOVERY_METRICS,
     )
-    cycles = both.where("endpoint = 'cycle'").selectExpr("seq AS cycle_seq", *CYCLE_KEY, "date")
-    recoveries = both.where("endpoint = 'recovery'").drop("endpoint", "date")
-    ranked = with_running(
-        recoveries,
-        CYCLE_KEY,
-        order=RECOVERY_RANK,
-        slice_by=f"struct({epoch_minute('created_at')}, IF(created_at IS NULL, seq DIV {_UNDATED_SLICE}, 0))",
-        newer=Running("sum", "1", "after"),
-    ).selectExpr(*CYCLE_KEY, "newer", *_RECOVERY_OUTPUT)
-    # Not an outer join, because Spark can split a cycle's many recoveries only in an inner one.
-    matched = cycles.join(ranked, list(CYCLE_KEY))
-    alone = cycles.selectExpr("*", f"{slot('cycle_id', seq='cycle_seq')} AS slot").join(
-        recoveries.selectExpr("user_id", f"{slot('cycle_id')} AS slot").distinct(), ["user_id", "slot"], "anti"
+    slices = f"struct(is_cycle, {epoch_minute('created_at')}, IF(created_at IS NULL, {LANDING_BLOCK}, 0))"
+    scanned = with_running(
+        lined_up,
+        ("cycle_id", "user_id", "lone_seq"),
+        order=("is_cycle", *RECOVERY_RANK),
+        slice_by=slices if split else None,
+        rows_before=Running("sum", "1"),
+        rows_after=Running("sum", "1", "after"),
+        cycle_seq=Running("max", "IF(is_cycle, seq, NULL)", "after"),
+        cycle_date=Running("max", "IF(is_cycle, date, NULL)", "after"),
     )
-    return matched.unionByName(alone, allowMissingColumns=True).selectExpr(
-        "cycle_seq",
-        "int(coalesce(newer + 1, 0)) AS recovery_rank",
+    return scanned.where("IF(is_cycle, rows_before = 0, cycle_seq IS NOT NULL)").selectExpr(
+        "IF(is_cycle, seq, cycle_seq) AS cycle_seq",
+        "int(rows_after) AS recovery_rank",
         *CYCLE_KEY,
-        "date",
-        "recovery_seq",
+        "IF(is_cycle, date, cycle_date) AS date",
+        "IF(is_cycle, NULL, seq) AS recovery_seq",
         *schemas.RECOVERY_METRICS,
     )
 
@@ -114,26 +119,25 @@ def join_sleep_by_date(records: DataFrame) -> DataFrame:
 
 
 def _workouts_with_last_cycle(
-    records: DataFrame, workout_columns: Sequence[str], cycle_columns: Sequence[str]
+    landed: DataFrame, workout_columns: Sequence[str], cycle_columns: Sequence[str], max_group_rows: int
 ) -> DataFrame:
-    """An as-of join: each workout with ``cycle``, the user's last cycle to start at or before it."""
-    cycle = f"IF(endpoint = 'cycle', struct(start_at, seq, {listed(cycle_columns)}), NULL)"
-    timeline = records.where("endpoint IN ('cycle', 'workout') AND start_at IS NOT NULL").selectExpr(
-        "user_id", "start_at", "endpoint = 'workout' AS is_workout", f"{cycle} AS own_cycle", *workout_columns
-    )
+    """An as-of join: each current workout with ``cycle``, the user's last to start at or before it."""
+    rows = landed.where("endpoint IN ('cycle', 'workout')")
+    cycle = f"IF(endpoint = 'cycle', struct(start_at, seq, {listed(cycle_columns)}), NULL) AS own_cycle"
+    timeline = current_records(rows).where("start_at IS NOT NULL")
     return with_running(
-        timeline,
+        timeline.selectExpr("user_id", "start_at", "endpoint = 'workout' AS is_workout", cycle, *workout_columns),
         ["user_id"],
         order=["start_at", "is_workout"],
-        slice_by=epoch_minute("start_at"),
+        slice_by=epoch_minute("start_at") if has_large_group(rows, ["user_id"], max_group_rows) else None,
         cycle=Running("max", "own_cycle"),
     ).where("is_workout")
 
 
-def workouts_by_cycle(records: DataFrame) -> DataFrame:
-    """Each workout with the cycle during which it started, if that cycle had not ended yet."""
+def workouts_by_cycle(landed: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """Each current workout with the cycle during which it started, if that cycle had not ended yet."""
     return (
-        _workouts_with_last_cycle(records, ["seq"], ["cycle_id", "end_at"])
+        _workouts_with_last_cycle(landed, ["seq"], ["cycle_id", "end_at"], max_group_rows)
         .selectExpr("*", "IF(cycle.end_at <= start_at, NULL, cycle) AS during")
         .selectExpr(
             "seq AS workout_seq",
@@ -147,11 +151,11 @@ def workouts_by_cycle(records: DataFrame) -> DataFrame:
     )
 
 
-def local_daily_table(records: DataFrame) -> DataFrame:
+def local_daily_table(landed: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """The daily table on each wearer's own calendar. Workouts borrow the zone of the cycle before them."""
-    local = records.selectExpr("* EXCEPT (date)", f"{local_date('start_at', 'timezone_offset')} AS date")
-    measures = [name for name in records.columns if name.startswith("workout_")]
-    workouts = _workouts_with_last_cycle(records, measures, ["timezone_offset"]).selectExpr(
+    own_date = f"{local_date('start_at', 'timezone_offset')} AS date"
+    local = current_records(landed).selectExpr("* EXCEPT (date)", own_date)
+    workouts = _workouts_with_last_cycle(landed, WORKOUT_COLUMNS, ["timezone_offset"], max_group_rows).selectExpr(
         "*", "'workout' AS endpoint", f"{local_date('start_at', 'cycle.timezone_offset')} AS date"
     )
     return join_workouts(days_without_workouts(local), workout_daily(workouts))
@@ -166,10 +170,10 @@ def orphan_records(records: DataFrame) -> DataFrame:
         .groupBy("user_id", "slot")
         .agg(*exprs("count(*) AS weight", "count(*) AS cycles"))
     )
-    wanted = f"IF(endpoint IN ('recovery', 'sleep'), {slot('cycle_id', seq='seq')}, {slot(day='date', seq='seq')})"
+    wanted = f"IF({IS_NIGHT}, {slot('cycle_id', seq='seq')}, {slot(day='date', seq='seq')})"
     seeking = keyed.where("endpoint != 'cycle' OR date IS NULL").selectExpr("*", f"{wanted} AS slot")
-    reason = """CASE
-        WHEN endpoint IN ('recovery', 'sleep') THEN IF(cycle_id IS NULL, 'no_cycle_key', 'no_cycle')
+    reason = f"""CASE
+        WHEN {IS_NIGHT} THEN IF(cycle_id IS NULL, 'no_cycle_key', 'no_cycle')
         ELSE IF(date IS NULL, 'no_start', 'no_cycle_on_date') END"""
     return (
         attach_summary(seeking, offered, ["user_id", "slot"], spread_by=["seq"])

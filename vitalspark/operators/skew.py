@@ -12,6 +12,19 @@ from vitalspark.session import materialize
 # The most rows of a summary that are ever broadcast.
 HEAVY_KEYS = 2_000
 
+# A group of up to this many rows is left to a single task.
+MAX_GROUP_ROWS = 100_000
+
+
+def has_large_group(df: DataFrame, keys: Sequence[str], max_rows: int = MAX_GROUP_ROWS) -> bool:
+    """Whether some key has more than about ``max_rows`` rows. Rows with a null key don't count.
+
+    The answer is estimated from a sample, so it may choose between exact plans but not between results.
+    """
+    fraction = min(1.0, 100 / max_rows)
+    counts = df.select(*keys).sample(fraction, seed=1).dropna().groupBy(*keys).count()
+    return not counts.where(f"count > {max_rows * fraction}").isEmpty()
+
 
 def attach_summary(
     rows: DataFrame,
@@ -26,16 +39,17 @@ def attach_summary(
     heaviest summaries are broadcast, and their rows are salted with ``spread_by`` in the shuffle
     that serves all other groups, none of which can hold more than ``1 / heavy_keys`` of the weight.
     """
-    values = f"struct({listed(name for name in summary.columns if name not in (*keys, 'weight'))})"
+    values = f"struct({listed(name for name in summary.columns if name not in keys)})"
     home = f"xxhash64({listed(keys)})"
-    heavy = summary.orderBy(F.desc("weight")).limit(heavy_keys).selectExpr(*keys, f"{values} AS _heavy")
-    light = summary.selectExpr(*keys, f"{home} AS _salt", f"{values} AS _light")
+    joinable = summary.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    heavy = joinable.orderBy(F.desc("weight")).limit(heavy_keys).selectExpr(*keys, f"{values} AS _heavy")
+    light = joinable.selectExpr(*keys, f"{home} AS _salt", f"{values} AS _light")
     return (
         rows.join(F.broadcast(heavy), list(keys), "left")
         .selectExpr("*", f"IF(_heavy IS NULL, {home}, xxhash64({listed(spread_by)})) AS _salt")
         .join(light, [*keys, "_salt"], "left")
         .selectExpr("* EXCEPT (_heavy, _light, _salt)", "coalesce(_heavy, _light) AS _summary")
-        .selectExpr("* EXCEPT (_summary)", "_summary.*")
+        .selectExpr("* EXCEPT (_summary)", "_summary.* EXCEPT (weight)")
     )
 
 
@@ -61,14 +75,19 @@ class Running(NamedTuple):
 
 
 def with_running(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: str, **aggregates: Running
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: str | None, **aggregates: Running
 ) -> DataFrame:
     """Add running aggregates along ``order`` (ascending, nulls first) within each key.
 
-    A plain window would sort a whole group in one task. Here a group is cut into slices by
-    ``slice_by``, a coarser form of ``order`` such as the minute of a time. Slices are scanned in
-    parallel, and each is handed one extra row that carries the totals of the slices around it.
+    A plain window sorts a whole group in one task. Here a group is cut into slices by ``slice_by``, a
+    coarser form of ``order`` such as the minute of a time. Slices are scanned in parallel, and each is
+    handed one extra row that carries the totals of the slices around it. Pass None for a plain window
+    where ``has_large_group`` has shown that it will do.
     """
+    if slice_by is None:
+        windows = (f"{r.combine(r.over(r.value, keys, order), 'NULL')} AS {name}" for name, r in aggregates.items())
+        return df.selectExpr("*", *windows)
+
     sliced = (*keys, "_slice")
     inputs = [f"{running.value} AS _own_{name}" for name, running in aggregates.items()]
     totals = [f"{running.function}(_own_{name}) AS _total_{name}" for name, running in aggregates.items()]

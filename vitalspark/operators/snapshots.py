@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from vitalspark import schemas
 from vitalspark.functions.json_text import array_objects, is_object, object_entries, parse_json
 from vitalspark.functions.sql import exprs, once, string_list
-from vitalspark.operators.payloads import json_schema, record_columns
+from vitalspark.operators.payloads import RecordReader
 from vitalspark.schemas import ENDPOINTS
 
 COLLECTION_KEY = ("user_id", "endpoint")
@@ -78,11 +78,10 @@ def parsed_records(entries: DataFrame, fields: str) -> DataFrame:
 
 def record_index(entries: DataFrame) -> DataFrame:
     """One row per record with its file, position, ids and unparsed times. Repeats stay."""
-    shown = schemas.struct(**dict.fromkeys(("id", "cycle_id", "updated_at", "start_at"), schemas.STRING))
-    read = schemas.struct(shown, score=schemas.RECORDS["cycle"]["score"].dataType)
-    return parsed_records(entries, json_schema(read)).selectExpr(
-        *ENTRY_KEY, "endpoint", *record_columns(shown, "record"), "record.score IS NOT NULL AS has_score"
-    )
+    texts = dict.fromkeys(("id", "cycle_id", "updated_at", "start_at"), schemas.STRING)
+    reader = RecordReader(schemas.struct(**texts, score=schemas.struct(strain=schemas.DOUBLE)), ("start", "updated_at"))
+    decoded = parsed_records(entries, reader.ddl()).selectExpr(*ENTRY_KEY, "endpoint", *reader.columns())
+    return decoded.selectExpr("* EXCEPT (score)", "score IS NOT NULL AS has_score")
 
 
 def validate_folders(manifest: DataFrame, users: DataFrame) -> DataFrame:

@@ -70,7 +70,8 @@ def trailing_days(days: DataFrame, days_back: int | None = DAYS_BACK, order: Seq
 
 
 def _mean_of_enough(metric: str, span: int, window: str) -> str:
-    return f"IF(count({metric}) {window} >= {BASELINE_SPANS[span]}, avg({metric}) {window}, NULL)"
+    count = f"count({metric}) {window}"
+    return f"IF({count} >= {BASELINE_SPANS[span]}, try_divide(sum({metric}) {window}, {count}), NULL)"
 
 
 def baseline(metric: str, span: int = MEDIUM_SPAN, order: Sequence[str] = BY_DATE) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vitalspark.functions.sql import double_literal, exprs
 from vitalspark.functions.times import hours_between
-from vitalspark.operators.landed import distinct_versions
+from vitalspark.operators.landed import first_sightings
 from vitalspark.operators.population import quantiles
 from vitalspark.operators.ranges import LOOK_BACK_HOURS
 
@@ -16,7 +16,7 @@ _RECORD_SKETCH_BITS = 16
 
 def landing_lag_percentiles(landed: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Per endpoint, how many hours pass between a record's update and the first pull that brings it."""
-    lags = distinct_versions(landed).selectExpr("endpoint", f"{hours_between('updated_at', 'first_seen_at')} AS lag")
+    lags = first_sightings(landed).selectExpr("endpoint", f"{hours_between('updated_at', 'first_seen_at')} AS lag")
     return (
         lags.groupBy("endpoint")
         .agg(

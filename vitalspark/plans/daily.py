@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from vitalspark.functions.sql import string_literal
 from vitalspark.functions.times import TimeLike, time_literal
 from vitalspark.operators.daily import daily_table, published_columns
-from vitalspark.operators.dialects import SnapshotRecords, snapshot_records
+from vitalspark.operators.dialects import SnapshotBuild, daily_from_snapshots
 from vitalspark.operators.landed import records_in_range
 from vitalspark.operators.payloads import stored_records
 from vitalspark.operators.snapshots import latest_snapshots, snapshot_entries
@@ -47,13 +47,13 @@ def publish_daily(daily: DataFrame, workspace: Workspace, users: DataFrame | Non
     return table
 
 
-def publish_snapshot_records(read: SnapshotRecords, workspace: Workspace, users: DataFrame | None = None) -> DataFrame:
-    """Publish the daily table of what was read from snapshots, and list the rejected users beside it."""
-    rebuilt = None if users is None else users.join(read.rejected_users, "user_id", "anti")
+def publish_build(build: SnapshotBuild, workspace: Workspace, users: DataFrame | None = None) -> DataFrame:
+    """Publish a daily table built from snapshots, and list the rejected users beside it."""
+    rebuilt = None if users is None else users.join(build.rejected_users, "user_id", "anti")
     table, _ = run_together(
         workspace.spark,
-        lambda: publish_daily(daily_table(read.records), workspace, rebuilt),
-        lambda: workspace.rejected_users.replace(read.rejected_users),
+        lambda: publish_daily(build.daily, workspace, rebuilt),
+        lambda: workspace.rejected_users.replace(build.rejected_users),
     )
     return table
 
@@ -87,7 +87,7 @@ def build_daily(
     facts = {"service": "build_daily", "mode": "rebuild" if rebuild else "latest", **bounds}
     with _recorded_run(workspace, facts):
         entries = snapshot_entries(snapshots if rebuild else latest_snapshots(snapshots))
-        daily = publish_snapshot_records(snapshot_records(entries, ranges=ranges), workspace)
+        daily = publish_build(daily_from_snapshots(entries, ranges=ranges), workspace)
         outputs = (workspace.daily, workspace.daily_full_csv, workspace.daily_csv)
         facts.update(rows=daily.count(), outputs=[folder for table in outputs for folder in table.folders()])
     return daily

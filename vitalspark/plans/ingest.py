@@ -22,7 +22,7 @@ def set_aside_invalid(entries: DataFrame, workspace: Workspace, label: str | Non
 
 def scan_snapshots(snapshots: DataFrame, workspace: Workspace) -> DataFrame:
     """An index of all records in the valid snapshots. Invalid snapshots go to the list of rejects."""
-    entries = snapshot_ops.snapshot_entries(snapshots)
+    entries = materialize(snapshot_ops.snapshot_entries(snapshots))
     set_aside_invalid(entries, workspace)
     return snapshot_ops.record_index(entries)
 
@@ -39,7 +39,7 @@ def ingest_snapshots(snapshots: DataFrame, workspace: Workspace, *, update_exist
 
     Without ``update_existing`` only new keys are added, even if a stored record has a newer version.
     """
-    entries = snapshot_ops.snapshot_entries(snapshots)
+    entries = materialize(snapshot_ops.snapshot_entries(snapshots))
     write = workspace.store.upsert if update_existing else workspace.store.insert_new
     ingest, _ = run_together(
         workspace.spark, lambda: write(record_envelopes(entries)), lambda: set_aside_invalid(entries, workspace)

@@ -13,6 +13,7 @@ because merging the same records again adds nothing to the store.
 import logging
 import uuid
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -20,20 +21,20 @@ from vitalspark import schemas
 from vitalspark.functions.sql import exprs, listed, string_list, string_literal
 from vitalspark.functions.times import TimeLike, to_instant
 from vitalspark.operators import loads, ranges
-from vitalspark.operators.dialects import snapshot_records
+from vitalspark.operators.dialects import daily_from_snapshots
 from vitalspark.operators.merge import record_envelopes
 from vitalspark.operators.normalize import add_missing_columns
 from vitalspark.operators.pages import fetched_records
 from vitalspark.operators.ranking import top_per_key
 from vitalspark.operators.snapshots import snapshot_entries
 from vitalspark.operators.weekly import DEFAULT_REPORT, ReportSettings
-from vitalspark.plans.daily import publish_snapshot_records, write_daily_from_store
+from vitalspark.plans.daily import publish_build, write_daily_from_store
 from vitalspark.plans.weekly import publish_weekly
 from vitalspark.plans.workspace import Workspace
 from vitalspark.schemas import FETCH_KEY, STORE_KEY
 from vitalspark.session import materialize, run_together
 from vitalspark.sinks.landing import snapshot_name
-from vitalspark.sinks.store import Ingest
+from vitalspark.sinks.store import Ingest, register_latest_views
 from vitalspark.sources.service import PagedService
 
 log = logging.getLogger(__name__)
@@ -44,6 +45,13 @@ _RUN_ORDER = ("requested_at", "request_id")
 Build = Callable[[DataFrame, DataFrame], object]
 
 
+class Refresh(NamedTuple):
+    """The outcome of each run of a refresh, and the weekly report that it published."""
+
+    outcomes: DataFrame
+    report: DataFrame
+
+
 def pull(
     requests: DataFrame,
     service: PagedService,
@@ -64,7 +72,7 @@ def pull(
     def build(outcomes: DataFrame, batches: DataFrame) -> None:
         runs = _last_per_user(outcomes.where("status = 'ok'"))
         entries = loads.batch_entries(batches.join(runs, "request_id", "semi"))
-        publish_snapshot_records(snapshot_records(entries), workspace, users=runs)
+        publish_build(daily_from_snapshots(entries), workspace, users=runs)
 
     own = _with_defaults(requests, ranges.PULL_COMMANDS, since_text=since, since_hours=since_hours, page_limit=page_size)
     return _load(own, service, workspace, load_id or _new_id(), build if build_daily else None)
@@ -91,15 +99,16 @@ def backfill(
     ``history`` (by default the snapshots landed before this load) and that run's records. Requests can
     opt out of the rebuild in a ``build_daily`` column, with false or null.
     """
-    earlier = workspace.landing.entries() if build_daily and history is None else history
+    load_id = load_id or _new_id()
     wants_build = "build_daily" if "build_daily" in requests.columns else "true"
 
     def build(outcomes: DataFrame, batches: DataFrame) -> None:
         runs = _last_per_user(outcomes.where(f"status = 'ok' AND {wants_build}"))
+        earlier = _landed_by_others(workspace, load_id) if history is None else history
         old = snapshot_entries(earlier.join(runs, "user_id", "semi")).selectExpr("*", "false AS is_new")
         new = loads.batch_entries(batches.join(runs, "request_id", "semi"), keep=["true AS is_new"])
-        read = snapshot_records(old.unionByName(new), order=("is_new", "file_name", "pos"), ranges=runs)
-        publish_snapshot_records(read, workspace, users=runs)
+        built = daily_from_snapshots(old.unionByName(new), order=("is_new", "file_name", "pos"), ranges=runs)
+        publish_build(built, workspace, users=runs)
 
     own = _with_defaults(
         requests,
@@ -110,7 +119,7 @@ def backfill(
         chunk_hours=chunk_hours,
         page_limit=page_size,
     )
-    return _load(own, service, workspace, load_id or _new_id(), build if build_daily else None)
+    return _load(own, service, workspace, load_id, build if build_daily else None)
 
 
 def refresh(
@@ -119,10 +128,10 @@ def refresh(
     workspace: Workspace,
     settings: ReportSettings = DEFAULT_REPORT,
     **pull_options,
-) -> DataFrame:
+) -> Refresh:
     """The scheduled job from end to end: pull, rebuild all days from the store, publish the weekly report."""
-    pull(requests, service, workspace, **pull_options)
-    return publish_weekly(write_daily_from_store(workspace), workspace, settings)
+    outcomes = pull(requests, service, workspace, **pull_options)
+    return Refresh(outcomes, publish_weekly(write_daily_from_store(workspace), workspace, settings))
 
 
 def log_fetches(
@@ -232,7 +241,7 @@ def _persist(batches: DataFrame, workspace: Workspace, order: Sequence[str], loa
         lambda: workspace.store.upsert(_envelopes(batches, order), order, load_id),
         lambda: _land_and_log(batches, workspace, load_id),
     )
-    workspace.store.register_views()
+    register_latest_views(workspace.store.read())
     return ingest
 
 
@@ -241,6 +250,10 @@ def _envelopes(batches: DataFrame, order: Sequence[str]) -> DataFrame:
     return record_envelopes(loads.batch_entries(batches, carried), keep=carried)
 
 
+def _landed_by_others(workspace: Workspace, load_id: str) -> DataFrame:
+    return workspace.landing.entries().where(f"NOT endswith(file_name, {string_literal(f'_{load_id}.json')})")
+
+
 def _last_per_user(outcomes: DataFrame) -> DataFrame:
     last = top_per_key(outcomes, ["user_id"], _RUN_ORDER)
     return materialize(last.select("user_id", "request_id", "range_start", "range_end"))

@@ -26,7 +26,7 @@ def daily_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table from each user's newest snapshots."""
-    files, workspace = read_snapshot_files(spark, data_dir), Workspace.scratch(spark, "daily")
+    files, workspace = read_table(spark, data_dir, "snapshot_files"), Workspace.scratch(spark, "daily")
     return published_columns(jobs.build_daily(files, workspace))
 
 
@@ -46,7 +46,7 @@ def daily_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_local_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table on each wearer's local calendar."""
-    return published_columns(matching.local_daily_table(read_records(spark, data_dir)))
+    return published_columns(matching.local_daily_table(read_landed(spark, data_dir)))
 
 
 def daily_restatements(spark: SparkSession, data_dir: str, published_at: str = "2025-09-20") -> DataFrame:
@@ -83,7 +83,7 @@ def main_sleep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_recovery_by_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """All recoveries of each cycle, ranked."""
-    return matching.join_recovery_by_cycle(read_records(spark, data_dir, "cycle", "recovery"))
+    return matching.join_recovery_by_cycle(read_landed(spark, data_dir, "cycle", "recovery"))
 
 
 def join_recovery_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def workout_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workouts_by_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each workout with the cycle during which it started."""
-    return matching.workouts_by_cycle(read_records(spark, data_dir, "cycle", "workout"))
+    return matching.workouts_by_cycle(read_landed(spark, data_dir, "cycle", "workout"))
 
 
 def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ def pull_and_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pull_to_weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everybody's weekly report from the record store, after all requested pulls."""
-    return loads.refresh(_requests(spark, data_dir), _service(spark, data_dir), _workspace(spark, data_dir))
+    return loads.refresh(_requests(spark, data_dir), _service(spark, data_dir), _workspace(spark, data_dir)).report
 
 
 def backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,7 @@ def vitals_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_missing_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day with its night values filled in and marked, and the fatigue grade that then follows."""
     marks = (f"{name}_imputed" for name in imputation.NIGHT_METRICS)
-    return flag_days(imputation.impute_vitals(read_days(spark, data_dir))).select(
+    needed = ("user_id", "date", *imputation.NIGHT_METRICS, "cycle_avg_hr", "cycle_strain")
+    return flag_days(imputation.impute_vitals(read_days(spark, data_dir).select(*needed))).select(
         "user_id", "date", *imputation.NIGHT_METRICS, *marks, "flag_fatigue_yellow", "flag_fatigue_red"
     )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalspark.operators import dialects, snapshots
 from vitalspark.plans import ingest
 from vitalspark.plans.workspace import Workspace
-from vitalspark.sources.tables import read_record_tables, read_snapshot_files
+from vitalspark.sources.tables import read_record_tables, read_snapshot_files, read_table
 
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def scan_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of each user's newest snapshot per endpoint."""
-    newest = snapshots.latest_snapshots(read_snapshot_files(spark, data_dir))
+    newest = snapshots.latest_snapshots(read_table(spark, data_dir, "snapshot_files"))
     return snapshots.record_index(snapshots.snapshot_entries(newest))
 
 

@@ -12,18 +12,9 @@ from vitalspark.sources.tables import read_table
 from vitalspark.streaming import daily, ingest, monitoring, trends
 from vitalspark.streaming.feeds import replay
 
-_ARRIVAL_ORDER = {
-    **dict.fromkeys(schemas.RECORD_TABLES.values(), ("seq",)),
-    "snapshot_files": ("landed_at", "file_name", "user_id"),
-    "daily_history": ("date", "user_id"),
-    "run_events": ("logged_at", "event_id"),
-    "fetch_log": ("fetched_at", "run_id", "window_start"),
-}
-
 
 def _streams(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
-    replays = (partial(replay, read_table(spark, data_dir, name), _ARRIVAL_ORDER[name]) for name in tables)
-    return run_together(spark, *replays)
+    return run_together(spark, *(partial(replay, read_table(spark, data_dir, name)) for name in tables))
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +27,8 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_new_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of records that were not stored yet, each as it first arrived."""
     workspace, known = Workspace.scratch(spark, "stream"), read_table(spark, data_dir, "raw_records")
-    ingest.start_new_records(*_streams(spark, data_dir, "snapshot_files"), known, workspace).awaitTermination()
+    files = replay(read_table(spark, data_dir, "snapshot_files"), order=("landed_at", "file_name", "user_id"))
+    ingest.start_new_records(files, known, workspace).awaitTermination()
     return ingest.new_record_feed(workspace).read()
 
 

@@ -27,6 +27,13 @@ def merged(*parts: T.StructType) -> T.StructType:
     return struct(**fields)
 
 
+def without(schema: T.StructType, *names: str) -> T.StructType:
+    """``schema`` less the fields with these names, at any depth."""
+    kept = {field.name: field.dataType for field in schema if field.name not in names}
+    nested = {name: without(kind, *names) for name, kind in kept.items() if isinstance(kind, T.StructType)}
+    return struct(**{**kept, **nested})
+
+
 # Records
 
 ENDPOINTS = ("cycle", "recovery", "sleep", "workout")
@@ -99,6 +106,11 @@ RECORDS = {
 }
 ANY_RECORD = merged(*RECORDS.values())
 
+# The fields that a daily build needs.
+ESSENTIAL_RECORD = without(
+    ANY_RECORD, "timezone_offset", "score_state", "sleep_needed", *(f"{stage}_milli" for stage in SLEEP_STAGES[2:])
+)
+
 # Fields whose name in a JSON record differs from their column name.
 JSON_NAMES = {"start_at": "start", "end_at": "end"}
 

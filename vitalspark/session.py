@@ -16,6 +16,13 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Tuning that applies unless the session has a value of its own. Rows here are costly to process for
+# their size, and wide projections generate methods too long for the JVM to compile.
+TUNING = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 # Settings for a session that this library starts itself.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -36,12 +43,17 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a session that was started elsewhere."""
-    for key, value in REQUIRED_SETTINGS.items():
+    """Apply the required settings and the tuning to a session, wherever it was started."""
+    for key, value in {**left_open(spark, TUNING), **REQUIRED_SETTINGS}.items():
         spark.conf.set(key, value)
     return spark
 
 
+def left_open(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``settings`` for which the session has no value of its own."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 

@@ -23,7 +23,7 @@ from vitalspark.operators.snapshots import ENTRY_KEY
 from vitalspark.sinks.table import Table
 
 _LINES = schemas.struct(value=schemas.STRING, endpoint=schemas.STRING)
-_HEADER = "user_id BIGINT, file_name STRING, landed_at STRING, pos BIGINT"
+_PLACE = "user_id BIGINT, file_name STRING, pos BIGINT"
 
 
 def snapshot_name(endpoint: str, landed_at: str, *distinguishers: str) -> str:
@@ -54,39 +54,36 @@ class LandingZone:
         """
         entries = union_batches(_table_entries(table, endpoint) for endpoint, table in tables.items())
         if self.exists():
-            entries = entries.join(self._lines().select(*ENTRY_KEY), list(ENTRY_KEY), "anti")
+            entries = entries.join(self._parsed(_PLACE), list(ENTRY_KEY), "anti")
         self.land(entries)
 
     def entries(self) -> DataFrame:
         """Everything that has landed, as snapshot entries."""
-        return self._lines("STRING").selectExpr("* EXCEPT (record)", "record AS record_json", "string(NULL) AS problem")
+        return self._parsed(f"{_PLACE}, landed_at STRING, record STRING").selectExpr(
+            *ENTRY_KEY, "endpoint", "timestamp(landed_at) AS landed_at", "string(NULL) AS problem", "record AS record_json"
+        )
 
     def manifest(self) -> DataFrame:
         """One row per snapshot: its records, how many are scored, and their greatest version text."""
-        counts = (
-            "count(record) AS records",
-            "count(record.score) AS scored",
-            "max(record.updated_at) AS max_updated_text",
-        )
+        record = "record STRUCT<updated_at: STRING, score: STRUCT<strain: DOUBLE>>"
+        counts = ("count(record) AS records", "count(record.score) AS scored")
         return (
-            self._lines("STRUCT<updated_at: STRING, score: STRUCT<strain: DOUBLE>>")
-            .groupBy("landed_at", "user_id", "endpoint", "file_name")
-            .agg(*exprs(*counts))
+            self._parsed(f"user_id BIGINT, file_name STRING, landed_at STRING, {record}")
+            .groupBy(*exprs("timestamp(landed_at) AS snapshot_at", "user_id", "endpoint", "file_name"))
+            .agg(*exprs(*counts, "max(record.updated_at) AS max_updated_text"))
             .selectExpr(
                 "endpoint",
                 "user_id",
-                "landed_at AS snapshot_at",
-                f"{file_stamp('landed_at')} AS stamp",
+                "snapshot_at",
+                f"{file_stamp('snapshot_at')} AS stamp",
                 "records",
                 "scored",
                 "max_updated_text",
             )
         )
 
-    def _lines(self, record_type: str | None = None) -> DataFrame:
-        fields = f"{_HEADER}, record {record_type}" if record_type else _HEADER
-        lines = self.table.read().selectExpr("endpoint", f"{once(parse_json('value', fields))} AS line")
-        return lines.selectExpr("endpoint", "line.* EXCEPT (landed_at)", "timestamp(line.landed_at) AS landed_at")
+    def _parsed(self, fields: str) -> DataFrame:
+        return self.table.read().selectExpr("endpoint", f"inline(array({parse_json('value', fields)}))")
 
 
 def _table_entries(table: DataFrame, endpoint: str) -> DataFrame:

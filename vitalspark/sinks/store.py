@@ -7,6 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalspark.operators import merge
+from vitalspark.operators.normalize import conform_schema, union_batches
+from vitalspark.operators.payloads import typed_tables
 from vitalspark.schemas import ENDPOINTS, STORE_KEY
 from vitalspark.session import materialize
 from vitalspark.sinks.table import KeyedTable
@@ -21,9 +23,16 @@ class Ingest(NamedTuple):
     inserted: int
 
 
-def latest_views(records: DataFrame) -> dict[str, DataFrame]:
-    """One view per endpoint of a store's latest records, named ``<endpoint>_latest``."""
-    return {f"{endpoint}_latest": records.where(f"endpoint = '{endpoint}'") for endpoint in ENDPOINTS}
+def register_latest_views(records: DataFrame) -> None:
+    """Offer a store's latest records to SQL as ``cycle_latest`` and so on, with the payload as JSON text."""
+    for endpoint in ENDPOINTS:
+        records.where(f"endpoint = '{endpoint}'").createOrReplaceTempView(f"{endpoint}_latest")
+
+
+def register_typed_views(records: DataFrame) -> None:
+    """Offer a store's latest records to SQL as ``cycle_records`` and so on, with the payload decoded."""
+    for endpoint, table in typed_tables(records).items():
+        table.createOrReplaceTempView(f"{endpoint}_records")
 
 
 class RecordStore:
@@ -40,12 +49,7 @@ class RecordStore:
         """One row per key. ``file_name``, ``pos`` and ``request_id`` tell where its payload came from."""
         if self.initial is None or self.table.exists():
             return self.table.read()
-        return self.table.read().unionByName(merge.latest_records(self.initial).drop("stored_rows"), True)
-
-    def register_views(self) -> None:
-        """Make the store's present content available to SQL as ``cycle_latest`` and so on."""
-        for name, view in latest_views(self.read()).items():
-            view.createOrReplaceTempView(name)
+        return conform_schema(merge.latest_records(self.initial), merge.MERGED)
 
     def upsert(self, incoming: DataFrame, batch_order: Sequence[str] = (), label: str | None = None) -> Ingest:
         """Merge one batch of envelopes, or several in ``batch_order``, after all that is stored."""
@@ -60,7 +64,7 @@ class RecordStore:
 
         def extend(stored: DataFrame, batch: DataFrame) -> DataFrame:
             added = merge.new_records(stored, batch).selectExpr("*", "'inserted' AS action")
-            return stored.selectExpr("* EXCEPT (action)", "'untouched' AS action").unionByName(added, True)
+            return union_batches([stored.selectExpr("* EXCEPT (action)", "'untouched' AS action"), added])
 
         return self._ingest(incoming, extend, label)
 
@@ -69,7 +73,8 @@ class RecordStore:
     ) -> Ingest:
         if self.table.exists():
             batch = materialize(incoming)
-            rows = self.table.upsert(combine(self.table.read(batch.select(*STORE_KEY)), batch), label)
+            stored = self.table.read(matching=batch.select(*STORE_KEY).distinct())
+            rows = self.table.upsert(combine(stored, batch), label)
         else:
             rows = self.table.replace(combine(self.read(), incoming), label)
         inserted = rows.where("action = 'inserted'").count()

@@ -66,6 +66,10 @@ class Table:
         """Add ``df`` to the table, and return the added rows as read back."""
         return self._write(df, "part", label)
 
+    def compact(self) -> None:
+        """Rewrite the content into one folder, so that readers no longer visit those of earlier writes."""
+        self.replace(self.read())
+
     def written(self, label: str) -> DataFrame | None:
         """The rows of the finished write with this label, if there is one."""
         folders = [commit.folder for commit in self._commits() if commit.label == label]
@@ -122,8 +126,9 @@ class Table:
 class KeyedTable(Table):
     """A table with one row per key, where a change costs only the rows that change.
 
-    Changes are appended, and the latest row of each key counts; a row with ``removed`` set ends its
-    key. After ``compact_after`` changes the table is rewritten, to keep reading cheap.
+    Changes are appended, and of a key's rows the one that is greatest in ``rank`` counts: by default the
+    last written. A row with ``removed`` set ends its key. After ``compact_after`` changes the table is
+    rewritten, to keep reading cheap.
     """
 
     def __init__(
@@ -133,25 +138,34 @@ class KeyedTable(Table):
         schema: StructType,
         keys: Sequence[str],
         *,
+        rank: Sequence[str] = ("commit",),
         partition_by: Sequence[str] = (),
         compact_after: int = 24,
     ):
         super().__init__(spark, path, schemas.struct(schema, removed=schemas.BOOLEAN), partition_by=partition_by)
-        self.keys = list(keys)
+        self.columns = schema.names
+        self.keys = keys
+        self.rank = rank
         self.compact_after = compact_after
 
     def upsert(self, changes: DataFrame, label: str | None = None) -> DataFrame:
         """Insert, replace or remove one row per key, and return the changes as read back."""
-        if len(self.folders()) > self.compact_after:
-            self.replace(self.read())
+        if len(self.folders()) > self.compact_after and (label is None or self.written(label) is None):
+            self.compact()
         return self.append(changes, label)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows. ``matching`` holds some of the key columns and limits the keys to resolve."""
         folders = self.folders()
-        rows = self._load(folders, self.schema)
-        if matching is not None and folders:
-            rows = rows.join(matching, matching.columns, "semi")
+        rows = self._matching(folders, matching)
         if len(folders) > 1:
-            rows = top_per_key(rows, self.keys, ["commit"])
-        return rows.where("removed IS NOT TRUE").selectExpr(*self.schema.names[:-1])
+            rows = top_per_key(rows, self.keys, self.rank)
+        return rows.where("removed IS NOT TRUE").selectExpr(*self.columns)
+
+    def history(self, matching: DataFrame | None = None) -> DataFrame:
+        """Like ``read``, but with the rows that were superseded since the last rewrite."""
+        return self._matching(self.folders(), matching).selectExpr(*self.columns)
+
+    def _matching(self, folders: Sequence[str], keys: DataFrame | None) -> DataFrame:
+        rows = self._load(folders, self.schema)
+        return rows if keys is None else rows.join(keys, keys.columns, "semi")

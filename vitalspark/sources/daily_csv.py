@@ -40,9 +40,12 @@ def _cells(line: str) -> str:
     return f"""IF(contains({line}, '"'), {quoted}, split({line}, ','))"""
 
 
-def parse_daily_csv(files: DataFrame, columns: CsvColumns = DEFAULT_COLUMNS) -> DataFrame:
-    """One typed row per data line of each file ``body``, numbered in ``line_no`` from 1."""
-    wanted = (columns.date, *columns.numeric)
+def parse_daily_csv(files: DataFrame, columns: CsvColumns = DEFAULT_COLUMNS, user_column: bool = False) -> DataFrame:
+    """One typed row per data line of each file ``body``, numbered in ``line_no`` from 1.
+
+    A line belongs to the file's ``user_id`` or, with ``user_column``, to the one in its own cell of that name.
+    """
+    wanted = ("user_id", columns.date, *columns.numeric)
     places = listed(f"int(array_position(header, {string_literal(name)})) - 1" for name in wanted)
     cell = {name: f"get(cells, places[{index}])" for index, name in enumerate(wanted)}
     numbers = {name: identifier(name) for name in columns.numeric}
@@ -58,7 +61,7 @@ def parse_daily_csv(files: DataFrame, columns: CsvColumns = DEFAULT_COLUMNS) ->
         .selectExpr("user_id", "places", "posexplode(slice(lines, 2, array_size(lines))) AS (line_index, line)")
         .selectExpr("*", f"{once(_cells('line'))} AS cells")
         .selectExpr(
-            "user_id",
+            f"coalesce(try_cast({cell['user_id']} AS BIGINT), user_id) AS user_id" if user_column else "user_id",
             "line_index + 1 AS line_no",
             f"{once(parse_date(cell[columns.date]))} AS date",
             *(f"{parse_number(cell[name])} AS {quoted}" for name, quoted in numbers.items()),
@@ -80,4 +83,4 @@ def read_daily_csv(
     files = read_files(spark, path, pattern, user_id)
     if not files.inputFiles():
         raise FileNotFoundError(f"No {pattern} input at {path}")
-    return parse_daily_csv(files, columns)
+    return parse_daily_csv(files, columns, user_column=True)

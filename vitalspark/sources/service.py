@@ -12,7 +12,7 @@ A *fetch* asks for one collection over one time range. Its row has ``request_id`
 import sys
 import time
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime, timedelta
 from functools import partial
 from typing import Protocol
@@ -28,6 +28,7 @@ from vitalspark.operators.normalize import add_missing_columns
 from vitalspark.operators.pages import reachable_responses
 from vitalspark.operators.ranges import page_size
 from vitalspark.schemas import BIGINT, DOUBLE, FETCH_KEY, INT, STRING, TIMESTAMP
+from vitalspark.session import materialize
 from vitalspark.sources import paging
 from vitalspark.sources.paging import DEFAULT_LIMITS, Fetch, FetchPage, PageRequest, PageResponse, PagingLimits
 
@@ -35,6 +36,7 @@ from vitalspark.sources.paging import DEFAULT_LIMITS, Fetch, FetchPage, PageRequ
 cloudpickle.register_pickle_by_value(paging)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_INPUTS = ["request", "recording"]
 _OPTIONS = schemas.struct(user_id=BIGINT, until=TIMESTAMP, page_size=INT)
 _RESULTS = schemas.struct(
     outcome=STRING, detail=STRING, bodies=ArrayType(STRING), records_seen=BIGINT, attempts=BIGINT, wait_seconds=DOUBLE
@@ -123,14 +125,15 @@ class RecordedService:
         oversized = self.responses.groupBy(*FETCH_KEY).count().where(f"count > {self.max_responses}")
         if oversized.isEmpty():
             return self.responses
-        small, large = (self.responses.join(oversized, list(FETCH_KEY), how) for how in ("anti", "semi"))
+        keys = materialize(oversized)
+        small, large = (self.responses.join(keys, list(FETCH_KEY), how) for how in ("anti", "semi"))
         return small.unionByName(reachable_responses(large, self.limits))
 
 
-def _replay(recording: list[dict] | None) -> FetchPage:
+def _replay(recording: Iterable[dict] | None) -> FetchPage:
     """A page function that hands out each token's recorded responses, oldest first and each once."""
     pending = defaultdict(list)
-    distinct = {reply["response_id"]: reply for reply in recording or ()}
+    distinct = {} if recording is None else {reply["response_id"]: reply for reply in recording}
     for _, reply in sorted(distinct.items(), reverse=True):
         pending[reply["page_token"]].append(PageResponse(reply["status_code"], reply["body"], reply["retry_after"]))
     return lambda request: pending[request.token].pop() if pending[request.token] else None
@@ -159,9 +162,13 @@ def _walk_chains(
     for batch in batches:
         for offset in range(0, batch.num_rows, _FETCHES_PER_BATCH):
             part = batch.slice(offset, _FETCHES_PER_BATCH)
-            inputs = zip(part["request"].to_pylist(), part["recording"].to_pylist(), strict=True)
-            done = [Fetch(connect(recording), pause, limits).run(_first_page(**request)) for request, recording in inputs]
-            result = part.drop_columns(["request", "recording"])
+            # Structs become dicts several times faster by way of pandas than with to_pylist.
+            inputs = (part[name].to_pandas(integer_object_nulls=True) for name in _INPUTS)
+            done = [
+                Fetch(connect(recording), pause, limits).run(_first_page(**request))
+                for request, recording in zip(*inputs, strict=True)
+            ]
+            result = part.drop_columns(_INPUTS)
             for column in _ARROW_RESULTS:
                 values = [getattr(fetch, column.name) for fetch in done]
                 result = result.append_column(column, pa.array(values, column.type))

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from vitalspark import schemas
-from vitalspark.operators.daily import DAY_KEY, daily_table
-from vitalspark.operators.landed import current_records, landed_rows
-from vitalspark.operators.matching import CYCLE_KEY
+from vitalspark.functions.sql import listed, string_literal
+from vitalspark.operators.daily import CYCLE_KEY, DAILY_INPUTS, DAY_KEY, IS_NIGHT, daily_table
+from vitalspark.operators.landed import current_copies, landed_rows, typed_records
 from vitalspark.plans.workspace import Workspace
 from vitalspark.session import materialize
 from vitalspark.sinks.table import KeyedTable
 from vitalspark.streaming.runner import start
 
-_COPY_KEY = ["record_key", "user_id", "endpoint"]
-_IS_NIGHT = "endpoint IN ('recovery', 'sleep')"
+_COPY_KEY = ("record_key", "user_id", "endpoint")
+_COPY_RANK = ("updated_at", "seq")
 
 
 def live_daily_table(workspace: Workspace) -> KeyedTable:
@@ -26,45 +26,54 @@ def live_daily_table(workspace: Workspace) -> KeyedTable:
 def start_daily_refresh(
     tables: Mapping[str, DataFrame], workspace: Workspace, interval: str | None = None
 ) -> StreamingQuery:
-    """Store the current copies of the streamed record tables, and rebuild just the days that change.
+    """Store the current copies of the streamed record tables, and rebuild just the days that they touch.
 
     Rows may arrive in any order. The table always equals a batch build of all that has arrived.
     """
+    stream = landed_rows(tables)
+    schema = _as_stored(stream, "").schema.toNullable()
+    copies = KeyedTable(workspace.spark, workspace.path("live/current_copies"), schema, _COPY_KEY, rank=_COPY_RANK)
     daily = live_daily_table(workspace)
 
     def apply(landed: DataFrame, label: str) -> None:
-        key = "coalesce(record_id || '/id', seq || '/row') AS record_key"
-        arrivals = current_records(landed).selectExpr("*", key)
-        schema = schemas.struct(arrivals.schema, replaced_date=schemas.DATE, replaced_cycle_id=schemas.STRING)
-        copies = KeyedTable(workspace.spark, workspace.path("live/current_copies"), schema.toNullable(), _COPY_KEY)
+        arrivals = copies.upsert(_as_stored(current_copies(landed), label), label)
+        known = materialize(_mark(copies.history(arrivals.select("user_id").distinct()), label))
+        records = known.where("is_current")
+        days = materialize(_touched_days(known.where("is_touched"), records))
+        rebuilt = days.join(daily_table(_records_of_days(records, days)), list(DAY_KEY), "left")
+        daily.upsert(rebuilt.selectExpr("*", "workout_count IS NULL AS removed"), label)
 
-        changes = copies.upsert(_winners(materialize(arrivals), copies), label)
-        records = materialize(copies.read(changes.select("user_id").distinct()))
-        days = materialize(_touched_days(changes, records))
-        rebuilt = daily_table(_records_of_days(records, days))
-        daily.upsert(days.join(rebuilt, list(DAY_KEY), "left").selectExpr("*", "workout_count IS NULL AS removed"), label)
+    return start(stream, workspace, "daily_refresh", apply, interval)
 
-    return start(landed_rows(tables), workspace, "daily_refresh", apply, interval)
 
+def _as_stored(landed: DataFrame, label: str) -> DataFrame:
+    key = "coalesce(record_id || '/id', seq || '/row') AS record_key"
+    return typed_records(landed).selectExpr(key, "updated_at", *DAILY_INPUTS, f"{string_literal(label)} AS batch")
 
-def _winners(arrivals: DataFrame, copies: KeyedTable) -> DataFrame:
-    """The arrivals that become current, each noting where the copy that it replaces used to count."""
-    stored = copies.read(arrivals.select(*_COPY_KEY)).selectExpr(
-        *_COPY_KEY, "struct(updated_at, seq) AS to_beat", "date AS replaced_date", "cycle_id AS replaced_cycle_id"
-    )
-    return arrivals.join(stored, _COPY_KEY, "left").where("to_beat IS NULL OR struct(updated_at, seq) > to_beat")
 
+def _mark(copies: DataFrame, label: str) -> DataFrame:
+    """Mark the current copies, and as touched those that this batch brought or outranks.
 
-def _touched_days(changes: DataFrame, records: DataFrame) -> DataFrame:
-    """The old and new date of each changed record. A recovery or sleep has the date of its cycle."""
-    own = changes.where(f"NOT {_IS_NIGHT}").selectExpr("user_id", "explode(array(date, replaced_date)) AS date")
-    cycle_ids = changes.where(_IS_NIGHT).selectExpr("user_id", "explode(array(cycle_id, replaced_cycle_id)) AS cycle_id")
-    inherited = records.where("endpoint = 'cycle'").join(cycle_ids.distinct(), list(CYCLE_KEY), "semi")
-    return own.union(inherited.select(*DAY_KEY)).where("date IS NOT NULL").distinct()
+    A record has at most one copy per batch since the store was last rewritten.
+    """
+    record = f"PARTITION BY {listed(_COPY_KEY)} ORDER BY {listed(f'{term} DESC' for term in _COPY_RANK)}"
+    return copies.selectExpr(
+        "* EXCEPT (record_key, updated_at, batch)",
+        f"row_number() OVER ({record}) = 1 AS is_current",
+        f"bool_or(batch = {string_literal(label)}) OVER ({record}) AS is_touched",
+    ).where("is_current OR is_touched")
+
+
+def _touched_days(touched: DataFrame, records: DataFrame) -> DataFrame:
+    """The dates on which touched copies count or used to count. A night counts on the date of its cycle."""
+    cycle_ids = touched.where(IS_NIGHT).select(*CYCLE_KEY).distinct()
+    their_cycles = records.where("endpoint = 'cycle'").join(cycle_ids, list(CYCLE_KEY), "semi")
+    dated = touched.where(f"NOT {IS_NIGHT}").unionByName(their_cycles)
+    return dated.select(*DAY_KEY).where("date IS NOT NULL").distinct()
 
 
 def _records_of_days(records: DataFrame, days: DataFrame) -> DataFrame:
     """Everything that the rows of the given days are made of."""
-    dated = records.where(f"NOT {_IS_NIGHT}").join(days, list(DAY_KEY), "semi")
+    dated = records.where(f"NOT {IS_NIGHT}").join(days, list(DAY_KEY), "semi")
     cycles = dated.where("endpoint = 'cycle'").select(*CYCLE_KEY)
-    return dated.unionByName(records.where(_IS_NIGHT).join(cycles, list(CYCLE_KEY), "semi"))
+    return dated.unionByName(records.where(IS_NIGHT).join(cycles, list(CYCLE_KEY), "semi"))

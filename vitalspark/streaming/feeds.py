@@ -16,16 +16,20 @@ def read_feed(spark: SparkSession, path: str, schema: StructType, files_per_batc
     return configure(spark).readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def replay(table: DataFrame, order: Sequence[str], batches: int = 3) -> DataFrame:
-    """The rows of a table, unchanged, as a stream that delivers them in ``order`` over several batches.
+def replay(table: DataFrame, order: Sequence[str] = (), batches: int = 3) -> DataFrame:
+    """The rows of a table, unchanged, as a stream that delivers them over several batches.
 
-    This is how a streaming job is caught up on history. ``order`` should end in a column with many
-    values, so that the files come out even.
+    This is how a streaming job is caught up on history. Rows come as they are stored, or in ``order`` at
+    the price of a shuffle.
     """
     spark = table.sparkSession
     folder = scratch_folder(spark, "replay")
-    table.repartitionByRange(batches * max(1, table.rdd.getNumPartitions()), *order).write.parquet(folder)
-    # File names follow the ranges, but a stream goes by modification time.
+    file_count = batches * max(1, table.rdd.getNumPartitions())
+    if order:
+        table.repartitionByRange(file_count, *order).write.parquet(folder)
+    else:
+        table.write.option("maxRecordsPerFile", ceil(table.count() / file_count)).parquet(folder)
+    # File names follow the order of the rows, but a stream goes by modification time.
     files = filesystem.glob(spark, f"{folder}/part-*")
     first_arrival = time.time() - len(files)
     for offset, path in enumerate(files):

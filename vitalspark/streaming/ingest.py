@@ -14,7 +14,7 @@ from vitalspark.operators.snapshots import snapshot_entries
 from vitalspark.plans.ingest import set_aside_invalid
 from vitalspark.plans.workspace import Workspace
 from vitalspark.schemas import STORE_KEY
-from vitalspark.session import run_together
+from vitalspark.session import materialize, run_together
 from vitalspark.sinks.table import Table
 from vitalspark.streaming.runner import start
 
@@ -23,7 +23,7 @@ def start_ingest(files: DataFrame, workspace: Workspace, interval: str | None =
     """Keep the record store current. The result is that of landing order, however the files arrive."""
 
     def apply(batch: DataFrame, label: str) -> None:
-        entries = snapshot_entries(batch)
+        entries = materialize(snapshot_entries(batch))
         run_together(
             workspace.spark,
             lambda: workspace.store.upsert_out_of_order(record_envelopes(entries), label),

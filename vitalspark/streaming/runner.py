@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from vitalspark.plans.workspace import Workspace
+from vitalspark.session import left_open
 from vitalspark.sinks.table import KeyedTable
 
 _ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -59,11 +60,11 @@ def start_aggregate(
 @contextmanager
 def _unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply for a moment the settings that the session leaves open. A stream copies them as it starts."""
-    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, settings[key])
+    applied = left_open(spark, settings)
+    for key, value in applied.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in open_keys:
+        for key in applied:
             spark.conf.unset(key)
