@@ -81,7 +81,7 @@ def count_empty(rows, endpoints=None):
 def empty_window_guardrail(tables):
     for rows in groups(distinct(tables["fetch_log"]), *RUN).values():
         required = count_empty(rows, ("cycle", "recovery"))
-        yield {**pick(rows[0], *RUN), "empty_any": count_empty(rows), "empty_required": required, "passed": not required}
+        yield dict(pick(rows[0], *RUN), empty_any=count_empty(rows), empty_required=required, passed=not required)
 
 
 def backfill_resume(tables):
@@ -105,7 +105,8 @@ def fetch_coverage_gaps(tables):
         for start in {row["window_end"] for row in rows}:
             end = min((row["window_start"] for row in rows if row["window_end"] > start), default=start)
             if end > start:
-                yield dict(user_id=user, endpoint=endpoint, gap_start=start, gap_end=end, gap_hours=(end - start) / HOUR)
+                hours = (end - start) / HOUR
+                yield dict(user_id=user, endpoint=endpoint, gap_start=start, gap_end=end, gap_hours=hours)
 
 
 def fetch_file_reconciliation(tables):

@@ -154,7 +154,8 @@ def requests(tables, *commands):
 
 
 def resolve_ranges(tables):
-    return [pick(row, "request_id", "user_id", "range_start", "range_end", "page_size", "error") for row in requests(tables)]
+    shown = ("request_id", "user_id", "range_start", "range_end", "page_size", "error")
+    return [pick(row, *shown) for row in requests(tables)]
 
 
 def tile(start, end, hours):
@@ -189,7 +190,7 @@ def fetch_window(fetches, request, start):
 
 def successful_pulls(tables, *commands):
     fetches = complete_fetches(tables)
-    pulls = [(request, fetch_window(fetches, request, request["range_start"])) for request in requests(tables, *commands)]
+    pulls = [(row, fetch_window(fetches, row, row["range_start"])) for row in requests(tables, *commands)]
     return [(request, files) for request, files in pulls if files]
 
 

@@ -90,7 +90,8 @@ def snapshot_field_census(tables):
         sightings = []
         for row in rows:
             fields = [(name, value) for name, value in row["record"].items() if name != "score"]
-            fields += [(f"score_{key}", value) for key, value in (typed(row["record"].get("score"), dict) or {}).items()]
+            score = typed(row["record"].get("score"), dict) or {}
+            fields += [(f"score_{key}", value) for key, value in score.items()]
             for name in dict(fields):
                 filled = any(value is not None for other, value in fields if other == name)
                 sightings.append({**row, "field": name, "filled": filled})

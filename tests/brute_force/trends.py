@@ -12,13 +12,20 @@ import numpy as np
 from tests.brute_force.basics import DAY, day, groups, known, mean, number, pick
 from tests.brute_force.daily import CYCLE, RECOVERY, SLEEP, daily_from_records
 
-HRV, RHR, HOURS, STRAIN, SCORE = "hrv_rmssd_milli", "resting_hr", "sleep_asleep_hours_est", "cycle_strain", "recovery_score"
+SCORE, HRV, RHR = "recovery_score", "hrv_rmssd_milli", "resting_hr"
+HOURS, STRAIN = "sleep_asleep_hours_est", "cycle_strain"
 TREND = (SCORE, HRV, RHR, HOURS, STRAIN)
 WORKOUTS = ("workout_count", "workout_minutes", "workout_strain_sum", "workout_kj_sum")
 METRICS = (*RECOVERY, *SLEEP, HOURS, *CYCLE, *WORKOUTS)
-FLAGS = ("flag_low_hrv", "flag_high_rhr", "flag_low_sleep", "flag_high_strain", "flag_fatigue_red", "flag_fatigue_yellow")
+FLAGS = [f"flag_{kind}" for kind in "low_hrv high_rhr low_sleep high_strain fatigue_red fatigue_yellow".split()]
 SPANS = {7: 3, 14: 5, 30: 10}
-MEANS = dict(avg_recovery=SCORE, avg_hrv_rmssd_milli=HRV, avg_resting_hr=RHR, avg_sleep_hours=HOURS, avg_resp_rate="resp_rate")
+MEANS = {
+    "avg_recovery": SCORE,
+    "avg_hrv_rmssd_milli": HRV,
+    "avg_resting_hr": RHR,
+    "avg_sleep_hours": HOURS,
+    "avg_resp_rate": "resp_rate",
+}
 SUMS = {
     "sum_cycle_strain": STRAIN,
     "sum_cycle_kj": "cycle_kilojoule",
@@ -110,7 +117,8 @@ def calendar_baselines(tables):
             result = pick(row, "user_id", "date")
             for span, needed in SPANS.items():
                 near = [other for other in own if 0 <= (row["date"] - other["date"]).days < span]
-                result.update({f"{m}_{span}d_avg": mean((other[m] for other in near), needed) for m in (HRV, RHR, STRAIN)})
+                for metric in (HRV, RHR, STRAIN):
+                    result[f"{metric}_{span}d_avg"] = mean((other[metric] for other in near), needed)
             recent, usual = result["cycle_strain_7d_avg"], result["cycle_strain_30d_avg"]
             yield {**result, "load_ratio": recent / usual if recent is not None and usual else None}
 
@@ -297,7 +305,7 @@ def weekly_from_records(tables):
 def write_daily_csv(tables):
     for own in series(history(tables)):
         for line_no, row in enumerate(own, 1):
-            cells = ["" if row[m] is None else format(row[m], ".0f" if m == "workout_count" else ".6f") for m in METRICS]
+            cells = ["" if row[m] is None else f"{row[m]:.{0 if m == WORKOUTS[0] else 6}f}" for m in METRICS]
             yield {**pick(row, "user_id", "date"), "line_no": line_no, "line": ",".join([str(row["date"]), *cells])}
 
 

@@ -40,6 +40,7 @@ BAD_TIMES = (
 )
 WRONG_TYPES = (None, True, 7.0, 2.5, 3, "12.5", "true", [7], {"id": 7}, {}, "")
 NON_RECORDS = (None, 7, "text", '{"id": "7"}', [{"id": "7"}], False)
+ODD_CELLS = ("", "--", "1d", "0x1p3", "1e999", "+.5", "5.", "-1E1", " 7.5 ", '"7.5"', '"7,5"', '"a ""b"", c"', "\t3")
 START = datetime(2025, 9, 17, tzinfo=UTC)
 
 
@@ -56,6 +57,9 @@ class Maker:
     def chance(self, probability: float) -> bool:
         return self.random.random() < probability
 
+    def user(self) -> int:
+        return self.one_of(*USERS)
+
     def moment(self) -> datetime:
         return START + self.random.randrange(36) * 6 * HOUR + self.one_of(0, 0, 0, 1500) * timedelta(microseconds=1)
 
@@ -98,7 +102,7 @@ class Maker:
 
     def record_table(self, endpoint: str) -> list[dict]:
         return [
-            {"seq": seq, "user_id": self.one_of(*USERS), "snapshot_at": self.moment(), **self.not_finite(self.record(endpoint))}
+            self.not_finite(dict(self.record(endpoint), seq=seq, user_id=self.user(), snapshot_at=self.moment()))
             for seq in self.random.sample(range(-1_500_000, 4_500_000, 20_000), 260)
         ]
 
@@ -156,7 +160,7 @@ class Maker:
         for user in range(1, 19):
             for endpoint in ENDPOINTS[: 3 if user == 18 else 4]:
                 names = [f"{endpoint}_{stamp}.json" for stamp in ("2025-11-01", "2025-11-02", "20251101", "")]
-                strays = [f"{endpoint}_1.json.tmp", f"{endpoint.title()}_1.json", f"{endpoint}s_1.json", f"{endpoint}.json"]
+                strays = [f"{endpoint.title()}_1.json", *(endpoint + end for end in ("_1.json~", "s_1.json", ".json"))]
                 for name in [*names, self.one_of(*strays)]:
                     body = self.dumps(self.json_records(endpoint, user))
                     if user > 11 and self.chance(0.2):
@@ -172,7 +176,7 @@ class Maker:
             payload = self.dumps(self.json_record(endpoint, 1))
             rows.append(
                 {
-                    "user_id": self.one_of(*USERS),
+                    "user_id": self.user(),
                     "endpoint": endpoint.title() if self.chance(0.03) else endpoint,
                     "record_id": self.one_of(*IDS),
                     "updated_at": None if self.chance(0.3) else self.moment(),
@@ -244,24 +248,26 @@ class Maker:
         self.random.shuffle(fetches)
         return self.with_copies(
             [
-                dict(row, response_id=next(self.serial), request_id=request, endpoint=endpoint, window_start=start, received_at=START)
-                for request, endpoint, start, rows in fetches
+                dict(zip(schemas.FETCH_KEY, key, strict=True), response_id=next(self.serial), received_at=START, **row)
+                for *key, rows in fetches
                 for row in rows
             ]
         )
 
     def run(self) -> dict:
-        return {"user_id": self.one_of(*USERS), "run_id": f"run-{self.random.randrange(14)}"}
+        return {"user_id": self.user(), "run_id": f"run-{self.random.randrange(14)}"}
 
     def fetch_log(self) -> list[dict]:
         rows = []
         for _ in range(160):
             start = START + self.random.randrange(30) * DAY / self.one_of(1, 1, 4)
-            window = {**self.run(), "window_start": start, "window_end": start + self.one_of(-1, 0, 6, 7, 24, 24, 70) * HOUR}
+            end = start + self.one_of(-1, 0, 6, 7, 24, 24, 70) * HOUR
+            window = {**self.run(), "window_start": start, "window_end": end}
             for endpoint in self.random.sample([*ENDPOINTS, "other"], self.one_of(2, 5, 5)):
                 ok, name = self.chance(0.9), f"{endpoint}_2025-11-{self.random.randrange(1, 20):02d}.json"
                 outcome = {"ok": ok, "status_code": 200 * ok, "error": self.one_of(None, "", "timeout", "Refused")}
-                written = {"record_count": self.one_of(0, 0, 4, 5), "raw_path": self.one_of(None, "", name, f"a/b/{name}")}
+                path = self.one_of(None, "", name, f"a/b/{name}")
+                written = {"record_count": self.one_of(0, 0, 4, 5), "raw_path": path}
                 rows.append({**window, "endpoint": endpoint, "fetched_at": self.moment(), **outcome, **written})
         return self.with_copies(rows)
 
@@ -304,13 +310,12 @@ class Maker:
         return rows
 
     def daily_file(self, user: int) -> dict:
-        odd_cells = ("", "--", "1d", "0x1p3", "1e999", "+.5", "5.", "-1E1", " 7.5 ", '"7.5"', '"7,5"', '"a ""b"", c"', "\t3")
         columns = [*schemas.PUBLISHED_DAILY.names[1:], "note", "Date", "workout_max_hr_max"]
         header = self.random.sample(columns, len(columns) - self.one_of(0, 0, 3))
         lines = [",".join(f'"{name}"' if self.chance(0.1) else name for name in header)]
         rows = self.with_copies(self.days(user))
         for row in rows:
-            cells = [self.one_of(*odd_cells) if self.chance(0.06) else str(row.get(name)) for name in header]
+            cells = [self.one_of(*ODD_CELLS) if self.chance(0.06) else str(row.get(name)) for name in header]
             lines.append(",".join(cells[: self.one_of(0, 3)] if self.chance(0.05) else cells))
         body = self.one_of("\n", "\r\n").join(lines) + self.one_of("", "\n")
         return {"user_id": user, "written_at": START, "body": {0: "", 1: lines[0]}.get(user, body)}

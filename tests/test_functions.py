@@ -50,7 +50,8 @@ def test_fixed_point_has_no_exponent_and_no_negative_zero(spark):
 
 def test_only_whole_json_values_count(spark):
     # Deliberately corrupted text, made up for this test.
-    broken = ["", "null", "[{}] x", "[{}][{}]", "[{}],[]", "[{}]]", "[{},]", "{},{}", "{}}", "{'a': 1}", '{"a": [1,,2]}']
+    trailing = ["[{}] x", "[{}][{}]", "[{}],[]", "[{}]]", "{},{}", "{}}"]
+    broken = [*trailing, "", "null", "[{},]", "{'a': 1}", '{"a": [1,,2]}']
     elements = {" [ ] ": [], '[{"a": 1.0}, "{}", "\\u007b}", null, [{}], 7]': ['{"a":1.0}', *[None] * 5], "{}": None}
     check(spark, json_text.array_objects, {**dict.fromkeys(broken), **elements})
     check(spark, json_text.is_object, {**dict.fromkeys([*broken, None, "[{}]"], False), ' {"a": NaN, "a": 1} ': True})

@@ -57,7 +57,7 @@ def test_keyed_changes_survive_compaction(spark, tmp_path):
 
 def envelopes(spark, origin, versions):
     common = {"user_id": 1, "endpoint": "workout", "ingested_at": EARLY, "payload_json": json.dumps({"id": origin})}
-    copies = [{**common, "record_id": key, "updated_at": version, "pos": n} for n, (key, version) in enumerate(versions)]
+    copies = [dict(common, record_id=key, updated_at=version, pos=n) for n, (key, version) in enumerate(versions)]
     return frame(spark, ENVELOPE, copies)
 
 
@@ -71,7 +71,8 @@ def test_corrections_win_stale_versions_lose_and_a_replay_adds_nothing(spark, tm
         "was undated": (None, EARLY, EARLY, "incoming"),
     }
     stored = envelopes(spark, "stored", [("alone", None), *((key, case[0]) for key, case in cases.items())])
-    batch = envelopes(spark, "incoming", [("new", LATE), ("new", None), *((key, case[1]) for key, case in cases.items())])
+    offered = [("new", LATE), ("new", None), *((key, case[1]) for key, case in cases.items())]
+    batch = envelopes(spark, "incoming", offered)
     expected = {"alone": (None, "stored"), "new": (LATE, "incoming"), **{key: case[2:] for key, case in cases.items()}}
 
     store = RecordStore(spark, str(tmp_path), stored)

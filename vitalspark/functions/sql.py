@@ -31,9 +31,9 @@ def string_list(texts: Iterable[str]) -> str:
     return listed(map(string_literal, texts))
 
 
-def double_literal(number: float) -> str:
+def double_literal(number: float | None) -> str:
     """``number`` as a DOUBLE; a bare ``0.9`` would be a DECIMAL."""
-    return f"double('{float(number)!r}')"
+    return "double(NULL)" if number is None else f"double('{float(number)!r}')"
 
 
 def let(name: str, value: str, body: str) -> str:

@@ -35,7 +35,8 @@ def impute_vitals(days: DataFrame, metrics: Sequence[str] = NIGHT_METRICS) -> Da
     peers = F.broadcast(_describe_peers(described, metrics))
     columns = {name: name for name in days.columns}
     for name in metrics:
-        level = f"(coalesce(mean_{name} * count_{name}, 0) + peer_{name} * {_PEER_WEIGHT}) / (count_{name} + {_PEER_WEIGHT})"
+        pooled = f"coalesce(mean_{name} * count_{name}, 0) + peer_{name} * {_PEER_WEIGHT}"
+        level = f"({pooled}) / (count_{name} + {_PEER_WEIGHT})"
         estimate = f"{level} + coalesce(share_{name} * (near_{name} - {level}), 0)"
         columns[name] = f"coalesce({name}, {estimate})"
         columns[f"{name}_imputed"] = f"{name} IS NULL AND peer_{name} IS NOT NULL"
@@ -65,7 +66,7 @@ def _describe_peers(described: DataFrame, metrics: Sequence[str]) -> DataFrame:
         slope = f"regr_slope({name} - mean_{name}, near_{name} - mean_{name})"
         measures += [f"avg({name}) AS peer_{name}", f"least(greatest({slope}, 0), 1) AS share_{name}"]
     overall = described.selectExpr(*measures).first()
-    known = {name: "double(NULL)" if value is None else double_literal(value) for name, value in overall.asDict().items()}
+    known = {name: double_literal(value) for name, value in overall.asDict().items()}
     return described.groupBy("band").agg(
         *exprs(
             *(f"coalesce(avg({name}), {known[f'peer_{name}']}) AS peer_{name}" for name in metrics),

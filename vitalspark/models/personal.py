@@ -28,7 +28,8 @@ def robust_baselines(days: DataFrame, max_deviations: float = 3.0) -> DataFrame:
     limit = f"{double_literal(max_deviations * _SLACK)} * {_deviation('state.kept', 'mean')}"
     inliers = let("mean", _mean("state.kept"), let("reach", limit, "filter(state.kept, x -> abs(x - mean) <= reach)"))
     settled = "size(inliers) = size(state.kept)"
-    step = let("inliers", inliers, f"struct(inliers AS kept, state.passes + int(NOT {settled}) AS passes, {settled} AS settled)")
+    advanced = f"struct(inliers AS kept, state.passes + int(NOT {settled}) AS passes, {settled} AS settled)"
+    step = let("inliers", inliers, advanced)
     # Every pass but the last removes a value, so one step per value is always enough.
     start = "struct(readings AS kept, 0 AS passes, false AS settled)"
     clipped = f"aggregate(readings, {start}, (state, unused) -> IF(state.settled, state, {step}))"

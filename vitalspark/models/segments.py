@@ -24,7 +24,8 @@ def wearer_segments(days: DataFrame, segments: int = 4, seed: int = 7) -> DataFr
     """
     means = days.groupBy("user_id").agg(*exprs(*(f"avg({metric}) AS {name}" for name, metric in PROFILE.items())))
     profiles = materialize(means.dropna())
-    spreads = profiles.selectExpr(*(f"IF(min({name}) < max({name}), stddev_pop({name}), 0)" for name in PROFILE)).first()
+    deviations = (f"IF(min({name}) < max({name}), stddev_pop({name}), 0)" for name in PROFILE)
+    spreads = profiles.selectExpr(*deviations).first()
     axes = [f"{name} / {double_literal(spread)}" for name, spread in zip(PROFILE, spreads, strict=True) if spread]
     if not axes:
         return profiles.selectExpr("*", "1 AS segment")
@@ -35,5 +36,5 @@ def wearer_segments(days: DataFrame, segments: int = 4, seed: int = 7) -> DataFr
         " + ".join(f"pow({axis} - {double_literal(place)}, 2)" for axis, place in zip(axes, centre, strict=True))
         for centre in sorted(map(tuple, model.clusterCenters()))
     ]
-    options = listed(f"struct({distance} AS distance, {number} AS segment)" for number, distance in enumerate(distances, 1))
+    options = listed(f"struct({distance} AS distance, {n} AS segment)" for n, distance in enumerate(distances, 1))
     return profiles.selectExpr("*", f"array_min(array({options})).segment AS segment")

@@ -47,7 +47,8 @@ def plan_fetches(runs: DataFrame) -> DataFrame:
     """
     return (
         request_windows(runs)
-        .selectExpr(*_RUN_COLUMNS, *_WINDOW_COLUMNS, "page_size", f"explode(array({string_list(ENDPOINTS)})) AS endpoint")
+        .selectExpr(*_RUN_COLUMNS, *_WINDOW_COLUMNS, "page_size")
+        .selectExpr("*", f"explode(array({string_list(ENDPOINTS)})) AS endpoint")
         .selectExpr("*", "IF(command = 'backfill' AND endpoint != 'workout', window_end, NULL) AS until")
     )
 
@@ -111,7 +112,8 @@ def fetch_log_rows(batches: DataFrame) -> DataFrame:
         "status_code": "IF(ok, 200, 0)",
         "raw_path": "IF(ok, concat('endpoint=', endpoint, '/', file_name), NULL)",
     }
-    return batches.selectExpr("request_id", *(f"{derived.get(name, name)} AS {name}" for name in schemas.FETCH_LOG.names))
+    columns = (f"{derived.get(name, name)} AS {name}" for name in schemas.FETCH_LOG.names)
+    return batches.selectExpr("request_id", *columns)
 
 
 def window_metrics(batches: DataFrame) -> DataFrame:

@@ -44,7 +44,8 @@ def resolve_ranges(requests: DataFrame) -> DataFrame:
     padded = add_missing_columns(requests, schemas.LOAD_REQUESTS)
     end = f"IF(command = 'backfill' AND until_text != '', {parse_time('until_text')}, requested_at)"
     hours_back = (
-        f"IF(command = 'backfill', coalesce(days_back, {BACKFILL_DAYS}) * 24L, coalesce(since_hours, {LOOK_BACK_HOURS}))"
+        f"IF(command = 'backfill', coalesce(days_back, {BACKFILL_DAYS}) * 24L,"
+        f" coalesce(since_hours, {LOOK_BACK_HOURS}))"
     )
     counted_back = f"try_subtract(end_micros, try_multiply({hours_back}, {MICROS_PER_HOUR}))"
     start = f"IF(since_text != '', unix_micros({parse_time('since_text')}), {counted_back})"

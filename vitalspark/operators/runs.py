@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalspark.functions.json_text import parse_object, string_value
-from vitalspark.functions.sql import double_literal, exprs, listed, once
+from vitalspark.functions.sql import double_literal, exprs, listed
 from vitalspark.functions.times import hours_between, micros_between, parse_time
 from vitalspark.operators.fetch_audit import REQUIRED_ENDPOINTS, suspicious
 from vitalspark.operators.ranges import LOOK_BACK_HOURS, split_windows, window_count
@@ -165,7 +165,11 @@ def run_status(events: DataFrame, fetch_log: DataFrame) -> DataFrame:
     )
     state = f"""CASE WHEN last_start IS NULL THEN 'no_start' WHEN {_CLOSING_EVENT}.ok IS NULL THEN 'open'
         WHEN NOT last_finish.ok THEN 'failed' WHEN empty_required > 0 THEN 'suspect' ELSE 'ok' END"""
-    counts = ("count(fetch_ok) AS fetches", "count_if(NOT fetch_ok) AS failed_fetches", "count_if(is_suspicious) AS empty_required")
+    counts = (
+        "count(fetch_ok) AS fetches",
+        "count_if(NOT fetch_ok) AS failed_fetches",
+        "count_if(is_suspicious) AS empty_required",
+    )
     return (
         events.unionByName(fetches, allowMissingColumns=True)
         .groupBy("run_id", "user_id")

@@ -74,7 +74,9 @@ def pull(
         entries = loads.batch_entries(batches.join(runs, "request_id", "semi"))
         publish_build(daily_from_snapshots(entries), workspace, users=runs)
 
-    own = _with_defaults(requests, ranges.PULL_COMMANDS, since_text=since, since_hours=since_hours, page_limit=page_size)
+    own = _with_defaults(
+        requests, ranges.PULL_COMMANDS, since_text=since, since_hours=since_hours, page_limit=page_size
+    )
     return _load(own, service, workspace, load_id or _new_id(), build if build_daily else None)
 
 
@@ -182,7 +184,9 @@ def persist_batches(
     )
 
 
-def _load(requests: DataFrame, service: PagedService, workspace: Workspace, load_id: str, build: Build | None) -> DataFrame:
+def _load(
+    requests: DataFrame, service: PagedService, workspace: Workspace, load_id: str, build: Build | None
+) -> DataFrame:
     """Open the runs, do their work, and close them whatever happens."""
     log.info("Load %s starts; pass this id to resume it", load_id)
     spark = workspace.spark

@@ -32,7 +32,8 @@ class Workspace:
         self.daily_csv = csv_table(spark, self.path("daily_csv"), csv_per_user)
         self.weekly_csv = csv_table(spark, self.path("weekly_csv"), csv_per_user)
 
-        self.fetch_log = Table(spark, self.path("fetch_log"), schemas.struct(schemas.FETCH_LOG, request_id=schemas.BIGINT))
+        logged_fetches = schemas.struct(schemas.FETCH_LOG, request_id=schemas.BIGINT)
+        self.fetch_log = Table(spark, self.path("fetch_log"), logged_fetches)
         self.run_events = Table(spark, self.path("run_events"), schemas.RUN_EVENTS)
         self.run_log = Table(spark, self.path("run_log"))
         self.rejected_snapshots = Table(spark, self.path("rejected_snapshots"))

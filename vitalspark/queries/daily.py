@@ -129,5 +129,8 @@ def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The start of every landed sleep as an instant, a date, canonical text and a file stamp."""
     starts = read_table(spark, data_dir, "sleeps").selectExpr("seq", f"{parse_time('start_at')} AS start_utc")
     return starts.selectExpr(
-        "*", "date(start_utc) AS date", f"{iso_text('start_utc')} AS iso_text", f"{file_stamp('start_utc')} AS file_stamp"
+        "*",
+        "date(start_utc) AS date",
+        f"{iso_text('start_utc')} AS iso_text",
+        f"{file_stamp('start_utc')} AS file_stamp",
     )

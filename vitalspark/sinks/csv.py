@@ -39,6 +39,7 @@ def published_lines(table: Table) -> DataFrame:
     lines = table.spark.read.text(table.folders()).where("NOT startswith(value, 'user_id,')")
     return (
         lines.selectExpr("split(value, ',', 2) AS parts")
-        .selectExpr("bigint(parts[0]) AS user_id", "date(substring_index(parts[1], ',', 1)) AS date", "parts[1] AS line")
+        .selectExpr("bigint(parts[0]) AS user_id", "parts[1] AS line")
+        .selectExpr("*", "date(substring_index(line, ',', 1)) AS date")
         .selectExpr("user_id", "date", "row_number() OVER (PARTITION BY user_id ORDER BY date) AS line_no", "line")
     )

@@ -16,10 +16,11 @@ from pyspark.sql.types import DataType, StructType
 from vitalspark import schemas
 from vitalspark.functions.json_text import parse_json
 from vitalspark.functions.numbers import finite
-from vitalspark.functions.sql import exprs, identifier, listed, once, string_literal
+from vitalspark.functions.sql import exprs, identifier, listed, string_literal
 from vitalspark.functions.times import file_stamp, iso_text
 from vitalspark.operators.normalize import union_batches
 from vitalspark.operators.snapshots import ENTRY_KEY
+from vitalspark.schemas import JSON_NAMES
 from vitalspark.sinks.table import Table
 
 _LINES = schemas.struct(value=schemas.STRING, endpoint=schemas.STRING)
@@ -60,7 +61,11 @@ class LandingZone:
     def entries(self) -> DataFrame:
         """Everything that has landed, as snapshot entries."""
         return self._parsed(f"{_PLACE}, landed_at STRING, record STRING").selectExpr(
-            *ENTRY_KEY, "endpoint", "timestamp(landed_at) AS landed_at", "string(NULL) AS problem", "record AS record_json"
+            *ENTRY_KEY,
+            "endpoint",
+            "timestamp(landed_at) AS landed_at",
+            "string(NULL) AS problem",
+            "record AS record_json",
         )
 
     def manifest(self) -> DataFrame:
@@ -108,7 +113,7 @@ def _json_object(schema: StructType, path: str = "") -> str:
         return finite(source) if kind == schemas.DOUBLE else source
 
     pairs = (
-        (string_literal(schemas.JSON_NAMES.get(field.name, field.name)), value(path + identifier(field.name), field.dataType))
+        (string_literal(JSON_NAMES.get(field.name, field.name)), value(path + identifier(field.name), field.dataType))
         for field in schema
     )
     return f"named_struct({listed(map(listed, pairs))})"

@@ -27,7 +27,8 @@ def start_run_monitor(
     events: DataFrame, fetch_log: DataFrame, workspace: Workspace, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the state of every run, exposing open runs and successes that hide empty windows."""
-    return start_aggregate(run_status(events, fetch_log), workspace, "run_monitor", run_status_table(workspace), interval)
+    states = run_status(events, fetch_log)
+    return start_aggregate(states, workspace, "run_monitor", run_status_table(workspace), interval)
 
 
 def fetch_health_table(workspace: Workspace) -> KeyedTable:

@@ -53,4 +53,5 @@ def weekly_table(workspace: Workspace) -> KeyedTable:
 
 def start_weekly_rollup(daily: DataFrame, workspace: Workspace, interval: str | None = None) -> StreamingQuery:
     """Keep each user's weekly means and totals, as a streaming aggregate."""
-    return start_aggregate(weekly_rollup(clean_daily(daily)), workspace, "weekly_rollup", weekly_table(workspace), interval)
+    weeks = weekly_rollup(clean_daily(daily))
+    return start_aggregate(weeks, workspace, "weekly_rollup", weekly_table(workspace), interval)
