@@ -50,8 +50,7 @@ def _refresh(args: argparse.Namespace, workspace: Workspace) -> int:
 
 def _ingest(args: argparse.Namespace, workspace: Workspace) -> int:
     snapshots = read_snapshots(workspace.spark, args.raw)
-    result = ingest.ingest_snapshots(snapshots, workspace, update_existing=not args.insert_only)
-    print("Inserted:", result.inserted)
+    ingest.ingest_snapshots(snapshots, workspace, update_existing=not args.insert_only)
     return 0
 
 

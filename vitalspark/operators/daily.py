@@ -136,19 +136,16 @@ def join_workouts(days: DataFrame, workouts: DataFrame) -> DataFrame:
     return days.join(workouts.hint("merge"), list(DAY_KEY), "left").selectExpr(*columns)
 
 
-def days_without_workouts(records: DataFrame) -> DataFrame:
-    """The recovery, sleep and cycle metrics of each user and date on which a cycle starts.
+def daily_table(records: DataFrame, nights: DataFrame | None = None, workouts: DataFrame | None = None) -> DataFrame:
+    """The full daily table. Its schema is the same whatever the records lack.
 
-    Recoveries and sleeps that carry a ``match_date`` instead of a cycle id pass the outer join alone
-    and meet their cycles when the dates are collapsed.
+    ``nights`` (recoveries and sleeps) and ``workouts`` stand in for those among ``records``. Nights that
+    carry a ``match_date`` instead of a cycle id pass the outer join alone and meet their cycles when the
+    dates are collapsed.
     """
-    cycles = _join_nights(cycle_spine(records, detail=()), records, SLEEP_COLUMNS, "full")
-    return collapse_daily(cycles.selectExpr("* EXCEPT (date)", "coalesce(date, match_date) AS date"))
-
-
-def daily_table(records: DataFrame) -> DataFrame:
-    """The full daily table. Its schema is the same whatever the records lack."""
-    return join_workouts(days_without_workouts(records), workout_daily(records))
+    cycles = _join_nights(cycle_spine(records, detail=()), nights or records, SLEEP_COLUMNS, "full")
+    days = collapse_daily(cycles.selectExpr("* EXCEPT (date)", "coalesce(date, match_date) AS date"))
+    return join_workouts(days, workout_daily(workouts or records))
 
 
 def published_columns(daily: DataFrame) -> DataFrame:

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from vitalspark.functions.json_text import id_value, parse_json
 from vitalspark.functions.sql import exprs, identifier, listed, once, string_list, string_literal
 from vitalspark.functions.times import parse_time
-from vitalspark.operators.daily import IS_NIGHT, daily_table
-from vitalspark.operators.landed import current_copies, identify, typed_records
-from vitalspark.operators.normalize import flatten_score, union_batches
+from vitalspark.operators.daily import DAILY_INPUTS, IS_NIGHT, daily_table
+from vitalspark.operators.landed import current_copies, current_records, identify, typed_records
+from vitalspark.operators.normalize import flatten_score
 from vitalspark.operators.payloads import TIME_FIELDS, RecordReader
 from vitalspark.operators.skew import attach_summary
 from vitalspark.operators.snapshots import COLLECTION_KEY, ENTRY_KEY, parsed_records
@@ -117,13 +117,13 @@ def daily_from_snapshots(
     collections = materialize(collections)
 
     rows = decoded.where("is_record")
+    chosen = identify(_apply_choices(rows, collections))
     if ranges is None:
-        nights = _apply_choices(rows.where(IS_NIGHT), collections)
-        current = current_copies(identify(union_batches([nights, rows.where(f"NOT {IS_NIGHT}")])))
+        daily = daily_table(current_records(identify(rows)), nights=current_records(chosen))
     else:
-        current = _cut_to_range(current_copies(identify(_apply_choices(rows, collections))))
+        daily = daily_table(materialize(typed_records(_cut_to_range(current_copies(chosen))).selectExpr(*DAILY_INPUTS)))
     rejected = collections.where("reason IS NOT NULL").select("user_id", "reason")
-    return SnapshotBuild(daily_table(typed_records(current)).join(rejected, "user_id", "anti"), rejected)
+    return SnapshotBuild(daily.join(rejected, "user_id", "anti"), rejected)
 
 
 def _decode(entries: DataFrame, order: Sequence[str], with_range: bool) -> DataFrame:

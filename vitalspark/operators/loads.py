@@ -107,7 +107,12 @@ def batch_entries(batches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def fetch_log_rows(batches: DataFrame) -> DataFrame:
-    """One fetch log row per batch, with its ``request_id``. ``raw_path`` names it in the landing zone."""
+    """One fetch log row per batch, with its ``request_id``. ``raw_path`` names it in the landing zone.
+
+    A failed pull has no window to resume from, and shows in the run log only.
+    """
+    if "command" in batches.columns:
+        batches = batches.where("ok OR command = 'backfill'")
     derived = {
         "status_code": "IF(ok, 200, 0)",
         "raw_path": "IF(ok, concat('endpoint=', endpoint, '/', file_name), NULL)",

@@ -16,10 +16,8 @@ from vitalspark.operators.daily import (
     SLEEP_RANK,
     WORKOUT_COLUMNS,
     cycle_spine,
-    days_without_workouts,
-    join_workouts,
+    daily_table,
     slot,
-    workout_daily,
 )
 from vitalspark.operators.landed import LANDING_BLOCK, current_records
 from vitalspark.operators.ranking import top_per_key
@@ -158,7 +156,7 @@ def local_daily_table(landed: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -
     workouts = _workouts_with_last_cycle(landed, WORKOUT_COLUMNS, ["timezone_offset"], max_group_rows).selectExpr(
         "*", "'workout' AS endpoint", f"{local_date('start_at', 'cycle.timezone_offset')} AS date"
     )
-    return join_workouts(days_without_workouts(local), workout_daily(workouts))
+    return daily_table(local, workouts=workouts)
 
 
 def orphan_records(records: DataFrame) -> DataFrame:

@@ -11,13 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from vitalspark import schemas
-from vitalspark.functions.json_text import id_value
+from vitalspark.functions.json_text import id_value, parse_json
 from vitalspark.functions.records import record_id
 from vitalspark.functions.sql import exprs, identifier, listed, once
 from vitalspark.functions.times import parse_time
 from vitalspark.operators.normalize import add_missing_columns
 from vitalspark.operators.ranking import counted_top_per_key, top_per_key
-from vitalspark.operators.snapshots import parsed_records
 from vitalspark.schemas import BIGINT, INT, STORE_KEY, STRING, TIMESTAMP
 
 LANDING_ORDER = ("ingested_at", "file_name")
@@ -38,30 +37,35 @@ MERGED = schemas.struct(
 )
 
 
-def record_envelopes(
+def wrap_entries(
     entries: DataFrame, *, id_field: str = "id", version_field: str = "updated_at", keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Wrap each snapshot record that has an id as a store row. ``keep`` names columns to carry along."""
+    """Each snapshot entry in the columns of a store row, plus those in ``keep``. ``record_id`` may be null."""
     id_fields = (id_field, "cycle_id", "sleep_id")
     kinds = {version_field: "STRING", **dict.fromkeys(id_fields, "VARIANT")}
+    record = parse_json("record_json", listed(f"{identifier(name)} {kind}" for name, kind in kinds.items()))
     key = record_id("endpoint", *(id_value(f"record.{identifier(name)}") for name in id_fields))
-    return (
-        parsed_records(entries, listed(f"{identifier(name)} {kind}" for name, kind in kinds.items()))
-        .selectExpr(
-            "user_id",
-            "endpoint",
-            f"{once(key)} AS record_id",
-            f"{parse_time(f'string(record.{identifier(version_field)})')} AS updated_at",
-            "landed_at AS ingested_at",
-            "record_json AS payload_json",
-            "file_name",
-            "pos",
-            *keep,
-        )
-        .where("record_id IS NOT NULL")
+    return entries.selectExpr("*", f"{once(record)} AS record").selectExpr(
+        "user_id",
+        "endpoint",
+        f"{once(key)} AS record_id",
+        f"{parse_time(f'string(record.{identifier(version_field)})')} AS updated_at",
+        "landed_at AS ingested_at",
+        "record_json AS payload_json",
+        "file_name",
+        "pos",
+        *keep,
     )
 
 
+def record_envelopes(
+    entries: DataFrame, *, id_field: str = "id", version_field: str = "updated_at", keep: Sequence[str] = ()
+) -> DataFrame:
+    """The snapshot records that have an id, as store rows: id, version, ingest time and whole payload."""
+    wrapped = wrap_entries(entries, id_field=id_field, version_field=version_field, keep=keep)
+    return wrapped.where("record_id IS NOT NULL")
+
+
 def latest_records(rows: DataFrame) -> DataFrame:
     """The newest of each key's rows: dated before undated, then the last ingested."""
     rank = ("updated_at", "ingested_at", "payload_json")

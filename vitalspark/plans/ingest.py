@@ -1,19 +1,22 @@
 """Jobs over records that have already landed: ingesting, validating and compacting them."""
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from vitalspark.operators import snapshots as snapshot_ops
 from vitalspark.operators.landed import compact_table
-from vitalspark.operators.merge import record_envelopes
+from vitalspark.operators.merge import wrap_entries
 from vitalspark.plans.workspace import Workspace
 from vitalspark.schemas import RECORD_TABLES
 from vitalspark.session import materialize, run_together
 from vitalspark.sinks.store import Ingest
 from vitalspark.sinks.table import Table
 
+log = logging.getLogger(__name__)
+
 
 def set_aside_invalid(entries: DataFrame, workspace: Workspace, label: str | None = None) -> DataFrame:
     """Add the invalid snapshots among entries or manifest rows to the list of rejects, and return them."""
@@ -34,16 +37,27 @@ def validate_snapshots(files: DataFrame, workspace: Workspace) -> DataFrame:
     return snapshot_ops.validate_folders(manifest, users=files)
 
 
+def store_snapshots(
+    snapshots: DataFrame, workspace: Workspace, write: Callable[..., Ingest], label: str | None = None
+) -> Ingest:
+    """Parse snapshots once, hand their records to a method of the store, and set the invalid ones aside."""
+    wrapped = materialize(wrap_entries(snapshot_ops.snapshot_entries(snapshots), keep=["landed_at", "problem"]))
+    ingest, _ = run_together(
+        workspace.spark,
+        lambda: write(wrapped.where("record_id IS NOT NULL"), label=label),
+        lambda: set_aside_invalid(wrapped, workspace, label),
+    )
+    return ingest
+
+
 def ingest_snapshots(snapshots: DataFrame, workspace: Workspace, *, update_existing: bool = True) -> Ingest:
-    """Bring the records of all valid snapshots into the store, as one batch.
+    """Bring the records of all valid snapshots into the store, as one batch, and log how many were new.
 
     Without ``update_existing`` only new keys are added, even if a stored record has a newer version.
     """
-    entries = materialize(snapshot_ops.snapshot_entries(snapshots))
-    write = workspace.store.upsert if update_existing else workspace.store.insert_new
-    ingest, _ = run_together(
-        workspace.spark, lambda: write(record_envelopes(entries)), lambda: set_aside_invalid(entries, workspace)
-    )
+    store = workspace.store
+    ingest = store_snapshots(snapshots, workspace, store.upsert if update_existing else store.insert_new)
+    log.info("Inserted %d new records", ingest.inserted)
     return ingest
 
 

@@ -6,8 +6,9 @@ from vitalspark.operators import history, population, trends, weekly
 from vitalspark.operators.daily import daily_table
 from vitalspark.plans.weekly import publish_weekly, publish_weekly_from_csv
 from vitalspark.plans.workspace import Workspace
+from vitalspark.session import spread
 from vitalspark.sources.daily_csv import number_by_date, parse_daily_csv
-from vitalspark.sources.tables import read_days, read_records, read_table, spread
+from vitalspark.sources.tables import read_days, read_records, read_table
 
 
 def _csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:

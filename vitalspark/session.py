@@ -81,6 +81,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows that are costly to parse over all cores, if they lie in too few files to fill them."""
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    # Splits can outnumber a file's row groups, so where there are few it is the files that count.
+    if splits <= 2 * cores and (len(scan.inputFiles()) or splits) < cores:
+        return scan.repartition(cores, *keys)
+    return scan
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -1,8 +1,8 @@
 """The written record store: the current version of every record, with its payload kept whole."""
 
-import logging
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,17 +10,19 @@ from vitalspark.operators import merge
 from vitalspark.operators.normalize import conform_schema, union_batches
 from vitalspark.operators.payloads import typed_tables
 from vitalspark.schemas import ENDPOINTS, STORE_KEY
-from vitalspark.session import materialize
 from vitalspark.sinks.table import KeyedTable
 
-log = logging.getLogger(__name__)
 
-
-class Ingest(NamedTuple):
-    """The rows that an ingest wrote, each with its ``action``, and how many keys the store gained."""
+@dataclass
+class Ingest:
+    """The rows that an ingest wrote, each with its ``action``."""
 
     rows: DataFrame
-    inserted: int
+
+    @cached_property
+    def inserted(self) -> int:
+        """How many keys the store gained."""
+        return self.rows.where("action = 'inserted'").count()
 
 
 def register_latest_views(records: DataFrame) -> None:
@@ -71,12 +73,7 @@ class RecordStore:
     def _ingest(
         self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], label: str | None
     ) -> Ingest:
-        if self.table.exists():
-            batch = materialize(incoming)
-            stored = self.table.read(matching=batch.select(*STORE_KEY).distinct())
-            rows = self.table.upsert(combine(stored, batch), label)
-        else:
-            rows = self.table.replace(combine(self.read(), incoming), label)
-        inserted = rows.where("action = 'inserted'").count()
-        log.info("%d new records in %s", inserted, self.table.path)
-        return Ingest(rows, inserted)
+        if not self.table.exists():
+            return Ingest(self.table.replace(combine(self.read(), incoming), label))
+        stored = self.table.read(matching=incoming.select(*STORE_KEY).distinct())
+        return Ingest(self.table.upsert(combine(stored, incoming), label))

@@ -103,7 +103,8 @@ class Table:
         if folder is None:
             number = commits[-1].number + 1 if commits else 1
             folder = f"{self.path}/commit={number:09d}-{kind}-{label or 'write'}-{uuid.uuid4().hex[:8]}"
-            rows.write.save(folder, self.file_format, partitionBy=self.partition_by or None, **self.options)
+            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.save(folder, self.file_format, partitionBy=self.partition_by or None, **self.options)
         return self._load([folder], rows.schema).drop("commit")
 
     def _load(self, folders: Sequence[str], schema: StructType | None) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalspark import schemas
 from vitalspark.operators.landed import current_records, landed_rows
 from vitalspark.operators.trends import clean_daily
-from vitalspark.session import configure
+from vitalspark.session import configure, spread
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -13,12 +13,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.schema(schemas.INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows that are costly to parse over all cores, if their table has too few files to fill them."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *keys) if 0 < len(df.inputFiles()) < cores else df
-
-
 def read_record_tables(spark: SparkSession, data_dir: str, *endpoints: str) -> dict[str, DataFrame]:
     """The record tables of the given endpoints, or of all four, by endpoint."""
     return {name: read_table(spark, data_dir, schemas.RECORD_TABLES[name]) for name in endpoints or schemas.ENDPOINTS}

@@ -11,10 +11,10 @@ from vitalspark import schemas
 from vitalspark.operators.merge import LANDING_ORDER, record_envelopes
 from vitalspark.operators.ranking import first_row_per_key
 from vitalspark.operators.snapshots import snapshot_entries
-from vitalspark.plans.ingest import set_aside_invalid
+from vitalspark.plans.ingest import store_snapshots
 from vitalspark.plans.workspace import Workspace
 from vitalspark.schemas import STORE_KEY
-from vitalspark.session import materialize, run_together
+from vitalspark.session import spread
 from vitalspark.sinks.table import Table
 from vitalspark.streaming.runner import start
 
@@ -23,12 +23,7 @@ def start_ingest(files: DataFrame, workspace: Workspace, interval: str | None =
     """Keep the record store current. The result is that of landing order, however the files arrive."""
 
     def apply(batch: DataFrame, label: str) -> None:
-        entries = materialize(snapshot_entries(batch))
-        run_together(
-            workspace.spark,
-            lambda: workspace.store.upsert_out_of_order(record_envelopes(entries), label),
-            lambda: set_aside_invalid(entries, workspace, label),
-        )
+        store_snapshots(spread(batch, "user_id", "file_name"), workspace, workspace.store.upsert_out_of_order, label)
 
     return start(files, workspace, "ingest", apply, interval)
 
@@ -44,9 +39,10 @@ def start_new_records(
     """Append each record to the feed once, as it first arrives, unless its key is among the ``known``."""
     feed = new_record_feed(workspace)
 
-    def apply(envelopes: DataFrame, label: str) -> None:
+    def apply(batch: DataFrame, label: str) -> None:
+        envelopes = record_envelopes(snapshot_entries(spread(batch, "user_id", "file_name")))
         firsts = first_row_per_key(envelopes, STORE_KEY, (*LANDING_ORDER, "pos"), "copies")
         seen = known.select(*STORE_KEY).union(feed.read().select(*STORE_KEY))
-        feed.append(firsts.join(seen.distinct(), list(STORE_KEY), "anti"), label)
+        feed.append(firsts.join(seen, list(STORE_KEY), "anti"), label)
 
-    return start(record_envelopes(snapshot_entries(files)), workspace, "new_records", apply, interval)
+    return start(files, workspace, "new_records", apply, interval)
