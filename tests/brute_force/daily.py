@@ -110,56 +110,118 @@ def best(cycle, candidates):
     return next(iter(matches(cycle, candidates)), {})
 
 
-def workout_totals(workouts):
-    def minutes(workout):
-        if typed(workout.get("duration_milli"), int) is not None:
-            return workout["duration_milli"] / 60_000
-        start, end = instant(workout.get("start")), instant(workout.get("end"))
-        return (end - start) / timedelta(minutes=1) if end else 0.0
+def minutes(workout):
+    if typed(workout.get("duration_milli"), int) is not None:
+        return workout["duration_milli"] / 60_000
+    start, end = instant(workout.get("start")), instant(workout.get("end"))
+    return (end - start) / timedelta(minutes=1) if start and end else 0.0
+
+
+def effort(workout, name):
+    return first_known([number(workout.get(name)), number(dig(workout, "score", name))])
 
-    def total(name):
-        return sum(first_known([number(w.get(name)), number(dig(w, "score", name)), 0.0]) for w in workouts)
 
+def workout_totals(workouts):
     return {
         "workout_count": len(workouts),
         "workout_minutes": sum(map(minutes, workouts)),
-        "workout_strain_sum": total("strain"),
-        "workout_kj_sum": total("kilojoule"),
+        "workout_strain_sum": sum(known(effort(workout, "strain") for workout in workouts)),
+        "workout_kj_sum": sum(known(effort(workout, "kilojoule") for workout in workouts)),
     }
 
 
-def daily_table(records):
-    """The daily table of current records. A record with ``on_date`` counts on that date."""
-    table = []
+def heart_rates(workouts):
+    rates = [scores(workout, CYCLE) for workout in workouts]
+    return {
+        "workout_avg_hr_mean": mean(rate["cycle_avg_hr"] for rate in rates),
+        "workout_max_hr_max": max(known(rate["cycle_max_hr"] for rate in rates), default=None),
+    }
+
+
+def days_of(records):
+    """Per day of current records: its first values, its calibration flag and its workouts.
+
+    A record with ``on_date`` counts on that date.
+    """
+
+    def turn(cycle):
+        return instant(cycle["start"]), id_text(cycle.get("id")) is None, id_text(cycle.get("id")), cycle["seq"]
+
     for user, own in groups(records, "user_id").items():
         recoveries, sleeps = of(own, "recovery"), of(own, "sleep")
         dated = [{"on_date": day(row.get("start")), **row} for row in own]
         for date, rows in groups(dated, "on_date").items():
             if date is None or not of(rows, "cycle"):
                 continue
-            cycles = sorted(
-                of(rows, "cycle"),
-                key=lambda c: (instant(c["start"]), id_text(c.get("id")) is None, id_text(c.get("id")), c["seq"]),
-            )
-            wide = [
-                {**scores(best(c, recoveries), RECOVERY), **sleep_scores(best(c, sleeps)), **scores(c, CYCLE)}
-                for c in cycles
-            ]
+            matched = [(c, best(c, recoveries), best(c, sleeps)) for c in sorted(of(rows, "cycle"), key=turn)]
+            wide = [{**scores(r, RECOVERY), **sleep_scores(s), **scores(c, CYCLE)} for c, r, s in matched]
             firsts = {name: first_known(row[name] for row in wide) for name in wide[0]}
-            table.append({"user_id": user, "date": date, **firsts, **workout_totals(of(rows, "workout"))})
-    return table
+            calibrating = first_known(dig(recovery, "score", "user_calibrating") for _, recovery, _ in matched)
+            yield {"user_id": user, "date": date, **firsts}, calibrating, of(rows, "workout")
+
+
+def daily_table(records):
+    return [{**firsts, **workout_totals(workouts)} for firsts, _, workouts in days_of(records)]
+
+
+def collapse_daily(tables):
+    return [dict(firsts, score_user_calibrating=flag) for firsts, flag, _ in days_of(current(landed(tables)))]
+
+
+def join_workouts(tables):
+    for firsts, flag, workouts in days_of(current(landed(tables))):
+        yield dict(firsts, score_user_calibrating=flag, **workout_totals(workouts), **heart_rates(workouts))
 
 
 def daily_from_records(tables):
     return daily_table(current(landed(tables)))
 
 
-def daily_rebuild_range(tables):
+def in_range(tables):
     def inside(row):
         moment = instant(row["created_at" if row["endpoint"] == "recovery" else "start"])
         return moment and instant("2025-07-01") <= moment < instant("2025-09-25")
 
-    return daily_table(list(filter(inside, current(landed(tables)))))
+    return list(filter(inside, current(landed(tables))))
+
+
+def daily_rebuild_range(tables):
+    return daily_table(in_range(tables))
+
+
+def filter_time_range(tables):
+    for row in in_range(tables):
+        times = {name: instant(row.get(name)) for name in ("start_at", "created_at")}
+        yield {**pick(row, "endpoint", "seq", "user_id", "record_id"), **times}
+
+
+def sleep_detail(sleep):
+    return {
+        **sleep_scores(sleep),
+        "sleep_needed_baseline_milli": dig(sleep, "score", "sleep_needed", "baseline_milli"),
+        "sleep_needed_from_strain_milli": dig(sleep, "score", "sleep_needed", "from_strain_milli"),
+        **{f"stage_total_{stage}_time_hours": stage_hours(sleep, stage) for stage in STAGES},
+    }
+
+
+def project_metrics(tables):
+    for row in current(landed(tables)):
+        cycle, recovery, sleep, workout = (row if row["endpoint"] == endpoint else {} for endpoint in TABLES)
+        yield {
+            **pick(row, "user_id", "endpoint", "record_id", "seq", "score_state"),
+            **{name: row.get(name) for name in ("timezone_offset", "nap")},
+            **{name: instant(row.get(name)) for name in ("start_at", "end_at", "created_at", "updated_at")},
+            "cycle_id": cycle["id"] if cycle else row.get("cycle_id"),
+            "date": day(row["start"]),
+            **scores(cycle, CYCLE),
+            **scores(recovery, RECOVERY),
+            "score_user_calibrating": dig(recovery, "score", "user_calibrating"),
+            **sleep_detail(sleep),
+            "workout_minutes": minutes(workout) if workout else None,
+            "workout_strain": effort(workout, "strain"),
+            "workout_kj": effort(workout, "kilojoule"),
+            **scores(workout, {"workout_avg_hr": "average_heart_rate", "workout_max_hr": "max_heart_rate"}),
+        }
 
 
 def daily_restatements(tables):
@@ -206,13 +268,15 @@ def cycle_wide(tables):
                 "sleep_end": instant(sleep.get("end")),
                 "nap": sleep.get("nap"),
                 "sleep_score_state": sleep.get("score_state"),
-                **sleep_scores(sleep),
-                "sleep_needed_baseline_milli": dig(sleep, "score", "sleep_needed", "baseline_milli"),
-                "sleep_needed_from_strain_milli": dig(sleep, "score", "sleep_needed", "from_strain_milli"),
-                **{f"stage_total_{stage}_time_hours": stage_hours(sleep, stage) for stage in STAGES},
+                **sleep_detail(sleep),
             }
 
 
+def join_sleep_by_cycle(tables):
+    shown = ("cycle_seq", "user_id", "cycle_id", "date", "sleep_start", "nap", *SLEEP, "sleep_asleep_hours_est")
+    return [pick(row, *shown) for row in cycle_wide(tables)]
+
+
 def shown_recovery(recovery):
     return {"recovery_seq": recovery.get("seq"), **scores(recovery, RECOVERY)}
 
@@ -267,14 +331,7 @@ def with_dates(rows):
 def workout_daily(tables):
     workouts = with_dates(of(current(landed(tables)), "workout"))
     for (user, date), rows in groups(workouts, "user_id", "date").items():
-        rates = [scores(row, CYCLE) for row in rows]
-        yield {
-            "user_id": user,
-            "date": date,
-            **workout_totals(rows),
-            "workout_avg_hr_mean": mean(rate["cycle_avg_hr"] for rate in rates),
-            "workout_max_hr_max": max(known(rate["cycle_max_hr"] for rate in rates), default=None),
-        }
+        yield {"user_id": user, "date": date, **workout_totals(rows), **heart_rates(rows)}
 
 
 def first_row_per_key(tables):

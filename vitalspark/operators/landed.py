@@ -17,18 +17,11 @@ from vitalspark.functions.numbers import finite
 from vitalspark.functions.records import asleep_hours, millis_to_hours, record_id, workout_minutes
 from vitalspark.functions.sql import exprs, once
 from vitalspark.functions.times import TimeLike, epoch_minute, parse_time
-from vitalspark.operators.normalize import (
-    add_missing_columns,
-    filter_time_range,
-    flat_fields,
-    flatten_score,
-    union_batches,
-)
+from vitalspark.operators.normalize import add_missing_columns, filter_time_range, flatten_score, union_batches
 from vitalspark.operators.ranking import counted_top_per_key, top_per_key
 from vitalspark.operators.skew import MAX_GROUP_ROWS, Running, has_large_group, with_running
 
-FLAT_RECORD = schemas.struct(**{name: kind for _, name, kind in flat_fields(schemas.ANY_RECORD)})
-SLEEP_NEEDS = tuple(name for name in FLAT_RECORD.names if name.startswith("sleep_needed_"))
+SLEEP_NEEDS = tuple(name for name in schemas.FLAT_RECORD.names if name.startswith("sleep_needed_"))
 STAGE_HOURS = {f"stage_{stage}_hours": f"stage_{stage}_milli" for stage in schemas.SLEEP_STAGES}
 
 # Of the copies of a record, the one that is greatest in these columns is current.
@@ -65,11 +58,40 @@ def current_copies(landed: DataFrame) -> DataFrame:
     return top_per_key(landed, (*_RECORD_KEY, LONE_ROW), CURRENT_RANK)
 
 
+def _metrics() -> dict[str, dict[str, str]]:
+    """The metric columns of each endpoint, from flat fields and the parsed start in ``started``."""
+
+    def scores(fields: Mapping[str, str]) -> dict[str, str]:
+        return {name: finite(schemas.SCORE_PREFIX + field) for name, field in fields.items()}
+
+    return {
+        "cycle": scores(schemas.CYCLE_METRICS),
+        "recovery": scores(schemas.RECOVERY_METRICS),
+        "sleep": {
+            **scores(schemas.SLEEP_METRICS),
+            **{name: millis_to_hours(millis) for name, millis in STAGE_HOURS.items()},
+            "sleep_asleep_hours_est": asleep_hours("stage_total_in_bed_time_milli", "stage_total_awake_time_milli"),
+        },
+        "workout": {
+            "workout_minutes": workout_minutes("duration_milli", "started", parse_time("end_at")),
+            "workout_strain": f"coalesce({finite('strain')}, {finite('score_strain')})",
+            "workout_kj": f"coalesce({finite('kilojoule')}, {finite('score_kilojoule')})",
+            **scores({"workout_avg_hr": "average_heart_rate", "workout_max_hr": "max_heart_rate"}),
+        },
+    }
+
+
 def typed_records(rows: DataFrame) -> DataFrame:
-    """Turn landed rows into records. ``date`` is the UTC date on which a record starts."""
-    metrics = {**schemas.CYCLE_METRICS, **schemas.RECOVERY_METRICS, **schemas.SLEEP_METRICS}
-    asleep = asleep_hours("stage_total_in_bed_time_milli", "stage_total_awake_time_milli")
-    padded = add_missing_columns(rows, schemas.struct(FLAT_RECORD, match_date=schemas.DATE))
+    """Turn landed rows into records.
+
+    ``date`` is the UTC date on which a record starts, and a cycle's ``cycle_id`` is its own id.
+    """
+    metrics = [
+        f"IF(endpoint = '{endpoint}', {value}, NULL) AS {name}"
+        for endpoint, columns in _metrics().items()
+        for name, value in columns.items()
+    ]
+    padded = add_missing_columns(rows, schemas.struct(schemas.FLAT_RECORD, match_date=schemas.DATE))
     return padded.selectExpr("*", f"{once(parse_time('start_at'))} AS started").selectExpr(
         "user_id",
         "endpoint",
@@ -84,15 +106,8 @@ def typed_records(rows: DataFrame) -> DataFrame:
         "score_state",
         "nap",
         "score_user_calibrating",
-        *(f"{finite(f'score_{field}')} AS {name}" for name, field in metrics.items()),
         *SLEEP_NEEDS,
-        *(f"{millis_to_hours(millis)} AS {name}" for name, millis in STAGE_HOURS.items()),
-        f"{asleep} AS sleep_asleep_hours_est",
-        f"{workout_minutes('duration_milli', 'started', parse_time('end_at'))} AS workout_minutes",
-        f"coalesce({finite('strain')}, {finite('score_strain')}) AS workout_strain",
-        f"coalesce({finite('kilojoule')}, {finite('score_kilojoule')}) AS workout_kj",
-        f"{finite('score_average_heart_rate')} AS workout_avg_hr",
-        f"{finite('score_max_heart_rate')} AS workout_max_hr",
+        *metrics,
     )
 
 

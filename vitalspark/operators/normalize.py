@@ -1,29 +1,14 @@
 """Schema-driven reshaping: flattening, padding, stacking and cutting by time."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, MapType, StringType, StructType
+from pyspark.sql.types import MapType, StringType, StructType
 
 from vitalspark.functions.sql import identifier, string_literal
 from vitalspark.functions.times import TimeLike, parse_time, time_literal
-from vitalspark.schemas import FLAT_PREFIXES
-
-
-def flat_fields(schema: StructType, path: str = "", prefix: str = "") -> Iterator[tuple[str, str, DataType]]:
-    """The path, flat name and type of every field, opening the score and the objects within it."""
-    for field in schema:
-        source = path + identifier(field.name)
-        if field.name in FLAT_PREFIXES and isinstance(field.dataType, StructType):
-            yield from flat_fields(field.dataType, f"{source}.", FLAT_PREFIXES[field.name])
-        else:
-            yield source, prefix + field.name, field.dataType
-
-
-def flatten_score(df: DataFrame) -> DataFrame:
-    """Replace ``score`` by ``score_*``, ``sleep_needed_*`` and ``stage_*`` columns. Unscored rows stay."""
-    return df.selectExpr(*(f"{source} AS {identifier(name)}" for source, name, _ in flat_fields(df.schema)))
+from vitalspark.schemas import OPENED_SCORE_FIELDS, SCORE_PREFIX
 
 
 def expand_nested(df: DataFrame, column: str, prefix: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -41,7 +26,15 @@ def expand_nested(df: DataFrame, column: str, prefix: str, keys: Sequence[str] =
     else:
         values = {}
     lifted = [f"{value} AS {identifier(prefix + name)}" for name, value in values.items()]
-    return df.selectExpr("*", *lifted).drop(column)
+    return df.selectExpr(f"* EXCEPT ({source})", *lifted)
+
+
+def flatten_score(df: DataFrame) -> DataFrame:
+    """Replace ``score`` by ``score_*``, ``sleep_needed_*`` and ``stage_*`` columns. Unscored rows stay."""
+    flat = expand_nested(df, "score", SCORE_PREFIX)
+    for field, prefix in OPENED_SCORE_FIELDS.items():
+        flat = expand_nested(flat, SCORE_PREFIX + field, prefix)
+    return flat
 
 
 def add_missing_columns(df: DataFrame, schema: StructType) -> DataFrame:

@@ -7,6 +7,7 @@ from vitalspark.functions.sql import once
 from vitalspark.functions.times import file_stamp, iso_text, parse_date, parse_time
 from vitalspark.operators import daily, matching, ranking
 from vitalspark.operators.daily import published_columns
+from vitalspark.operators.landed import records_in_range
 from vitalspark.plans import daily as jobs
 from vitalspark.plans.workspace import Workspace
 from vitalspark.sinks.csv import published_lines
@@ -66,6 +67,35 @@ def cycle_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.cycle_wide(read_records(spark, data_dir, "cycle", "recovery", "sleep"))
 
 
+def project_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current records of all endpoints in one flat table, with parsed times and clean, named metrics."""
+    return read_records(spark, data_dir).drop("match_date")
+
+
+def filter_time_range(
+    spark: SparkSession, data_dir: str, start: str | None = "2025-07-01", end: str | None = "2025-09-25"
+) -> DataFrame:
+    """The current records that a rebuild of one time range would use."""
+    kept = records_in_range(read_records(spark, data_dir), start, end)
+    return kept.select("endpoint", "seq", "user_id", "record_id", "start_at", "created_at")
+
+
+def join_sleep_by_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cycle with its main sleep."""
+    wide = daily.cycle_wide(read_records(spark, data_dir, "cycle", "sleep"))
+    return wide.select("cycle_seq", "user_id", "cycle_id", "date", "sleep_start", "nap", *daily.SLEEP_COLUMNS)
+
+
+def collapse_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's cycles reduced to one row per date, before workouts are added."""
+    return daily.collapse_daily(cycle_wide(spark, data_dir))
+
+
+def join_workouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full daily table: the published columns, workout heart rates and the calibration flag."""
+    return daily.daily_table(read_records(spark, data_dir))
+
+
 def cycle_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current cycle with its date, parsed times and metrics."""
     return daily.cycle_spine(read_records(spark, data_dir, "cycle"))

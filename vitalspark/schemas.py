@@ -114,8 +114,19 @@ ESSENTIAL_RECORD = without(
 # Fields whose name in a JSON record differs from their column name.
 JSON_NAMES = {"start_at": "start", "end_at": "end"}
 
-# The prefix that the fields of each nested object get when a record is flattened.
-FLAT_PREFIXES = {"score": "score_", "sleep_needed": "sleep_needed_", "stage_summary": "stage_"}
+# Flattening gives the fields of a score one prefix, and the fields of two objects within it their own.
+SCORE_PREFIX = "score_"
+OPENED_SCORE_FIELDS = {"sleep_needed": "sleep_needed_", "stage_summary": "stage_"}
+
+
+def _flattened(schema: T.StructType, prefix: str = "") -> T.StructType:
+    opened = {"score": SCORE_PREFIX, **OPENED_SCORE_FIELDS}
+    plain = {prefix + field.name: field.dataType for field in schema if field.name not in opened}
+    nested = [_flattened(field.dataType, opened[field.name]) for field in schema if field.name in opened]
+    return struct(struct(**plain), *nested)
+
+
+FLAT_RECORD = _flattened(ANY_RECORD)
 
 LANDING = struct(seq=BIGINT, user_id=BIGINT, snapshot_at=TIMESTAMP)
 RECORD_TABLES = {"cycle": "cycles", "recovery": "recoveries", "sleep": "sleeps", "workout": "workouts"}

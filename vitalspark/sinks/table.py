@@ -158,15 +158,13 @@ class KeyedTable(Table):
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows. ``matching`` holds some of the key columns and limits the keys to resolve."""
         folders = self.folders()
-        rows = self._matching(folders, matching)
+        rows = self._load(folders, self.schema)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "semi")
         if len(folders) > 1:
             rows = top_per_key(rows, self.keys, self.rank)
         return rows.where("removed IS NOT TRUE").selectExpr(*self.columns)
 
-    def history(self, matching: DataFrame | None = None) -> DataFrame:
-        """Like ``read``, but with the rows that were superseded since the last rewrite."""
-        return self._matching(self.folders(), matching).selectExpr(*self.columns)
-
-    def _matching(self, folders: Sequence[str], keys: DataFrame | None) -> DataFrame:
-        rows = self._load(folders, self.schema)
-        return rows if keys is None else rows.join(keys, keys.columns, "semi")
+    def history(self) -> DataFrame:
+        """The current rows and those superseded since the last rewrite. Unlike ``read``, a plain scan."""
+        return super().read().selectExpr(*self.columns)

@@ -1,4 +1,8 @@
-"""Keeping the daily table current as records and their corrections stream in."""
+"""Keeping the daily table current as records and their corrections stream in.
+
+A batch is appended to a store of copies. The store's key columns then tell which days it touches and
+which records those days are made of, and only these records are read in full and rebuilt.
+"""
 
 from collections.abc import Mapping
 
@@ -6,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from vitalspark import schemas
-from vitalspark.functions.sql import listed, string_literal
 from vitalspark.operators.daily import CYCLE_KEY, DAILY_INPUTS, DAY_KEY, IS_NIGHT, daily_table
 from vitalspark.operators.landed import current_copies, landed_rows, typed_records
 from vitalspark.plans.workspace import Workspace
@@ -31,49 +34,37 @@ def start_daily_refresh(
     Rows may arrive in any order. The table always equals a batch build of all that has arrived.
     """
     stream = landed_rows(tables)
-    schema = _as_stored(stream, "").schema.toNullable()
+    schema = _as_stored(stream).schema.toNullable()
     copies = KeyedTable(workspace.spark, workspace.path("live/current_copies"), schema, _COPY_KEY, rank=_COPY_RANK)
     daily = live_daily_table(workspace)
 
     def apply(landed: DataFrame, label: str) -> None:
-        arrivals = copies.upsert(_as_stored(current_copies(landed), label), label)
-        known = materialize(_mark(copies.history(arrivals.select("user_id").distinct()), label))
-        records = known.where("is_current")
-        days = materialize(_touched_days(known.where("is_touched"), records))
-        rebuilt = days.join(daily_table(_records_of_days(records, days)), list(DAY_KEY), "left")
+        arrivals = copies.upsert(_as_stored(current_copies(landed)), label)
+        history = copies.history()
+        days = materialize(_touched_days(history, arrivals))
+        records = materialize(copies.read(matching=_contributors(history, days)))
+        rebuilt = days.join(daily_table(records), list(DAY_KEY), "left")
         daily.upsert(rebuilt.selectExpr("*", "workout_count IS NULL AS removed"), label)
 
     return start(stream, workspace, "daily_refresh", apply, interval)
 
 
-def _as_stored(landed: DataFrame, label: str) -> DataFrame:
+def _as_stored(landed: DataFrame) -> DataFrame:
     key = "coalesce(record_id || '/id', seq || '/row') AS record_key"
-    return typed_records(landed).selectExpr(key, "updated_at", *DAILY_INPUTS, f"{string_literal(label)} AS batch")
-
-
-def _mark(copies: DataFrame, label: str) -> DataFrame:
-    """Mark the current copies, and as touched those that this batch brought or outranks.
-
-    A record has at most one copy per batch since the store was last rewritten.
-    """
-    record = f"PARTITION BY {listed(_COPY_KEY)} ORDER BY {listed(f'{term} DESC' for term in _COPY_RANK)}"
-    return copies.selectExpr(
-        "* EXCEPT (record_key, updated_at, batch)",
-        f"row_number() OVER ({record}) = 1 AS is_current",
-        f"bool_or(batch = {string_literal(label)}) OVER ({record}) AS is_touched",
-    ).where("is_current OR is_touched")
+    return typed_records(landed).selectExpr(key, "updated_at", *DAILY_INPUTS)
 
 
-def _touched_days(touched: DataFrame, records: DataFrame) -> DataFrame:
-    """The dates on which touched copies count or used to count. A night counts on the date of its cycle."""
+def _touched_days(history: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The dates on which any copy of an arrived record counts. A night counts on the date of its cycle."""
+    touched = history.join(arrivals, list(_COPY_KEY), "semi")
     cycle_ids = touched.where(IS_NIGHT).select(*CYCLE_KEY).distinct()
-    their_cycles = records.where("endpoint = 'cycle'").join(cycle_ids, list(CYCLE_KEY), "semi")
+    their_cycles = history.where("endpoint = 'cycle'").join(cycle_ids, list(CYCLE_KEY), "semi")
     dated = touched.where(f"NOT {IS_NIGHT}").unionByName(their_cycles)
     return dated.select(*DAY_KEY).where("date IS NOT NULL").distinct()
 
 
-def _records_of_days(records: DataFrame, days: DataFrame) -> DataFrame:
-    """Everything that the rows of the given days are made of."""
-    dated = records.where(f"NOT {IS_NIGHT}").join(days, list(DAY_KEY), "semi")
-    cycles = dated.where("endpoint = 'cycle'").select(*CYCLE_KEY)
-    return dated.unionByName(records.where(IS_NIGHT).join(cycles, list(CYCLE_KEY), "semi"))
+def _contributors(history: DataFrame, days: DataFrame) -> DataFrame:
+    """The keys of the records of which any copy counts on one of the given days."""
+    dated = history.where(f"NOT {IS_NIGHT}").join(days, list(DAY_KEY), "semi")
+    nights = history.where(IS_NIGHT).join(dated.where("endpoint = 'cycle'"), list(CYCLE_KEY), "semi")
+    return dated.unionByName(nights).select(*_COPY_KEY)
