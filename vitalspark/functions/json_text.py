@@ -68,7 +68,7 @@ def string_value(variant: str) -> str:
 
 
 def id_value(variant: str) -> str:
-    """A JSON string or integer as text, so that ``7`` equals ``"7"``. Any other value is null."""
+    """A JSON string or integer (of up to 38 digits) as text, so that ``7`` equals ``"7"``; else null."""
     kind = f"schema_of_variant({variant})"
     usable = f"{kind} IN ('STRING', 'BIGINT') OR {kind} RLIKE r'{_HUGE_INTEGER}'"
     return f"IF({usable}, string({variant}), NULL)"

@@ -1,6 +1,6 @@
 """From records to one row per cycle, and on to one row per user and day.
 
-No step groups by user alone, and every ranking or total is an aggregate that combines rows before
+No step groups by user alone, and every ranking or total combines rows before
 the shuffle, so an account that many installations share spreads over the cluster like any other.
 """
 
@@ -65,20 +65,20 @@ def cycle_spine(records: DataFrame, detail: Sequence[str] = CYCLE_DETAIL) -> Dat
     return records.where("endpoint = 'cycle'").selectExpr(*identity, *detail, *schemas.CYCLE_METRICS)
 
 
+def _contender(endpoint: str, rank: Sequence[str], shown: Sequence[str]) -> str:
+    """For records of one endpoint, a struct that compares by ``rank`` and carries the ``shown`` columns."""
+    return f"IF(endpoint = '{endpoint}', struct({listed(rank)}, struct({listed(shown)}) AS shown), NULL) AS {endpoint}"
+
+
 def _join_nights(cycles: DataFrame, records: DataFrame, sleep_columns: Sequence[str], how: str) -> DataFrame:
     """Join cycles to the winning recovery and sleep of each cycle id or, lacking that, match date."""
-    placed = "cycle_id IS NOT NULL OR match_date IS NOT NULL"
-    contenders = records.where(f"{IS_NIGHT} AND ({placed})").selectExpr(
+    placed = records.where(f"{IS_NIGHT} AND (cycle_id IS NOT NULL OR match_date IS NOT NULL)")
+    contenders = placed.selectExpr(
         "user_id",
         "match_date",
         f"{slot('cycle_id', 'match_date')} AS slot",
-        *(
-            f"IF(endpoint = '{name}', struct({listed(rank)}, struct({listed(columns)}) AS shown), NULL) AS {name}"
-            for name, rank, columns in (
-                ("recovery", RECOVERY_RANK, RECOVERY_COLUMNS),
-                ("sleep", SLEEP_RANK, sleep_columns),
-            )
-        ),
+        _contender("recovery", RECOVERY_RANK, RECOVERY_COLUMNS),
+        _contender("sleep", SLEEP_RANK, sleep_columns),
     )
     nights = contenders.groupBy("slot", "user_id").agg(
         *exprs("max(match_date) AS match_date", "max(recovery).shown AS recovery", "max(sleep).shown AS sleep")
@@ -100,9 +100,8 @@ def collapse_daily(cycles: DataFrame) -> DataFrame:
 
     Each metric is separately the first non-null value in order of cycle start, id and landing.
     """
-    ordered = cycles.selectExpr(
-        "*", "struct(cycle_start, cycle_id IS NULL, cycle_id, cycle_seq) AS turn"
-    ).where("date IS NOT NULL")
+    turn = "struct(cycle_start, cycle_id IS NULL, cycle_id, cycle_seq) AS turn"
+    ordered = cycles.where("date IS NOT NULL").selectExpr("*", turn)
     firsts = [
         f"min_by({name}, turn) FILTER (WHERE {name} IS NOT NULL) AS {name}"
         for name in (*schemas.DAY_METRICS, "score_user_calibrating")
@@ -143,9 +142,10 @@ def daily_table(records: DataFrame, nights: DataFrame | None = None, workouts: D
     carry a ``match_date`` instead of a cycle id pass the outer join alone and meet their cycles when the
     dates are collapsed.
     """
-    cycles = _join_nights(cycle_spine(records, detail=()), nights or records, SLEEP_COLUMNS, "full")
+    nights, workouts = (records if given is None else given for given in (nights, workouts))
+    cycles = _join_nights(cycle_spine(records, detail=()), nights, SLEEP_COLUMNS, "full")
     days = collapse_daily(cycles.selectExpr("* EXCEPT (date)", "coalesce(date, match_date) AS date"))
-    return join_workouts(days, workout_daily(workouts or records))
+    return join_workouts(days, workout_daily(workouts))
 
 
 def published_columns(daily: DataFrame) -> DataFrame:

@@ -6,14 +6,14 @@ that any of its records offers. Each record notes the first candidate that it of
 value stands only if that turns out to be the collection's choice. So the JSON is parsed only once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from vitalspark.functions.json_text import id_value, parse_json
-from vitalspark.functions.sql import exprs, identifier, listed, once, string_list, string_literal
-from vitalspark.functions.times import parse_time
+from vitalspark.functions.sql import exprs, identifier, listed, once, string_list
+from vitalspark.functions.times import parse_date, parse_time
 from vitalspark.operators.daily import DAILY_INPUTS, IS_NIGHT, daily_table
 from vitalspark.operators.landed import current_copies, current_records, identify, typed_records
 from vitalspark.operators.normalize import flatten_score
@@ -23,11 +23,11 @@ from vitalspark.operators.snapshots import COLLECTION_KEY, ENTRY_KEY, parsed_rec
 from vitalspark.schemas import ENDPOINTS, ESSENTIAL_RECORD, without
 from vitalspark.session import materialize
 
-# Candidate fields in order of preference: for the cycle key, for the date of a record without one
-# (after ``date`` itself), and for the time by which a rebuild is cut to a range.
+# Candidate fields in order of preference: for the cycle key, for the date of a record without one,
+# and for the time by which a rebuild is cut to a range.
 CYCLE_KEY_FIELDS = ("cycle_id", "cycleId", "cycle", "cycle.id")
-RECOVERY_DATE_FIELDS = ("created_at", "updated_at", "timestamp", "start", "end")
-SLEEP_DATE_FIELDS = ("start", "end", "created_at", "updated_at", "timestamp")
+RECOVERY_DATE_FIELDS = ("date", "created_at", "updated_at", "timestamp", "start", "end")
+SLEEP_DATE_FIELDS = ("date", "start", "end", "created_at", "updated_at", "timestamp")
 RECOVERY_RANGE_FIELDS = ("created_at", "updated_at", "timestamp")
 OTHER_RANGE_FIELDS = ("start", "end")
 
@@ -36,62 +36,70 @@ def _field(name: str) -> str:
     return f"record.{identifier(name)}"
 
 
-def _time(name: str) -> str:
-    return parse_time(f"string({_field(name)})")
+def _date(name: str) -> str:
+    return parse_date(f"string({_field(name)})")
 
 
-def _first_offer(candidates: Sequence[tuple[str, str, str]]) -> str:
-    """A record's first candidate (field name, evidence, value) whose evidence is not null."""
+def _first_offer(candidates: Iterable[tuple[str, str]]) -> str:
+    """The ``rank`` and ``value`` of a record's first candidate (evidence, value) whose evidence is not null."""
     cases = " ".join(
-        f"WHEN {evidence} IS NOT NULL THEN struct({rank} AS rank, {string_literal(name)} AS field, {value} AS value)"
-        for rank, (name, evidence, value) in enumerate(candidates)
+        f"WHEN {evidence} IS NOT NULL THEN struct({rank} AS rank, {value} AS value)"
+        for rank, (evidence, value) in enumerate(candidates)
     )
     return f"CASE {cases} END"
 
 
 def _key_offer() -> str:
+    """A key field counts if it is present, even as null. ``cycle`` may hold an object with the id."""
     values = {name: _field(name) for name in CYCLE_KEY_FIELDS}
     values["cycle"] = f"coalesce(try_variant_get({_field('cycle')}, '$.id'), {_field('cycle')})"
-    return _first_offer([(name, _field(name), id_value(value)) for name, value in values.items()])
+    return _first_offer((_field(name), id_value(value)) for name, value in values.items())
 
 
 def _date_offer() -> str:
+    """``date`` counts if it is present, any other field only if it is readable."""
     recovery, sleep = (
-        _first_offer(
-            [(name, _field(name) if name == "date" else _time(name), f"date({_time(name)})") for name in names]
-        )
-        for names in (("date", *RECOVERY_DATE_FIELDS), ("date", *SLEEP_DATE_FIELDS))
+        _first_offer((_field(name) if name == "date" else _date(name), _date(name)) for name in names)
+        for names in (RECOVERY_DATE_FIELDS, SLEEP_DATE_FIELDS)
     )
     return f"IF(endpoint = 'recovery', {recovery}, {sleep})"
 
 
 def _range_offer() -> str:
+    """A time field counts if it is present, even as null."""
     recovery, other = (
-        _first_offer([(name, _field(name), f"string({_field(name)})") for name in names])
+        _first_offer((_field(name), f"string({_field(name)})") for name in names)
         for names in (RECOVERY_RANGE_FIELDS, OTHER_RANGE_FIELDS)
     )
     return f"IF(endpoint = 'recovery', {recovery}, {other})"
 
 
-def _choose(entries: DataFrame, fields: Sequence[str], offer: str, field_as: str, value_as: str) -> DataFrame:
+def _choose(entries: DataFrame, fields: Sequence[str], offer: str) -> DataFrame:
+    """Each recovery and sleep with the rank of its collection's ``choice``, and its ``value`` of that field."""
     nights = parsed_records(entries.where(IS_NIGHT), listed(f"{identifier(name)} VARIANT" for name in fields))
     offers = materialize(nights.selectExpr(*ENTRY_KEY, "endpoint", f"{offer} AS offer"))
-    choices = offers.groupBy(*COLLECTION_KEY).agg(
-        *exprs(f"min_by(offer.field, offer.rank) AS {field_as}", "count(*) AS weight")
-    )
-    return attach_summary(offers, choices, COLLECTION_KEY, spread_by=ENTRY_KEY).selectExpr(
-        *ENTRY_KEY, "endpoint", field_as, f"IF(offer.field = {field_as}, offer.value, NULL) AS {value_as}"
-    )
+    choices = offers.groupBy(*COLLECTION_KEY).agg(*exprs("min(offer.rank) AS choice", "count(*) AS weight"))
+    chosen = attach_summary(offers, choices, COLLECTION_KEY, spread_by=ENTRY_KEY)
+    return chosen.selectExpr("*", "IF(offer.rank = choice, offer.value, NULL) AS value")
+
+
+def _chosen_name(fields: Sequence[str]) -> str:
+    return f"get(array({string_list(fields)}), choice)"
 
 
 def coerce_cycle_key(entries: DataFrame) -> DataFrame:
     """Each recovery and sleep with ``cycle_id`` as text, from the ``key_field`` that its collection uses."""
-    return _choose(entries, CYCLE_KEY_FIELDS, _key_offer(), "key_field", "cycle_id")
+    return _choose(entries, CYCLE_KEY_FIELDS, _key_offer()).selectExpr(
+        *ENTRY_KEY, "endpoint", f"{_chosen_name(CYCLE_KEY_FIELDS)} AS key_field", "value AS cycle_id"
+    )
 
 
 def derive_date(entries: DataFrame) -> DataFrame:
     """Each recovery and sleep with a ``date``, from the best ``date_field`` that its collection has."""
-    return _choose(entries, ("date", *SLEEP_DATE_FIELDS), _date_offer(), "date_field", "date")
+    recovery, sleep = _chosen_name(RECOVERY_DATE_FIELDS), _chosen_name(SLEEP_DATE_FIELDS)
+    return _choose(entries, SLEEP_DATE_FIELDS, _date_offer()).selectExpr(
+        *ENTRY_KEY, "endpoint", f"IF(endpoint = 'recovery', {recovery}, {sleep}) AS date_field", "value AS date"
+    )
 
 
 class SnapshotBuild(NamedTuple):
@@ -119,9 +127,11 @@ def daily_from_snapshots(
     rows = decoded.where("is_record")
     chosen = identify(_apply_choices(rows, collections))
     if ranges is None:
+        # Only nights depend on their collection's choices, so the other records skip that join.
         daily = daily_table(current_records(identify(rows)), nights=current_records(chosen))
     else:
-        daily = daily_table(materialize(typed_records(_cut_to_range(current_copies(chosen))).selectExpr(*DAILY_INPUTS)))
+        kept = typed_records(_cut_to_range(current_copies(chosen)))
+        daily = daily_table(materialize(kept.selectExpr(*DAILY_INPUTS)))
     rejected = collections.where("reason IS NOT NULL").select("user_id", "reason")
     return SnapshotBuild(daily.join(rejected, "user_id", "anti"), rejected)
 

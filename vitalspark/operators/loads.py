@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from vitalspark import schemas
 from vitalspark.functions.json_text import field_objects, parse_json
 from vitalspark.functions.sql import exprs, let, string_list
-from vitalspark.functions.times import iso_text, parse_time
+from vitalspark.functions.times import iso_text, micros_between, parse_time
 from vitalspark.operators.fetch_audit import REQUIRED_ENDPOINTS, suspicious
 from vitalspark.operators.ranges import CHUNK_HOURS, request_windows
 from vitalspark.operators.skew import attach_summary
@@ -156,6 +156,12 @@ def run_outcomes(runs: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
+def run_metrics(outcomes: DataFrame) -> DataFrame:
+    """The outcomes of runs that finish now, with their duration."""
+    duration = f"{micros_between('started_at', 'current_timestamp()')} / 1e6 AS duration_s"
+    return outcomes.selectExpr("*", "status = 'ok' AS ok", "current_timestamp() AS finished_at", duration)
+
+
 def _events(runs: DataFrame, phase: str, detail: str) -> DataFrame:
     stamps = ("unix_micros(current_timestamp()) AS event_id", "current_timestamp() AS logged_at")
     return runs.selectExpr(*stamps, "run_id", "user_id", f"'{phase}' AS phase", detail)

@@ -26,19 +26,19 @@ def top_per_key(df: DataFrame, keys: Sequence[str], rank: Sequence[str]) -> Data
 
 
 def counted_top_per_key(df: DataFrame, keys: Sequence[str], rank: Sequence[str], count_as: str) -> DataFrame:
-    """Like ``top_per_key``, with the number of rows that each kept row stands for."""
-    return _pick_and_count(df, keys, "max_by", rank, count_as)
+    """Like ``top_per_key`` for a rank of plain columns, with the number of rows that each kept row stands for."""
+    return _pick_and_count(df, keys, "max", rank, count_as)
 
 
 def first_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str) -> DataFrame:
     """The whole row of each key that comes first in ``order``, with the key's number of rows."""
-    return _pick_and_count(df, keys, "min_by", order, count_as)
+    return _pick_and_count(df, keys, "min", order, count_as)
 
 
 def _pick_and_count(
     df: DataFrame, keys: Sequence[str], pick: str, order: Sequence[str], count_as: str
 ) -> DataFrame:
     values = [name for name in df.columns if name not in keys]
-    picked = f"{pick}(struct({listed(values)}), struct({listed(order)})) AS _row"
-    grouped = df.groupBy(*keys).agg(*exprs(picked, f"count(*) AS {count_as}"))
-    return grouped.selectExpr(*keys, "_row.*", count_as)
+    row = listed(dict.fromkeys([*order, *values]))
+    grouped = df.groupBy(*keys).agg(*exprs(f"{pick}(struct({row})) AS _row", f"count(*) AS {count_as}"))
+    return grouped.selectExpr(*keys, *(f"_row.{name}" for name in values), count_as)

@@ -14,7 +14,7 @@ from vitalspark.operators.dialects import SnapshotBuild, daily_from_snapshots
 from vitalspark.operators.landed import records_in_range
 from vitalspark.operators.payloads import stored_records
 from vitalspark.operators.snapshots import latest_snapshots, snapshot_entries
-from vitalspark.plans.workspace import Workspace
+from vitalspark.plans.workspace import Workspace, describe_failure
 from vitalspark.session import materialize, run_together
 from vitalspark.sinks.csv import format_numbers, sort_per_user
 
@@ -102,7 +102,7 @@ def _recorded_run(workspace: Workspace, facts: dict[str, object]) -> Iterator[No
         yield
         facts["ok"] = True
     except Exception as failure:
-        facts["error"] = f"{type(failure).__name__}: {failure}"
+        facts["error"] = describe_failure(failure)
         raise
     finally:
         facts["duration_s"] = (datetime.now(UTC) - started_at).total_seconds()

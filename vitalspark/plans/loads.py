@@ -30,7 +30,7 @@ from vitalspark.operators.snapshots import snapshot_entries
 from vitalspark.operators.weekly import DEFAULT_REPORT, ReportSettings
 from vitalspark.plans.daily import publish_build, write_daily_from_store
 from vitalspark.plans.weekly import publish_weekly
-from vitalspark.plans.workspace import Workspace
+from vitalspark.plans.workspace import Workspace, describe_failure
 from vitalspark.schemas import FETCH_KEY, STORE_KEY
 from vitalspark.session import materialize, run_together
 from vitalspark.sinks.landing import snapshot_name
@@ -206,7 +206,7 @@ def _load(
         if build:
             build(outcomes, batches)
     except Exception as failure:
-        error = string_literal(f"{type(failure).__name__}: {failure}")
+        error = string_literal(describe_failure(failure))
         _close(runs.selectExpr("* EXCEPT (error)", "'aborted' AS status", f"{error} AS error"), workspace, None)
         raise
     _close(outcomes, workspace, f"{load_id}.finish")
@@ -217,7 +217,7 @@ def _close(outcomes: DataFrame, workspace: Workspace, label: str | None) -> None
     run_together(
         workspace.spark,
         lambda: workspace.run_events.append(loads.finish_events(outcomes), label),
-        lambda: workspace.load_metrics.append(outcomes.selectExpr("*", "current_timestamp() AS finished_at"), label),
+        lambda: workspace.load_metrics.append(loads.run_metrics(outcomes), label),
     )
 
 

@@ -10,6 +10,12 @@ from vitalspark.sinks.store import RecordStore
 from vitalspark.sinks.table import Table
 
 
+def describe_failure(failure: Exception) -> str:
+    """An error as it is recorded in the metrics: its type and message, without any JVM stack trace."""
+    message = str(failure).partition("\n\tat ")[0]
+    return f"{type(failure).__name__}: {message}"
+
+
 class Workspace:
     """The output tables under ``root``, which all executors must be able to reach.
 

@@ -2,7 +2,7 @@ WITH records AS (
     -- include parts/current_copies
 ), dated AS (
     FROM records WHERE endpoint = 'cycle' AND date IS NOT NULL
-), judged AS (
+), explained AS (
     SELECT endpoint, seq, user_id, CASE
         WHEN endpoint IN ('recovery', 'sleep') THEN CASE
             WHEN cycle_id IS NULL THEN 'no_cycle_key'
@@ -12,4 +12,4 @@ WITH records AS (
         END AS reason
     FROM records r
 )
-SELECT * FROM judged WHERE reason IS NOT NULL
+SELECT * FROM explained WHERE reason IS NOT NULL
