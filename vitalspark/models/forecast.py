@@ -58,7 +58,7 @@ def forecast_recovery(days: DataFrame, predict_from: TimeLike) -> DataFrame:
     """Learn from the days before ``predict_from``, and predict the recovery score of each later day."""
     examples = materialize(_examples(days, "recovery_score").where("previous IS NOT NULL AND target IS NOT NULL"))
     is_past = f"date < date({time_literal(predict_from)})"
-    score = linear.fit(examples.where(is_past), "target", list(_FEATURES), logistic=False, fallback=50)
+    score = linear.fit(examples.where(is_past), "target", list(_FEATURES), logistic=False, fallback=50).prediction
     return examples.where(f"NOT {is_past}").selectExpr(
         "user_id", "date", "previous", "target AS actual", f"greatest(0, least({score}, 100)) AS predicted"
     )
@@ -68,5 +68,5 @@ def red_day_risk(days: DataFrame, predict_from: TimeLike) -> DataFrame:
     """Learn from the days before ``predict_from``, and give each later day its risk of being red."""
     examples = materialize(_examples(flag_days(days), "flag_fatigue_red"))
     is_past = f"date < date({time_literal(predict_from)})"
-    risk = linear.fit(examples.where(is_past), "target", list(_FEATURES), logistic=True, fallback=0)
+    risk = linear.fit(examples.where(is_past), "target", list(_FEATURES), logistic=True, fallback=0).prediction
     return examples.where(f"NOT {is_past}").selectExpr("user_id", "date", "target AS is_red", f"{risk} AS risk")

@@ -1,6 +1,7 @@
 """Linear and logistic models, fitted by MLlib and applied as a plain SQL expression."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -12,22 +13,30 @@ from vitalspark.functions.sql import double_literal
 _RIDGE = 1e-4
 
 
-def fit(examples: DataFrame, label: str, features: Sequence[str], *, logistic: bool, fallback: float) -> str:
-    """An expression over ``features`` that predicts ``label``, or its probability if ``logistic``.
+class Fit(NamedTuple):
+    """A fitted model as an expression over its features, and the mean label that it learned from."""
 
-    Without examples it is the constant ``fallback``; if all labels are equal, it is that label.
+    prediction: str
+    base_rate: float
+
+
+def fit(examples: DataFrame, label: str, features: Sequence[str], *, logistic: bool, fallback: float) -> Fit:
+    """Learn to predict ``label``, or its probability if ``logistic``.
+
+    Without examples the prediction is the constant ``fallback``; if all labels are equal, it is that label.
     """
     rows = examples.selectExpr(f"double({label}) AS label", *features)
     training = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
     training = training.select("label", "features").persist()
     try:
-        lowest, highest = training.selectExpr("min(label)", "max(label)").first()
-        if lowest == highest:
-            return double_literal(fallback if lowest is None else lowest)
+        mean = f"coalesce(avg(label), {double_literal(fallback)})"
+        base_rate, labels_vary = training.selectExpr(mean, "min(label) < max(label)").first()
+        if not labels_vary:
+            return Fit(double_literal(base_rate), base_rate)
         family = "binomial" if logistic else "gaussian"
         model = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-2).fit(training)
     finally:
         training.unpersist()
     terms = (f"{double_literal(weight)} * {name}" for weight, name in zip(model.coefficients, features, strict=True))
     score = " + ".join([double_literal(model.intercept), *terms])
-    return f"(1 / (1 + exp(-({score}))))" if logistic else f"({score})"
+    return Fit(f"(1 / (1 + exp(-({score}))))" if logistic else f"({score})", base_rate)

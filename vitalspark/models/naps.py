@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from vitalspark.functions.sql import double_literal
 from vitalspark.functions.times import TimeLike, hours_between, time_literal
 from vitalspark.models import linear
 from vitalspark.session import materialize
@@ -28,5 +29,7 @@ def classify_naps(records: DataFrame, learn_before: TimeLike) -> DataFrame:
             f"least(coalesce({in_bed}, {elapsed}), {_LONG_HOURS}) AS hours_in_bed",
         )
     )
-    chance = linear.fit(sleeps.where("is_example"), "nap", ["hours", "hours_in_bed"], logistic=True, fallback=0)
-    return sleeps.where("NOT is_example").selectExpr("seq", "user_id", "nap", f"{chance} >= 0.5 AS predicted_nap")
+    model = linear.fit(sleeps.where("is_example"), "nap", ["hours", "hours_in_bed"], logistic=True, fallback=0)
+    # Naps are the rarer kind. Cutting at their share keeps the error rates of both kinds low.
+    verdict = f"{model.prediction} > {double_literal(min(model.base_rate, 0.5))} AS predicted_nap"
+    return sleeps.where("NOT is_example").selectExpr("seq", "user_id", "nap", verdict)

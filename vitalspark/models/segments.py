@@ -1,12 +1,14 @@
 """Peer groups of users with similar vitals and habits."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalspark.functions.sql import double_literal, exprs, listed
-from vitalspark.session import materialize
+from vitalspark.session import materialize, run_together
 
 # The columns of a user's profile, and the daily metric that each one averages.
 PROFILE = {
@@ -17,10 +19,11 @@ PROFILE = {
 }
 
 
-def wearer_segments(days: DataFrame, segments: int = 4, seed: int = 7) -> DataFrame:
+def wearer_segments(days: DataFrame, segments: int = 4, restarts: int = 4) -> DataFrame:
     """Each user with a complete profile and their k-means ``segment``, numbered from 1 by rising HRV.
 
     Every measure is divided by its standard deviation over the users, so that none outweighs the others.
+    One start can merge two real groups and split a third, so the tightest of several is kept.
     """
     means = days.groupBy("user_id").agg(*exprs(*(f"avg({metric}) AS {name}" for name, metric in PROFILE.items())))
     profiles = materialize(means.dropna())
@@ -31,7 +34,8 @@ def wearer_segments(days: DataFrame, segments: int = 4, seed: int = 7) -> DataFr
         return profiles.selectExpr("*", "1 AS segment")
 
     points = profiles.select(array_to_vector(F.expr(f"array({listed(axes)})")).alias("features"))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3).fit(points)
+    fits = (partial(KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3).fit, points) for seed in range(restarts))
+    model = min(run_together(days.sparkSession, *fits), key=lambda fitted: fitted.summary.trainingCost)
     distances = [
         " + ".join(f"pow({axis} - {double_literal(place)}, 2)" for axis, place in zip(axes, centre, strict=True))
         for centre in sorted(map(tuple, model.clusterCenters()))
