@@ -40,8 +40,10 @@ class Feeds:
         self.streams = [read_feed(spark, str(self.folders[name]), schemas.INPUT_TABLES[name]) for name in names]
 
     def deliver(self, name: str, arrivals: list[dict]) -> None:
-        path = self.folders[name] / f"{len(list(self.folders[name].iterdir()))}.parquet"
-        pq.write_table(pa.Table.from_pylist(arrivals, to_arrow_schema(schemas.INPUT_TABLES[name])), path)
+        """Add a file. It is hidden while it is written, in case a job is watching."""
+        folder = self.folders[name]
+        pq.write_table(pa.Table.from_pylist(arrivals, to_arrow_schema(schemas.INPUT_TABLES[name])), folder / ".next")
+        (folder / ".next").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
     def run_with_a_crash(self, tables, start_job) -> None:
         """Deliver the tables in thirds and restart for each. The second fails just after its first write."""
@@ -121,6 +123,19 @@ def test_fetch_health(spark, tmp_path, tables, workspace):
     assert_same_rows(rows(monitoring.fetch_health_table(workspace).read()), slow_audit.stream_fetch_health(tables))
 
 
+def test_with_an_interval_a_job_keeps_running(spark, tmp_path, tables, workspace):
+    feeds, settings = Feeds(spark, tmp_path, "daily_history"), spark.conf.getAll
+    job = trends.start_weekly_rollup(*feeds.streams, workspace, interval="100 milliseconds")
+    try:
+        for count, day in enumerate(tables["daily_history"][:2], 1):
+            feeds.deliver("daily_history", [day])
+            job.processAllAvailable()
+            assert sum(values(trends.weekly_table(workspace).read(), "day_count")) == count
+    finally:
+        job.stop()
+    assert spark.conf.getAll == settings
+
+
 @pytest.mark.parametrize("order", [(), ("id",)])
 def test_a_replay_delivers_every_row_over_several_batches(spark, tmp_path, order):
     batches = []

@@ -13,7 +13,7 @@ from vitalspark.functions.json_text import field_objects, parse_json
 from vitalspark.functions.sql import exprs, let, string_list
 from vitalspark.functions.times import iso_text, micros_between, parse_time
 from vitalspark.operators.fetch_audit import REQUIRED_ENDPOINTS, suspicious
-from vitalspark.operators.ranges import CHUNK_HOURS, request_windows
+from vitalspark.operators.ranges import CHUNK_HOURS, PULL_COMMANDS, request_windows
 from vitalspark.operators.skew import attach_summary
 from vitalspark.schemas import ENDPOINTS
 
@@ -111,14 +111,12 @@ def fetch_log_rows(batches: DataFrame) -> DataFrame:
 
     A failed pull has no window to resume from, and shows in the run log only.
     """
-    if "command" in batches.columns:
-        batches = batches.where("ok OR command = 'backfill'")
     derived = {
         "status_code": "IF(ok, 200, 0)",
         "raw_path": "IF(ok, concat('endpoint=', endpoint, '/', file_name), NULL)",
     }
     columns = (f"{derived.get(name, name)} AS {name}" for name in schemas.FETCH_LOG.names)
-    return batches.selectExpr("request_id", *columns)
+    return batches.where(f"ok OR command NOT IN ({string_list(PULL_COMMANDS)})").selectExpr("request_id", *columns)
 
 
 def window_metrics(batches: DataFrame) -> DataFrame:

@@ -164,8 +164,9 @@ def persist_batches(
     load_id = load_id or _new_id()
     batches = workspace.batches.written(load_id)
     if batches is None:
-        described = fetches.selectExpr(
+        described = fetches.drop("command").selectExpr(
             "*",
+            "'persist' AS command",
             _run_id(load_id),
             "coalesce(until, requested_at) AS window_end",
             "current_timestamp() AS fetched_at",

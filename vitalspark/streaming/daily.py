@@ -1,7 +1,8 @@
 """Keeping the daily table current as records and their corrections stream in.
 
 A batch is appended to a store of copies. The store's key columns then tell which days it touches and
-which records those days are made of, and only these records are read in full and rebuilt.
+which records those days are made of, and only these records are read in full and rebuilt. The first
+batch, usually the largest, has no history to look up.
 """
 
 from collections.abc import Mapping
@@ -40,6 +41,9 @@ def start_daily_refresh(
 
     def apply(landed: DataFrame, label: str) -> None:
         arrivals = copies.upsert(_as_stored(current_copies(landed)), label)
+        if not daily.exists():
+            daily.upsert(daily_table(arrivals), label)
+            return
         history = copies.history()
         days = materialize(_touched_days(history, arrivals))
         records = materialize(copies.read(matching=_contributors(history, days)))

@@ -14,7 +14,7 @@ from vitalspark.operators.snapshots import snapshot_entries
 from vitalspark.plans.ingest import store_snapshots
 from vitalspark.plans.workspace import Workspace
 from vitalspark.schemas import STORE_KEY
-from vitalspark.session import spread
+from vitalspark.session import materialize, spread
 from vitalspark.sinks.table import Table
 from vitalspark.streaming.runner import start
 
@@ -41,8 +41,10 @@ def start_new_records(
 
     def apply(batch: DataFrame, label: str) -> None:
         envelopes = record_envelopes(snapshot_entries(spread(batch, "user_id", "file_name")))
-        firsts = first_row_per_key(envelopes, STORE_KEY, (*LANDING_ORDER, "pos"), "copies")
+        firsts = materialize(first_row_per_key(envelopes, STORE_KEY, (*LANDING_ORDER, "pos"), "copies"))
         seen = known.select(*STORE_KEY).union(feed.read().select(*STORE_KEY))
-        feed.append(firsts.join(seen, list(STORE_KEY), "anti"), label)
+        # Narrowing to the batch's keys first lets a small batch avoid a shuffle of all that was ever seen.
+        repeats = seen.join(firsts, list(STORE_KEY), "semi").distinct()
+        feed.append(firsts.join(repeats, list(STORE_KEY), "anti"), label)
 
     return start(files, workspace, "new_records", apply, interval)
