@@ -142,4 +142,5 @@ def test_a_replay_delivers_every_row_over_several_batches(spark, tmp_path, order
     writer = replay(spark.range(300, numPartitions=2), order).writeStream
     writer = writer.foreachBatch(lambda batch, _: batches.append(values(batch, "id")))
     writer.option("checkpointLocation", str(tmp_path)).trigger(availableNow=True).start().awaitTermination()
-    assert (len(batches), [n for batch in batches for n in batch]) == (3, list(range(300)))
+    delivered = [n for batch in batches for n in batch]
+    assert (len(batches), delivered if order else sorted(delivered)) == (3, list(range(300)))

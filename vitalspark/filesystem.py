@@ -27,7 +27,9 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
-def set_modified(spark: SparkSession, path: str, epoch_seconds: float) -> None:
-    """Set a file's modification time."""
+def set_modified(spark: SparkSession, path: str, epoch_seconds: int) -> None:
+    """Set a file's modification time. Raises ``OSError`` where that is ignored, as in object stores."""
     system, location = _open(spark, path)
-    system.setTimes(location, int(epoch_seconds * 1000), -1)
+    system.setTimes(location, epoch_seconds * 1000, -1)
+    if system.getFileStatus(location).getModificationTime() != epoch_seconds * 1000:
+        raise OSError(f"Cannot set the modification time of {path}")

@@ -45,11 +45,6 @@ def hours_between(start: str, end: str) -> str:
     return f"({micros_between(start, end)} / {MICROS_PER_HOUR})"
 
 
-def epoch_minute(instant: str) -> str:
-    """The number of the minute in which an instant lies."""
-    return f"(unix_micros({instant}) DIV {MICROS_PER_MINUTE})"
-
-
 def local_date(instant: str, offset: str) -> str:
     """The date of an instant at a zone offset like ``-06:00``. Any other offset text means UTC."""
     size = f"int(substr({offset}, 2, 2)) * 60L + int(substr({offset}, 5, 2))"

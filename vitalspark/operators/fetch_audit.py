@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from vitalspark.functions.sql import exprs, string_list, string_literal
-from vitalspark.functions.times import MICROS_PER_HOUR, epoch_minute, hours_between, micros_between
+from vitalspark.functions.times import MICROS_PER_HOUR, hours_between, micros_between
 from vitalspark.operators.skew import MAX_GROUP_ROWS, Running, has_large_group, with_running
 from vitalspark.schemas import RUN_KEY
 
@@ -65,7 +65,7 @@ def coverage_gaps(fetch_log: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) ->
         covered.groupBy(*keys, "window_start").agg(*exprs("max(window_end) AS window_end")),
         keys,
         order=["window_start"],
-        slice_by=epoch_minute("window_start") if has_large_group(covered, keys, max_group_rows) else None,
+        split=has_large_group(covered, keys, max_group_rows),
         gap_start=Running("max", "window_end"),
     )
     return scanned.where("gap_start < window_start").selectExpr(

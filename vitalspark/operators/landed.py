@@ -16,7 +16,7 @@ from vitalspark import schemas
 from vitalspark.functions.numbers import finite
 from vitalspark.functions.records import asleep_hours, millis_to_hours, record_id, workout_minutes
 from vitalspark.functions.sql import exprs, once
-from vitalspark.functions.times import TimeLike, epoch_minute, parse_time
+from vitalspark.functions.times import TimeLike, parse_time
 from vitalspark.operators.normalize import add_missing_columns, filter_time_range, flatten_score, union_batches
 from vitalspark.operators.ranking import counted_top_per_key, top_per_key
 from vitalspark.operators.skew import MAX_GROUP_ROWS, Running, has_large_group, with_running
@@ -30,9 +30,6 @@ CURRENT_RANK = ("version", "seq")
 # Sets rows without an id apart from each other: each is a record of its own.
 LONE_ROW = "IF(record_id IS NULL, seq, NULL)"
 
-# Landing numbers are unique, so no block of them holds more than a million rows of a table.
-LANDING_BLOCK = "(seq DIV 1000000)"
-
 # The id comes first because sorting is fastest when the first column tells most rows apart.
 _RECORD_KEY = ("record_id", "user_id", "endpoint")
 _ID_FIELDS = schemas.struct(**dict.fromkeys(("id", "cycle_id", "sleep_id", "updated_at"), schemas.STRING))
@@ -153,11 +150,7 @@ def version_history(landed: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) ->
     """
     split = has_large_group(landed, _RECORD_KEY, max_group_rows)
     copies = with_running(
-        _versioned_copies(landed),
-        _RECORD_KEY,
-        order=["seq"],
-        slice_by=LANDING_BLOCK if split else None,
-        newest_so_far=Running("max", "updated_at"),
+        _versioned_copies(landed), _RECORD_KEY, ["seq"], split=split, newest_so_far=Running("max", "updated_at")
     )
     counts = ("count(*) AS copies", "count_if(newest_so_far > updated_at) AS late_copies")
     versions = copies.groupBy(*_RECORD_KEY, "updated_at").agg(*exprs("min(snapshot_at) AS first_seen_at", *counts))
@@ -165,7 +158,7 @@ def version_history(landed: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) ->
         versions,
         _RECORD_KEY,
         order=["updated_at"],
-        slice_by=epoch_minute("updated_at") if split else None,
+        split=split,
         older=Running("sum", "1"),
         valid_to=Running("min", "updated_at", "after"),
     ).selectExpr(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from vitalspark import schemas
 from vitalspark.functions.sql import exprs, listed, once
-from vitalspark.functions.times import epoch_minute, hours_between, local_date
+from vitalspark.functions.times import hours_between, local_date
 from vitalspark.operators.daily import (
     CYCLE_KEY,
     DAY_KEY,
@@ -19,7 +19,7 @@ from vitalspark.operators.daily import (
     daily_table,
     slot,
 )
-from vitalspark.operators.landed import LANDING_BLOCK, current_records
+from vitalspark.operators.landed import current_records
 from vitalspark.operators.ranking import top_per_key
 from vitalspark.operators.skew import MAX_GROUP_ROWS, Running, attach_summary, has_large_group, with_running
 from vitalspark.session import materialize
@@ -57,12 +57,11 @@ def join_recovery_by_cycle(landed: DataFrame, max_group_rows: int = MAX_GROUP_RO
         *RECOVERY_RANK,
         *schemas.RECOVERY_METRICS,
     )
-    slices = f"struct(is_cycle, {epoch_minute('created_at')}, IF(created_at IS NULL, {LANDING_BLOCK}, 0))"
     scanned = with_running(
         lined_up,
         ("cycle_id", "user_id", "lone_seq"),
         order=("is_cycle", *RECOVERY_RANK),
-        slice_by=slices if split else None,
+        split=split,
         rows_before=Running("sum", "1"),
         rows_after=Running("sum", "1", "after"),
         cycle_seq=Running("max", "IF(is_cycle, seq, NULL)", "after"),
@@ -119,23 +118,26 @@ def join_sleep_by_date(records: DataFrame) -> DataFrame:
 def _workouts_with_last_cycle(
     landed: DataFrame, workout_columns: Sequence[str], cycle_columns: Sequence[str], max_group_rows: int
 ) -> DataFrame:
-    """An as-of join: each current workout with ``cycle``, the user's last to start at or before it."""
+    """An as-of join: each current workout with ``cycle``, the user's last to start at or before it.
+
+    Both kinds form one timeline, on which a cycle sorts before a workout of the same instant.
+    """
     rows = landed.where("endpoint IN ('cycle', 'workout')")
     cycle = f"IF(endpoint = 'cycle', struct(start_at, seq, {listed(cycle_columns)}), NULL) AS own_cycle"
     timeline = current_records(rows).where("start_at IS NOT NULL")
     return with_running(
-        timeline.selectExpr("user_id", "start_at", "endpoint = 'workout' AS is_workout", cycle, *workout_columns),
+        timeline.selectExpr("user_id", "start_at", "endpoint", "seq", cycle, *workout_columns),
         ["user_id"],
-        order=["start_at", "is_workout"],
-        slice_by=epoch_minute("start_at") if has_large_group(rows, ["user_id"], max_group_rows) else None,
+        order=["start_at", "endpoint", "seq"],
+        split=has_large_group(rows, ["user_id"], max_group_rows),
         cycle=Running("max", "own_cycle"),
-    ).where("is_workout")
+    ).where("endpoint = 'workout'")
 
 
 def workouts_by_cycle(landed: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Each current workout with the cycle during which it started, if that cycle had not ended yet."""
     return (
-        _workouts_with_last_cycle(landed, ["seq"], ["cycle_id", "end_at"], max_group_rows)
+        _workouts_with_last_cycle(landed, [], ["cycle_id", "end_at"], max_group_rows)
         .selectExpr("*", "IF(cycle.end_at <= start_at, NULL, cycle) AS during")
         .selectExpr(
             "seq AS workout_seq",
@@ -154,7 +156,7 @@ def local_daily_table(landed: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -
     own_date = f"{local_date('start_at', 'timezone_offset')} AS date"
     local = current_records(landed).selectExpr("* EXCEPT (date)", own_date)
     workouts = _workouts_with_last_cycle(landed, WORKOUT_COLUMNS, ["timezone_offset"], max_group_rows).selectExpr(
-        "*", "'workout' AS endpoint", f"{local_date('start_at', 'cycle.timezone_offset')} AS date"
+        "*", f"{local_date('start_at', 'cycle.timezone_offset')} AS date"
     )
     return daily_table(local, workouts=workouts)
 

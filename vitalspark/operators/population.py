@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from vitalspark.functions.sql import double_literal, exprs, listed, once
 from vitalspark.functions.times import parse_date, week_end_of, week_label
-from vitalspark.operators.skew import attach_summary, exact_median
+from vitalspark.operators.skew import MAX_GROUP_ROWS, attach_summary, exact_median, has_large_group
 from vitalspark.operators.trends import fatigue_signals, with_flag_baselines
 from vitalspark.schemas import TREND_METRICS
 
@@ -59,7 +59,7 @@ def threshold_sweep(
     )
 
 
-def population_weekly(flagged: DataFrame) -> DataFrame:
+def population_weekly(flagged: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Recovery, fatigue and the median user's strain, for each week over all users."""
     per_user = flagged.groupBy(*exprs("user_id", _WEEK_END)).agg(
         *exprs(
@@ -81,7 +81,8 @@ def population_weekly(flagged: DataFrame) -> DataFrame:
             "try_divide(sum(recovery_total), sum(readings)) AS avg_recovery",
         )
     )
-    medians = exact_median(per_user, ["week_end"], "strain", "median_user_strain")
+    split = has_large_group(flagged.selectExpr(_WEEK_END), ["week_end"], max_group_rows)
+    medians = exact_median(per_user, ["week_end"], "strain", "median_user_strain", split=split)
     return weeks.join(medians, "week_end").selectExpr(_WEEK, "* EXCEPT (week_end)")
 
 

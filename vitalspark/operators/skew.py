@@ -75,16 +75,16 @@ class Running(NamedTuple):
 
 
 def with_running(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: str | None, **aggregates: Running
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], *, split: bool, **aggregates: Running
 ) -> DataFrame:
-    """Add running aggregates along ``order`` (ascending, nulls first) within each key.
+    """Add running aggregates along ``order`` (ascending, nulls first), which must be unique within a key.
 
-    A plain window sorts a whole group in one task. Here a group is cut into slices by ``slice_by``, a
-    coarser form of ``order`` such as the minute of a time. Slices are scanned in parallel, and each is
-    handed one extra row that carries the totals of the slices around it. Pass None for a plain window
-    where ``has_large_group`` has shown that it will do.
+    A plain window sorts a whole group in one task, and will do where ``has_large_group`` says no. With
+    ``split``, the rows are range-partitioned into even slices, however their keys and values cluster.
+    Slices are scanned in parallel, and a group that spans several is handed one extra row in each, which
+    carries its totals from the slices around.
     """
-    if slice_by is None:
+    if not split:
         windows = (f"{r.combine(r.over(r.value, keys, order), 'NULL')} AS {name}" for name, r in aggregates.items())
         return df.selectExpr("*", *windows)
 
@@ -101,7 +101,10 @@ def with_running(
         carried = f"max(_carry_{name}) OVER (PARTITION BY {listed(sliced)})"
         results.append(f"{running.combine(within, carried)} AS {name}")
 
-    rows = materialize(df).selectExpr("*", f"{slice_by} AS _slice", *inputs)
+    # The ranges come from a sample, so they are pinned down before they are used twice.
+    slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(slices, *keys, *order)
+    rows = materialize(ranged.selectExpr("*", "spark_partition_id() AS _slice")).selectExpr("*", *inputs)
     carriers = (
         rows.groupBy(*sliced)
         .agg(*exprs(*totals))
@@ -110,25 +113,24 @@ def with_running(
     )
     return (
         rows.unionByName(carriers, allowMissingColumns=True)
+        .repartitionById(slices, "_slice")
         .selectExpr(*df.columns, *results, "_carrier")
         .where("_carrier IS NULL")
         .drop("_carrier")
     )
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
+def exact_median(df: DataFrame, keys: Sequence[str], column: str, name: str, *, split: bool) -> DataFrame:
     """The median of each key's non-null values; with an even count, the mean of the middle two.
 
-    The built-in ``median`` holds all distinct values of a group in the memory of one task.
+    The built-in ``median`` holds a group's distinct values in the memory of one task, which ``split`` avoids.
     """
-    histogram = df.where(f"{column} IS NOT NULL").groupBy(*keys, column).agg(F.expr("count(*) AS equal"))
+    values = df.where(f"{column} IS NOT NULL")
+    if not split:
+        return values.groupBy(*keys).agg(F.expr(f"median({column}) AS {name}"))
+    histogram = values.groupBy(*keys, column).agg(F.expr("count(*) AS equal"))
     placed = with_running(
-        histogram,
-        keys,
-        order=[column],
-        slice_by=f"floor(signum({column}) * log1p(abs({column})) * 1024)",
-        below=Running("sum", "equal"),
-        above=Running("sum", "equal", "after"),
+        histogram, keys, [column], split=True, below=Running("sum", "equal"), above=Running("sum", "equal", "after")
     )
     middle = placed.where("abs(below - above) <= equal")
     return middle.groupBy(*keys).agg(F.expr(f"(min({column}) + max({column})) / 2 AS {name}"))

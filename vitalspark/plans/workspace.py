@@ -34,9 +34,9 @@ class Workspace:
         self.store = RecordStore(spark, self.path("records"), initial_records)
 
         self.daily = Table(spark, self.path("daily"), schemas.FULL_DAILY)
-        self.daily_full_csv = csv_table(spark, self.path("daily_full_csv"), csv_per_user)
-        self.daily_csv = csv_table(spark, self.path("daily_csv"), csv_per_user)
-        self.weekly_csv = csv_table(spark, self.path("weekly_csv"), csv_per_user)
+        self.daily_full_csv = csv_table(spark, self.path("daily_full_csv"), "date", csv_per_user)
+        self.daily_csv = csv_table(spark, self.path("daily_csv"), "date", csv_per_user)
+        self.weekly_csv = csv_table(spark, self.path("weekly_csv"), "week", csv_per_user)
 
         logged_fetches = schemas.struct(schemas.FETCH_LOG, request_id=schemas.BIGINT)
         self.fetch_log = Table(spark, self.path("fetch_log"), logged_fetches)

@@ -4,8 +4,6 @@ The user is the first column, and all lines of a user lie together in one file.
 user gets a ``user_id=<n>`` folder with a file of their own instead, which suits small populations.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalspark.functions.numbers import fixed_point
@@ -15,15 +13,17 @@ from vitalspark.sinks.table import Table
 DECIMALS = 6
 
 
-def csv_table(spark: SparkSession, path: str, per_user: bool = False) -> Table:
-    """A table of CSV files."""
+def csv_table(spark: SparkSession, path: str, order_by: str, per_user: bool = False) -> Table:
+    """A table of CSV files, for rows that are sorted by user and ``order_by``."""
     options = {"header": "true", "lineSep": "\n", "escape": '"'}
-    return Table(spark, path, file_format="csv", options=options, partition_by=["user_id"] if per_user else [])
+    # Splitting by user sorts the rows again, which would otherwise lose their order.
+    layout = {"partition_by": ["user_id"], "sort_by": [order_by]} if per_user else {}
+    return Table(spark, path, file_format="csv", options=options, **layout)
 
 
-def sort_per_user(df: DataFrame, order: Sequence[str] = ("date",)) -> DataFrame:
-    """Bring each user's rows together and into order, without sorting the table as a whole."""
-    return df.repartition("user_id").sortWithinPartitions("user_id", *order)
+def sort_per_user(daily: DataFrame) -> DataFrame:
+    """Bring each user's days together and into order, without sorting the table as a whole."""
+    return daily.repartition("user_id").sortWithinPartitions("user_id", "date")
 
 
 def format_numbers(df: DataFrame, decimals: int = DECIMALS) -> DataFrame:

@@ -34,7 +34,7 @@ class Table:
     """A folder that can be replaced, appended to and read.
 
     A write with a ``label`` happens once: repeating it, as a restarted job does, changes nothing.
-    Without a ``schema`` the table takes that of whatever is written.
+    Without a ``schema`` the table takes that of whatever is written. ``sort_by`` orders each file.
     """
 
     def __init__(
@@ -46,6 +46,7 @@ class Table:
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
         partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -53,6 +54,7 @@ class Table:
         self.file_format = file_format
         self.options = dict(options or {})
         self.partition_by = list(partition_by)
+        self.sort_by = sort_by
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -103,7 +105,8 @@ class Table:
         if folder is None:
             number = commits[-1].number + 1 if commits else 1
             folder = f"{self.path}/commit={number:09d}-{kind}-{label or 'write'}-{uuid.uuid4().hex[:8]}"
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            ordered = rows.sortWithinPartitions(*self.partition_by, *self.sort_by) if self.sort_by else rows
+            writer = ordered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.save(folder, self.file_format, partitionBy=self.partition_by or None, **self.options)
         return self._load([folder], rows.schema).drop("commit")
 

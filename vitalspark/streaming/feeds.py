@@ -12,26 +12,33 @@ from vitalspark.session import configure, scratch_folder
 
 
 def read_feed(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1_000) -> DataFrame:
-    """The Parquet files in a folder as a stream, oldest first."""
-    return configure(spark).readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    """The Parquet files in a folder as a stream, oldest first. No file is too old to be picked up."""
+    reader = configure(spark).readStream.schema(schema)
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(path)
 
 
 def replay(table: DataFrame, order: Sequence[str] = (), batches: int = 3) -> DataFrame:
     """The rows of a table, unchanged, as a stream that delivers them over several batches.
 
-    This is how a streaming job is caught up on history. Rows come as they are stored, or in ``order`` at
-    the price of a shuffle.
+    This is how a streaming job is caught up on history. An ``order`` among the batches costs a shuffle,
+    and needs a shared folder in which modification times can be set.
     """
     spark = table.sparkSession
     folder = scratch_folder(spark, "replay")
     file_count = batches * max(1, table.rdd.getNumPartitions())
     if order:
         table.repartitionByRange(file_count, *order).write.parquet(folder)
+        _date_by_part_number(spark, folder)
     else:
         table.write.option("maxRecordsPerFile", ceil(table.count() / file_count)).parquet(folder)
-    # File names follow the order of the rows, but a stream goes by modification time.
+    written = len(filesystem.glob(spark, f"{folder}/part-*"))
+    return read_feed(spark, folder, table.schema, max(1, ceil(written / batches)))
+
+
+def _date_by_part_number(spark: SparkSession, folder: str) -> None:
+    """Part numbers follow the order of the rows, but a stream goes by modification time."""
     files = filesystem.glob(spark, f"{folder}/part-*")
-    first_arrival = time.time() - len(files)
-    for offset, path in enumerate(files):
-        filesystem.set_modified(spark, path, first_arrival + offset)
-    return read_feed(spark, folder, table.schema, max(1, ceil(len(files) / batches)))
+    numbers = {path: int(path.rsplit("/part-", 1)[1].split("-")[0]) for path in files}
+    first_arrival = int(time.time()) - max(numbers.values(), default=0)
+    for path, number in numbers.items():
+        filesystem.set_modified(spark, path, first_arrival + number)
