@@ -1,6 +1,5 @@
 """Every query with an exactly defined result, against its brute-force version and its SQL."""
 
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
@@ -14,21 +13,16 @@ from tests.brute_force import snapshots as slow_snapshots
 from tests.brute_force import trends as slow_trends
 from tests.helpers import assert_same_rows, rows
 from tests.hostile_tables import read_tables
-from vitalspark.queries import audit, daily, duckdb_sql, loads, models, records, snapshots, streams, trends
+from vitalspark.queries import duckdb_sql
+from vitalspark.queries.catalog import QUERIES
 from vitalspark.schemas import INPUT_TABLES
 
-
-def functions_of(*modules):
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
-QUERIES = functions_of(streams, loads, daily, snapshots, records, trends, audit, models)
-BRUTE_FORCE = functions_of(slow_audit, slow_daily, slow_loads, slow_snapshots, slow_trends)
+BRUTE_FORCE = {
+    name: getattr(module, name)
+    for module in (slow_audit, slow_daily, slow_loads, slow_snapshots, slow_trends)
+    for name in QUERIES
+    if hasattr(module, name)
+}
 
 # These have tolerances or accuracy targets instead, in test_estimates and test_models.
 INEXACT = {

@@ -16,11 +16,14 @@ from vitalspark.operators.trends import DAYS_BACK, Thresholds
 from vitalspark.operators.weekly import ReportSettings
 from vitalspark.plans import daily, ingest, loads, weekly
 from vitalspark.plans.workspace import Workspace
+from vitalspark.queries.catalog import QUERIES
 from vitalspark.session import create_session
+from vitalspark.sinks.table import Table
 from vitalspark.sources.daily_csv import read_daily_csv
 from vitalspark.sources.folders import read_snapshots
 from vitalspark.sources.service import LiveService, PagedService, RecordedService
 from vitalspark.sources.tables import read_records
+from vitalspark.streaming import inbox
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -86,6 +89,18 @@ def _status(args: argparse.Namespace, workspace: Workspace) -> int:
     return 0
 
 
+def _stream(args: argparse.Namespace, workspace: Workspace) -> int:
+    inbox.start_job(args.job, args.inbox, workspace, args.interval).awaitTermination()
+    return 0
+
+
+def _query(args: argparse.Namespace, workspace: Workspace) -> int:
+    result = Table(workspace.spark, workspace.path(f"results/{args.name}"))
+    result.replace(QUERIES[args.name](workspace.spark, args.tables)).show()
+    print("Result:", *result.folders())
+    return 0
+
+
 def _load_inputs(args: argparse.Namespace, workspace: Workspace) -> tuple[DataFrame, PagedService, Workspace]:
     spark = workspace.spark
     if args.requests:
@@ -179,4 +194,13 @@ def _parser() -> argparse.ArgumentParser:
 
     status = command("status", _status, "write the run log and run summaries, and count stale accounts")
     status.add_argument("--look-back-hours", type=float, default=ranges.LOOK_BACK_HOURS, help="when a success is stale")
+
+    stream = command("stream", _stream, "keep a table current as files arrive")
+    stream.add_argument("job", choices=inbox.JOBS)
+    stream.add_argument("--inbox", required=True, help="a folder with one subfolder of Parquet files per input table")
+    stream.add_argument("--interval", help="keep running, with a batch every so often, such as '5 minutes'")
+
+    query = command("query", _query, "run a ready-made query and write its result")
+    query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("--tables", required=True, help="the folder of Parquet input tables")
     return parser
