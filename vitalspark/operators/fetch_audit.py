@@ -18,6 +18,14 @@ class EmptyWindowsError(RuntimeError):
     """A run fetched long windows that should have held records but did not."""
 
 
+def distinct_fetches(fetch_log: DataFrame) -> DataFrame:
+    """The log without repeated rows, and without ``error``.
+
+    An error can be a whole web page. Comparing its digest keeps it out of shuffles and streaming state.
+    """
+    return fetch_log.selectExpr("* EXCEPT (error)", "sha2(error, 256) AS digest").distinct().drop("digest")
+
+
 def suspicious(min_hours: float = EMPTY_WINDOW_HOURS, endpoints: Sequence[str] | None = None) -> str:
     """Whether a fetch log row is a success without records over more than ``min_hours``."""
     long_window = f"{micros_between('window_start', 'window_end')} > {round(min_hours * MICROS_PER_HOUR)}"
@@ -77,8 +85,8 @@ def reconcile_files(fetch_log: DataFrame, manifest: DataFrame) -> DataFrame:
     """Compare the snapshots that the log says were written with those that a manifest found."""
     keys = ["user_id", "file_name"]
     logged = (
-        fetch_log.where("ok AND raw_path IS NOT NULL")
-        .distinct()
+        distinct_fetches(fetch_log)
+        .where("ok AND raw_path IS NOT NULL")
         .groupBy(*exprs("user_id", "substring_index(raw_path, '/', -1) AS file_name"))
         .agg(*exprs("count(*) AS fetches", "sum(record_count) AS expected"))
     )
@@ -97,7 +105,7 @@ def reconcile_files(fetch_log: DataFrame, manifest: DataFrame) -> DataFrame:
 def fetch_health(fetch_log: DataFrame) -> DataFrame:
     """Fetch volume, failures and empty answers per endpoint and hour. The log may be a stream."""
     return (
-        fetch_log.distinct()
+        distinct_fetches(fetch_log)
         .groupBy(*exprs("endpoint", "date_trunc('HOUR', fetched_at) AS hour_start"))
         .agg(
             *exprs(

@@ -4,12 +4,11 @@ Both logs are append-only and may repeat rows, so identical rows count once.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from vitalspark.functions.json_text import parse_object, string_value
-from vitalspark.functions.sql import double_literal, exprs, listed
+from vitalspark.functions.sql import double_literal, exprs, listed, string_list
 from vitalspark.functions.times import hours_between, micros_between, parse_time
-from vitalspark.operators.fetch_audit import REQUIRED_ENDPOINTS, suspicious
+from vitalspark.operators.fetch_audit import REQUIRED_ENDPOINTS, distinct_fetches, suspicious
 from vitalspark.operators.ranges import LOOK_BACK_HOURS, split_windows, window_count
 from vitalspark.operators.ranking import top_per_key
 from vitalspark.operators.skew import attach_summary
@@ -106,7 +105,7 @@ def last_success(events: DataFrame, fetch_log: DataFrame) -> DataFrame:
     successes = successes.selectExpr(*RUN_KEY, "coalesce(service, 'unknown') AS service", "finished_at", _DURATION)
     place = f"row_number() OVER (PARTITION BY user_id ORDER BY {listed(f'{term} DESC' for term in rank)})"
     latest = top_per_key(successes, ("user_id", "service"), rank).selectExpr("*", f"{place} = 1 AS is_latest")
-    counted = fetch_log.where(F.col("ok") & F.col("endpoint").isin(*ENDPOINTS)).distinct()
+    counted = distinct_fetches(fetch_log).where(f"ok AND endpoint IN ({string_list(ENDPOINTS)})")
     records = counted.groupBy(*RUN_KEY).agg(*exprs("sum(record_count) AS records"))
     return latest.join(records, list(RUN_KEY), "left").selectExpr(
         "user_id", "service", "run_id", "finished_at", "duration_s", "coalesce(records, 0) AS records", "is_latest"
@@ -160,7 +159,7 @@ def run_status(events: DataFrame, fetch_log: DataFrame) -> DataFrame:
 
     ``state`` is ``no_start``, ``open``, ``failed``, ``suspect`` (a success with empty windows) or ``ok``.
     """
-    fetches = fetch_log.distinct().selectExpr(
+    fetches = distinct_fetches(fetch_log).selectExpr(
         *RUN_KEY, "ok AS fetch_ok", f"{suspicious(endpoints=REQUIRED_ENDPOINTS)} AS is_suspicious"
     )
     state = f"""CASE WHEN last_start IS NULL THEN 'no_start' WHEN {_CLOSING_EVENT}.ok IS NULL THEN 'open'
