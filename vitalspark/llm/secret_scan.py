@@ -169,7 +169,7 @@ def peak_entropy(run: str, characters: CharacterClass) -> str:
     gains = f"array({listed(f'{mass[count + 1] - mass[count]}L' for count in range(window + 1))})"
     codes = f"transform(split({run}, ''), c -> instr({string_literal(characters.alphabet)}, c) - 1)"
     entering, leaving = "codes[i]", f"get(codes, i - {window})"
-    change = f"{gains}[w.counts[{entering}]] - coalesce({gains}[w.counts[{leaving}] - 1], 0)"
+    change = f"{gains}[w.counts[{entering}]] - IF(i < {window}, 0, {gains}[w.counts[{leaving}] - 1])"
     slid = let(
         "mass",
         f"w.mass + IF({entering} = {leaving}, 0, {change})",
