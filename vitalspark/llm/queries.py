@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from vitalspark.functions.sql import string_list
 from vitalspark.llm.decontamination import find_leaks
+from vitalspark.llm.embedding_dedup import EmbeddingSettings, group_embeddings
+from vitalspark.llm.jaccard_join import JaccardSettings, group_similar_documents
 from vitalspark.llm.license_scan import scan_licenses
 from vitalspark.llm.packing import pack_pieces
 from vitalspark.llm.quality import QualityModel, train_quality_model
@@ -34,6 +36,12 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.93 within its label, its group, and whether it is the one to keep."""
+    groups = group_embeddings(read_corpus(spark, data_dir, "embeddings"), EmbeddingSettings(min_cosine=0.93))
+    return groups.selectExpr("*", "vec_id = component_id AS kept")
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document and benchmark item that has leaked into it, with BM25 score and overlaps."""
     return find_leaks(spread(read_corpus(spark, data_dir, "documents")), read_corpus(spark, data_dir, "benchmark"))
@@ -67,6 +75,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {MIN_QUALITY}) AS predicted")
 
 
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and links at a Jaccard similarity of 0.85 over four-word shingles."""
+    documents = spread(read_corpus(spark, data_dir, "documents"))
+    return group_similar_documents(documents, JaccardSettings(shingle_words=4, percent=85))
+
+
 def packing_manifest(documents: DataFrame) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
     pieces = cut_documents(spread(documents), tokenizer_file(), SEQUENCE_TOKENS, END_OF_DOCUMENT)
