@@ -46,12 +46,13 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block element. ``prose`` counts the characters within it that are not in links."""
+    """A block element. ``prose`` counts its characters outside links, and ``titled`` tells if it holds an h1."""
 
     tag: str
     roles: frozenset[str]
     parent: "Element | None"
     prose: int = 0
+    titled: bool = False
 
 
 class Block(NamedTuple):
@@ -79,6 +80,7 @@ def parse_page(html: str) -> Page:
         block.element.prose += len(block.text) - block.linked
     for element in reader.page.elements[:0:-1]:
         element.parent.prose += element.prose
+        element.parent.titled |= element.titled or element.tag == "h1"
     return reader.page
 
 

@@ -53,13 +53,13 @@ def _ancestries(page: Page) -> dict[Element, _Ancestry]:
             tags |= {element.tag}
         elif not element.roles:
             continue
-        roles |= element.roles
-        # A wrapper around the bulk of a page often has a class such as "has-sidebar" or "tags-travel".
-        is_bulk = 2 * element.prose > root.prose and "comments" not in roles and "aside" not in tags
+        # The element around the bulk of a page often has a class such as "has-sidebar" or "tags-travel".
+        is_bulk = 2 * element.prose > root.prose and "comments" not in roles | element.roles and "aside" not in tags
         if element.tag == "main" or (element.tag == "article" and is_bulk):
-            found[element] = _Ancestry(tags, roles & CONTENT_ROLES, None)
-        else:
-            found[element] = _Ancestry(tags, roles, element.prose if element.roles - CONTENT_ROLES else clutter)
+            found[element] = _Ancestry(tags, (roles | element.roles) & CONTENT_ROLES, None)
+        elif not (is_bulk and element.titled and "header" not in element.roles and element.roles - CONTENT_ROLES):
+            clutter = element.prose if element.roles - CONTENT_ROLES else clutter
+            found[element] = _Ancestry(tags, roles | element.roles, clutter)
     return found
 
 
@@ -89,7 +89,9 @@ def block_features(page: Page, markup: bool = True) -> list[list[str]]:
     features, previous, after_title = [], page.elements[0], False
     for block in page.blocks:
         element, ancestry = block.element, ancestries[block.element]
-        if ancestry.clutter is not None:
+        if _is_lead(ancestry):
+            region = "lead"
+        elif ancestry.clutter is not None:
             region = "clutter" if has_open_prose or 2 * ancestry.clutter < total else "wrapper"
         elif has_article:
             region = "article" if _is_article(ancestry) else "beside-article"
@@ -116,6 +118,11 @@ def _is_article(ancestry: _Ancestry) -> bool:
     return ancestry.clutter is None and "article" in ancestry.tags
 
 
+def _is_lead(ancestry: _Ancestry) -> bool:
+    """Whether a block is in the header of the content, as opposed to that of the site."""
+    return ancestry.roles - CONTENT_ROLES == {"header"} and len(ancestry.roles) > 1
+
+
 def _text_traits(block: Block) -> list[str]:
     """Properties of a block's text that hold in any language."""
     text = block.text
@@ -161,7 +168,12 @@ def label_by_markup(pages: DataFrame, bounds: TrainingBounds = TrainingBounds())
 
 def _marked_text(page: Page) -> str | None:
     ancestries = _ancestries(page)
-    return BLOCK_SEPARATOR.join(block.text for block in page.blocks if _is_article(ancestries[block.element])) or None
+    marked = (
+        text
+        for text, _, element in page.blocks
+        if _is_article(ancestries[element]) or (element.tag == "h1" and _is_lead(ancestries[element]))
+    )
+    return BLOCK_SEPARATOR.join(marked) or None
 
 
 def _sample(pages: DataFrame, bounds: TrainingBounds) -> DataFrame:
