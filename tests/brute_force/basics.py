@@ -37,6 +37,10 @@ def number(value):
     return float(value) if type(value) in (int, float) and math.isfinite(value) else None
 
 
+def whole(value):
+    return int(value) if number(value) is not None and value == int(value) else None
+
+
 def id_text(value):
     return str(value) if type(value) in (str, int) else None
 

@@ -19,6 +19,7 @@ from tests.brute_force.basics import (
     pick,
     record_id,
     typed,
+    whole,
 )
 
 RECOVERY = {
@@ -76,8 +77,12 @@ def scores(record, names):
     return {name: number(dig(record, "score", field)) for name, field in names.items()}
 
 
+def stage_millis(sleep, stage):
+    return whole(dig(sleep, "score", "stage_summary", f"total_{stage}_time_milli"))
+
+
 def stage_hours(sleep, stage):
-    millis = typed(dig(sleep, "score", "stage_summary", f"total_{stage}_time_milli"), int)
+    millis = stage_millis(sleep, stage)
     return None if millis is None else millis / 3_600_000
 
 
@@ -111,7 +116,7 @@ def best(cycle, candidates):
 
 
 def minutes(workout):
-    if typed(workout.get("duration_milli"), int) is not None:
+    if whole(workout.get("duration_milli")) is not None:
         return workout["duration_milli"] / 60_000
     start, end = instant(workout.get("start")), instant(workout.get("end"))
     return (end - start) / timedelta(minutes=1) if start and end else 0.0

@@ -179,6 +179,27 @@ def split_windows(tables):
             yield dict(head, window_index=place, window_start=start, window_end=end, windows_total=len(windows))
 
 
+def load_failures(tables):
+    recorded = groups(responses(tables), *FETCH)
+    for request in requests(tables):
+        if request["error"]:
+            continue
+        starts = [s for s, _ in windows_of(request)] if request["command"] == "backfill" else [request["range_start"]]
+        keys = ((request["request_id"], endpoint, start) for start in starts for endpoint in ENDPOINTS)
+        if key := next((key for key in keys if walk(recorded[key])[0] != "ok"), None):
+            outcome, pages = walk(recorded[key])
+            asked = [None, *map(next_token, pages[:-1] if outcome in ("repeated_token", "too_many_pages") else pages)]
+            tried = [row for row in recorded[key] if row["page_token"] == asked[-1]][:7]
+            last = {}
+            if outcome in ("refused", "retries_exhausted"):
+                last = next((row for row in tried if not is_retried(row)), tried[-1])
+            yield {
+                **dict(zip(FETCH, key, strict=True), **pick(request, "user_id", "command"), outcome=outcome),
+                **dict(page_no=len(asked), page_token=asked[-1], error=...),
+                **dict(status_code=last.get("status_code"), service_text=last.get("body")),
+            }
+
+
 def fetch_window(fetches, request, start):
     """The four snapshots of a window, or None if a fetch fails."""
     keys = [(request["request_id"], endpoint, start) for endpoint in ENDPOINTS]

@@ -16,8 +16,9 @@ from tests.brute_force.basics import (
     pick,
     record_id,
     typed,
+    whole,
 )
-from tests.brute_force.daily import current, daily_table
+from tests.brute_force.daily import best, current, daily_table, of
 
 KEY = ("user_id", "endpoint", "record_id")
 STORED = (*KEY, "updated_at", "ingested_at", "payload_json")
@@ -137,14 +138,16 @@ def derive_date(tables):
     return [pick(row, *PLACE, "date_field", "date") for row in interpreted(snapshots(tables)) if "date" in row]
 
 
-def daily_from_files(files, time_range=None):
-    """The daily table of snapshots that are given in landing order."""
+def is_buildable(own):
+    return len({file["endpoint"] for file in own}) == 4 and all(file["elements"] is not None for file in own)
+
+
+def records_from_files(files, time_range=None):
+    """The current records of snapshots that are given in landing order."""
     rows = []
-    for own in groups(files, "user_id").values():
-        if len({file["endpoint"] for file in own}) < 4 or any(file["elements"] is None for file in own):
-            continue
+    for own in filter(is_buildable, groups(files, "user_id").values()):
         for seq, entry in enumerate(interpreted(own)):
-            row = {**entry["record"], **pick(entry, "user_id", "endpoint"), "seq": seq}
+            row = {**entry["record"], **pick(entry, *PLACE), "seq": seq}
             if "key_field" in entry:
                 row.update({"cycle_id": entry["cycle_id"]} if entry["key_field"] else {"by_date": entry["date"]})
             rows.append(row)
@@ -156,7 +159,46 @@ def daily_from_files(files, time_range=None):
             moment = instant(row.get(field))
             if not field or (moment and time_range[0] <= moment < time_range[1]):
                 kept.append(row)
-    return daily_table(kept)
+    return kept
+
+
+def daily_from_files(files, time_range=None):
+    return daily_table(records_from_files(files, time_range))
+
+
+def build_runs(tables):
+    files, time_range = groups(snapshots(tables), "user_id"), (instant("2025-11-15"), instant("2025-12-05"))
+    for user in groups(tables["snapshot_files"], "user_id"):
+        own = files[user]
+        builds = [("latest", newest(own), None), ("rebuild", own, None), ("rebuild", own, time_range)]
+        good = [run_no for run_no, (_, read, _) in enumerate(builds, 1) if is_buildable(read)]
+        for run_no, (mode, read, bounds) in enumerate(builds, 1):
+            ok = run_no in good
+            yield {
+                **dict(user_id=user, run_no=run_no, service="build-daily", mode=mode, ok=ok),
+                **dict(zip(("rebuild_from", "rebuild_to"), bounds or (None, None), strict=True)),
+                "row_count": len(daily_from_files(read, bounds)) if ok else None,
+                "error": None if ok else ...,
+                "is_last_success": [run_no] == good[-1:],
+            }
+
+
+def sleep_detail_columns(tables):
+    def details(sleep):
+        return {
+            prefix + key: float(value) if isinstance(value, bool) else number(value)
+            for field, prefix in (("stage_summary", "stage_"), ("sleep_needed", "sleep_needed_"))
+            for key, value in (typed(dig(sleep, "score", field), dict) or {}).items()
+        }
+
+    records = records_from_files(snapshots(tables))
+    fields = {field for sleep in of(records, "sleep") for field in details(sleep)}
+    for own in groups(records, "user_id").values():
+        sleeps = of(own, "sleep")
+        for cycle in of(own, "cycle"):
+            found, place = details(best(cycle, sleeps)), pick(cycle, "user_id", "file_name", "pos")
+            for field in fields:
+                yield dict(place, field=field, date=day(cycle.get("start")), value=found.get(field))
 
 
 def daily_rebuild(tables):
@@ -252,7 +294,7 @@ def decode_payloads(tables):
                 "score_state": typed(record.get("score_state"), str),
                 "nap": typed(record.get("nap"), bool),
                 **{name: number(dig(record, "score", name)) for name in metrics},
-                "in_bed_milli": typed(dig(record, "score", "stage_summary", "total_in_bed_time_milli"), int),
+                "in_bed_milli": whole(dig(record, "score", "stage_summary", "total_in_bed_time_milli")),
             }
 
 

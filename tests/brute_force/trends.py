@@ -9,8 +9,19 @@ from itertools import groupby, product
 
 import numpy as np
 
-from tests.brute_force.basics import DAY, day, groups, known, mean, number, pick
-from tests.brute_force.daily import CYCLE, RECOVERY, SLEEP, daily_from_records
+from tests.brute_force.basics import DAY, day, dig, groups, instant, known, mean, number, pick
+from tests.brute_force.daily import (
+    CYCLE,
+    RECOVERY,
+    SLEEP,
+    STAGES,
+    daily_from_records,
+    matches,
+    of,
+    per_user,
+    stage_millis,
+)
+from tests.brute_force.snapshots import daily_from_files, is_buildable, snapshots
 
 SCORE, HRV, RHR = "recovery_score", "hrv_rmssd_milli", "resting_hr"
 HOURS, STRAIN = "sleep_asleep_hours_est", "cycle_strain"
@@ -302,6 +313,47 @@ def weekly_from_records(tables):
     return report(daily_from_records(tables))
 
 
+def republish_and_report(tables):
+    def rounded(value):
+        return float(Decimal(repr(value)).quantize(Decimal("1e-6"), ROUND_HALF_UP)) if type(value) is float else value
+
+    days = []
+    for own in groups(snapshots(tables), "user_id").values():
+        first = [file for file in own if file["landed_at"] < instant("2025-12-07")]
+        built = daily_from_files(own if is_buildable(own) else first)
+        days += [{name: rounded(value) for name, value in row.items()} for row in built]
+    weeks = groups(with_week(flagged(days, cut=True)), "user_id", "week")
+    return [{**row, "day_count": len(weeks[row["user_id"], row["week"]])} for row in report(days)]
+
+
+def sleep_shortfall(tables):
+    def length(sleep):
+        in_bed, awake = stage_millis(sleep, "in_bed"), stage_millis(sleep, "awake")
+        return None if None in (in_bed, awake) else in_bed - awake
+
+    nights = []
+    for own in per_user(tables):
+        all_sleeps = of(own, "sleep")
+        for cycle in of(own, "cycle"):
+            sleeps, date = matches(cycle, all_sleeps) or [{}], day(cycle["start"])
+            need = [dig(sleeps[0], "score", "sleep_needed", f"{part}_milli") for part in ("baseline", "from_strain")]
+            if None not in (date, length(sleeps[0]), *need):
+                slept, nap = sum(known(map(length, sleeps))), sum(known(length(s) for s in sleeps if s["nap"]))
+                times = dict(need=sum(need), slept=slept, nap=nap, stages=[stage_millis(sleeps[0], s) for s in STAGES])
+                nights.append(dict(times, user_id=cycle["user_id"], week=week_of(date)))
+    for rows in groups(nights, "user_id", "week").values():
+        staged = [row["stages"] for row in rows if None not in row["stages"]]
+        light, deep, rem = (sum(stages[place] for stages in staged) for place in (2, 3, 4))
+        lacking = [row["need"] - row["slept"] for row in rows if row["slept"] < row["need"]]
+        yield {
+            **pick(rows[0], "user_id", "week"),
+            **dict(cycle_count=len(rows), short_cycles=len(lacking), shortfall_hours=sum(lacking) / 3.6e6),
+            **{f"avg_{name}_hours": mean(row[name] / 3.6e6 for row in rows) for name in ("need", "slept", "nap")},
+            "slow_wave_share": deep / total if (total := light + deep + rem) else None,
+            "rem_share": rem / total if total else None,
+        }
+
+
 def write_daily_csv(tables):
     for own in series(history(tables)):
         for line_no, row in enumerate(own, 1):

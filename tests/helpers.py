@@ -4,6 +4,7 @@ import json
 import math
 from collections.abc import Iterable
 from datetime import UTC, datetime
+from decimal import Decimal
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,11 +35,25 @@ def values(df: DataFrame, *columns: str) -> list:
     return found if len(columns) > 1 else [value for (value,) in found]
 
 
+def exact_json(text: str):
+    """A JSON value whose numbers are not rounded, and in which ``true`` does not equal ``1``."""
+
+    def number(digits: str) -> tuple[Decimal]:
+        return (Decimal(digits),)
+
+    return json.loads(text, parse_int=number, parse_float=number, parse_constant=lambda name: (name,))
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The plan that Spark would run, with nothing shortened."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
 def _same(actual, expected) -> bool:
     if expected is ...:
         return bool(actual)
     if isinstance(expected, dict):
-        return json.dumps(json.loads(actual), sort_keys=True) == json.dumps(expected, sort_keys=True)
+        return exact_json(actual) == exact_json(json.dumps(expected))
     if isinstance(actual, float) and expected is not None:
         return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9)
     return actual == expected

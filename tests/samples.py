@@ -17,7 +17,7 @@ RECORDS = {
         "cycle_id": 31,
         "start": "2025-11-20T05:30:00Z",
         "nap": False,
-        "score": {"stage_summary": {"total_in_bed_time_milli": 25_200_000, "total_awake_time_milli": 2_700_000}},
+        "score": {"stage_summary": {"total_in_bed_time_milli": 25_200_000, "total_awake_time_milli": 2.7e6}},
     },
     "workout": {
         "id": "run",

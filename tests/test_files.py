@@ -1,6 +1,7 @@
 """Jobs that read folders of JSON and CSV files, and the files that they publish."""
 
 import json
+import re
 from datetime import date
 from pathlib import Path
 
@@ -8,18 +9,21 @@ import pytest
 
 from tests import samples
 from tests.brute_force import daily as slow_daily
-from tests.helpers import assert_same_rows, at, frame, rows, values
+from tests.helpers import assert_same_rows, at, frame, physical_plan, rows, values
 from tests.hostile_tables import read_tables
 from vitalspark import schemas
 from vitalspark.operators.daily import daily_table, published_columns
+from vitalspark.operators.dialects import daily_from_snapshots
 from vitalspark.operators.landed import current_records, landed_rows
+from vitalspark.operators.runs import last_success
+from vitalspark.operators.snapshots import latest_snapshots, snapshot_entries
 from vitalspark.plans import ingest
 from vitalspark.plans.daily import build_daily, publish_daily, rebuild_range
 from vitalspark.plans.weekly import publish_weekly
 from vitalspark.plans.workspace import Workspace
 from vitalspark.sources.daily_csv import CsvColumns, read_daily_csv
 from vitalspark.sources.folders import read_snapshots
-from vitalspark.sources.tables import read_days, read_record_tables, read_records
+from vitalspark.sources.tables import read_days, read_record_tables, read_records, read_table
 
 
 def write_snapshots(folder: Path) -> Path:
@@ -29,9 +33,15 @@ def write_snapshots(folder: Path) -> Path:
     return folder
 
 
+def current_files(table) -> set[Path]:
+    """A table's files as a tool without this library finds them."""
+    root = Path(table.path)
+    folders = json.loads((root / "_CURRENT.json").read_text())["folders"]
+    return {path for folder in folders for path in (root / folder).rglob("part-*")}
+
+
 def texts_of(table) -> list[str]:
-    [folder] = table.folders()
-    return [path.read_bytes().decode() for path in sorted(Path(folder.removeprefix("file:")).rglob("part-*"))]
+    return [path.read_bytes().decode() for path in sorted(current_files(table))]
 
 
 def test_a_raw_folder_becomes_published_files(spark, tmp_path, workspace):
@@ -43,7 +53,7 @@ def test_a_raw_folder_becomes_published_files(spark, tmp_path, workspace):
     assert texts_of(workspace.daily_csv) == [f"{header}\n{line},1,40.000000,9.500000,1500.000000\n"]
     assert ",51.1234567," in texts_of(workspace.daily_full_csv)[0]
     [metrics] = rows(workspace.build_metrics.read())
-    assert (metrics["mode"], metrics["ok"], metrics["rows"], len(metrics["outputs"])) == ("latest", True, 1, 3)
+    assert (metrics["mode"], metrics["ok"], metrics["row_count"], len(metrics["outputs"])) == ("latest", True, 1, 3)
 
     publish_weekly(daily, workspace)
     assert texts_of(workspace.weekly_csv)[0].splitlines()[1].startswith("9,2025-11-18/2025-11-24,64.000000,51.123457,,")
@@ -120,7 +130,7 @@ def test_compacted_tables_give_the_same_days(spark, hostile_dir, workspace):
     originals = read_record_tables(spark, hostile_dir)
     compacted = ingest.compact_records(originals, workspace)
     assert compacted["sleep"].select(*originals["sleep"].columns).subtract(originals["sleep"]).isEmpty()
-    daily = published_columns(daily_table(current_records(landed_rows(compacted))))
+    daily = published_columns(daily_table(read_records(spark, workspace.path("compacted"))))
     assert_same_rows(rows(daily), slow_daily.daily_from_records(read_tables(hostile_dir)))
 
 
@@ -131,13 +141,67 @@ def test_published_csv_is_sorted_replaced_and_can_be_read_back(spark, tmp_path,
     publish_daily(days.where("user_id < 3"), workspace)
     publish_daily(days.where("user_id > 1").orderBy("resting_hr"), workspace)
 
-    [folder] = workspace.daily_csv.folders()
-    lines = read_daily_csv(spark, folder, CsvColumns(numeric=tuple(days.columns[2:]), zero_filled=()))
+    lines = read_daily_csv(spark, workspace.daily_csv.path, CsvColumns(numeric=tuple(days.columns[2:]), zero_filled=()))
     assert_same_rows(rows(lines.drop("line_no")), rows(days.where("user_id > 1")))
     assert rows(lines, "user_id", "line_no") == rows(lines, "user_id", "date")
     assert {text.split("\n")[0].count(",") + 1 for text in texts_of(workspace.daily_csv)} == {19 if per_user else 20}
 
 
+def test_republishing_a_user_rewrites_their_bucket_alone(spark, hostile_dir, workspace):
+    days, tables = read_days(spark, hostile_dir), (workspace.daily, workspace.daily_full_csv, workspace.daily_csv)
+    publish_daily(days, workspace)
+    before = list(map(current_files, tables))
+    publish_daily(days.where("user_id = 2 AND day(date) = 1"), workspace, users=spark.sql("SELECT 2L AS user_id"))
+    assert [len(files - current_files(table)) for files, table in zip(before, tables, strict=True)] == [1, 1, 1]
+    assert len(before[0]) > 1
+    expected = values(days.where("user_id != 2 OR day(date) = 1"), "user_id", "date")
+    assert values(read_daily_csv(spark, workspace.daily_csv.path), "user_id", "date") == expected
+
+
+def test_every_build_is_a_recorded_run(spark, hostile_dir, workspace, monkeypatch):
+    records = read_records(spark, hostile_dir, "cycle").where("user_id = 2")
+    days = rebuild_range(records, workspace, start="2025-07-01").count()
+    monkeypatch.setattr(workspace.daily, "replace_buckets", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        rebuild_range(records, workspace)
+    assert values(workspace.build_metrics.read(), "ok", "rebuild_from", "row_count", "error") == [
+        (False, None, None, "ZeroDivisionError: division by zero"),
+        (True, at("2025-07-01"), days, None),
+    ]
+    successes = last_success(workspace.run_events.read(), workspace.fetch_log.read())
+    assert values(successes, "user_id", "service") == [(2, "build-daily")]
+
+
+def test_old_files_are_cut_before_the_shuffle(spark, hostile_dir):
+    plan = physical_plan(latest_snapshots(read_table(spark, hostile_dir, "snapshot_files")))
+    assert re.search(r"Exchange \(\d+\)\s+\+- WindowGroupLimit", plan) and "Join" not in plan
+
+
+def test_the_newest_landed_snapshots_are_read_from_their_own_writes(spark, workspace):
+    def land(*names: tuple[int, int]) -> None:
+        files = [{"user_id": user, "file_name": f"sleep_{stamp}.json", "body": "[{}]"} for user, stamp in names]
+        workspace.landing.land(snapshot_entries(frame(spark, schemas.SNAPSHOT_FILES, files)))
+
+    def newest() -> tuple[list, set[int]]:
+        entries = read_snapshots(spark, workspace.path("raw"), for_latest=True)
+        writes = {int(re.search(r"commit=(\d+)", uri)[1]) for uri in entries.inputFiles() if uri.endswith(".txt")}
+        return values(entries, "user_id", "file_name"), writes
+
+    land((1, 1), (2, 1))
+    land((1, 5), (2, 2))
+    assert newest() == ([(1, "sleep_5.json"), (2, "sleep_2.json")], {2})
+    land((1, 3))
+    land((2, 4), (1, 5))
+    assert newest() == newest() == ([(1, "sleep_5.json"), (1, "sleep_5.json"), (2, "sleep_4.json")], {2, 4})
+
+
+def test_each_branch_of_a_rebuild_reads_its_own_endpoints_and_columns(spark, hostile_dir):
+    build = daily_from_snapshots(snapshot_entries(read_table(spark, hostile_dir, "snapshot_files")))
+    scans = re.findall(r"PartitionFilters: (.*)\n(?:.+\n)*?ReadSchema: (.*)", physical_plan(build.daily))
+    found = {(*re.findall("cycle|recovery|sleep|workout", kept), "score_strain" in read) for kept, read in scans}
+    assert found == {("cycle", True), ("recovery", "sleep", False), ("workout", True)}
+
+
 def test_csv_columns_are_parameters(spark, tmp_path):
     (tmp_path / "export.csv").write_text('day,"step count",floors\r\n2025-01-02,,x\r\n', encoding="utf-8-sig")
     columns = CsvColumns(date="day", numeric=("step count", "floors"), zero_filled=("floors",))

@@ -1,10 +1,11 @@
 """Scalar functions and schema-driven reshaping."""
 
+import json
 from datetime import date
 
 import pytest
 
-from tests.helpers import at, frame, rows, values
+from tests.helpers import at, exact_json, frame, rows, values
 from tests.hostile_tables import BAD_TIMES
 from vitalspark.functions import json_text, numbers, times
 from vitalspark.functions.sql import string_literal
@@ -28,6 +29,10 @@ def test_time_text_is_read_strictly(spark):
     check(spark, times.parse_time, {**readable, **dict.fromkeys(BAD_TIMES)})
 
 
+def test_no_zone_lies_more_than_18_hours_from_utc(spark):
+    check(spark, times.parse_time, {"2025-12-01T18:00:00+18:00": at("2025-12-01"), "2025-12-01T18:00:00+18:01": None})
+
+
 def test_a_bad_time_argument_raises():
     assert times.to_instant(date(2025, 12, 1)) == times.to_instant("2025-12-01T01:00:00+01:00")
     with pytest.raises(ValueError):
@@ -59,7 +64,32 @@ def test_only_whole_json_values_count(spark):
 
 def test_ids_are_strings_or_integers(spark):
     cases = {"7": "7", '" 7"': " 7", "9" * 25: "9" * 25, "7.0": None, "true": None, "null": None, '{"id": 7}': None}
-    check(spark, lambda text: json_text.id_value(f"parse_json({text})"), cases)
+    cases |= {"9" * 39: "9" * 39, "-" + "1" * 2_000: "-" + "1" * 2_000, "1e50": None}
+    records = {f'{{"id": {value}}}': expected for value, expected in cases.items()}
+    check(spark, lambda x: json_text.id_value(json_text.parse_json(x, "id VARIANT") + ".id", x, "id"), records)
+
+
+def test_records_keep_the_exact_value_of_their_numbers(spark):
+    fragile = ["12345678901234567.5", "-1e400", "1.5E-400", "0." + "3" * 60, "9" * 1_200, "-0", "2.50"]
+    lookalikes = json.dumps({"a": 'x": 1e400, "', "b\\": "[1e400]"})[1:-1]
+    records = [f'{{{lookalikes}, "n": {number} , "in": [[{number}, true], {number}]}}' for number in fragile]
+    array = f"[1e400, {', '.join(records)}]"
+    texts = frame(spark, struct(x=STRING, page=STRING), [{"x": array, "page": f'{{"records": {array}}}'}])
+    for found in texts.selectExpr(json_text.array_objects("x"), json_text.field_objects("page", "records")).first():
+        assert (found[0], list(map(exact_json, found[1:]))) == (None, list(map(exact_json, records)))
+    # Deliberately corrupted numbers, made up for this test.
+    check(spark, json_text.array_objects, dict.fromkeys(["[01e400]", "[1.e400]", "[1-1e400]", "[{1e400: 1}]"]))
+
+
+def test_a_text_beyond_the_parser_gets_its_true_reason(spark):
+    deep, long_name = "[" * 1_100 + "]" * 1_100, f'[{{"{"k" * 50_001}": 1}}]'
+    reasons = {deep: "nested 1,000 levels deep or more", long_name: "a field name of over 50,000 characters"}
+    check(spark, json_text.exceeded_limit, {**reasons, deep[:-1]: None, "[1]": None, "[1": None, None: None})
+
+
+def test_whole_numbers_may_be_spelled_with_a_point(spark):
+    cases = {28_800_000.0: 28_800_000, -0.0: 0, 1.5: None, 1e30: None, float("inf"): None, None: None}
+    check(spark, numbers.whole_number, cases, DOUBLE)
 
 
 def test_string_literals_survive_the_sql_parser(spark):

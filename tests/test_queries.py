@@ -48,8 +48,8 @@ STATEMENTS = {
 
 
 @pytest.fixture(scope="module", params=["hostile", "sf0.01"])
-def data_dir(request, data_root, hostile_dir):
-    return hostile_dir if request.param == "hostile" else f"{data_root}/{request.param}"
+def data_dir(request, hostile_dir):
+    return hostile_dir if request.param == "hostile" else f"{request.getfixturevalue('data_root')}/{request.param}"
 
 
 @pytest.fixture(scope="module")

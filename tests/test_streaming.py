@@ -21,7 +21,7 @@ from vitalspark.plans.workspace import Workspace
 from vitalspark.sinks.table import Table
 from vitalspark.sources.tables import read_table
 from vitalspark.streaming import daily, ingest, monitoring, trends
-from vitalspark.streaming.feeds import read_feed, replay
+from vitalspark.streaming.feeds import read_feed, replay, replay_in_order
 
 
 @pytest.fixture(scope="module")
@@ -136,11 +136,11 @@ def test_with_an_interval_a_job_keeps_running(spark, tmp_path, tables, workspace
     assert spark.conf.getAll == settings
 
 
-@pytest.mark.parametrize("order", [(), ("id",)])
-def test_a_replay_delivers_every_row_over_several_batches(spark, tmp_path, order):
-    batches = []
-    writer = replay(spark.range(300, numPartitions=2), order).writeStream
-    writer = writer.foreachBatch(lambda batch, _: batches.append(values(batch, "id")))
-    writer.option("checkpointLocation", str(tmp_path)).trigger(availableNow=True).start().awaitTermination()
+@pytest.mark.parametrize("in_order", [False, True])
+def test_a_replay_delivers_every_row_over_several_batches(spark, tmp_path, in_order):
+    batches, table = [], spark.range(300, numPartitions=2).selectExpr("id", "timestamp_seconds(nullif(id, 0)) AS at")
+    for stream in replay_in_order(table, "at") if in_order else [replay(table)]:
+        writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(values(batch, "id")))
+        writer.option("checkpointLocation", str(tmp_path)).trigger(availableNow=True).start().awaitTermination()
     delivered = [n for batch in batches for n in batch]
-    assert (len(batches), delivered if order else sorted(delivered)) == (3, list(range(300)))
+    assert (len(batches), delivered if in_order else sorted(delivered)) == (3, list(range(300)))

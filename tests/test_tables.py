@@ -1,17 +1,22 @@
 """Written tables and the record store."""
 
 import json
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from tests.helpers import at, frame, rows, values
-from vitalspark.operators.merge import record_envelopes
+from tests.helpers import at, exact_json, frame, physical_plan, rows, values
+from vitalspark import filesystem
+from vitalspark.operators.merge import record_envelopes, upsert_records
 from vitalspark.operators.snapshots import snapshot_entries
+from vitalspark.plans.ingest import ingest_snapshots
 from vitalspark.schemas import BIGINT, BOOLEAN, ENVELOPE, RECORDS, SNAPSHOT_FILES, STRING, struct
+from vitalspark.sinks.buckets import BucketedTable, KeyedTable
 from vitalspark.sinks.store import RecordStore, register_latest_views, register_typed_views
-from vitalspark.sinks.table import KeyedTable, Table
+from vitalspark.sinks.table import POINTER, Table
 
 EARLY, LATE = at("2026-01-01T12:00"), at("2026-01-02T12:00")
 
@@ -23,7 +28,7 @@ def test_append_adds_and_replace_supersedes_without_deleting(spark, tmp_path):
     assert values(table.append(spark.range(2, 3)), "id") == [2]
     table.replace(table.read().where("id > 0"))
     assert values(table.read(), "id") == [1, 2]
-    assert (len(table.superseded_folders()), len(list(tmp_path.iterdir()))) == (2, 3)
+    assert (len(table.superseded_folders()), len(list(tmp_path.rglob("commit=*")))) == (2, 3)
 
 
 def test_a_labelled_write_happens_once(spark, tmp_path):
@@ -44,9 +49,33 @@ def test_a_write_that_stops_leaves_the_table_as_it_was(spark, tmp_path):
     assert values(table.read(), "id") == [0]
 
 
+def test_a_table_opens_without_listing_its_past_and_survives_a_torn_pointer(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path))
+    with monkeypatch.context() as patch:
+        patch.delattr(filesystem, "glob")
+        for number in range(3):
+            table.append(spark.range(number, number + 1))
+        assert values(table.read(), "id") == [0, 1, 2]
+    filesystem.write_text(spark, f"{tmp_path}/{POINTER}", '{"commit": 3, "la')
+    assert values(table.read(), "id") == [0, 1]
+    table.append(spark.range(5, 6))
+    assert values(table.read(), "id") == [0, 1, 5]
+
+
+def test_only_a_crowded_bucket_is_rewritten(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path), struct(user_id=BIGINT), buckets=4, compact_after=2)
+    table.append(spark.range(40).toDF("user_id"))
+    first = set(table.folders())
+    for _ in range(3):
+        table.append(spark.sql("SELECT 7 AS user_id"))
+    assert (len(first & set(table.folders())), len(table.folders())) == (3, 5)
+    assert values(table.read(), "user_id") == sorted([*range(40), 7, 7, 7])
+    assert BucketedTable(spark, str(tmp_path), buckets=99).bucket_count() == 4
+
+
 def test_keyed_changes_survive_compaction(spark, tmp_path):
     schema = struct(key=BIGINT, text=STRING)
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], compact_after=2)
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], bucket_by="key", buckets=1, compact_after=2)
     for changes in ({1: "a", 2: "b", 3: "c"}, {1: "changed"}, {2: None, 3: None}, {3: "back"}):
         changed = [{"key": key, "text": text, "removed": text is None} for key, text in changes.items()]
         table.upsert(frame(spark, struct(schema, removed=BOOLEAN), changed))
@@ -76,20 +105,40 @@ def test_corrections_win_stale_versions_lose_and_a_replay_adds_nothing(spark, tm
     expected = {"alone": (None, "stored"), "new": (LATE, "incoming"), **{key: case[2:] for key, case in cases.items()}}
 
     store = RecordStore(spark, str(tmp_path), stored)
-    for inserted, written in ((1, 7), (0, 6)):
+    for inserted, written in ((1, 7), (0, 5)):
         ingest = store.upsert(batch)
         assert (ingest.inserted, ingest.rows.count()) == (inserted, written)
         standing = values(store.read(), "record_id", "updated_at", "payload_json")
         assert {key: (version, json.loads(payload)["id"]) for key, version, payload in standing} == expected
 
 
+def test_a_small_batch_reads_one_bucket_and_no_payloads(spark, tmp_path):
+    batch = envelopes(spark, "incoming", [("a", LATE)])
+    store = RecordStore(spark, str(tmp_path), buckets=6)
+    store.upsert(envelopes(spark, "stored", [("a", EARLY)]).withColumn("user_id", F.expr("explode(sequence(1, 60))")))
+    lookup = upsert_records(store.versions(batch), batch)
+    plan = physical_plan(lookup)
+    assert re.search(r"PartitionFilters: .*bucket#\d+ = \dof6", plan) and not re.search("ReadSchema.*payload", plan)
+    assert (len(lookup.inputFiles()), len(store.read().inputFiles())) == (1, 6)
+    assert values(store.upsert(batch).rows, "user_id", "action") == [(1, "updated")]
+
+
+def test_long_ids_numbers_strings_and_positions_reach_the_store(spark, workspace):
+    record = f'{{"id": {"9" * 39}, "value": 12345678901234567.5, "huge": 1e400, "note": "{"x" * 21_000_000}"}}'
+    files = frame(spark, SNAPSHOT_FILES, [{"user_id": 1, "file_name": "sleep_1.json", "body": f"[{record}]"}])
+    workspace.landing.land(snapshot_entries(files).withColumn("pos", F.lit(3_000_000_000)))
+    [stored] = rows(ingest_snapshots(workspace.landing.entries(), workspace).rows)
+    assert (stored["record_id"], stored["pos"]) == ("9" * 39, 3_000_000_000)
+    assert exact_json(stored["payload_json"]) == exact_json(record)
+
+
 def test_insert_only_leaves_stored_keys_alone(spark, tmp_path):
     store = RecordStore(spark, str(tmp_path))
     assert store.insert_new(envelopes(spark, "first", [("a", EARLY)])).inserted == 1
     batch = envelopes(spark, "second", [("a", LATE), ("b", LATE)])
     assert [store.insert_new(batch).inserted for _ in range(2)] == [1, 0]
     assert values(store.read(), "record_id", "updated_at") == [("a", EARLY), ("b", LATE)]
-    assert {path.name for path in Path(tmp_path).glob("*/endpoint=*")} == {"endpoint=workout"}
+    assert {path.name for path in Path(tmp_path).rglob("endpoint=*")} == {"endpoint=workout"}
 
 
 def test_views_split_the_store_by_endpoint(spark):

@@ -32,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("vitalspark").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or create_session()
-    return args.run(args, Workspace(spark, args.workspace, csv_per_user=args.csv_per_user))
+    return args.run(args, Workspace(spark, args.workspace, csv_per_user=args.csv_per_user, buckets=args.buckets))
 
 
 def _pull(args: argparse.Namespace, workspace: Workspace) -> int:
@@ -47,7 +47,7 @@ def _backfill(args: argparse.Namespace, workspace: Workspace) -> int:
 
 def _refresh(args: argparse.Namespace, workspace: Workspace) -> int:
     result = loads.refresh(*_load_inputs(args, workspace), _report_settings(args), **_pull_options(args))
-    print("Weekly report:", *workspace.weekly_csv.folders())
+    print("Weekly report:", workspace.weekly_csv.path)
     return _report(result.outcomes)
 
 
@@ -62,9 +62,10 @@ def _build_daily(args: argparse.Namespace, workspace: Workspace) -> int:
     if args.tables:
         daily.rebuild_range(read_records(workspace.spark, args.tables), workspace, **bounds)
     else:
-        snapshots = read_snapshots(workspace.spark, args.raw or workspace.path("raw"))
+        own_latest = not (args.raw or args.full_rebuild or any(bounds.values()))
+        snapshots = read_snapshots(workspace.spark, args.raw or workspace.path("raw"), for_latest=own_latest)
         daily.build_daily(snapshots, workspace, full_rebuild=args.full_rebuild, **bounds)
-    print("Daily table:", *workspace.daily_csv.folders())
+    print("Daily table:", workspace.daily_csv.path)
     return 0
 
 
@@ -76,7 +77,7 @@ def _weekly_report(args: argparse.Namespace, workspace: Workspace) -> int:
         weekly.publish_weekly(workspace.daily.read(), workspace, settings)
     else:
         raise FileNotFoundError(f"No daily table in {workspace.root}; run build-daily or pass --daily-csv")
-    print("Weekly report:", *workspace.weekly_csv.folders())
+    print("Weekly report:", workspace.weekly_csv.path)
     return 0
 
 
@@ -158,6 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="vitalspark", description=__doc__)
     parser.add_argument("--workspace", required=True, help="the folder for all outputs")
     parser.add_argument("--csv-per-user", action="store_true", help="write separate CSV files for every user")
+    parser.add_argument("--buckets", type=int, help="into how many parts to split new tables by user")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, run, summary: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:

@@ -1,6 +1,10 @@
-"""Looking at folders on any file system that Spark can read. Nothing here deletes."""
+"""Small operations on any file system that Spark can read. Nothing here deletes."""
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
+
+# What reading raises while a file is being overwritten, or after that was cut short.
+_TORN_READS = ("org.apache.hadoop.fs.ChecksumException", "java.io.EOFException")
 
 
 def _open(spark: SparkSession, path: str):
@@ -27,9 +31,42 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
-def set_modified(spark: SparkSession, path: str, epoch_seconds: int) -> None:
-    """Set a file's modification time. Raises ``OSError`` where that is ignored, as in object stores."""
+def count(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a pattern."""
+    system, location = _open(spark, pattern)
+    return len(system.globStatus(location) or ())
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """A small file's text: None if there is no such file, and empty if it is caught half written."""
     system, location = _open(spark, path)
-    system.setTimes(location, epoch_seconds * 1000, -1)
-    if system.getFileStatus(location).getModificationTime() != epoch_seconds * 1000:
-        raise OSError(f"Cannot set the modification time of {path}")
+    if not system.exists(location):
+        return None
+    try:
+        stream = system.open(location)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getName() in _TORN_READS:
+            return ""
+        raise
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, or give it a new text."""
+    system, location = _open(spark, path)
+    stream = system.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark has listed for a scan. The names stay in the JVM."""
+    spark = scan.sparkSession
+    names = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(names, strings).toDF(), spark).toDF("uri")

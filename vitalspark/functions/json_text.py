@@ -1,33 +1,60 @@
 """Strict reading of JSON text.
 
 Spark's JSON functions are lenient in ways that would corrupt records: they ignore whatever follows
-the first value, and they read a value of any type into a STRING field. The functions here close
-both gaps. A text counts as whole only if a marker appended after it is read as the very next value,
-and fields whose JSON type matters are read as VARIANT, which also tells an absent field (SQL null)
-from one that is present but null.
+the first value, they read a value of any type into a STRING field, and they round the numbers in it.
+The functions here close these gaps. A text counts as whole only if a marker appended after it is read as
+the very next value, and fields whose JSON type matters are read as VARIANT, which also tells an absent
+field (SQL null) from one that is present but null.
+
+Strings and numbers may have any length. Two limits of the parser cannot be lifted; ``exceeded_limit``
+names them, so that a text beyond them is refused with its true reason.
 """
 
-from vitalspark.functions.sql import let, string_literal
+from functools import reduce
+
+from vitalspark.functions.sql import identifier, let, string_list, string_literal
 
 _END = "end_of_json_text"
+_UNLIMITED = str(2**31 - 1)
+_OPTIONS = {"allowSingleQuotes": "false", "maxStringLen": _UNLIMITED, "maxNumLen": _UNLIMITED}
+_LONGEST_NAME = 50_000
 
 # Found in every text that holds a string beginning with a brace.
 _BRACE_IN_STRING = r'"(?:\{|\\u007[bB])'
 
-# How VARIANT types an integer that is too large for BIGINT.
+# A number with an exponent or with over 15 digits may not survive as a double. While its record is cut out
+# of an array, it travels as a string that starts with the tag.
+_NUMBER_TAG = "number-kept-as-text-5c1d9e7a:"
+_FRAGILE = r"-?(?:[\d.]{17,}+(?![eE])|[\d.]++[eE][-+]?\d++)(?=\s*+[,\]}])"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
+_UP_TO_FRAGILE = rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!{_FRAGILE})[-\d.]++)*+)({_NUMBER})(?=\s*+[,\]}}])'
+
+# How VARIANT types an integer that is too large for BIGINT. Beyond 38 digits it becomes a DOUBLE.
 _HUGE_INTEGER = r"\ADECIMAL\((?:19|[23]\d),0\)"
 
 
-def parse_json(text: str, schema: str) -> str:
+def parse_json(text: str, schema: str, **options: str) -> str:
     """``text`` read with a DDL schema. A field of the wrong type is null and spoils no other."""
-    return f"from_json({text}, {string_literal(schema)}, map('allowSingleQuotes', 'false'))"
+    settings = string_list(part for option in {**_OPTIONS, **options}.items() for part in option)
+    return f"from_json({text}, {string_literal(schema)}, map({settings}))"
 
 
-def is_object(text: str) -> str:
+def is_object(text: str, **options: str) -> str:
     """Whether ``text`` is one whole JSON object; never null."""
     marked = f"""concat('[', {text}, ',{{"{_END}":true}}]')"""
     expected = f"array(named_struct('{_END}', boolean(NULL)), named_struct('{_END}', true))"
-    return f"({parse_json(marked, f'ARRAY<STRUCT<{_END}: BOOLEAN>>')} <=> {expected})"
+    return f"({parse_json(marked, f'ARRAY<STRUCT<{_END}: BOOLEAN>>', **options)} <=> {expected})"
+
+
+def exceeded_limit(text: str) -> str:
+    """For a text that could not be read: the limit of the parser that is to blame, or null if none is."""
+    wrapped = f"""concat('{{"value":', {text}, '}}')"""
+    long_name = rf'"[^"]{{{_LONGEST_NAME + 1},}}+"\s*+:'
+    return f"""CASE
+        WHEN {is_object(wrapped)} THEN NULL
+        WHEN {is_object(wrapped, maxNestingDepth=_UNLIMITED)} THEN 'nested 1,000 levels deep or more'
+        WHEN {text} RLIKE r'{long_name}' THEN 'a field name of over {_LONGEST_NAME:,} characters'
+        END"""
 
 
 def parse_object(text: str, schema: str) -> str:
@@ -38,9 +65,9 @@ def parse_object(text: str, schema: str) -> str:
 def array_objects(text: str) -> str:
     """The elements of one whole JSON array: each object as JSON text, anything else as null.
 
-    The result is null if ``text`` is not one whole array.
+    Numbers keep their exact value. The result is null if ``text`` is not one whole array.
     """
-    marked = parse_json(f"""concat('[', {text}, ',["{_END}"]]')""", "ARRAY<ARRAY<STRING>>")
+    marked = parse_json(f"""concat('[', {_tag_numbers(text)}, ',["{_END}"]]')""", "ARRAY<ARRAY<STRING>>")
     whole = f"size(parts) = 2 AND get(parts, 1) = array('{_END}')"
     elements = let("parts", marked, f"IF({whole}, parts[0], NULL)")
     return _objects_only(text, elements, parse_json(text, "ARRAY<VARIANT>"))
@@ -48,10 +75,13 @@ def array_objects(text: str) -> str:
 
 def field_objects(text: str, field: str) -> str:
     """Like ``array_objects``, for the array in one field of a JSON object."""
-    elements, variants = (
-        f"{parse_json(text, f'{field} ARRAY<{kind}>')}.{field}" for kind in ("STRING", "VARIANT")
-    )
-    return _objects_only(text, elements, variants)
+    elements = f"{parse_json(_tag_numbers(text), f'{field} ARRAY<STRING>')}.{field}"
+    return _objects_only(text, elements, f"{parse_json(text, f'{field} ARRAY<VARIANT>')}.{field}")
+
+
+def _tag_numbers(text: str) -> str:
+    tagged = f"""regexp_replace({text}, r'{_UP_TO_FRAGILE}', '$1"{_NUMBER_TAG}$2"')"""
+    return rf"IF({text} RLIKE r'[:,\[]\s*+{_FRAGILE}', {tagged}, {text})"
 
 
 def _objects_only(text: str, elements: str, variants: str) -> str:
@@ -59,7 +89,9 @@ def _objects_only(text: str, elements: str, variants: str) -> str:
     # a second parse, which only the rare texts that hold such a string pay for.
     typed = f"IF({text} RLIKE r'{_BRACE_IN_STRING}', coalesce({variants}, array()), array())"
     keep = "startswith(element, '{') AND NOT (schema_of_variant(typed) <=> 'STRING')"
-    return f"zip_with({elements}, {typed}, (element, typed) -> IF({keep}, element, NULL))"
+    untagged = rf"""regexp_replace(element, r'"{_NUMBER_TAG}([-+.\deE]+)"', '$1')"""
+    exact = f"IF(contains(element, '{_NUMBER_TAG}'), {untagged}, element)"
+    return f"zip_with({elements}, {typed}, (element, typed) -> IF({keep}, {exact}, NULL))"
 
 
 def string_value(variant: str) -> str:
@@ -67,11 +99,23 @@ def string_value(variant: str) -> str:
     return f"IF(schema_of_variant({variant}) = 'STRING', string({variant}), NULL)"
 
 
-def id_value(variant: str) -> str:
-    """A JSON string or integer (of up to 38 digits) as text, so that ``7`` equals ``"7"``; else null."""
+def id_value(variant: str, text: str, *path: str) -> str:
+    """A JSON string or integer as text, so that ``7`` equals ``"7"``; else null.
+
+    ``variant`` is the value at ``path`` in the object ``text``, which is read again for the digits of an
+    integer that VARIANT cannot hold.
+    """
+    names = [identifier(name) for name in path]
+    schema = reduce(lambda inner, name: f"STRUCT<{name}: {inner}>", reversed(names), "STRING")
+    digits = rf"get(regexp_extract_all({parse_json(text, schema)}.{'.'.join(names)}, r'\A-?\d++\z', 0), 0)"
     kind = f"schema_of_variant({variant})"
-    usable = f"{kind} IN ('STRING', 'BIGINT') OR {kind} RLIKE r'{_HUGE_INTEGER}'"
-    return f"IF({usable}, string({variant}), NULL)"
+    held = f"{kind} IN ('STRING', 'BIGINT') OR {kind} RLIKE r'{_HUGE_INTEGER}'"
+    return f"CASE WHEN {held} THEN string({variant}) WHEN {kind} = 'DOUBLE' THEN {digits} END"
+
+
+def number_value(variant: str) -> str:
+    """A JSON number as a DOUBLE, true as 1 and false as 0. Any other value is null."""
+    return f"IF(schema_of_variant({variant}) = 'STRING', NULL, try_cast({variant} AS DOUBLE))"
 
 
 def object_entries(variant: str) -> str:

@@ -8,6 +8,11 @@ def finite(number: str) -> str:
     return f"IF(abs({number}) < double('Infinity'), {number}, NULL)"
 
 
+def whole_number(number: str) -> str:
+    """A DOUBLE as a BIGINT, or null if it has a fraction or is out of range."""
+    return f"IF({number} % 1 = 0, try_cast({number} AS BIGINT), NULL)"
+
+
 def parse_number(text: str) -> str:
     """Decimal text as a DOUBLE, with sign, fraction and exponent allowed. Other text is null."""
     return f"IF({text} RLIKE r'{_DECIMAL_TEXT}', try_cast({text} AS DOUBLE), NULL)"

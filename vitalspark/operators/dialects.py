@@ -21,7 +21,7 @@ from vitalspark.operators.payloads import TIME_FIELDS, RecordReader
 from vitalspark.operators.skew import attach_summary
 from vitalspark.operators.snapshots import COLLECTION_KEY, ENTRY_KEY, parsed_records
 from vitalspark.schemas import ENDPOINTS, ESSENTIAL_RECORD, without
-from vitalspark.session import materialize
+from vitalspark.session import materialize, stage
 
 # Candidate fields in order of preference: for the cycle key, for the date of a record without one,
 # and for the time by which a rebuild is cut to a range.
@@ -51,9 +51,10 @@ def _first_offer(candidates: Iterable[tuple[str, str]]) -> str:
 
 def _key_offer() -> str:
     """A key field counts if it is present, even as null. ``cycle`` may hold an object with the id."""
-    values = {name: _field(name) for name in CYCLE_KEY_FIELDS}
-    values["cycle"] = f"coalesce(try_variant_get({_field('cycle')}, '$.id'), {_field('cycle')})"
-    return _first_offer((_field(name), id_value(value)) for name, value in values.items())
+    values = {name: id_value(_field(name), "record_json", name) for name in CYCLE_KEY_FIELDS}
+    inner = id_value(f"try_variant_get({_field('cycle')}, '$.id')", "record_json", "cycle", "id")
+    values["cycle"] = f"coalesce({inner}, {values['cycle']})"
+    return _first_offer((_field(name), value) for name, value in values.items())
 
 
 def _date_offer() -> str:
@@ -103,10 +104,18 @@ def derive_date(entries: DataFrame) -> DataFrame:
 
 
 class SnapshotBuild(NamedTuple):
-    """A daily table built from snapshots, and the users who were left out of it, each with a ``reason``."""
+    """A daily table built from snapshots, and every user who has any, with the ``reason`` if they were left out."""
 
     daily: DataFrame
-    rejected_users: DataFrame
+    users: DataFrame
+
+
+def current_snapshot_records(entries: DataFrame, order: Sequence[str] = ("file_name", "pos")) -> DataFrame:
+    """The records of the users whom a daily build accepts, matched as there. ``seq`` holds the ``order`` columns."""
+    decoded = _decode(entries, order, with_range=False)
+    collections = materialize(_describe_collections(decoded))
+    chosen = _apply_choices(decoded.where("is_record"), collections)
+    return current_records(identify(chosen.where("reason IS NULL")))
 
 
 def daily_from_snapshots(
@@ -118,7 +127,7 @@ def daily_from_snapshots(
     no cycle key at all is matched by date. ``ranges`` (``user_id``, ``range_start``, ``range_end``; a null
     bound is open) cuts each user's records to a time range, after corrections have been applied.
     """
-    decoded = materialize(_decode(entries, order, with_range=ranges is not None))
+    decoded = _decode(entries, order, with_range=ranges is not None)
     collections = _describe_collections(decoded)
     if ranges is not None:
         collections = collections.join(ranges.select("user_id", "range_start", "range_end"), "user_id", "left")
@@ -131,13 +140,13 @@ def daily_from_snapshots(
         daily = daily_table(current_records(identify(rows)), nights=current_records(chosen))
     else:
         kept = typed_records(_cut_to_range(current_copies(chosen)))
-        daily = daily_table(materialize(kept.selectExpr(*DAILY_INPUTS)))
-    rejected = collections.where("reason IS NOT NULL").select("user_id", "reason")
-    return SnapshotBuild(daily.join(rejected, "user_id", "anti"), rejected)
+        daily = daily_table(stage(kept.selectExpr(*DAILY_INPUTS), "in-range", partition_by=["endpoint"]))
+    users = collections.where("is_first").select("user_id", "reason")
+    return SnapshotBuild(daily.join(users.where("reason IS NOT NULL"), "user_id", "anti"), users)
 
 
 def _decode(entries: DataFrame, order: Sequence[str], with_range: bool) -> DataFrame:
-    """Flat rows, each with what it offers as its cycle key, date and time."""
+    """Flat rows, each with what it offers as its cycle key, date and time. Readers prune them by endpoint."""
     fields = (*CYCLE_KEY_FIELDS, "date", "timestamp", *(TIME_FIELDS if with_range else ()))
     reader = RecordReader(without(ESSENTIAL_RECORD, "cycle_id"), fields)
     keyless = " AND ".join(f"{_field(name)} IS NULL" for name in CYCLE_KEY_FIELDS)
@@ -152,11 +161,11 @@ def _decode(entries: DataFrame, order: Sequence[str], with_range: bool) -> DataF
         f"IF({with_range}, {_range_offer()}, NULL) AS range_offer",
         *reader.columns(),
     )
-    return flatten_score(columns)
+    return stage(flatten_score(columns), "decoded", partition_by=["endpoint"])
 
 
 def _apply_choices(rows: DataFrame, collections: DataFrame) -> DataFrame:
-    return attach_summary(rows, collections.drop("reason"), COLLECTION_KEY, spread_by=["seq"]).selectExpr(
+    return attach_summary(rows, collections, COLLECTION_KEY, spread_by=["seq"]).selectExpr(
         "*",
         "IF(key_offer.rank = key_rank, key_offer.value, NULL) AS cycle_id",
         "IF(key_rank IS NULL AND date_offer.rank = date_rank, date_offer.value, NULL) AS match_date",
@@ -171,7 +180,7 @@ def _cut_to_range(rows: DataFrame) -> DataFrame:
 
 
 def _describe_collections(decoded: DataFrame) -> DataFrame:
-    """Each collection's choices. One collection of every rejected user gives the ``reason``."""
+    """Each collection's choices, the ``reason`` if its user is rejected, and whether it ``is_first`` of theirs."""
     ranks = [f"min({kind}_offer.rank) AS {kind}_rank" for kind in ("key", "date", "range")]
     collections = decoded.groupBy(*COLLECTION_KEY).agg(
         *exprs(*ranks, "min(problem) AS problem", "count(*) AS weight")
@@ -182,5 +191,5 @@ def _describe_collections(decoded: DataFrame) -> DataFrame:
         f"'invalid snapshot ' || min(problem) {user}",
         f"'no snapshot of ' || nullif(array_join({missing}, ', '), '')",
     )
-    reason = f"IF(endpoint = min(endpoint) {user}, coalesce({listed(reasons)}), NULL) AS reason"
-    return collections.selectExpr("* EXCEPT (problem)", reason)
+    verdict = (f"coalesce({listed(reasons)}) AS reason", f"endpoint = min(endpoint) {user} AS is_first")
+    return collections.selectExpr("* EXCEPT (problem)", *verdict)

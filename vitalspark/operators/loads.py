@@ -9,13 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from vitalspark import schemas
-from vitalspark.functions.json_text import field_objects, parse_json
+from vitalspark.functions.json_text import parse_json
 from vitalspark.functions.sql import exprs, let, string_list
 from vitalspark.functions.times import iso_text, micros_between, parse_time
 from vitalspark.operators.fetch_audit import REQUIRED_ENDPOINTS, suspicious
 from vitalspark.operators.ranges import CHUNK_HOURS, PULL_COMMANDS, request_windows
-from vitalspark.operators.skew import attach_summary
+from vitalspark.operators.ranking import top_per_key
+from vitalspark.operators.runs import run_events
 from vitalspark.schemas import ENDPOINTS
+from vitalspark.session import stage
 
 RECORD_COUNTS = tuple(f"{endpoint}_records" for endpoint in ENDPOINTS)
 OUTCOME_COLUMNS = (
@@ -31,6 +33,8 @@ OUTCOME_COLUMNS = (
 
 _RUN_COLUMNS = ("request_id", "run_id", "user_id", "command", "requested_at")
 _WINDOW_COLUMNS = ("window_index", "windows_total", "window_start", "window_end")
+_LAST_PAGE = ("outcome", "page_no", "page_token", "status_code", "service_text")
+_ERROR = "concat(endpoint, ' fetch: ', outcome, ', ', detail) AS error"
 _COSTS = (
     *(f"sum(IF(endpoint = '{name}', record_count, 0)) AS {name}_records" for name in ENDPOINTS),
     f"count_if({suspicious(endpoints=REQUIRED_ENDPOINTS)}) AS empty_fetches",
@@ -47,7 +51,7 @@ def plan_fetches(runs: DataFrame) -> DataFrame:
     """
     return (
         request_windows(runs)
-        .selectExpr(*_RUN_COLUMNS, *_WINDOW_COLUMNS, "page_size")
+        .selectExpr(*(name for name in _RUN_COLUMNS if name in runs.columns), *_WINDOW_COLUMNS, "page_size")
         .selectExpr("*", f"explode(array({string_list(ENDPOINTS)})) AS endpoint")
         .selectExpr("*", "IF(command = 'backfill' AND endpoint != 'workout', window_end, NULL) AS until")
     )
@@ -58,38 +62,39 @@ def as_batches(fetched: DataFrame, cut_to_window: str = "false") -> DataFrame:
 
     Where the condition ``cut_to_window`` holds, only records that start within the window are kept.
     """
-    on_page = f"array_compact(coalesce({field_objects('body', 'records')}, array()))"
     start = let("text", f"{parse_json('record', 'start STRING')}.start", parse_time("text"))
     in_window = let("started", start, "started >= window_start AND started < window_end")
-    listed = f"flatten(transform(IF(outcome = 'ok', bodies, array()), body -> {on_page}))"
+    listed = "array_compact(flatten(IF(outcome = 'ok', elements, array())))"
     return fetched.selectExpr(
-        "* EXCEPT (outcome, detail, bodies, records_seen)",
+        f"* EXCEPT ({', '.join(_LAST_PAGE)}, detail, elements, records_seen)",
         "outcome = 'ok' AS ok",
-        "concat(endpoint, ' fetch: ', outcome, ', ', detail) AS error",
-        "array_size(bodies) AS pages",
+        _ERROR,
         f"filter({listed}, record -> NOT ({cut_to_window}) OR {in_window}) AS records",
     ).selectExpr("*", "bigint(array_size(records)) AS record_count")
 
 
+def first_failures(fetched: DataFrame) -> DataFrame:
+    """For each run with a failed fetch, the first by window and endpoint: where and why it broke off."""
+    turn = ("-window_index", f"-array_position(array({string_list(ENDPOINTS)}), endpoint)")
+    first = top_per_key(fetched.where("outcome != 'ok'"), ["request_id"], turn)
+    return first.selectExpr("request_id", "user_id", "command", "window_start", "endpoint", *_LAST_PAGE, _ERROR)
+
+
 def stop_at_first_failure(batches: DataFrame) -> DataFrame:
-    """Fail all four batches of a run's first window with a failure, and drop its later windows.
+    """Fail all four batches of a run's first window with a failure, and mark its later windows as ``surplus``.
 
-    All windows are fetched side by side; this gives the result of having fetched them in turn.
+    Several windows are fetched side by side; without the surplus, this is the result of fetching them in turn.
     """
-    runs = batches.groupBy("request_id").agg(
-        *exprs("min(struct(window_index, error)) FILTER (WHERE NOT ok) AS failure", "count(*) AS weight")
-    )
+    failures = batches.where("NOT ok").groupBy("request_id").agg(*exprs("min(struct(window_index, error)) AS failure"))
     failed = "window_index <=> failure.window_index"
-    return (
-        attach_summary(batches, runs.where("failure IS NOT NULL"), ["request_id"], spread_by=["window_index"])
-        .where("(window_index > failure.window_index) IS NOT TRUE")
-        .selectExpr(
-            "* EXCEPT (ok, error, records, record_count, failure)",
-            f"NOT ({failed}) AS ok",
-            f"IF({failed}, failure.error, NULL) AS error",
-            f"IF({failed}, array(), records) AS records",
-            f"IF({failed}, 0, record_count) AS record_count",
-        )
+    # Staged, the failures have a known size: Spark broadcasts a few, and else splits the partitions of long runs.
+    return batches.join(stage(failures, "failures"), "request_id", "left").selectExpr(
+        "* EXCEPT (ok, error, records, record_count, failure)",
+        f"NOT ({failed}) AS ok",
+        f"IF({failed}, failure.error, NULL) AS error",
+        f"IF({failed}, array(), records) AS records",
+        f"IF({failed}, 0, record_count) AS record_count",
+        "(window_index > failure.window_index) IS TRUE AS surplus",
     )
 
 
@@ -127,20 +132,27 @@ def window_metrics(batches: DataFrame) -> DataFrame:
 
 
 def run_outcomes(runs: DataFrame, batches: DataFrame) -> DataFrame:
-    """Each run with its totals and ``status``: ``ok``, ``bad_request``, ``fetch_failed`` or ``empty_windows``."""
-    totals = batches.groupBy("request_id").agg(
+    """Each run with its totals and ``status``: ``ok``, ``bad_request``, ``fetch_failed`` or ``empty_windows``.
+
+    ``surplus_attempts`` counts the requests for windows that were already under way when an earlier one failed.
+    """
+    surplus = batches.where("surplus").selectExpr("request_id", "attempts AS surplus_attempts")
+    counted = batches.where("NOT surplus").unionByName(surplus, allowMissingColumns=True)
+    totals = counted.groupBy("request_id").agg(
         *exprs(
             "max(windows_total) AS windows_total",
             f"count_if(ok) DIV {len(ENDPOINTS)} AS windows_ok",
             *_COSTS,
             "min(window_index) FILTER (WHERE NOT ok) AS failed_window",
             "min(error) AS fetch_error",
+            "sum(surplus_attempts) AS surplus_attempts",
         )
     )
     status = """CASE WHEN error IS NOT NULL THEN 'bad_request' WHEN failed_window IS NOT NULL THEN 'fetch_failed'
         WHEN command = 'backfill' AND empty_fetches > 0 THEN 'empty_windows' ELSE 'ok' END"""
     emptiness = "IF(status = 'ok', NULL, empty_fetches || ' long cycle or recovery fetches came back empty')"
-    counts = ("windows_total", "windows_ok", *RECORD_COUNTS, "empty_fetches", "pages", "attempts", "wait_seconds")
+    counts = ("windows_total", "windows_ok", *RECORD_COUNTS, "empty_fetches", "pages")
+    costs = ("attempts", "wait_seconds", "surplus_attempts")
     return (
         runs.join(totals, "request_id", "left")
         .selectExpr("*", f"{status} AS status")
@@ -149,7 +161,7 @@ def run_outcomes(runs: DataFrame, batches: DataFrame) -> DataFrame:
             "status",
             f"coalesce(error, fetch_error, {emptiness}) AS error",
             "failed_window",
-            *(f"coalesce({name}, 0) AS {name}" for name in counts),
+            *(f"coalesce({name}, 0) AS {name}" for name in (*counts, *costs)),
         )
     )
 
@@ -160,11 +172,6 @@ def run_metrics(outcomes: DataFrame) -> DataFrame:
     return outcomes.selectExpr("*", "status = 'ok' AS ok", "current_timestamp() AS finished_at", duration)
 
 
-def _events(runs: DataFrame, phase: str, detail: str) -> DataFrame:
-    stamps = ("unix_micros(current_timestamp()) AS event_id", "current_timestamp() AS logged_at")
-    return runs.selectExpr(*stamps, "run_id", "user_id", f"'{phase}' AS phase", detail)
-
-
 def start_events(runs: DataFrame) -> DataFrame:
     """The events that open runs, with the parameters needed to resume them."""
     params = f"""named_struct(
@@ -174,9 +181,9 @@ def start_events(runs: DataFrame) -> DataFrame:
         'range_end', IF(command = 'backfill', {iso_text("range_end")}, NULL),
         'chunk_hours', IF(command = 'backfill', coalesce(chunk_hours, {CHUNK_HOURS}), NULL),
         'limit', page_size)"""
-    return _events(runs, "start", f"to_json({params}, map('ignoreNullFields', 'true')) AS params_json")
+    return run_events(runs, "start", f"to_json({params}, map('ignoreNullFields', 'true')) AS params_json")
 
 
 def finish_events(outcomes: DataFrame) -> DataFrame:
     """The events that close runs."""
-    return _events(outcomes, "finish", "status = 'ok' AS ok")
+    return run_events(outcomes, "finish", "status = 'ok' AS ok")

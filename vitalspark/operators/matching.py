@@ -101,7 +101,9 @@ def _join_by_date(
         .where("choice = user_choice")
         .selectExpr(*DAY_KEY, *output)
     )
-    return cycle_spine(records).join(best, list(DAY_KEY), "left").selectExpr("cycle_seq", *best.columns)
+    cycles = cycle_spine(records).selectExpr("*", f"{slot(day='date', seq='cycle_seq')} AS slot")
+    offers = best.selectExpr("* EXCEPT (date)", f"{slot(day='date')} AS slot")
+    return cycles.join(offers, ["slot", "user_id"], "left").selectExpr("cycle_seq", *best.columns)
 
 
 def join_recovery_by_date(records: DataFrame) -> DataFrame:

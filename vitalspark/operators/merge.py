@@ -17,7 +17,7 @@ from vitalspark.functions.sql import exprs, identifier, listed, once
 from vitalspark.functions.times import parse_time
 from vitalspark.operators.normalize import add_missing_columns
 from vitalspark.operators.ranking import counted_top_per_key, top_per_key
-from vitalspark.schemas import BIGINT, INT, STORE_KEY, STRING, TIMESTAMP
+from vitalspark.schemas import BIGINT, STORE_KEY, STRING, TIMESTAMP
 
 LANDING_ORDER = ("ingested_at", "file_name")
 
@@ -25,7 +25,7 @@ LANDING_ORDER = ("ingested_at", "file_name")
 _BATCH_RANK = ("updated_at", "file_name", "pos")
 
 # A payload and where it came from.
-_COPY = schemas.struct(ingested_at=TIMESTAMP, file_name=STRING, pos=INT, request_id=BIGINT, payload_json=STRING)
+_COPY = schemas.struct(ingested_at=TIMESTAMP, file_name=STRING, pos=BIGINT, request_id=BIGINT, payload_json=STRING)
 
 MERGED = schemas.struct(
     schemas.ENVELOPE,
@@ -44,7 +44,7 @@ def wrap_entries(
     id_fields = (id_field, "cycle_id", "sleep_id")
     kinds = {version_field: "STRING", **dict.fromkeys(id_fields, "VARIANT")}
     record = parse_json("record_json", listed(f"{identifier(name)} {kind}" for name, kind in kinds.items()))
-    key = record_id("endpoint", *(id_value(f"record.{identifier(name)}") for name in id_fields))
+    key = record_id("endpoint", *(id_value(f"record.{identifier(name)}", "record_json", name) for name in id_fields))
     return entries.selectExpr("*", f"{once(record)} AS record").selectExpr(
         "user_id",
         "endpoint",

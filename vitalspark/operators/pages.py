@@ -1,49 +1,76 @@
-"""Recorded responses of the paged service, analysed as a table."""
+"""Recorded responses of the paged service, analysed as a table.
+
+A *reply* is a response whose body has been read: a good page has a ``next_token``, its ``elements`` and their
+number of ``records``, and any other page has a ``problem``. Everything else works on replies, so one parser
+decides what a page says, whatever the size of its fetch.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from vitalspark.functions.json_text import field_objects, id_value, parse_json, parse_object, string_value
+from vitalspark.functions.json_text import (
+    exceeded_limit,
+    field_objects,
+    id_value,
+    parse_json,
+    parse_object,
+    string_value,
+)
 from vitalspark.functions.records import record_id
-from vitalspark.functions.sql import double_literal, exprs, listed, once
+from vitalspark.functions.sql import double_literal, exprs, let, listed, once
 from vitalspark.operators.ranking import top_n_per_key
 from vitalspark.schemas import FETCH_KEY
 from vitalspark.session import materialize
-from vitalspark.sources.paging import DEFAULT_LIMITS, TOKEN_FIELDS, PagingLimits
+from vitalspark.sources.paging import DEFAULT_LIMITS, NOT_AN_OBJECT, TOKEN_FIELDS, PagingLimits
 
 PAGE_KEY = (*FETCH_KEY, "page_token")
 
 _RATE_LIMITED = "status_code = 429"
 _SERVER_ERROR = "status_code BETWEEN 500 AND 599"
 _RETRIED = f"({_RATE_LIMITED} OR {_SERVER_ERROR})"
-_SECONDS = r"\A\d+(?:\.\d+)?\z"
+_TOLD_WAIT = rf"IF({_RATE_LIMITED} AND retry_after RLIKE r'\A\d+(?:\.\d+)?\z', double(retry_after), NULL)"
+
+
+def page_problem(body: str) -> str:
+    """Why a body that is no good page cannot be read."""
+    return f"coalesce({exceeded_limit(body)}, '{NOT_AN_OBJECT}')"
+
+
+def page_elements(body: str) -> str:
+    """The elements of a good page's ``records``, of which it has none if that is absent or no array."""
+    return f"coalesce({field_objects(body, 'records')}, array())"
 
 
-def _with_next_token(responses: DataFrame) -> DataFrame:
-    """The responses that are good pages, each with its ``next_token``."""
+def read_replies(responses: DataFrame) -> DataFrame:
+    """The responses as replies. The body of one whose status is not 200 is its ``service_text``."""
     page = parse_object("body", listed(f"{name} VARIANT" for name in TOKEN_FIELDS))
     tokens = listed(f"nullif({string_value(f'page.{name}')}, '')" for name in TOKEN_FIELDS)
     return (
-        responses.where("status_code = 200")
-        .selectExpr("*", f"{once(page)} AS page")
-        .where("page IS NOT NULL")
-        .selectExpr("* EXCEPT (page)", f"coalesce({tokens}) AS next_token")
+        responses.selectExpr("*", f"{once(f'IF(status_code = 200, {page}, NULL)')} AS page")
+        .selectExpr(
+            "* EXCEPT (page, body)",
+            f"coalesce({tokens}) AS next_token",
+            f"IF(page IS NULL, NULL, {page_elements('body')}) AS elements",
+            f"IF(page IS NULL AND status_code = 200, {page_problem('body')}, NULL) AS problem",
+            "IF(status_code = 200, NULL, body) AS service_text",
+        )
+        .selectExpr("*", "array_size(array_compact(elements)) AS records")
     )
 
 
 def _with_record_id(records: DataFrame) -> DataFrame:
     fields = ("id", "cycle_id", "sleep_id")
     ids = parse_json("record_json", listed(f"{name} VARIANT" for name in fields))
-    key = record_id("endpoint", *(id_value(f"ids.{name}") for name in fields))
+    key = record_id("endpoint", *(id_value(f"ids.{name}", "record_json", name) for name in fields))
     parsed = records.where("record_json IS NOT NULL").selectExpr("*", f"{once(ids)} AS ids")
     return parsed.selectExpr("* EXCEPT (ids)", f"{key} AS record_id")
 
 
 def unnest_pages(responses: DataFrame) -> DataFrame:
     """The records of every good page, whether or not its chain is sound."""
-    pages = responses.select("response_id", "request_id", "endpoint", "status_code", "body").distinct()
-    records = _with_next_token(pages).selectExpr(
-        "*", f"posexplode({field_objects('body', 'records')}) AS (pos, record_json)"
-    )
+    pages = responses.where("status_code = 200").select("response_id", "request_id", "endpoint", "status_code", "body")
+    records = read_replies(pages.distinct()).selectExpr("*", "posexplode_outer(elements) AS (pos, record_json)")
     return _with_record_id(records).selectExpr(
         "response_id",
         "pos",
@@ -60,8 +87,8 @@ def fetched_records(fetched: DataFrame) -> DataFrame:
     """The records of the complete fetches, with page number (from 1) and position (from 0)."""
     records = (
         fetched.where("outcome = 'ok'")
-        .selectExpr(*FETCH_KEY, "posexplode(bodies) AS (page_index, body)")
-        .selectExpr("*", f"posexplode({field_objects('body', 'records')}) AS (pos, record_json)")
+        .selectExpr(*FETCH_KEY, "posexplode(elements) AS (page_index, on_page)")
+        .selectExpr("*", "posexplode(on_page) AS (pos, record_json)")
     )
     return _with_record_id(records).selectExpr(
         *FETCH_KEY, "page_index + 1 AS page_no", "pos", "record_id", "record_json"
@@ -75,13 +102,14 @@ def page_attempts(responses: DataFrame, limits: PagingLimits = DEFAULT_LIMITS) -
     return numbered.selectExpr("*", answered).where("(attempt > answered_at) IS NOT TRUE").drop("answered_at")
 
 
+def _wait(retried: str, told: str, attempt: str, limits: PagingLimits) -> str:
+    """The seconds that a client waits after an attempt, counted from 1."""
+    doubled = f"{double_literal(limits.first_wait_seconds)} * pow(2, {attempt} - 1)"
+    return f"IF({retried}, coalesce({told}, least({doubled}, {double_literal(limits.longest_wait_seconds)})), 0)"
+
+
 def retry_waits(responses: DataFrame, limits: PagingLimits = DEFAULT_LIMITS) -> DataFrame:
     """What rate limits and server errors cost each request and endpoint, in attempts and seconds."""
-    doubled = f"{double_literal(limits.first_wait_seconds)} * pow(2, attempt - 1)"
-    wait = f"""CASE
-        WHEN {_RATE_LIMITED} AND retry_after RLIKE r'{_SECONDS}' THEN double(retry_after)
-        WHEN {_RETRIED} THEN least({doubled}, {double_literal(limits.longest_wait_seconds)})
-        ELSE 0 END"""
     return (
         page_attempts(responses.select(*PAGE_KEY, "response_id", "status_code", "retry_after"), limits)
         .groupBy("request_id", "endpoint")
@@ -92,22 +120,83 @@ def retry_waits(responses: DataFrame, limits: PagingLimits = DEFAULT_LIMITS) ->
                 f"count_if({_RATE_LIMITED}) AS rate_limited",
                 f"count_if({_SERVER_ERROR}) AS server_errors",
                 f"count_if(attempt = 1) - count_if(NOT {_RETRIED}) AS gave_up",
-                f"sum({wait}) AS wait_seconds",
+                f"sum({_wait(_RETRIED, _TOLD_WAIT, 'attempt', limits)}) AS wait_seconds",
             )
         )
     )
 
 
-def reachable_responses(responses: DataFrame, limits: PagingLimits = DEFAULT_LIMITS) -> DataFrame:
-    """The responses that a client could be given while walking each fetch from its first page.
+def walk_chains(fetches: DataFrame, replies: DataFrame, limits: PagingLimits, carried: Sequence[str]) -> DataFrame:
+    """Follow each fetch through its replies, which must be few enough for one row, as a client would.
+
+    Besides how the walk ends, the result lists each ``carried`` column of the replies for the good pages.
+    """
+    links = ("response_id", "page_token", "status_code", "next_token", "records", "problem", "service_text")
+    reply = f"struct({listed((*links, *carried))}, {_RETRIED} AS retried, {_TOLD_WAIT} AS told)"
+    in_order = "sort_array(collect_list(reply))"
+    once_each = let("rs", in_order, "filter(rs, (r, i) -> NOT r.response_id <=> get(rs, i - 1).response_id)")
+    recordings = (
+        replies.selectExpr(*FETCH_KEY, f"{reply} AS reply")
+        .repartition(*FETCH_KEY)
+        .groupBy(*FETCH_KEY)
+        .agg(*exprs(f"{once_each} AS recording"))
+    )
+    refusal = "walk.outcome IN ('refused', 'retries_exhausted')"
+    return (
+        fetches.join(recordings.hint("merge"), list(FETCH_KEY), "left")
+        .selectExpr("*", f"{once(let('replies', 'coalesce(recording, array())', _walk(limits)))} AS walk")
+        .selectExpr("*", "filter(walk.ends, r -> r.records >= 0) AS good", "try_element_at(walk.ends, -1) AS final")
+        .selectExpr(
+            *fetches.columns,
+            "walk.* EXCEPT (ends)",
+            "size(walk.ends) AS page_no",
+            *(f"IF({refusal}, final.{name}, NULL) AS {name}" for name in ("status_code", "service_text")),
+            "final.problem",
+            "bigint(size(good)) AS pages",
+            "aggregate(good, 0L, (n, r) -> n + r.records) AS records_seen",
+            *(f"good.{name} AS {name}" for name in carried),
+        )
+    )
+
+
+def _walk(limits: PagingLimits) -> str:
+    """The walk through the array ``replies``. ``ends`` has the last reply to each page asked for, or a null."""
+    outcome = f"""CASE
+        WHEN final IS NULL THEN 'missing_page'
+        WHEN final.retried THEN 'retries_exhausted'
+        WHEN final.status_code != 200 THEN 'refused'
+        WHEN final.problem IS NOT NULL THEN 'bad_body'
+        WHEN final.next_token IS NULL THEN 'ok'
+        WHEN exists(w.ends, r -> r.next_token = final.next_token) THEN 'repeated_token'
+        WHEN page = {limits.pages} THEN 'too_many_pages' END"""
+    waits = f"transform(tried, (r, i) -> {_wait('r.retried', 'r.told', 'i + 1', limits)})"
+    step = (
+        f"named_struct('outcome', {outcome}, 'page_token', token, 'attempts', w.attempts + size(tried),"
+        f" 'wait_seconds', aggregate({waits}, w.wait_seconds, (a, b) -> a + b), 'ends', w.ends || array(final))"
+    )
+    answered_at = "nullif(int(array_position(offered.retried, false)), 0)"
+    step = let("final", "try_element_at(tried, -1)", step)
+    step = let("tried", f"slice(offered, 1, least({answered_at}, {limits.attempts_per_page}))", step)
+    step = let("offered", "filter(replies, r -> r.page_token <=> token)", step)
+    step = let("token", "try_element_at(w.ends, -1).next_token", step)
+    start = (
+        "named_struct('outcome', string(NULL), 'page_token', string(NULL), 'attempts', 0L, 'wait_seconds', 0D,"
+        " 'ends', slice(replies || array(NULL), 1, 0))"
+    )
+    pages = f"sequence(1, least(size(replies) + 1, {limits.pages}))"
+    return f"aggregate({pages}, {start}, (w, page) -> IF(w.outcome IS NULL, {step}, w))"
+
+
+def reachable_replies(replies: DataFrame, limits: PagingLimits = DEFAULT_LIMITS) -> DataFrame:
+    """The replies that a client could be given while walking each fetch from its first page.
 
     Works by pointer doubling: after each pass the known pages reach twice as far and every link spans
     twice as many pages. A fetch of any size thus shrinks to a few hundred pages by joins alone.
     """
-    attempts = materialize(page_attempts(responses, limits).drop("attempt"))
+    attempts = materialize(page_attempts(replies, limits).drop("attempt"))
     # Tokens are wrapped in a struct, so that the first page's null token can be joined on.
     here, keys = "named_struct('token', page_token) AS page", [*FETCH_KEY, "page"]
-    links = _with_next_token(attempts).where("next_token IS NOT NULL")
+    links = attempts.where("next_token IS NOT NULL")
     links = links.selectExpr(*FETCH_KEY, here, "named_struct('token', next_token) AS target")
     reached = materialize(attempts.where("page_token IS NULL").selectExpr(*FETCH_KEY, here).distinct())
     for _ in range((limits.pages - 1).bit_length()):
@@ -119,4 +208,4 @@ def reachable_responses(responses: DataFrame, limits: PagingLimits = DEFAULT_LIM
         reached = reached.union(found)
         first_leg = links.selectExpr(*FETCH_KEY, "page AS origin", "target AS page")
         links = first_leg.join(links, keys).selectExpr(*FETCH_KEY, "origin AS page", "target")
-    return attempts.selectExpr("*", here).join(reached, keys, "semi").select(*responses.columns)
+    return attempts.selectExpr("*", here).join(reached, keys, "semi").select(*replies.columns)

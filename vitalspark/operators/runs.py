@@ -27,6 +27,12 @@ _CLOSING_EVENT = "IF(last_finish.event_id > last_start.event_id, last_finish, NU
 _DURATION = f"IF(finished_at < started_at, 0, {micros_between('started_at', 'finished_at')} / 1e6) AS duration_s"
 
 
+def run_events(runs: DataFrame, phase: str, detail: str, at: str = "current_timestamp()") -> DataFrame:
+    """An event for each of ``runs``. ``detail`` selects the ``params_json`` of a start or the ``ok`` of a finish."""
+    stamps = (f"unix_micros({at}) AS event_id", f"{at} AS logged_at")
+    return runs.selectExpr(*stamps, "run_id", "user_id", f"'{phase}' AS phase", detail)
+
+
 def _runs(events: DataFrame) -> DataFrame:
     """The run log with its parameters as columns."""
     params = parse_object("params_json", "cmd VARIANT, range_start STRING, range_end STRING, chunk_hours BIGINT")

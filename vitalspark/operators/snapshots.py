@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 
 from vitalspark import schemas
 from vitalspark.functions.json_text import array_objects, is_object, object_entries, parse_json
-from vitalspark.functions.sql import exprs, once, string_list
+from vitalspark.functions.sql import exprs, listed, once, string_list
 from vitalspark.operators.payloads import RecordReader
+from vitalspark.operators.ranking import top_per_key
 from vitalspark.schemas import ENDPOINTS
 
 COLLECTION_KEY = ("user_id", "endpoint")
@@ -62,9 +63,13 @@ def invalid_snapshots(entries: DataFrame) -> DataFrame:
 def latest_snapshots(snapshots: DataFrame) -> DataFrame:
     """Of files or entries, keep each user's snapshot per endpoint whose name sorts last.
 
-    The choice reads names only, so older files are never parsed.
+    Older files are never parsed, and each task drops those that it can tell are older before any is shuffled.
+    A landing zone does better still with ``latest_entries``, which does not read old snapshots at all.
     """
-    names = snapshots.where(_IS_SNAPSHOT).selectExpr("user_id", f"{_ENDPOINT} AS endpoint", "file_name")
+    named = snapshots.where(_IS_SNAPSHOT)
+    if "record_json" not in snapshots.columns:
+        return top_per_key(named, ("user_id", _ENDPOINT), ["file_name"])
+    names = named.selectExpr("user_id", f"{_ENDPOINT} AS endpoint", "file_name")
     latest = names.groupBy(*COLLECTION_KEY).agg(*exprs("max(file_name) AS file_name"))
     return snapshots.join(latest.drop("endpoint"), ["user_id", "file_name"], "semi")
 
@@ -76,12 +81,22 @@ def parsed_records(entries: DataFrame, fields: str) -> DataFrame:
     )
 
 
-def record_index(entries: DataFrame) -> DataFrame:
-    """One row per record with its file, position, ids and unparsed times. Repeats stay."""
+def indexed_entries(entries: DataFrame) -> DataFrame:
+    """The entries with the ids and unparsed times of each record, in the struct ``fields``, instead of its JSON."""
     texts = dict.fromkeys(("id", "cycle_id", "updated_at", "start_at"), schemas.STRING)
     reader = RecordReader(schemas.struct(**texts, score=schemas.struct(strain=schemas.DOUBLE)), ("start", "updated_at"))
-    decoded = parsed_records(entries, reader.ddl()).selectExpr(*ENTRY_KEY, "endpoint", *reader.columns())
-    return decoded.selectExpr("* EXCEPT (score)", "score IS NOT NULL AS has_score")
+    place = (*_FILE_COLUMNS, "pos", "problem")
+    fields = f"struct({listed(texts)}, score IS NOT NULL AS has_score)"
+    return (
+        entries.selectExpr("*", f"{once(parse_json('record_json', reader.ddl()))} AS record")
+        .selectExpr(*place, "record_json", *reader.columns())
+        .selectExpr(*place, f"IF(record_json IS NULL, NULL, {fields}) AS fields")
+    )
+
+
+def record_index(indexed: DataFrame) -> DataFrame:
+    """One row per record among indexed entries, with its file, position and fields. Repeats stay."""
+    return indexed.where("fields IS NOT NULL").selectExpr(*ENTRY_KEY, "endpoint", "fields.*")
 
 
 def validate_folders(manifest: DataFrame, users: DataFrame) -> DataFrame:

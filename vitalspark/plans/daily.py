@@ -1,22 +1,31 @@
-"""Building and publishing the daily table."""
+"""Building and publishing the daily table.
 
-import json
-from collections.abc import Iterator
-from contextlib import contextmanager
+A build is a run of the service ``build-daily`` for each of its users. It leaves a record in ``build_metrics`` and
+events in the run log, so it shows in ``last_success`` like a load. A user whose run fails keeps their published days.
+"""
+
+import uuid
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from vitalspark.functions.sql import string_literal
+from vitalspark.functions.sql import listed, string_list, string_literal
 from vitalspark.functions.times import TimeLike, time_literal
 from vitalspark.operators.daily import daily_table, published_columns
 from vitalspark.operators.dialects import SnapshotBuild, daily_from_snapshots
 from vitalspark.operators.landed import records_in_range
+from vitalspark.operators.normalize import union_batches
 from vitalspark.operators.payloads import stored_records
+from vitalspark.operators.runs import run_events
 from vitalspark.operators.snapshots import latest_snapshots, snapshot_entries
 from vitalspark.plans.workspace import Workspace, describe_failure
+from vitalspark.schemas import ENDPOINTS
 from vitalspark.session import materialize, run_together
-from vitalspark.sinks.csv import format_numbers, sort_per_user
+from vitalspark.sinks.buckets import BucketedTable
+from vitalspark.sinks.csv import format_numbers
+
+SERVICE = "build-daily"
 
 
 def write_daily(records: DataFrame, workspace: Workspace) -> DataFrame:
@@ -30,39 +39,50 @@ def write_daily_from_store(workspace: Workspace) -> DataFrame:
 
 
 def publish_daily(daily: DataFrame, workspace: Workspace, users: DataFrame | None = None) -> DataFrame:
-    """Overwrite the daily table, the full CSV and the published CSV, and return the table.
+    """Overwrite the daily table, the full CSV and the published CSV, and return the rows that were written.
 
-    With ``users``, only their days are overwritten and everybody else's stay.
+    With ``users``, only their days are overwritten, and only the buckets that hold them are rewritten.
     """
+    touched = None
     if users is not None and workspace.daily.exists():
-        others = workspace.daily.read().join(users.select("user_id"), "user_id", "anti")
-        daily = daily.unionByName(others, allowMissingColumns=True)
-    ordered = materialize(sort_per_user(daily))
-    table, _, _ = run_together(
+        tables = _outputs(workspace)
+        if all(table.exists() for table in tables) and len({table.bucket_count() for table in tables}) == 1:
+            touched = workspace.daily.buckets_of(users)
+        others = workspace.daily.scan(touched).join(users.select("user_id"), "user_id", "anti")
+        daily = union_batches([daily, others])
+
+    def write(table: BucketedTable, rows: DataFrame) -> DataFrame:
+        return table.replace(rows) if touched is None else table.replace_buckets(rows, touched)
+
+    written = write(workspace.daily, daily)
+    run_together(
         workspace.spark,
-        lambda: workspace.daily.replace(ordered),
-        lambda: workspace.daily_full_csv.replace(ordered),
-        lambda: workspace.daily_csv.replace(format_numbers(published_columns(ordered))),
+        lambda: write(workspace.daily_full_csv, written),
+        lambda: write(workspace.daily_csv, format_numbers(published_columns(written))),
     )
-    return table
+    return written
 
 
-def publish_build(build: SnapshotBuild, workspace: Workspace, users: DataFrame | None = None) -> DataFrame:
-    """Publish a daily table built from snapshots, and list the rejected users beside it."""
-    rebuilt = None if users is None else users.join(build.rejected_users, "user_id", "anti")
-    table, _ = run_together(
+def publish_build(build: SnapshotBuild, workspace: Workspace) -> DataFrame:
+    """Publish the days of the users whom a build accepted, and list the rejected ones beside them."""
+    written, _ = run_together(
         workspace.spark,
-        lambda: publish_daily(build.daily, workspace, rebuilt),
-        lambda: workspace.rejected_users.replace(build.rejected_users),
+        lambda: publish_daily(build.daily, workspace, build.users.where("reason IS NULL")),
+        lambda: workspace.rejected_users.replace(build.users.where("reason IS NOT NULL")),
     )
-    return table
+    return written
 
 
 def rebuild_range(
     records: DataFrame, workspace: Workspace, start: TimeLike | None = None, end: TimeLike | None = None
 ) -> DataFrame:
-    """Publish the daily table of the current records in ``[start, end)``. A bad bound raises ValueError."""
-    return publish_daily(daily_table(records_in_range(records, start, end)), workspace)
+    """Publish the days of the current records in ``[start, end)``, and return the daily table.
+
+    A bad bound raises ValueError.
+    """
+    users = materialize(records.selectExpr("user_id", "string(NULL) AS reason").distinct())
+    build = SnapshotBuild(daily_table(records_in_range(records, start, end)), users)
+    return _run_build(lambda: build, users, workspace, "rebuild", _bounds(start, end))
 
 
 def build_daily(
@@ -73,41 +93,66 @@ def build_daily(
     start: TimeLike | None = None,
     end: TimeLike | None = None,
 ) -> DataFrame:
-    """Build and publish the daily table from snapshots, and record the run in ``build_metrics``.
+    """Build and publish the days of every user who has files among ``snapshots``, and return the daily table.
 
     By default only each user's newest snapshot of every endpoint is read. ``full_rebuild`` reads all of
     them, and so does either bound of the range ``[start, end)``.
     """
-    bounds = {"range_start": start, "range_end": end}
-    ranges = None
+    users, bounds, ranges = snapshots.select("user_id").distinct(), _bounds(start, end), None
     if start is not None or end is not None:
-        literals = (f"{'timestamp(NULL)' if at is None else time_literal(at)} AS {name}" for name, at in bounds.items())
-        ranges = snapshots.select("user_id").distinct().selectExpr("user_id", *literals)
+        ranges = users.selectExpr("user_id", *bounds).toDF("user_id", "range_start", "range_end")
     rebuild = full_rebuild or ranges is not None
-    facts = {"service": "build_daily", "mode": "rebuild" if rebuild else "latest", **bounds}
-    with _recorded_run(workspace, facts):
+
+    def build() -> SnapshotBuild:
         entries = snapshot_entries(snapshots if rebuild else latest_snapshots(snapshots))
-        daily = publish_build(daily_from_snapshots(entries, ranges=ranges), workspace)
-        outputs = (workspace.daily, workspace.daily_full_csv, workspace.daily_csv)
-        facts.update(rows=daily.count(), outputs=[folder for table in outputs for folder in table.folders()])
-    return daily
+        return daily_from_snapshots(entries, ranges=ranges)
 
+    return _run_build(build, users, workspace, "rebuild" if rebuild else "latest", bounds)
 
-@contextmanager
-def _recorded_run(workspace: Workspace, facts: dict[str, object]) -> Iterator[None]:
-    """On leaving, append ``facts`` to the build metrics, with the time taken and any error."""
+
+def _outputs(workspace: Workspace) -> tuple[BucketedTable, ...]:
+    return workspace.daily, workspace.daily_full_csv, workspace.daily_csv
+
+
+def _bounds(start: TimeLike | None, end: TimeLike | None) -> list[str]:
+    named = {"rebuild_from": start, "rebuild_to": end}
+    return [f"{'timestamp(NULL)' if at is None else time_literal(at)} AS {name}" for name, at in named.items()]
+
+
+def _run_build(
+    build: Callable[[], SnapshotBuild], users: DataFrame, workspace: Workspace, mode: str, bounds: list[str]
+) -> DataFrame:
+    """Publish a build and record it for each of ``users``, whatever happens."""
     started_at = datetime.now(UTC)
-    facts.update(started_at=started_at, ok=False)
+    facts = (f"'build-{uuid.uuid4().hex[:12]}' AS run_id", f"'{SERVICE}' AS service", f"'{mode}' AS mode", *bounds)
+    runs = users.selectExpr("user_id", *facts)
     try:
-        yield
-        facts["ok"] = True
+        built = build()
+        counts = publish_build(built, workspace).groupBy("user_id").count()
     except Exception as failure:
-        facts["error"] = describe_failure(failure)
+        error = string_literal(describe_failure(failure))
+        _record(runs.selectExpr("*", f"{error} AS error", "0L AS count"), workspace, started_at)
         raise
-    finally:
-        facts["duration_s"] = (datetime.now(UTC) - started_at).total_seconds()
-        document = string_literal(json.dumps(facts, default=str))
-        record = workspace.spark.range(1, numPartitions=1).selectExpr(
-            f"inline(array(from_json({document}, schema_of_json({document}))))"
+    judged = runs.join(built.users.selectExpr("*", "true AS has_snapshots"), "user_id", "left")
+    error = f"IF(has_snapshots, reason, 'no snapshot of {listed(ENDPOINTS)}')"
+    _record(judged.join(counts, "user_id", "left").selectExpr("*", f"{error} AS error"), workspace, started_at)
+    return workspace.daily.read()
+
+
+def _record(runs: DataFrame, workspace: Workspace, started_at: datetime) -> None:
+    """Write the metrics and events of runs that end now, given their ``error`` and their ``count`` of days."""
+    finished_at = datetime.now(UTC)
+    metrics = workspace.build_metrics.append(
+        runs.selectExpr(
+            "*",
+            "error IS NULL AS ok",
+            "IF(error IS NULL, coalesce(count, 0), NULL) AS row_count",
+            f"{time_literal(started_at)} AS started_at",
+            f"{time_literal(finished_at)} AS finished_at",
+            f"double({(finished_at - started_at).total_seconds()}) AS duration_s",
+            f"array({string_list(table.path for table in _outputs(workspace))}) AS outputs",
         )
-        workspace.build_metrics.append(record)
+    )
+    params = "to_json(struct(service AS cmd, mode, rebuild_from, rebuild_to, outputs)) AS params_json"
+    events = run_events(metrics, "start", params, "started_at"), run_events(metrics, "finish", "ok", "finished_at")
+    workspace.run_events.append(union_batches(events))

@@ -11,7 +11,7 @@ from vitalspark.operators.landed import compact_table
 from vitalspark.operators.merge import wrap_entries
 from vitalspark.plans.workspace import Workspace
 from vitalspark.schemas import RECORD_TABLES
-from vitalspark.session import materialize, run_together
+from vitalspark.session import materialize, run_together, stage
 from vitalspark.sinks.store import Ingest
 from vitalspark.sinks.table import Table
 
@@ -25,7 +25,7 @@ def set_aside_invalid(entries: DataFrame, workspace: Workspace, label: str | Non
 
 def scan_snapshots(snapshots: DataFrame, workspace: Workspace) -> DataFrame:
     """An index of all records in the valid snapshots. Invalid snapshots go to the list of rejects."""
-    entries = materialize(snapshot_ops.snapshot_entries(snapshots))
+    entries = stage(snapshot_ops.indexed_entries(snapshot_ops.snapshot_entries(snapshots)), "index")
     set_aside_invalid(entries, workspace)
     return snapshot_ops.record_index(entries)
 
@@ -41,7 +41,7 @@ def store_snapshots(
     snapshots: DataFrame, workspace: Workspace, write: Callable[..., Ingest], label: str | None = None
 ) -> Ingest:
     """Parse snapshots once, hand their records to a method of the store, and set the invalid ones aside."""
-    wrapped = materialize(wrap_entries(snapshot_ops.snapshot_entries(snapshots), keep=["landed_at", "problem"]))
+    wrapped = stage(wrap_entries(snapshot_ops.snapshot_entries(snapshots), keep=["landed_at", "problem"]), "batch")
     ingest, _ = run_together(
         workspace.spark,
         lambda: write(wrapped.where("record_id IS NOT NULL"), label=label),
@@ -62,7 +62,10 @@ def ingest_snapshots(snapshots: DataFrame, workspace: Workspace, *, update_exist
 
 
 def compact_records(tables: Mapping[str, DataFrame], workspace: Workspace) -> dict[str, DataFrame]:
-    """Write the current copies of each record table to ``compacted/<table>``, and return them by endpoint."""
+    """Write the current copies of each record table to ``compacted/<table>``, and return them by endpoint.
+
+    The folder ``compacted`` can then stand in for the folder of the original tables.
+    """
 
     def compact(endpoint: str) -> DataFrame:
         target = Table(workspace.spark, workspace.path(f"compacted/{RECORD_TABLES[endpoint]}"))

@@ -13,6 +13,7 @@ because merging the same records again adds nothing to the store.
 import logging
 import uuid
 from collections.abc import Callable, Sequence
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -23,7 +24,7 @@ from vitalspark.functions.times import TimeLike, to_instant
 from vitalspark.operators import loads, ranges
 from vitalspark.operators.dialects import daily_from_snapshots
 from vitalspark.operators.merge import record_envelopes
-from vitalspark.operators.normalize import add_missing_columns
+from vitalspark.operators.normalize import add_missing_columns, union_batches
 from vitalspark.operators.pages import fetched_records
 from vitalspark.operators.ranking import top_per_key
 from vitalspark.operators.snapshots import snapshot_entries
@@ -32,7 +33,7 @@ from vitalspark.plans.daily import publish_build, write_daily_from_store
 from vitalspark.plans.weekly import publish_weekly
 from vitalspark.plans.workspace import Workspace, describe_failure
 from vitalspark.schemas import FETCH_KEY, STORE_KEY
-from vitalspark.session import materialize, run_together
+from vitalspark.session import materialize, run_together, stage
 from vitalspark.sinks.landing import snapshot_name
 from vitalspark.sinks.store import Ingest, register_latest_views
 from vitalspark.sources.service import PagedService
@@ -72,7 +73,7 @@ def pull(
     def build(outcomes: DataFrame, batches: DataFrame) -> None:
         runs = _last_per_user(outcomes.where("status = 'ok'"))
         entries = loads.batch_entries(batches.join(runs, "request_id", "semi"))
-        publish_build(daily_from_snapshots(entries), workspace, users=runs)
+        publish_build(daily_from_snapshots(entries), workspace)
 
     own = _with_defaults(
         requests, ranges.PULL_COMMANDS, since_text=since, since_hours=since_hours, page_limit=page_size
@@ -110,7 +111,7 @@ def backfill(
         old = snapshot_entries(earlier.join(runs, "user_id", "semi")).selectExpr("*", "false AS is_new")
         new = loads.batch_entries(batches.join(runs, "request_id", "semi"), keep=["true AS is_new"])
         built = daily_from_snapshots(old.unionByName(new), order=("is_new", "file_name", "pos"), ranges=runs)
-        publish_build(built, workspace, users=runs)
+        publish_build(built, workspace)
 
     own = _with_defaults(
         requests,
@@ -142,12 +143,12 @@ def log_fetches(
     """Fetch and land the requests' windows without touching the store. Returns the new fetch log rows."""
     load_id = load_id or _new_id()
     batches = _fetch_windows(_as_runs(requests, load_id), service, workspace, load_id)
-    return _land_and_log(batches, workspace, load_id)
+    return _land_and_log(batches.where("NOT surplus"), workspace, load_id)
 
 
 def read_collections(fetches: DataFrame, service: PagedService, workspace: Workspace) -> DataFrame:
     """The records of all complete fetches. The others are listed in ``failed_fetches`` with the reason."""
-    fetched = materialize(service.read(fetches))
+    fetched = stage(service.read(fetches), "fetched")
     failed = fetched.where("outcome != 'ok'")
     workspace.failed_fetches.append(failed.select(*FETCH_KEY, "outcome", "detail", "attempts", "wait_seconds"))
     return fetched_records(fetched)
@@ -173,7 +174,11 @@ def persist_batches(
             _file_name(load_id, order_by),
         )
         batches = workspace.batches.append(loads.as_batches(service.read(described)), load_id)
-    ingest = _persist(batches, workspace, [order_by], load_id)
+    ingest, _ = run_together(
+        workspace.spark,
+        lambda: _persist(batches, workspace, [order_by], load_id),
+        lambda: workspace.landing.land_failed(batches.where("NOT ok"), load_id),
+    )
     first_sightings = (
         _envelopes(batches, [order_by])
         .groupBy(*STORE_KEY)
@@ -193,16 +198,17 @@ def _load(
     spark = workspace.spark
     runs = materialize(_as_runs(requests, load_id))
     try:
-        _, batches = run_together(
+        _, fetched = run_together(
             spark,
             lambda: workspace.run_events.append(loads.start_events(runs), f"{load_id}.start"),
             lambda: _fetch_windows(runs, service, workspace, load_id),
         )
+        batches = fetched.where("NOT surplus")
         _, _, outcomes = run_together(
             spark,
             lambda: _persist(batches, workspace, (*_RUN_ORDER, "window_index"), load_id),
             lambda: workspace.window_metrics.append(loads.window_metrics(batches), load_id),
-            lambda: materialize(loads.run_outcomes(runs, batches)),
+            lambda: materialize(loads.run_outcomes(runs, fetched)),
         )
         if build:
             build(outcomes, batches)
@@ -223,16 +229,28 @@ def _close(outcomes: DataFrame, workspace: Workspace, label: str | None) -> None
 
 
 def _fetch_windows(runs: DataFrame, service: PagedService, workspace: Workspace, load_id: str) -> DataFrame:
-    """The batches of a load, written down so that the service is asked only once."""
-    batches = workspace.batches.written(load_id)
-    if batches is not None:
-        return batches
-    fetched = service.read(loads.plan_fetches(runs))
-    unchecked = materialize(loads.as_batches(fetched, "command = 'backfill' AND endpoint = 'workout'"))
-    named = loads.stop_at_first_failure(unchecked).selectExpr(
-        "*", "current_timestamp() AS fetched_at", _file_name(load_id, "window_index")
-    )
-    return workspace.batches.append(named, load_id)
+    """The batches of a load, written down so that the service is asked only once.
+
+    A live service is asked in waves of 1, 2, 4 and more windows, and a run takes part until it fails. So a run
+    asks for fewer windows in vain than it has loaded, and still fetches a long range side by side.
+    """
+
+    def fetch(wave: DataFrame, label: str) -> DataFrame:
+        if (batches := workspace.batches.written(label)) is not None:
+            return batches
+        batches = loads.as_batches(service.read(wave), "command = 'backfill' AND endpoint = 'workout'")
+        named = batches.selectExpr("*", "current_timestamp() AS fetched_at", _file_name(load_id, "window_index"))
+        return workspace.batches.append(named, label)
+
+    pending, waves = loads.plan_fetches(runs), []
+    if not service.live:
+        return loads.stop_at_first_failure(fetch(pending, load_id))
+    for number in count(1):
+        is_due = f"window_index < {2**number}"
+        waves.append(fetch(pending.where(is_due), f"{load_id}.{number}"))
+        pending = pending.where(f"NOT {is_due}").join(waves[-1].where("NOT ok"), "request_id", "anti")
+        if pending.isEmpty():
+            return loads.stop_at_first_failure(union_batches(waves))
 
 
 def _land_and_log(batches: DataFrame, workspace: Workspace, load_id: str) -> DataFrame:

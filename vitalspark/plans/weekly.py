@@ -14,11 +14,9 @@ from vitalspark.sinks.csv import format_numbers
 def publish_weekly(
     daily: DataFrame, workspace: Workspace, settings: ReportSettings = DEFAULT_REPORT, order: Sequence[str] = BY_DATE
 ) -> DataFrame:
-    """Overwrite the weekly CSV with the report of a daily table, and return the report unrounded."""
-    weeks = weekly_report(daily, settings, order).selectExpr(*REPORT_COLUMNS)
-    # The report is already partitioned by user.
-    report = materialize(weeks.sortWithinPartitions("user_id", "week"))
-    workspace.weekly_csv.replace(format_numbers(report))
+    """Overwrite the weekly CSV with the report of a daily table. Returns it unrounded, with each week's days."""
+    report = materialize(weekly_report(daily, settings, order))
+    workspace.weekly_csv.replace(format_numbers(report.select(*REPORT_COLUMNS)))
     return report
 
 

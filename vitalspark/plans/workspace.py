@@ -1,9 +1,14 @@
 """The folder in which the jobs keep everything they write."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from vitalspark import schemas
+from vitalspark.operators.weekly import REPORT_COLUMNS
 from vitalspark.session import configure, scratch_folder
+from vitalspark.sinks.buckets import BucketedTable, KeyedTable
 from vitalspark.sinks.csv import csv_table
 from vitalspark.sinks.landing import LandingZone
 from vitalspark.sinks.store import RecordStore
@@ -20,23 +25,37 @@ class Workspace:
     """The output tables under ``root``, which all executors must be able to reach.
 
     ``initial_records`` is what the record store holds until it is first written, for taking over an
-    existing one. ``csv_per_user`` gives every user CSV files of their own.
+    existing one. ``csv_per_user`` gives every user CSV files of their own. New tables are split by user into
+    ``buckets``, by default one per core; more buckets make the work for a few users cheaper.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, *, initial_records: DataFrame | None = None, csv_per_user: bool = False
+        self,
+        spark: SparkSession,
+        root: str,
+        *,
+        initial_records: DataFrame | None = None,
+        csv_per_user: bool = False,
+        buckets: int | None = None,
     ):
         self.spark = configure(spark)
         self.root = root.rstrip("/")
+        self.buckets = buckets
 
         self.batches = Table(spark, self.path("batches"))
         self.landing = LandingZone(spark, self.path("raw"))
-        self.store = RecordStore(spark, self.path("records"), initial_records)
+        self.store = RecordStore(spark, self.path("records"), initial_records, buckets)
 
-        self.daily = Table(spark, self.path("daily"), schemas.FULL_DAILY)
-        self.daily_full_csv = csv_table(spark, self.path("daily_full_csv"), "date", csv_per_user)
-        self.daily_csv = csv_table(spark, self.path("daily_csv"), "date", csv_per_user)
-        self.weekly_csv = csv_table(spark, self.path("weekly_csv"), "week", csv_per_user)
+        by_date = ("user_id", "date")
+        self.daily = BucketedTable(spark, self.path("daily"), schemas.FULL_DAILY, buckets=buckets, sort_by=by_date)
+        self.daily_full_csv, self.daily_csv, self.weekly_csv = (
+            csv_table(spark, self.path(name), columns, csv_per_user, buckets)
+            for name, columns in (
+                ("daily_full_csv", schemas.FULL_DAILY.names),
+                ("daily_csv", schemas.PUBLISHED_DAILY.names),
+                ("weekly_csv", REPORT_COLUMNS),
+            )
+        )
 
         logged_fetches = schemas.struct(schemas.FETCH_LOG, request_id=schemas.BIGINT)
         self.fetch_log = Table(spark, self.path("fetch_log"), logged_fetches)
@@ -48,7 +67,7 @@ class Workspace:
 
         self.load_metrics = self._metrics("loads")
         self.window_metrics = self._metrics("windows")
-        self.build_metrics = self._metrics("builds")
+        self.build_metrics = self._metrics("builds", schemas.BUILD_RUNS)
         self.run_summaries = self._metrics("runs")
 
     @classmethod
@@ -60,6 +79,10 @@ class Workspace:
         """The path of a table or folder in this workspace."""
         return f"{self.root}/{name}"
 
-    def _metrics(self, name: str) -> Table:
+    def live_table(self, name: str, schema: StructType, keys: Sequence[str], **options) -> KeyedTable:
+        """A table that a streaming job keeps current."""
+        return KeyedTable(self.spark, self.path(f"live/{name}"), schema, keys, buckets=self.buckets, **options)
+
+    def _metrics(self, name: str, schema: StructType | None = None) -> Table:
         precise_times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-        return Table(self.spark, self.path(f"metrics/{name}"), file_format="json", options=precise_times)
+        return Table(self.spark, self.path(f"metrics/{name}"), schema, file_format="json", options=precise_times)

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalspark.functions.numbers import finite
 from vitalspark.functions.sql import once
 from vitalspark.functions.times import file_stamp, iso_text, parse_date, parse_time
-from vitalspark.operators import daily, matching, ranking
+from vitalspark.operators import daily, matching, ranking, runs, sleep
 from vitalspark.operators.daily import published_columns
 from vitalspark.operators.landed import records_in_range
 from vitalspark.plans import daily as jobs
+from vitalspark.plans.sleep import detail_cells, write_sleep_details
 from vitalspark.plans.workspace import Workspace
 from vitalspark.sinks.csv import published_lines
 from vitalspark.sources.tables import read_days, read_landed, read_records, read_snapshot_files, read_table
@@ -39,6 +40,25 @@ def daily_rebuild_range(
     return published_columns(jobs.rebuild_range(records, workspace, start, end))
 
 
+def build_runs(spark: SparkSession, data_dir: str, start: str = "2025-11-15", end: str = "2025-12-05") -> DataFrame:
+    """Every user's recorded runs of three builds in turn: from the newest snapshots, from all, and of a range."""
+    files, workspace = read_snapshot_files(spark, data_dir), Workspace.scratch(spark, "daily")
+    for options in ({}, {"full_rebuild": True}, {"start": start, "end": end}):
+        jobs.build_daily(files, workspace, **options)
+    successes = runs.last_success(workspace.run_events.read(), workspace.fetch_log.read())
+    marks = successes.selectExpr("user_id", "run_id", "true AS is_last")
+    return (
+        workspace.build_metrics.read()
+        .join(marks, ["user_id", "run_id"], "left")
+        .selectExpr(
+            "user_id",
+            "row_number() OVER (PARTITION BY user_id ORDER BY started_at) AS run_no",
+            *("service", "mode", "rebuild_from", "rebuild_to", "ok", "row_count", "error"),
+            "is_last IS TRUE AS is_last_success",
+        )
+    )
+
+
 def daily_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table from the record store."""
     workspace = Workspace.scratch(spark, "daily", read_table(spark, data_dir, "raw_records"))
@@ -67,6 +87,18 @@ def cycle_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.cycle_wide(read_records(spark, data_dir, "cycle", "recovery", "sleep"))
 
 
+def sleep_detail_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of the table that gives each cycle a column for every sleep stage and need key in the snapshots."""
+    workspace = Workspace.scratch(spark, "sleep")
+    cells = detail_cells(write_sleep_details(read_snapshot_files(spark, data_dir), workspace), workspace)
+    return cells.select("user_id", "file_name", "pos", "field", "date", "value")
+
+
+def sleep_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's weekly sleep against their need, with naps and the shares of deep and REM sleep."""
+    return sleep.sleep_shortfall(read_landed(spark, data_dir, "cycle", "sleep"))
+
+
 def project_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current records of all endpoints in one flat table, with parsed times and clean, named metrics."""
     return read_records(spark, data_dir).drop("match_date")

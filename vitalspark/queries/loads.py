@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalspark import schemas
 from vitalspark.operators import pages, ranges
 from vitalspark.operators.daily import published_columns
-from vitalspark.operators.loads import OUTCOME_COLUMNS
+from vitalspark.operators.loads import OUTCOME_COLUMNS, first_failures, plan_fetches
+from vitalspark.operators.weekly import REPORT_COLUMNS
 from vitalspark.plans import loads
 from vitalspark.plans.workspace import Workspace
 from vitalspark.schemas import FETCH_KEY
@@ -43,7 +44,8 @@ def pull_and_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pull_to_weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everybody's weekly report from the record store, after all requested pulls."""
-    return loads.refresh(_requests(spark, data_dir), _service(spark, data_dir), _workspace(spark, data_dir)).report
+    refreshed = loads.refresh(_requests(spark, data_dir), _service(spark, data_dir), _workspace(spark, data_dir))
+    return refreshed.report.select(*REPORT_COLUMNS)
 
 
 def backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +79,12 @@ def log_fetch_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each load failed: its first broken fetch and page, with the service's own status and text."""
+    fetches = plan_fetches(ranges.resolve_ranges(_requests(spark, data_dir)))
+    return first_failures(_service(spark, data_dir).audit(fetches))
+
+
 def paged_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every recorded fetch that can be followed to its end."""
     service = _service(spark, data_dir)
@@ -86,9 +94,7 @@ def paged_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def pagination_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each recorded page chain ends, and how many pages and records lie on it."""
     service = _service(spark, data_dir)
-    return service.read(service.fetches()).selectExpr(
-        *FETCH_KEY, "outcome", "bigint(array_size(bodies)) AS pages", "records_seen AS records"
-    )
+    return service.audit(service.fetches()).selectExpr(*FETCH_KEY, "outcome", "pages", "records_seen AS records")
 
 
 def unnest_pages(spark: SparkSession, data_dir: str) -> DataFrame:

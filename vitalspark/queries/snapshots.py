@@ -20,7 +20,7 @@ def scan_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of each user's newest snapshot per endpoint."""
     newest = snapshots.latest_snapshots(read_table(spark, data_dir, "snapshot_files"))
-    return snapshots.record_index(snapshots.snapshot_entries(newest))
+    return snapshots.record_index(snapshots.indexed_entries(snapshots.snapshot_entries(newest)))
 
 
 def validate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from vitalspark.plans.workspace import Workspace
 from vitalspark.session import run_together
 from vitalspark.sources.tables import read_table
 from vitalspark.streaming import daily, ingest, monitoring, trends
-from vitalspark.streaming.feeds import replay
+from vitalspark.streaming.feeds import replay, replay_in_order
 
 
 def _streams(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
@@ -21,15 +21,15 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record store after all snapshots have streamed in."""
     workspace = Workspace.scratch(spark, "stream", read_table(spark, data_dir, "raw_records"))
     ingest.start_ingest(*_streams(spark, data_dir, "snapshot_files"), workspace).awaitTermination()
-    return workspace.store.read().select(*schemas.ENVELOPE.names)
+    return workspace.store.read().to(schemas.FILE_ENVELOPE)
 
 
 def stream_new_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of records that were not stored yet, each as it first arrived."""
     workspace, known = Workspace.scratch(spark, "stream"), read_table(spark, data_dir, "raw_records")
-    files = replay(read_table(spark, data_dir, "snapshot_files"), order=("landed_at", "file_name", "user_id"))
-    ingest.start_new_records(files, known, workspace).awaitTermination()
-    return ingest.new_record_feed(workspace).read()
+    for files in replay_in_order(read_table(spark, data_dir, "snapshot_files"), "landed_at"):
+        ingest.start_new_records(files, known, workspace).awaitTermination()
+    return ingest.new_record_feed(workspace).read().to(schemas.FILE_ENVELOPE)
 
 
 def stream_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitalspark.functions.times import time_literal
 from vitalspark.operators import history, population, trends, weekly
 from vitalspark.operators.daily import daily_table
+from vitalspark.plans.daily import build_daily
 from vitalspark.plans.weekly import publish_weekly, publish_weekly_from_csv
 from vitalspark.plans.workspace import Workspace
 from vitalspark.session import spread
-from vitalspark.sources.daily_csv import number_by_date, parse_daily_csv
-from vitalspark.sources.tables import read_days, read_records, read_table
+from vitalspark.sources.daily_csv import number_by_date, parse_daily_csv, read_daily_csv
+from vitalspark.sources.tables import read_days, read_records, read_snapshot_files, read_table
 
 
 def _csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,14 +23,27 @@ def _weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_from_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """From landed records straight to each user's weekly training load and fatigue days."""
-    return publish_weekly(daily_table(read_records(spark, data_dir)), Workspace.scratch(spark, "weekly"))
+    report = publish_weekly(daily_table(read_records(spark, data_dir)), Workspace.scratch(spark, "weekly"))
+    return report.select(*weekly.REPORT_COLUMNS)
 
 
 def weekly_report(
     spark: SparkSession, data_dir: str, settings: weekly.ReportSettings = weekly.DEFAULT_REPORT
 ) -> DataFrame:
     """The weekly report from each user's daily CSV file."""
-    return publish_weekly_from_csv(_csv_lines(spark, data_dir), Workspace.scratch(spark, "weekly"), settings)
+    report = publish_weekly_from_csv(_csv_lines(spark, data_dir), Workspace.scratch(spark, "weekly"), settings)
+    return report.select(*weekly.REPORT_COLUMNS)
+
+
+def republish_and_report(spark: SparkSession, data_dir: str, first_published_at: str = "2025-12-07") -> DataFrame:
+    """The weekly report of the daily CSV, published once and then again for the users with newer snapshots."""
+    files, workspace = read_snapshot_files(spark, data_dir), Workspace.scratch(spark, "weekly")
+    is_new = f"landed_at >= {time_literal(first_published_at)}"
+    build_daily(files.where(f"NOT {is_new}"), workspace, full_rebuild=True)
+    changed = files.where(is_new).select("user_id").distinct()
+    build_daily(files.join(changed, "user_id", "semi"), workspace, full_rebuild=True)
+    report = publish_weekly_from_csv(read_daily_csv(spark, workspace.daily_csv.path), workspace)
+    return report.select("user_id", "week", "day_count", *weekly.WEEK_METRICS)
 
 
 def scan_daily_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +94,7 @@ def coverage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """All weeks of each user's whole history, published as the weekly CSV."""
     daily, workspace = read_table(spark, data_dir, "daily_history"), Workspace.scratch(spark, "weekly")
-    return publish_weekly(daily, workspace, weekly.ReportSettings(days_back=None))
+    return publish_weekly(daily, workspace, weekly.ReportSettings(days_back=None)).select(*weekly.REPORT_COLUMNS)
 
 
 def recent_weeks(spark: SparkSession, data_dir: str) -> DataFrame:

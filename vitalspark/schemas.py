@@ -218,7 +218,10 @@ RAW_RECORDS = struct(
     ingested_at=TIMESTAMP,
     payload_json=STRING,
 )
-ENVELOPE = struct(RAW_RECORDS, file_name=STRING, pos=INT)
+ENVELOPE = struct(RAW_RECORDS, file_name=STRING, pos=BIGINT)
+
+# In a file, ``pos`` is an array index. Only the landing zone, which also keeps landing numbers there, needs more.
+FILE_ENVELOPE = struct(RAW_RECORDS, file_name=STRING, pos=INT)
 
 LOAD_REQUESTS = struct(
     request_id=BIGINT,
@@ -271,6 +274,21 @@ RUN_EVENTS = struct(
     ok=BOOLEAN,
     params_json=STRING,
 )
+BUILD_RUNS = struct(
+    user_id=BIGINT,
+    run_id=STRING,
+    service=STRING,
+    mode=STRING,
+    rebuild_from=TIMESTAMP,
+    rebuild_to=TIMESTAMP,
+    ok=BOOLEAN,
+    row_count=BIGINT,
+    error=STRING,
+    started_at=TIMESTAMP,
+    finished_at=TIMESTAMP,
+    duration_s=DOUBLE,
+    outputs=T.ArrayType(STRING),
+)
 
 INPUT_TABLES = {
     **{table: struct(LANDING, RECORDS[endpoint]) for endpoint, table in RECORD_TABLES.items()},

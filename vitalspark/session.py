@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -81,6 +81,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stage(
+    df: DataFrame, purpose: str, partition_by: Sequence[str] = (), reader: SparkSession | None = None
+) -> DataFrame:
+    """Like ``materialize``, but as Parquet, of which each consumer reads only its columns and partitions.
+
+    A ``reader`` hands the rows over to another session.
+    """
+    folder = scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(folder, partitionBy=list(partition_by))
+    return (reader or df.sparkSession).read.schema(df.schema).parquet(folder)
+
+
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Deal rows that are costly to parse over all cores, if they lie in too few files to fill them."""
     cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()

@@ -4,26 +4,33 @@ The user is the first column, and all lines of a user lie together in one file.
 user gets a ``user_id=<n>`` folder with a file of their own instead, which suits small populations.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from vitalspark import schemas
 from vitalspark.functions.numbers import fixed_point
 from vitalspark.functions.sql import identifier
-from vitalspark.sinks.table import Table
+from vitalspark.sinks.buckets import BucketedTable
 
 DECIMALS = 6
-
-
-def csv_table(spark: SparkSession, path: str, order_by: str, per_user: bool = False) -> Table:
-    """A table of CSV files, for rows that are sorted by user and ``order_by``."""
-    options = {"header": "true", "lineSep": "\n", "escape": '"'}
-    # Splitting by user sorts the rows again, which would otherwise lose their order.
-    layout = {"partition_by": ["user_id"], "sort_by": [order_by]} if per_user else {}
-    return Table(spark, path, file_format="csv", options=options, **layout)
-
-
-def sort_per_user(daily: DataFrame) -> DataFrame:
-    """Bring each user's days together and into order, without sorting the table as a whole."""
-    return daily.repartition("user_id").sortWithinPartitions("user_id", "date")
+OPTIONS = {"header": "true", "lineSep": "\n", "escape": '"'}
+
+
+def csv_table(
+    spark: SparkSession, path: str, columns: Sequence[str], per_user: bool = False, buckets: int | None = None
+) -> BucketedTable:
+    """A table of CSV files, sorted by its first two columns, of which the first is the user. Cells read as text."""
+    return BucketedTable(
+        spark,
+        path,
+        schemas.struct(user_id=schemas.BIGINT, **dict.fromkeys(columns[1:], schemas.STRING)),
+        file_format="csv",
+        options=OPTIONS,
+        buckets=buckets,
+        partition_by=["user_id"] if per_user else [],
+        sort_by=columns[:2],
+    )
 
 
 def format_numbers(df: DataFrame, decimals: int = DECIMALS) -> DataFrame:
@@ -34,9 +41,10 @@ def format_numbers(df: DataFrame, decimals: int = DECIMALS) -> DataFrame:
     )
 
 
-def published_lines(table: Table) -> DataFrame:
+def published_lines(table: BucketedTable) -> DataFrame:
     """The data lines of a published daily CSV, without the user cell, numbered by date within each user."""
-    lines = table.spark.read.text(table.folders()).where("NOT startswith(value, 'user_id,')")
+    lines = table.spark.read.text(table.folders(), recursiveFileLookup=True)
+    lines = lines.where("NOT startswith(value, 'user_id,')")
     return (
         lines.selectExpr("split(value, ',', 2) AS parts")
         .selectExpr("bigint(parts[0]) AS user_id", "parts[1] AS line")

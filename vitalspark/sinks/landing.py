@@ -5,13 +5,14 @@ into a single row. So each line holds one record under the name of its snapshot:
 
     {"user_id":7,"file_name":"sleep_2025-06-01T08-05-09Z_000000.json","landed_at":"...","pos":0,"record":{...}}
 
-An empty snapshot is a line whose record is null.
+An empty snapshot is a line whose record is null. Batches that could not be fetched land beside the
+snapshots, in ``failed``, where no build takes them for a user's newest.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from vitalspark import schemas
 from vitalspark.functions.json_text import parse_json
@@ -19,13 +20,21 @@ from vitalspark.functions.numbers import finite
 from vitalspark.functions.sql import exprs, identifier, listed, string_literal
 from vitalspark.functions.times import file_stamp, iso_text
 from vitalspark.operators.normalize import union_batches
-from vitalspark.operators.snapshots import ENTRY_KEY
-from vitalspark.schemas import JSON_NAMES
-from vitalspark.sinks.table import Table
-
-_LINES = schemas.struct(value=schemas.STRING, endpoint=schemas.STRING)
+from vitalspark.operators.ranking import top_per_key
+from vitalspark.operators.snapshots import COLLECTION_KEY, ENTRY_KEY
+from vitalspark.schemas import BIGINT, JSON_NAMES, STRING
+from vitalspark.session import stage
+from vitalspark.sinks.buckets import KeyedTable
+from vitalspark.sinks.table import Table, folder_value
+
+_LINES = schemas.struct(value=STRING, endpoint=STRING)
+_NEWEST = schemas.struct(user_id=BIGINT, endpoint=STRING, file_name=STRING, landed_in=ArrayType(STRING))
 _PLACE = "user_id BIGINT, file_name STRING, pos BIGINT"
 
+# The record is cut out of its line rather than parsed, which would round its numbers.
+_RECORD_START = """instr(value, ',"record":') + length(',"record":')"""
+_RECORD_TEXT = f"substring(left(value, length(value) - 1), {_RECORD_START})"
+
 
 def snapshot_name(endpoint: str, landed_at: str, *distinguishers: str) -> str:
     """A file name that sorts by time. The distinguishers keep snapshots of the same second apart."""
@@ -37,6 +46,8 @@ class LandingZone:
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(spark, path, _LINES, file_format="text", partition_by=["endpoint"])
+        self.failed = Table(spark, f"{path}/failed", file_format="json")
+        self._newest = KeyedTable(spark, f"{path}/newest", _NEWEST, COLLECTION_KEY)
 
     def exists(self) -> bool:
         """Whether anything has landed."""
@@ -48,6 +59,11 @@ class LandingZone:
         line = f"""concat(trim(TRAILING '}}' FROM {header}), ',"record":', coalesce(record_json, 'null'), '}}')"""
         self.table.append(entries.selectExpr(f"{line} AS value", "endpoint"), label)
 
+    def land_failed(self, batches: DataFrame, label: str | None = None) -> None:
+        """Add batches that failed, each as one JSON line with its error."""
+        columns = ("user_id", "endpoint", "file_name", "requested_at AS landed_at", "error", "records")
+        self.failed.append(batches.selectExpr(*columns), label)
+
     def land_tables(self, tables: Mapping[str, DataFrame]) -> None:
         """Land the rows of record tables that are not here yet, one snapshot per user and pull.
 
@@ -58,14 +74,38 @@ class LandingZone:
             entries = entries.join(self._parsed(_PLACE), list(ENTRY_KEY), "anti")
         self.land(entries)
 
-    def entries(self) -> DataFrame:
-        """Everything that has landed, as snapshot entries."""
-        return self._parsed(f"{_PLACE}, landed_at STRING, record STRING").selectExpr(
+    def latest_entries(self) -> DataFrame:
+        """The entries of each user's snapshot per endpoint whose name sorts last.
+
+        A small table notes these names and the writes that brought them. It is first brought up to date from the
+        writes since the last call, and then only the writes that hold a newest snapshot are read.
+        """
+        folders = {folder_value(folder, "commit"): folder for folder in self.table.folders()}
+        noted_until = folder_value(self._newest.version().last, "write")
+        if unnoted := [folder for commit, folder in folders.items() if commit > noted_until]:
+            self._note_newest(unnoted, label=max(folders))
+        newest = self._newest.read()
+        holders = newest.selectExpr("explode(landed_in)").distinct()
+        wanted = [folders[commit] for (commit,) in holders.collect() if commit in folders]
+        return self.entries(wanted).join(newest, ["user_id", "file_name"], "semi")
+
+    def _note_newest(self, folders: Sequence[str], label: str) -> None:
+        lines = self._parsed("user_id BIGINT, file_name STRING", folders)
+        landed = stage(lines.select(*COLLECTION_KEY, "file_name", "commit").distinct(), "snapshot-names")
+        noted = self._newest.read(matching=landed.select(*COLLECTION_KEY).distinct())
+        # One snapshot may have landed in several writes.
+        names = landed.union(noted.selectExpr(*COLLECTION_KEY, "file_name", "explode(landed_in)"))
+        snapshots = names.groupBy(*COLLECTION_KEY, "file_name").agg(*exprs("collect_set(commit) AS landed_in"))
+        self._newest.upsert(top_per_key(snapshots, COLLECTION_KEY, ["file_name"]), label)
+
+    def entries(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """Everything that has landed, or that some of the table's folders hold, as snapshot entries."""
+        return self._parsed(f"{_PLACE}, landed_at STRING", folders).selectExpr(
             *ENTRY_KEY,
             "endpoint",
             "timestamp(landed_at) AS landed_at",
             "string(NULL) AS problem",
-            "record AS record_json",
+            f"nullif({_RECORD_TEXT}, 'null') AS record_json",
         )
 
     def manifest(self) -> DataFrame:
@@ -87,8 +127,9 @@ class LandingZone:
             )
         )
 
-    def _parsed(self, fields: str) -> DataFrame:
-        return self.table.read().selectExpr("endpoint", f"inline(array({parse_json('value', fields)}))")
+    def _parsed(self, fields: str, folders: Sequence[str] | None = None) -> DataFrame:
+        lines = self.table.load(self.table.folders() if folders is None else folders)
+        return lines.selectExpr("*", f"inline(array({parse_json('value', fields)}))")
 
 
 def _table_entries(table: DataFrame, endpoint: str) -> DataFrame:

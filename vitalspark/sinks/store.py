@@ -6,11 +6,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitalspark.functions.sql import exprs
 from vitalspark.operators import merge
 from vitalspark.operators.normalize import conform_schema, union_batches
 from vitalspark.operators.payloads import typed_tables
-from vitalspark.schemas import ENDPOINTS, STORE_KEY
-from vitalspark.sinks.table import KeyedTable
+from vitalspark.schemas import BOOLEAN, ENDPOINTS, STORE_KEY, struct
+from vitalspark.sinks.buckets import KeyedTable
 
 
 @dataclass
@@ -40,17 +41,26 @@ def register_typed_views(records: DataFrame) -> None:
 class RecordStore:
     """A store at ``path``, which starts out as the latest of the ``initial`` rows.
 
-    The first ingest writes the whole store; later ones write only the keys that they bring.
+    The first ingest writes the whole store. A later one looks up the versions of its keys, in the buckets of its
+    users and without their payloads, and appends the copies that win. The ``last_undated`` copy, which a merge
+    out of order has to remember for a few keys, lies ``aside`` in a row of its own.
     """
 
-    def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None):
-        self.table = KeyedTable(spark, path, merge.MERGED, STORE_KEY, partition_by=["endpoint"])
+    def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None, buckets: int | None = None):
+        schema, keys = struct(merge.MERGED, aside=BOOLEAN), (*STORE_KEY, "aside")
+        self.table = KeyedTable(spark, path, schema, keys, buckets=buckets, partition_by=["endpoint"])
         self.initial = initial
 
+    def versions(self, keys: DataFrame) -> DataFrame:
+        """What a merge needs to know of some keys: all but their ``payload_json``."""
+        known = ("updated_at", "ingested_at", "file_name", "pos", "request_id", "last_undated")
+        rows = self.table.read(matching=keys.select(*STORE_KEY).distinct())
+        return rows.groupBy(*STORE_KEY).agg(*exprs(*(f"max({name}) AS {name}" for name in known)))
+
     def read(self) -> DataFrame:
         """One row per key. ``file_name``, ``pos`` and ``request_id`` tell where its payload came from."""
         if self.initial is None or self.table.exists():
-            return self.table.read()
+            return self.table.read().where("NOT aside").drop("aside")
         return conform_schema(merge.latest_records(self.initial), merge.MERGED)
 
     def upsert(self, incoming: DataFrame, batch_order: Sequence[str] = (), label: str | None = None) -> Ingest:
@@ -66,14 +76,25 @@ class RecordStore:
 
         def extend(stored: DataFrame, batch: DataFrame) -> DataFrame:
             added = merge.new_records(stored, batch).selectExpr("*", "'inserted' AS action")
-            return union_batches([stored.selectExpr("* EXCEPT (action)", "'untouched' AS action"), added])
+            return union_batches([stored.drop("action").selectExpr("*", "'untouched' AS action"), added])
 
         return self._ingest(incoming, extend, label)
 
     def _ingest(
         self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], label: str | None
     ) -> Ingest:
-        if not self.table.exists():
-            return Ingest(self.table.replace(combine(self.read(), incoming), label))
-        stored = self.table.read(matching=incoming.select(*STORE_KEY).distinct())
-        return Ingest(self.table.upsert(combine(stored, incoming), label))
+        stored = self.versions(incoming) if self.table.exists() else self.read()
+        merged = conform_schema(combine(stored, incoming), merge.MERGED)
+        own = [name for name in merge.MERGED.names if name not in (*STORE_KEY, "last_undated")]
+        # Where the stored copy stands, the merged row has no payload, and there is nothing to write.
+        rows = (
+            merged.selectExpr("*", "explode(IF(last_undated IS NULL, array(false), array(false, true))) AS aside")
+            .where("aside OR payload_json IS NOT NULL")
+            .selectExpr(
+                *STORE_KEY,
+                "aside",
+                *(f"IF(aside, NULL, {name}) AS {name}" for name in own),
+                "IF(aside, last_undated, NULL) AS last_undated",
+            )
+        )
+        return Ingest(self.table.upsert(rows, label).where("NOT aside"))

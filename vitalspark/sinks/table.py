@@ -1,13 +1,18 @@
 """Output tables on plain files.
 
-Every write goes to a new numbered subfolder and counts only once Spark has marked it ``_SUCCESS``.
-A job that stops half-way therefore leaves the table as it was, a table can be rewritten from itself,
-and nothing is ever deleted. A table takes one writer at a time.
+Every write goes to a new subfolder of ``_writes`` and counts only once ``_CURRENT.json`` names it::
+
+    {"commit": 2, "last": "_writes/write=_/commit=000000002_9f2c41d0", "folders": ["_writes/..."]}
+
+The ``part-*`` files under ``folders`` are the table, for this library and for any other reader. A job that stops
+half-way therefore leaves the table as it was, a table can be rewritten from itself, and nothing is ever deleted.
+A table takes one writer at a time.
 """
 
+import json
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,26 +20,33 @@ from pyspark.sql.types import StructType
 
 from vitalspark import filesystem, schemas
 from vitalspark.operators.normalize import conform_schema
-from vitalspark.operators.ranking import top_per_key
 
-_LABEL = r"[\w.-]+"
-_FOLDER = re.compile(rf"(.*/commit=(\d+)-(full|part)-({_LABEL})-\w+)/_SUCCESS")
+POINTER = "_CURRENT.json"
+
+# Before the pointer moves on, its text is kept under this name in the folder of the write that it recorded.
+_RECEIPT = "_COMMITTED.json"
+_WRITES = "_writes"
+_LABEL = r"[A-Za-z0-9][\w.-]*"
+
+
+class Version(NamedTuple):
+    """A table after ``commit`` writes: the folder of the last, and those that hold the content, oldest first."""
 
+    commit: int = 0
+    last: str = ""
+    folders: Sequence[str] = ()
 
-class Commit(NamedTuple):
-    """One finished write. A ``full`` one supersedes all earlier ones."""
 
-    folder: str
-    number: int
-    full: bool
-    label: str
+def folder_value(folder: str, name: str) -> str:
+    """The value of the last part ``name=value`` in a folder's path."""
+    return folder.rpartition(f"/{name}=")[2].partition("/")[0]
 
 
 class Table:
     """A folder that can be replaced, appended to and read.
 
     A write with a ``label`` happens once: repeating it, as a restarted job does, changes nothing.
-    Without a ``schema`` the table takes that of whatever is written. ``sort_by`` orders each file.
+    Without a ``schema`` the table takes that of whatever is written.
     """
 
     def __init__(
@@ -46,7 +58,6 @@ class Table:
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
         partition_by: Sequence[str] = (),
-        sort_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -54,120 +65,100 @@ class Table:
         self.file_format = file_format
         self.options = dict(options or {})
         self.partition_by = list(partition_by)
-        self.sort_by = sort_by
+
+    def version(self) -> Version:
+        """The current version, from one small file. Only if that is torn are the earlier writes searched."""
+        text = filesystem.read_text(self.spark, f"{self.path}/{POINTER}")
+        if text is None:
+            return Version()
+        if current := _parse_version(text):
+            return current
+        receipts = filesystem.glob(self.spark, f"{self.path}/{_WRITES}/*/*/{_RECEIPT}")
+        newest_first = sorted(receipts, key=lambda path: folder_value(path, "commit"), reverse=True)
+        versions = (_parse_version(filesystem.read_text(self.spark, path)) for path in newest_first)
+        return next(filter(None, versions), Version())
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._commits())
+        return self.version().commit > 0
 
     def replace(self, df: DataFrame, label: str | None = None) -> DataFrame:
         """Overwrite the table's content with ``df``, and return it as read back."""
-        return self._write(df, "full", label)
+        return self._write(df, label, stays=lambda folder: False)
 
     def append(self, df: DataFrame, label: str | None = None) -> DataFrame:
         """Add ``df`` to the table, and return the added rows as read back."""
-        return self._write(df, "part", label)
+        return self._write(df, label, stays=lambda folder: True)
 
     def compact(self) -> None:
-        """Rewrite the content into one folder, so that readers no longer visit those of earlier writes."""
+        """Rewrite the content in one go, so that readers no longer visit the folders of earlier writes."""
         self.replace(self.read())
 
     def written(self, label: str) -> DataFrame | None:
         """The rows of the finished write with this label, if there is one."""
-        folders = [commit.folder for commit in self._commits() if commit.label == label]
-        return self._load(folders, self.schema).drop("commit") if folders else None
+        folder = self._labelled(label, self.version())
+        return self.load([folder]).drop("commit") if folder else None
 
     def read(self) -> DataFrame:
         """The table's content; no rows if it has a schema and was never written."""
-        return self._load(self.folders(), self.schema).drop("commit")
+        return self.load(self.folders()).drop("commit")
 
     def folders(self) -> list[str]:
         """The folders that hold the current content, oldest first."""
-        commits = self._commits()
-        start = max((index for index, commit in enumerate(commits) if commit.full), default=0)
-        return [commit.folder for commit in commits[start:]]
+        return [f"{self.path}/{folder}" for folder in self.version().folders]
 
     def superseded_folders(self) -> list[str]:
-        """The folders that new readers no longer use, for a retention job to expire."""
-        current = set(self.folders())
-        return [commit.folder for commit in self._commits() if commit.folder not in current]
-
-    def _commits(self) -> list[Commit]:
-        matches = map(_FOLDER.fullmatch, filesystem.glob(self.spark, f"{self.path}/commit=*/_SUCCESS"))
-        return [Commit(match[1], int(match[2]), match[3] == "full", match[4]) for match in matches if match]
-
-    def _write(self, df: DataFrame, kind: str, label: str | None) -> DataFrame:
-        if label is not None and not re.fullmatch(_LABEL, label):
-            raise ValueError(f"A label may hold letters, digits, '_', '.' and '-' only, not {label!r}")
-        rows = conform_schema(df, self.schema) if self.schema else df
-        commits = self._commits()
-        folder = next((commit.folder for commit in commits if commit.label == label), None)
-        if folder is None:
-            number = commits[-1].number + 1 if commits else 1
-            folder = f"{self.path}/commit={number:09d}-{kind}-{label or 'write'}-{uuid.uuid4().hex[:8]}"
-            ordered = rows.sortWithinPartitions(*self.partition_by, *self.sort_by) if self.sort_by else rows
-            writer = ordered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.save(folder, self.file_format, partitionBy=self.partition_by or None, **self.options)
-        return self._load([folder], rows.schema).drop("commit")
-
-    def _load(self, folders: Sequence[str], schema: StructType | None) -> DataFrame:
-        """The rows in ``folders``, with the name of their folder in the column ``commit``."""
-        reader = self.spark.read.format(self.file_format).options(basePath=self.path, **self.options)
+        """The folders of the writes that new readers no longer use, for a retention job to expire."""
+        version = self.version()
+        current = {folder_value(folder, "commit") for folder in (*version.folders, version.last)}
+        receipts = filesystem.glob(self.spark, f"{self.path}/{_WRITES}/*/*/{_RECEIPT}")
+        return [path.rpartition("/")[0] for path in receipts if folder_value(path, "commit") not in current]
+
+    def load(self, folders: Sequence[str], schema: StructType | None = None, condition: str = "true") -> DataFrame:
+        """The rows in some of the table's folders. The column ``commit`` sorts them by the time of writing."""
+        schema = schema or self.schema
+        reader = self.spark.read.format(self.file_format).options(basePath=f"{self.path}/{_WRITES}", **self.options)
         if schema is None:
             if not folders:
                 raise FileNotFoundError(f"No table at {self.path}")
-            return reader.load(list(folders))
-        stamped = schemas.struct(schema, commit=schemas.STRING)
+            return reader.load(list(folders)).where(condition).drop("write", "bucket")
+        stamped = schemas.struct(schema, commit=schemas.STRING).toNullable()
         if not folders:
             return conform_schema(self.spark.range(0).drop("id"), stamped)
-        if not self.partition_by:
-            return reader.schema(stamped).load(list(folders))
         # Without rows a partitioned write leaves no files, and so no partition columns to discover.
         in_files = StructType([field for field in schema if field.name not in self.partition_by])
-        return conform_schema(reader.schema(in_files).load(list(folders)), stamped.toNullable())
-
-
-class KeyedTable(Table):
-    """A table with one row per key, where a change costs only the rows that change.
-
-    Changes are appended, and of a key's rows the one that is greatest in ``rank`` counts: by default the
-    last written. A row with ``removed`` set ends its key. After ``compact_after`` changes the table is
-    rewritten, to keep reading cheap.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        keys: Sequence[str],
-        *,
-        rank: Sequence[str] = ("commit",),
-        partition_by: Sequence[str] = (),
-        compact_after: int = 24,
-    ):
-        super().__init__(spark, path, schemas.struct(schema, removed=schemas.BOOLEAN), partition_by=partition_by)
-        self.columns = schema.names
-        self.keys = keys
-        self.rank = rank
-        self.compact_after = compact_after
-
-    def upsert(self, changes: DataFrame, label: str | None = None) -> DataFrame:
-        """Insert, replace or remove one row per key, and return the changes as read back."""
-        if len(self.folders()) > self.compact_after and (label is None or self.written(label) is None):
-            self.compact()
-        return self.append(changes, label)
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows. ``matching`` holds some of the key columns and limits the keys to resolve."""
-        folders = self.folders()
-        rows = self._load(folders, self.schema)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "semi")
-        if len(folders) > 1:
-            rows = top_per_key(rows, self.keys, self.rank)
-        return rows.where("removed IS NOT TRUE").selectExpr(*self.columns)
-
-    def history(self) -> DataFrame:
-        """The current rows and those superseded since the last rewrite. Unlike ``read``, a plain scan."""
-        return super().read().selectExpr(*self.columns)
+        return conform_schema(reader.schema(in_files).load(list(folders)).where(condition), stamped)
+
+    def _labelled(self, label: str, version: Version) -> str | None:
+        if not re.fullmatch(_LABEL, label):
+            raise ValueError(f"A label is a letter or digit followed by those, '_', '.' and '-', not {label!r}")
+        if folder_value(version.last, "write") == label:
+            return f"{self.path}/{version.last}"
+        receipts = version.commit and filesystem.glob(self.spark, f"{self.path}/{_WRITES}/write={label}/*/{_RECEIPT}")
+        return receipts[0].rpartition("/")[0] if receipts else None
+
+    def _write(self, df: DataFrame, label: str | None, stays: Callable[[str], bool]) -> DataFrame:
+        """Write ``df``, and point readers to it and to each current folder that ``stays``."""
+        rows, before = conform_schema(df, self.schema) if self.schema else df, self.version()
+        folder = None if label is None else self._labelled(label, before)
+        if folder is None:
+            name = f"{_WRITES}/write={label or '_'}/commit={before.commit + 1:09d}_{uuid.uuid4().hex[:8]}"
+            folder = f"{self.path}/{name}"
+            added = [name + subfolder for subfolder in self._save(rows, folder)]
+            after = Version(before.commit + 1, name, [*filter(stays, before.folders), *added])
+            if before.commit:
+                filesystem.write_text(self.spark, f"{self.path}/{before.last}/{_RECEIPT}", json.dumps(before._asdict()))
+            filesystem.write_text(self.spark, f"{self.path}/{POINTER}", json.dumps(after._asdict(), indent=1))
+        return self.load([folder], rows.schema).drop("commit")
+
+    def _save(self, rows: DataFrame, folder: str) -> list[str]:
+        """Write the files. Returns what to append to the folder for each unit that can be replaced on its own."""
+        rows.write.save(folder, self.file_format, partitionBy=self.partition_by or None, **self.options)
+        return [""]
+
+
+def _parse_version(text: str) -> Version | None:
+    try:
+        return Version(**json.loads(text))
+    except ValueError:
+        return None

@@ -1,17 +1,23 @@
 """Daily CSV files, read leniently: a bad cell becomes null and never costs its line.
 
-Spark's CSV reader applies one header to all files, by position. These files each have their own
-columns in their own order, so a file is read whole and its cells are looked up by its own header.
+Spark's CSV reader applies one header to all files, by position. The files of single users each have
+their own columns in their own order, so such a file is read whole and its cells are looked up by its own header.
+The files that this library publishes share a header and can be large, so Spark's reader splits them.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitalspark import schemas
 from vitalspark.functions.numbers import finite, parse_number
 from vitalspark.functions.sql import identifier, listed, once, string_literal
 from vitalspark.functions.times import parse_date
+from vitalspark.session import configure
+from vitalspark.sinks import csv
+from vitalspark.sinks.table import Table
 from vitalspark.sources.folders import read_files
 
 # One cell and its closing comma. A quoted cell may hold commas and doubled quotes.
@@ -48,26 +54,40 @@ def parse_daily_csv(files: DataFrame, columns: CsvColumns = DEFAULT_COLUMNS, use
     wanted = ("user_id", columns.date, *columns.numeric)
     places = listed(f"int(array_position(header, {string_literal(name)})) - 1" for name in wanted)
     cell = {name: f"get(cells, places[{index}])" for index, name in enumerate(wanted)}
-    numbers = {name: identifier(name) for name in columns.numeric}
-    cleaned = [
-        f"coalesce({finite(quoted)}, 0) AS {quoted}" if name in columns.zero_filled else f"{finite(quoted)} AS {quoted}"
-        for name, quoted in numbers.items()
-    ]
     lines = r"array_remove(split(replace(body, '\r\n', '\n'), '\n'), '')"
-    return (
+    split = (
         files.selectExpr("user_id", f"{once(lines)} AS lines")
         .selectExpr("*", f"{once(_cells('get(lines, 0)'))} AS header")
         .selectExpr("user_id", "lines", f"array({places}) AS places")
         .selectExpr("user_id", "places", "posexplode(slice(lines, 2, array_size(lines))) AS (line_index, line)")
         .selectExpr("*", f"{once(_cells('line'))} AS cells")
-        .selectExpr(
-            f"coalesce(try_cast({cell['user_id']} AS BIGINT), user_id) AS user_id" if user_column else "user_id",
-            "line_index + 1 AS line_no",
-            f"{once(parse_date(cell[columns.date]))} AS date",
-            *(f"{parse_number(cell[name])} AS {quoted}" for name, quoted in numbers.items()),
-        )
-        .selectExpr("user_id", "line_no", "date", *cleaned)
     )
+    user = f"coalesce(try_cast({cell['user_id']} AS BIGINT), user_id)" if user_column else "user_id"
+    return _typed_lines(split, user, "line_index + 1", cell, columns)
+
+
+def _typed_lines(lines: DataFrame, user: str, line_no: str, cell: Mapping[str, str], columns: CsvColumns) -> DataFrame:
+    """The wanted columns, given SQL for the text of each one's ``cell``."""
+    numbers = {name: identifier(name) for name in columns.numeric}
+    cleaned = [
+        f"coalesce({finite(quoted)}, 0) AS {quoted}" if name in columns.zero_filled else f"{finite(quoted)} AS {quoted}"
+        for name, quoted in numbers.items()
+    ]
+    return lines.selectExpr(
+        f"{user} AS user_id",
+        f"{line_no} AS line_no",
+        f"{once(parse_date(cell[columns.date]))} AS date",
+        *(f"{parse_number(cell[name])} AS {quoted}" for name, quoted in numbers.items()),
+    ).selectExpr("user_id", "line_no", "date", *cleaned)
+
+
+def _published_days(table: Table, columns: CsvColumns) -> DataFrame:
+    """The current lines of a published CSV. Each user's are in date order there, which gives their numbers."""
+    lines = table.read() if table.folders() else table.spark.range(0).toDF("user_id")
+    wanted = (columns.date, *columns.numeric)
+    cell = {name: identifier(name) if name in lines.columns else "string(NULL)" for name in wanted}
+    typed = _typed_lines(lines, "bigint(user_id)", "0", cell, columns)
+    return typed.withColumn("line_no", F.expr("row_number() OVER (PARTITION BY user_id ORDER BY date)"))
 
 
 def number_by_date(days: DataFrame) -> DataFrame:
@@ -79,8 +99,14 @@ def number_by_date(days: DataFrame) -> DataFrame:
 def read_daily_csv(
     spark: SparkSession, path: str, columns: CsvColumns = DEFAULT_COLUMNS, *, pattern: str = "*.csv", user_id: int = 1
 ) -> DataFrame:
-    """Parse one user's daily CSV file, or a folder with one per user. Finding none is an error."""
+    """Parse a published daily CSV as it stands now, one user's file, or a folder with one per user.
+
+    Finding none of these is an error.
+    """
+    published = Table(configure(spark), path, file_format="csv", options=csv.OPTIONS)
+    if published.exists():
+        return _published_days(published, columns)
     files = read_files(spark, path, pattern, user_id)
-    if not files.inputFiles():
+    if files.isEmpty():
         raise FileNotFoundError(f"No {pattern} input at {path}")
     return parse_daily_csv(files, columns, user_column=True)

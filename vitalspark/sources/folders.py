@@ -20,7 +20,7 @@ def read_files(spark: SparkSession, path: str, pattern: str, user_id: int = 1) -
     scanned = reader.load(path)
     contents = scanned.selectExpr("_metadata.file_path AS uri", "modificationTime AS landed_at", "content")
     # A scan passes over files of no bytes, yet such a snapshot is damage that has to be reported.
-    listing = spark.createDataFrame([(uri,) for uri in scanned.inputFiles()], "uri STRING")
+    listing = filesystem.listed_files(scanned)
     location = r"regexp_replace(uri, r'\A\w+:/+', '/')"
     hollow = listing.selectExpr(f"{location} AS uri").subtract(contents.selectExpr(location))
     owner = r"try_cast(regexp_extract(uri, r'.*/user_id=(-?\d+)/') AS BIGINT)"
@@ -32,10 +32,13 @@ def read_files(spark: SparkSession, path: str, pattern: str, user_id: int = 1) -
     )
 
 
-def read_snapshots(spark: SparkSession, path: str, user_id: int = 1) -> DataFrame:
+def read_snapshots(spark: SparkSession, path: str, user_id: int = 1, *, for_latest: bool = False) -> DataFrame:
     """The entries of a landing zone, or the files of a raw folder of JSON arrays.
 
-    ``snapshot_entries`` and the jobs take either.
+    ``snapshot_entries`` and the jobs take either. ``for_latest`` says that only each user's newest snapshots
+    will be used, which a landing zone can then pick without reading the others.
     """
     landing = LandingZone(configure(spark), path)
-    return landing.entries() if landing.exists() else read_files(spark, path, "*.json", user_id)
+    if not landing.exists():
+        return read_files(spark, path, "*.json", user_id)
+    return landing.latest_entries() if for_latest else landing.entries()

@@ -1,8 +1,7 @@
 """The paging protocol of the record service: follow tokens, wait out overload, refuse endless chains.
 
-This is the only Python that runs on executors. A chain is sequential by nature, since each request
-needs the previous answer; Spark runs the chains side by side. The module imports nothing from the
-package, so it can be sent along with each task.
+A chain is sequential by nature, since each request needs the previous answer; Spark runs the chains side
+by side. The module imports nothing from the package, so it can be sent along with each task.
 """
 
 import json
@@ -14,6 +13,8 @@ from typing import NamedTuple
 # The names under which a page may give the next page's token, in order of preference.
 TOKEN_FIELDS = ("nextToken", "next_token")
 
+NOT_AN_OBJECT = "the page is not a JSON object"
+
 
 class PageRequest(NamedTuple):
     """One page of a user's collection. ``end`` is None for an open range, ``token`` for a first page."""
@@ -62,67 +63,87 @@ DEFAULT_LIMITS = PagingLimits()
 
 
 class BrokenChain(Exception):
-    """A fetch cannot be completed. The arguments are the outcome and an explanation."""
+    """A fetch cannot be completed. The argument is its outcome."""
 
 
 @dataclass
 class Fetch:
-    """One walk along a page chain: the good pages so far, what they cost and how it ended."""
+    """One walk along a page chain: the good pages so far, what they cost and how it ended.
+
+    ``page_no`` and ``page_token`` name the last page asked for. If the service turned it down, ``status_code``
+    and ``service_text`` are its last word; ``problem`` tells what else went wrong.
+    """
 
     fetch_page: FetchPage
     pause: Callable[[float], object]
     limits: PagingLimits = DEFAULT_LIMITS
     bodies: list[str] = field(default_factory=list)
-    records_seen: int = 0
     attempts: int = 0
     wait_seconds: float = 0.0
     outcome: str = "ok"
-    detail: str | None = None
+    page_no: int = 1
+    page_token: str | None = None
+    status_code: int | None = None
+    service_text: str | None = None
+    problem: str | None = None
 
     def run(self, first: PageRequest) -> "Fetch":
         """Walk from the first page to the end of the chain. A failure is noted, not raised."""
         try:
-            tokens = [None]
-            while token := self._read_page(first._replace(token=tokens[-1])):
-                if token in tokens:
-                    raise BrokenChain("repeated_token", f"token {token!r} came twice")
-                if len(tokens) == self.limits.pages:
-                    raise BrokenChain("too_many_pages", f"no end after {len(tokens)} pages")
-                tokens.append(token)
+            seen = set()
+            while token := self._read_page(first._replace(token=self.page_token)):
+                if token in seen:
+                    raise BrokenChain("repeated_token")
+                if self.page_no == self.limits.pages:
+                    raise BrokenChain("too_many_pages")
+                seen.add(token)
+                self.page_no, self.page_token = self.page_no + 1, token
         except BrokenChain as failure:
-            self.outcome, self.detail = failure.args
-        except OSError as failure:
-            self.outcome, self.detail = "unreachable", f"{type(failure).__name__}: {failure}"
+            (self.outcome,) = failure.args
         return self
 
     def _read_page(self, request: PageRequest) -> str | None:
         """Keep one page and return the token of the next, if any."""
-        answer = self._answer(request)
-        if answer.status_code != 200:
-            raise BrokenChain("refused", f"status {answer.status_code}")
+        body = self._answer(request).body
         try:
-            page = json.loads(answer.body or "")
-        except (ValueError, RecursionError):
+            # Python refuses to convert very long integers, and no number is needed here.
+            page = json.loads(body or "", parse_int=len)
+        except ValueError:
             page = None
+        except RecursionError:
+            self.problem, page = "nested too deeply", None
         if not isinstance(page, dict):
-            raise BrokenChain("bad_body", "the page is not a JSON object")
-        self.bodies.append(answer.body)
-        if isinstance(page.get("records"), list):
-            self.records_seen += sum(isinstance(record, dict) for record in page["records"])
+            self.problem = self.problem or NOT_AN_OBJECT
+            raise BrokenChain("bad_body")
+        self.bodies.append(body)
         offered = (page.get(name) for name in TOKEN_FIELDS)
         return next((token for token in offered if token and isinstance(token, str)), None)
 
     def _answer(self, request: PageRequest) -> PageResponse:
-        """The first response to a request that is neither a rate limit nor a server error."""
-        tries = 0
-        while tries < self.limits.attempts_per_page and (response := self.fetch_page(request)) is not None:
-            tries += 1
+        """The response with status 200 to a request, after any rate limits and server errors."""
+        last, outcome = None, "missing_page"
+        for attempt in range(1, self.limits.attempts_per_page + 1):
+            if (response := self._send(request)) is None:
+                break
             self.attempts += 1
-            seconds = self.limits.wait_after(tries, response)
-            if seconds is None:
+            if response.status_code == 200:
                 return response
+            last, seconds = response, self.limits.wait_after(attempt, response)
+            if seconds is None:
+                outcome = "refused"
+                break
+            outcome = "retries_exhausted"
             self.wait_seconds += seconds
             self.pause(seconds)
-        if tries:
-            raise BrokenChain("retries_exhausted", f"no answer in {tries} attempts")
-        raise BrokenChain("missing_page", "no response")
+        if last is not None:
+            self.status_code, self.service_text = last.status_code, last.body
+        raise BrokenChain(outcome)
+
+    def _send(self, request: PageRequest) -> PageResponse | None:
+        """Call the page function. It is the caller's code, so any error of it concerns this fetch alone."""
+        try:
+            return self.fetch_page(request)
+        except Exception as failure:
+            self.attempts += 1
+            self.problem = f"{type(failure).__name__}: {failure}"
+            raise BrokenChain("unreachable") from failure

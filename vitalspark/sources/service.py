@@ -5,14 +5,15 @@ A *fetch* asks for one collection over one time range. Its row has ``request_id`
 
 * ``outcome``: ``ok``, or ``missing_page``, ``retries_exhausted``, ``refused``, ``bad_body``,
   ``repeated_token``, ``too_many_pages`` or ``unreachable``, with an explanation in ``detail``;
-* ``bodies``, the good pages in order, and ``records_seen`` in them;
+* ``page_no`` and ``page_token`` of the last page asked for and, if the service turned that down, its
+  ``status_code`` and ``service_text``;
+* ``pages``, the number of good ones, the ``elements`` of each in order, and ``records_seen`` among those;
 * ``attempts`` and ``wait_seconds``, the cost of the fetch.
 """
 
 import sys
 import time
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, datetime, timedelta
 from functools import partial
 from typing import Protocol
@@ -20,44 +21,51 @@ from typing import Protocol
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from vitalspark import schemas
-from vitalspark.functions.sql import exprs
+from vitalspark.functions.json_text import is_object
+from vitalspark.functions.sql import exprs, once
 from vitalspark.operators.normalize import add_missing_columns
-from vitalspark.operators.pages import reachable_responses
+from vitalspark.operators.pages import page_elements, page_problem, reachable_replies, read_replies, walk_chains
 from vitalspark.operators.ranges import page_size
-from vitalspark.schemas import BIGINT, DOUBLE, FETCH_KEY, INT, STRING, TIMESTAMP
-from vitalspark.session import materialize
+from vitalspark.schemas import BIGINT, FETCH_KEY, INT, TIMESTAMP
+from vitalspark.session import stage
 from vitalspark.sources import paging
-from vitalspark.sources.paging import DEFAULT_LIMITS, Fetch, FetchPage, PageRequest, PageResponse, PagingLimits
+from vitalspark.sources.paging import DEFAULT_LIMITS, Fetch, FetchPage, PageRequest, PagingLimits
 
 # Executors then need no installed copy of this package.
 cloudpickle.register_pickle_by_value(paging)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_INPUTS = ["request", "recording"]
 _OPTIONS = schemas.struct(user_id=BIGINT, until=TIMESTAMP, page_size=INT)
-_RESULTS = schemas.struct(
-    outcome=STRING, detail=STRING, bodies=ArrayType(STRING), records_seen=BIGINT, attempts=BIGINT, wait_seconds=DOUBLE
-)
-_ARROW_RESULTS = pa.schema(
+_WALKED = pa.schema(
     {
         "outcome": pa.string(),
-        "detail": pa.string(),
+        "problem": pa.string(),
+        "page_no": pa.int32(),
+        "page_token": pa.string(),
+        "status_code": pa.int32(),
+        "service_text": pa.string(),
         "bodies": pa.list_(pa.string()),
-        "records_seen": pa.int64(),
         "attempts": pa.int64(),
         "wait_seconds": pa.float64(),
     }
 )
+_DETAIL = """CASE outcome
+    WHEN 'missing_page' THEN 'no response'
+    WHEN 'repeated_token' THEN 'page ' || page_no || ' leads back to an earlier one'
+    WHEN 'too_many_pages' THEN 'no end after ' || page_no || ' pages'
+    ELSE coalesce(problem, 'status ' || status_code || coalesce(': ' || nullif(service_text, ''), '')) END AS detail"""
 
 # A task hands its pages back after this many fetches, which bounds its memory.
 _FETCHES_PER_BATCH = 256
 
 
 class PagedService(Protocol):
-    """Anything that can carry out a table of fetches."""
+    """Anything that can carry out a table of fetches. If it is ``live``, a needless fetch has a real cost."""
+
+    live: bool
 
     def read(self, fetches: DataFrame) -> DataFrame:
         """The fetches with their pages and outcomes."""
@@ -66,11 +74,13 @@ class PagedService(Protocol):
 class LiveService:
     """Fetches pages with a function of the caller's, which owns addresses and credentials.
 
-    The function runs on executors, in at most ``connections`` tasks at a time. An ``OSError`` fails
-    only the fetch that raised it. Every action on the result calls the service again, so write the
+    The function runs on executors, in at most ``connections`` tasks at a time. Whatever it raises fails
+    only the fetch that it was called for. Every action on the result calls the service again, so write the
     result down before using it twice; the load jobs do.
     """
 
+    live = True
+
     def __init__(
         self,
         fetch_page: FetchPage,
@@ -79,26 +89,54 @@ class LiveService:
         limits: PagingLimits = DEFAULT_LIMITS,
         pause: Callable[[float], object] = time.sleep,
     ):
-        self.fetch_page = fetch_page
+        self.new_fetch = partial(Fetch, fetch_page, pause, limits)
         self.connections = connections
-        self.limits = limits
-        self.pause = pause
 
     def read(self, fetches: DataFrame) -> DataFrame:
-        """The fetches with their pages and outcomes."""
-        fetch_page = self.fetch_page
+        """The fetches with their pages and outcomes.
+
+        The client reads of a page only its token. Records are read as for recorded pages, and a page that
+        cannot be fails its fetch.
+        """
+        request = (
+            "struct(user_id, endpoint, unix_micros(window_start) AS start, unix_micros(until) AS end,"
+            f" {page_size('page_size')} AS page_size) AS request"
+        )
         tasks = self.connections or fetches.sparkSession.sparkContext.defaultParallelism
-        spread = fetches.repartition(tasks, *FETCH_KEY).selectExpr("*", "string(NULL) AS recording")
-        return _run_fetches(spread, lambda _: fetch_page, self.pause, self.limits)
+        schema = schemas.struct(fetches.schema, from_arrow_schema(_WALKED))
+        unreadable = f"int(array_position(transform(bodies, body -> {is_object('body')}), false))"
+        readable = "IF(unreadable > 0, slice(bodies, 1, unreadable - 1), bodies)"
+        elements = f"transform({readable}, body -> {page_elements('body')})"
+        return (
+            add_missing_columns(fetches, _OPTIONS)
+            .selectExpr(*fetches.columns, request)
+            .repartition(tasks, *FETCH_KEY)
+            .mapInArrow(partial(_run_fetches, new_fetch=self.new_fetch), schema)
+            .selectExpr("*", f"{once(unreadable)} AS unreadable")
+            .selectExpr(
+                "* EXCEPT (outcome, problem, bodies, unreadable)",
+                "IF(unreadable > 0, 'bad_body', outcome) AS outcome",
+                f"IF(unreadable > 0, {page_problem('bodies[unreadable - 1]')}, problem) AS problem",
+                f"{once(elements)} AS elements",
+            )
+            .selectExpr(
+                "* EXCEPT (problem)",
+                "bigint(size(elements)) AS pages",
+                "bigint(size(array_compact(flatten(elements)))) AS records_seen",
+                _DETAIL,
+            )
+        )
 
 
 class RecordedService:
-    """Answers fetches from a table of recorded responses, with no network and no waiting.
+    """Answers fetches from a table of recorded responses, with no network, no waiting and no Python.
 
-    Each fetch is replayed with its own responses at hand. One that has more than ``max_responses`` of
+    Each fetch is replayed with its own replies at hand. One that has more than ``max_responses`` of
     them is first reduced, by joins, to those that its chain can reach.
     """
 
+    live = False
+
     def __init__(self, responses: DataFrame, *, limits: PagingLimits = DEFAULT_LIMITS, max_responses: int = 2_000):
         self.responses = responses
         self.limits = limits
@@ -111,65 +149,32 @@ class RecordedService:
 
     def read(self, fetches: DataFrame) -> DataFrame:
         """The fetches with their pages and outcomes."""
-        reply = "struct(response_id, page_token, status_code, IF(status_code = 200, body, NULL) AS body, retry_after)"
-        recordings = (
-            self._bounded_responses()
-            .repartition(*FETCH_KEY)
-            .groupBy(*FETCH_KEY)
-            .agg(*exprs(f"collect_list({reply}) AS recording"))
-        )
-        supplied = fetches.join(recordings.hint("merge"), list(FETCH_KEY), "left")
-        return _run_fetches(supplied, _replay, lambda _: None, self.limits)
+        return self._replay(fetches, carried=["elements"])
+
+    def audit(self, fetches: DataFrame) -> DataFrame:
+        """Like ``read`` without the ``elements``, so that no record is shuffled."""
+        return self._replay(fetches, carried=[])
 
-    def _bounded_responses(self) -> DataFrame:
+    def _replay(self, fetches: DataFrame, carried: Sequence[str]) -> DataFrame:
+        walked = walk_chains(fetches, self._bounded_replies(), self.limits, carried)
+        return walked.selectExpr("* EXCEPT (problem)", _DETAIL)
+
+    def _bounded_replies(self) -> DataFrame:
         oversized = self.responses.groupBy(*FETCH_KEY).count().where(f"count > {self.max_responses}")
         if oversized.isEmpty():
-            return self.responses
-        keys = materialize(oversized)
-        small, large = (self.responses.join(keys, list(FETCH_KEY), how) for how in ("anti", "semi"))
-        return small.unionByName(reachable_responses(large, self.limits))
-
-
-def _replay(recording: Iterable[dict] | None) -> FetchPage:
-    """A page function that hands out each token's recorded responses, oldest first and each once."""
-    pending = defaultdict(list)
-    distinct = {} if recording is None else {reply["response_id"]: reply for reply in recording}
-    for _, reply in sorted(distinct.items(), reverse=True):
-        pending[reply["page_token"]].append(PageResponse(reply["status_code"], reply["body"], reply["retry_after"]))
-    return lambda request: pending[request.token].pop() if pending[request.token] else None
-
-
-def _run_fetches(
-    fetches: DataFrame, connect: Callable[..., FetchPage], pause: Callable[[float], object], limits: PagingLimits
-) -> DataFrame:
-    """Walk the chain of every fetch, with the page function that ``connect`` makes of its recording."""
-    kept = fetches.drop("recording")
-    request = (
-        "struct(user_id, endpoint, unix_micros(window_start) AS start, unix_micros(until) AS end,"
-        f" {page_size('page_size')} AS page_size) AS request"
-    )
-    inputs = add_missing_columns(fetches, _OPTIONS).selectExpr(*kept.columns, request, "recording")
-    walk = partial(_walk_chains, connect=connect, pause=pause, limits=limits)
-    return inputs.mapInArrow(walk, schemas.struct(kept.schema, _RESULTS))
-
-
-def _walk_chains(
-    batches: Iterator[pa.RecordBatch],
-    connect: Callable[..., FetchPage],
-    pause: Callable[[float], object],
-    limits: PagingLimits,
-) -> Iterator[pa.RecordBatch]:
+            return read_replies(self.responses)
+        keys = stage(oversized, "large-fetches")
+        small, large = (read_replies(self.responses.join(keys, list(FETCH_KEY), how)) for how in ("anti", "semi"))
+        return small.unionByName(reachable_replies(large, self.limits))
+
+
+def _run_fetches(batches: Iterator[pa.RecordBatch], new_fetch: Callable[[], Fetch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for offset in range(0, batch.num_rows, _FETCHES_PER_BATCH):
             part = batch.slice(offset, _FETCHES_PER_BATCH)
-            # Structs become dicts several times faster by way of pandas than with to_pylist.
-            inputs = (part[name].to_pandas(integer_object_nulls=True) for name in _INPUTS)
-            done = [
-                Fetch(connect(recording), pause, limits).run(_first_page(**request))
-                for request, recording in zip(*inputs, strict=True)
-            ]
-            result = part.drop_columns(_INPUTS)
-            for column in _ARROW_RESULTS:
+            done = [new_fetch().run(_first_page(**request)) for request in part["request"].to_pylist()]
+            result = part.drop_columns("request")
+            for column in _WALKED:
                 values = [getattr(fetch, column.name) for fetch in done]
                 result = result.append_column(column, pa.array(values, column.type))
             yield result

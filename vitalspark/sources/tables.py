@@ -1,16 +1,23 @@
-"""The input tables: ``<name>.parquet`` files or folders side by side in one data folder."""
+"""The input tables: ``<name>.parquet`` files or folders side by side in one data folder.
+
+A table that this library wrote to ``<name>`` serves as well.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalspark import schemas
+from vitalspark import filesystem, schemas
 from vitalspark.operators.landed import current_records, landed_rows
 from vitalspark.operators.trends import clean_daily
 from vitalspark.session import configure, spread
+from vitalspark.sinks.table import POINTER, Table
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, read with its declared schema."""
-    return configure(spark).read.schema(schemas.INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    path, schema = f"{data_dir}/{name}", schemas.INPUT_TABLES[name]
+    if filesystem.exists(configure(spark), f"{path}/{POINTER}"):
+        return Table(spark, path, schema).read()
+    return spark.read.schema(schema).parquet(f"{path}.parquet")
 
 
 def read_record_tables(spark: SparkSession, data_dir: str, *endpoints: str) -> dict[str, DataFrame]:

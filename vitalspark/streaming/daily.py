@@ -1,7 +1,7 @@
 """Keeping the daily table current as records and their corrections stream in.
 
-A batch is appended to a store of copies. The store's key columns then tell which days it touches and
-which records those days are made of, and only these records are read in full and rebuilt. The first
+A batch is appended to a store of copies, from which the history of its users is read once. That tells which
+days the batch touches and which records those days are made of, and only these days are rebuilt. The first
 batch, usually the largest, has no history to look up.
 """
 
@@ -13,9 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from vitalspark import schemas
 from vitalspark.operators.daily import CYCLE_KEY, DAILY_INPUTS, DAY_KEY, IS_NIGHT, daily_table
 from vitalspark.operators.landed import current_copies, landed_rows, typed_records
+from vitalspark.operators.ranking import top_per_key
 from vitalspark.plans.workspace import Workspace
-from vitalspark.session import materialize
-from vitalspark.sinks.table import KeyedTable
+from vitalspark.session import materialize, stage
+from vitalspark.sinks.buckets import KeyedTable
 from vitalspark.streaming.runner import start
 
 _COPY_KEY = ("record_key", "user_id", "endpoint")
@@ -24,7 +25,7 @@ _COPY_RANK = ("updated_at", "seq")
 
 def live_daily_table(workspace: Workspace) -> KeyedTable:
     """The daily table that ``start_daily_refresh`` maintains."""
-    return KeyedTable(workspace.spark, workspace.path("live/daily"), schemas.FULL_DAILY, DAY_KEY)
+    return workspace.live_table("daily", schemas.FULL_DAILY, DAY_KEY)
 
 
 def start_daily_refresh(
@@ -36,7 +37,7 @@ def start_daily_refresh(
     """
     stream = landed_rows(tables)
     schema = _as_stored(stream).schema.toNullable()
-    copies = KeyedTable(workspace.spark, workspace.path("live/current_copies"), schema, _COPY_KEY, rank=_COPY_RANK)
+    copies = workspace.live_table("current_copies", schema, _COPY_KEY, rank=_COPY_RANK)
     daily = live_daily_table(workspace)
 
     def apply(landed: DataFrame, label: str) -> None:
@@ -44,9 +45,10 @@ def start_daily_refresh(
         if not daily.exists():
             daily.upsert(daily_table(arrivals), label)
             return
-        history = copies.history()
+        history = stage(copies.history(arrivals.select("user_id").distinct()), "history")
         days = materialize(_touched_days(history, arrivals))
-        records = materialize(copies.read(matching=_contributors(history, days)))
+        needed = history.join(_contributors(history, days), list(_COPY_KEY), "semi")
+        records = materialize(top_per_key(needed, _COPY_KEY, _COPY_RANK))
         rebuilt = days.join(daily_table(records), list(DAY_KEY), "left")
         daily.upsert(rebuilt.selectExpr("*", "workout_count IS NULL AS removed"), label)
 

@@ -1,13 +1,14 @@
 """Streams of input rows: from a folder that files keep arriving in, or replayed from a table."""
 
-import time
-from collections.abc import Sequence
+from collections.abc import Iterator
+from itertools import pairwise
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from vitalspark import filesystem
+from vitalspark.functions.sql import listed
 from vitalspark.session import configure, scratch_folder
 
 
@@ -17,28 +18,30 @@ def read_feed(spark: SparkSession, path: str, schema: StructType, files_per_batc
     return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(path)
 
 
-def replay(table: DataFrame, order: Sequence[str] = (), batches: int = 3) -> DataFrame:
-    """The rows of a table, unchanged, as a stream that delivers them over several batches.
+def replay(table: DataFrame, batches: int = 3) -> DataFrame:
+    """The rows of a table, unchanged, as a stream that delivers them over several batches, in no set order.
 
-    This is how a streaming job is caught up on history. An ``order`` among the batches costs a shuffle,
-    and needs a shared folder in which modification times can be set.
+    This is how a streaming job is caught up on history.
     """
     spark = table.sparkSession
     folder = scratch_folder(spark, "replay")
     file_count = batches * max(1, table.rdd.getNumPartitions())
-    if order:
-        table.repartitionByRange(file_count, *order).write.parquet(folder)
-        _date_by_part_number(spark, folder)
-    else:
-        table.write.option("maxRecordsPerFile", ceil(table.count() / file_count)).parquet(folder)
-    written = len(filesystem.glob(spark, f"{folder}/part-*"))
+    table.write.option("maxRecordsPerFile", ceil(table.count() / file_count)).parquet(folder)
+    written = filesystem.count(spark, f"{folder}/part-*")
     return read_feed(spark, folder, table.schema, max(1, ceil(written / batches)))
 
 
-def _date_by_part_number(spark: SparkSession, folder: str) -> None:
-    """Part numbers follow the order of the rows, but a stream goes by modification time."""
-    files = filesystem.glob(spark, f"{folder}/part-*")
-    numbers = {path: int(path.rsplit("/part-", 1)[1].split("-")[0]) for path in files}
-    first_arrival = int(time.time()) - max(numbers.values(), default=0)
-    for path, number in numbers.items():
-        filesystem.set_modified(spark, path, first_arrival + number)
+def replay_in_order(table: DataFrame, time_column: str, batches: int = 3) -> Iterator[DataFrame]:
+    """Add a table to a stream in slices of time, oldest first, and yield that same stream after each.
+
+    Let the job catch up on each yield; its checkpoint carries it from slice to slice. Null times come first.
+    """
+    spark = configure(table.sparkSession)
+    folder = scratch_folder(spark, "replay")
+    micros = f"unix_micros({time_column})"
+    shares = listed(f"{number / batches}D" for number in range(batches))
+    (quantiles,) = table.selectExpr(f"percentile_approx({micros}, array({shares}))").first()
+    reached = ["true", *(f"coalesce({micros} > {cut}, false)" for cut in (quantiles or [])[1:]), "false"]
+    for started, ended in pairwise(reached):
+        table.where(f"{started} AND NOT {ended}").write.mode("append").parquet(folder)
+        yield spark.readStream.schema(table.schema).parquet(folder)

@@ -15,7 +15,7 @@ from vitalspark.plans.ingest import store_snapshots
 from vitalspark.plans.workspace import Workspace
 from vitalspark.schemas import STORE_KEY
 from vitalspark.session import materialize, spread
-from vitalspark.sinks.table import Table
+from vitalspark.sinks.buckets import BucketedTable
 from vitalspark.streaming.runner import start
 
 
@@ -28,9 +28,10 @@ def start_ingest(files: DataFrame, workspace: Workspace, interval: str | None =
     return start(files, workspace, "ingest", apply, interval)
 
 
-def new_record_feed(workspace: Workspace) -> Table:
+def new_record_feed(workspace: Workspace) -> BucketedTable:
     """The table that ``start_new_records`` appends to."""
-    return Table(workspace.spark, workspace.path("live/new_records"), schemas.ENVELOPE)
+    path = workspace.path("live/new_records")
+    return BucketedTable(workspace.spark, path, schemas.ENVELOPE, buckets=workspace.buckets)
 
 
 def start_new_records(
@@ -42,7 +43,7 @@ def start_new_records(
     def apply(batch: DataFrame, label: str) -> None:
         envelopes = record_envelopes(snapshot_entries(spread(batch, "user_id", "file_name")))
         firsts = materialize(first_row_per_key(envelopes, STORE_KEY, (*LANDING_ORDER, "pos"), "copies"))
-        seen = known.select(*STORE_KEY).union(feed.read().select(*STORE_KEY))
+        seen = known.select(*STORE_KEY).union(feed.scan(feed.buckets_of(firsts)).select(*STORE_KEY))
         # Narrowing to the batch's keys first lets a small batch avoid a shuffle of all that was ever seen.
         repeats = seen.join(firsts, list(STORE_KEY), "semi").distinct()
         feed.append(firsts.join(repeats, list(STORE_KEY), "anti"), label)

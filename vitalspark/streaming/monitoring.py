@@ -7,7 +7,7 @@ from vitalspark.operators.fetch_audit import fetch_health
 from vitalspark.operators.runs import run_status
 from vitalspark.plans.workspace import Workspace
 from vitalspark.schemas import BIGINT, RUN_KEY, STRING, TIMESTAMP, struct
-from vitalspark.sinks.table import KeyedTable
+from vitalspark.sinks.buckets import KeyedTable
 from vitalspark.streaming.runner import start_aggregate
 
 _RUN_STATUS = struct(
@@ -20,7 +20,7 @@ _FETCH_HEALTH = struct(
 
 def run_status_table(workspace: Workspace) -> KeyedTable:
     """The run states that ``start_run_monitor`` maintains."""
-    return KeyedTable(workspace.spark, workspace.path("live/run_status"), _RUN_STATUS, RUN_KEY)
+    return workspace.live_table("run_status", _RUN_STATUS, RUN_KEY)
 
 
 def start_run_monitor(
@@ -33,7 +33,7 @@ def start_run_monitor(
 
 def fetch_health_table(workspace: Workspace) -> KeyedTable:
     """The hourly figures that ``start_fetch_health`` maintains."""
-    return KeyedTable(workspace.spark, workspace.path("live/fetch_health"), _FETCH_HEALTH, ["endpoint", "hour_start"])
+    return workspace.live_table("fetch_health", _FETCH_HEALTH, ["endpoint", "hour_start"], bucket_by="date(hour_start)")
 
 
 def start_fetch_health(fetch_log: DataFrame, workspace: Workspace, interval: str | None = None) -> StreamingQuery:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vitalspark.plans.workspace import Workspace
 from vitalspark.session import left_open
-from vitalspark.sinks.table import KeyedTable
+from vitalspark.sinks.buckets import KeyedTable
 
 _ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 

@@ -10,7 +10,7 @@ from vitalspark.operators.trends import DEFAULT_THRESHOLDS, IS_ALERT, Thresholds
 from vitalspark.operators.weekly import weekly_rollup
 from vitalspark.plans.workspace import Workspace
 from vitalspark.schemas import BIGINT, DOUBLE, PUBLISHED_DAILY, STRING
-from vitalspark.sinks.table import KeyedTable, Table
+from vitalspark.sinks.buckets import KeyedTable
 from vitalspark.streaming.runner import start, start_aggregate
 
 _WEEKS = schemas.struct(
@@ -24,7 +24,7 @@ _WEEKS = schemas.struct(
 
 def alert_table(workspace: Workspace) -> KeyedTable:
     """The alerts that ``start_fatigue_alerts`` maintains."""
-    return KeyedTable(workspace.spark, workspace.path("live/alerts"), schemas.FLAGGED_DAY, DAY_KEY)
+    return workspace.live_table("alerts", schemas.FLAGGED_DAY, DAY_KEY)
 
 
 def start_fatigue_alerts(
@@ -35,12 +35,13 @@ def start_fatigue_alerts(
     A late day shifts the baselines of the days after it, so these are flagged anew and may lose their alert.
     """
     stream = clean_daily(daily).select(*DAY_KEY, *schemas.TREND_METRICS)
-    history = Table(workspace.spark, workspace.path("live/alert_history"), stream.schema)
+    history = workspace.live_table("alert_history", stream.schema, DAY_KEY)
     alerts = alert_table(workspace)
 
     def apply(days: DataFrame, label: str) -> None:
         arrivals = history.append(days, label).groupBy("user_id").agg(*exprs("min(date) AS first_arrival"))
-        flagged = flag_days(history.read().join(arrivals, "user_id"), thresholds).where("date >= first_arrival")
+        known = history.scan(history.buckets_of(arrivals)).drop("removed").join(arrivals, "user_id")
+        flagged = flag_days(known, thresholds).where("date >= first_arrival")
         alerts.upsert(flagged.selectExpr("*", f"NOT ({IS_ALERT}) AS removed"), label)
 
     return start(stream, workspace, "fatigue_alerts", apply, interval)
@@ -48,7 +49,7 @@ def start_fatigue_alerts(
 
 def weekly_table(workspace: Workspace) -> KeyedTable:
     """The weeks that ``start_weekly_rollup`` maintains."""
-    return KeyedTable(workspace.spark, workspace.path("live/weekly"), _WEEKS, ["user_id", "week"])
+    return workspace.live_table("weekly", _WEEKS, ["user_id", "week"])
 
 
 def start_weekly_rollup(daily: DataFrame, workspace: Workspace, interval: str | None = None) -> StreamingQuery:
