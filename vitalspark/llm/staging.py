@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalspark.session import scratch_folder
+from vitalspark import session
 
 # The most rows of a narrow table that are ever broadcast.
 MAX_BROADCAST_ROWS = 500_000
@@ -19,11 +19,8 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
 
     The written table replaces the shuffles that led to it, so Spark is told to release them at once.
     """
-    spark = df.sparkSession
-    folder = scratch_folder(spark, purpose)
-    with _setting(spark, _RELEASE_SHUFFLES, "true"):
-        df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    with _setting(df.sparkSession, _RELEASE_SHUFFLES, "true"):
+        return session.stage(df, purpose)
 
 
 def broadcast_if_small(staged: DataFrame) -> DataFrame:
