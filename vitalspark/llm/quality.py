@@ -17,11 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalspark.functions.sql import exprs
-from vitalspark.llm.arrays import bounds_of, chain, mix, owners_of, ranges
+from vitalspark.llm.arrays import bounds_of, chain, mix, owners_of, ranges, run_starts
 from vitalspark.llm.words import Words, readable, split_words, text_spans
 
 _CHUNK_BYTES = 2 << 20
 
+# Stands for a word that repeats the one before it. Being white space, it equals no real word.
+_DITTO = "\t" * 4
+
 
 @dataclass(frozen=True)
 class QualitySettings:
@@ -57,6 +60,15 @@ class Bag(NamedTuple):
     shares: np.ndarray
 
 
+def model_words(texts: pa.Array) -> Words:
+    """The words of each text. Repeats all look alike, so what is learned about them holds for unseen words."""
+    vocabulary, codes, bounds = split_words(texts)
+    is_new = np.append(run_starts(codes), True)
+    is_new[bounds] = True
+    with_ditto = pa.concat_arrays([vocabulary, pa.array([_DITTO], vocabulary.type)])
+    return Words(with_ditto, np.where(is_new[:-1], codes, len(vocabulary)), bounds)
+
+
 def word_features(words: Words, settings: QualitySettings) -> Features:
     """Each word of the vocabulary itself, and the character n-grams of the word between two spaces."""
     spaced = " " + "  ".join(words.vocabulary.to_pylist()) + " "
@@ -74,10 +86,9 @@ def word_features(words: Words, settings: QualitySettings) -> Features:
 
 
 def pair_features(words: Words, settings: QualitySettings) -> Features:
-    """The word pairs of each text. Pairs that repeat a word share a bucket, which carries over to unseen words."""
+    """The word pairs of each text."""
     hashes, owner = words.hashes()[words.codes], owners_of(words.lengths)
-    pairs = np.where(hashes[:-1] == hashes[1:], np.uint64(0), chain(hashes[:-1], hashes[1:]))
-    inside = owner[:-1] == owner[1:]
+    pairs, inside = chain(hashes[:-1], hashes[1:]), owner[:-1] == owner[1:]
     return Features(owner[1:][inside], _buckets(pairs[inside], settings))
 
 
@@ -88,7 +99,7 @@ def _buckets(hashes: np.ndarray, settings: QualitySettings) -> np.ndarray:
 def feature_bags(texts: pa.Array, settings: QualitySettings) -> Iterator[Bag]:
     """The bag of each text."""
     for start, end in text_spans(texts, _CHUNK_BYTES // 4):
-        words = split_words(texts[start:end])
+        words = model_words(texts[start:end])
         of_words, of_pairs = word_features(words, settings), pair_features(words, settings)
         by_word = of_words.buckets[np.argsort(of_words.owners, kind="stable")]
         sizes = np.bincount(of_words.owners)
@@ -118,7 +129,10 @@ class QualityModel:
 
     @classmethod
     def fit(cls, bags: list[Bag], labels: list[int], settings: QualitySettings) -> "QualityModel":
-        """Minimise the cross-entropy, one example at a time, with a learning rate that falls to zero."""
+        """Minimise the cross-entropy, one example at a time, with a learning rate that falls to zero.
+
+        The bias stays at the classes' shares, so a text of which the model knows nothing gets those.
+        """
         random = np.random.default_rng(settings.seed)
         embeddings = np.zeros((settings.buckets, settings.dimensions), np.float32)
         output = random.normal(0, settings.dimensions**-0.5, (2, settings.dimensions)).astype(np.float32)
@@ -138,18 +152,17 @@ class QualityModel:
                 # Scaled so that the mean of a long text moves as far as that of a short one.
                 embeddings[buckets] = vectors - np.outer(shares / (shares @ shares), error @ output)
             output -= np.outer(error, hidden) / (1 + hidden @ hidden)
-            bias -= error
         return cls(settings, embeddings, output, bias)
 
     def score(self, column: str = "text") -> Column:
-        """The probability of class 1 for a whole text. Without words, or if null, the bias alone decides."""
+        """The probability of class 1 for a whole text. One that is null or empty gets the share of that class."""
         # The model is linear up to the softmax, so tasks need only each bucket's share of the two logits.
         logits, bias, settings = self.output @ self.embeddings.T, self.bias, self.settings
 
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
             spans = text_spans(texts, _CHUNK_BYTES)
-            means = [_mean_logits(split_words(texts[start:end]), logits, settings) for start, end in spans]
+            means = [_mean_logits(model_words(texts[start:end]), logits, settings) for start, end in spans]
             return pa.array(softmax(np.hstack([np.zeros((2, 0)), *means]) + bias[:, None])[1])
 
         return quality(F.expr(readable(column)))
