@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from vitalspark.functions.sql import exprs
-from vitalspark.llm.arrays import bounds_of, distinct, owners_of, ranges
+from vitalspark.llm.arrays import distinct, owners_of, ranges
 from vitalspark.llm.bm25 import BlockMaxIndex, term_weight
 from vitalspark.llm.staging import stage, without_ids
 from vitalspark.llm.words import Words, readable, split_words, text_chunks

@@ -83,7 +83,7 @@ def _record_text(date: str) -> str:
         "HTTP/1.1 200 OK", {"Content-Type": "'text/html; charset=utf-8'", "Content-Length": "octet_length(payload)"}
     )
     body = f"IF({is_revisit}, '', payload)"
-    reference = {
+    of_revisit = {
         "WARC-Profile": string_literal(REVISIT_PROFILE),
         "WARC-Refers-To": "original.record_id",
         "WARC-Refers-To-Target-URI": "original.url",
@@ -95,7 +95,7 @@ def _record_text(date: str) -> str:
         "WARC-Date": string_literal(date),
         "WARC-Target-URI": "url",
         "WARC-Payload-Digest": "digest",
-        **{name: f"IF({is_revisit}, {value}, NULL)" for name, value in reference.items()},
+        **{name: f"IF({is_revisit}, {value}, NULL)" for name, value in of_revisit.items()},
         "Page-ID": "page_id",
         "Content-Type": "'application/http; msgtype=response'",
         "Content-Length": f"octet_length({http}) + octet_length({body})",
