@@ -16,9 +16,10 @@ from vitalspark.operators.daily import daily_table, published_columns
 from vitalspark.operators.dialects import daily_from_snapshots
 from vitalspark.operators.landed import current_records, landed_rows
 from vitalspark.operators.runs import last_success
-from vitalspark.operators.snapshots import latest_snapshots, snapshot_entries
+from vitalspark.operators.snapshots import field_census, latest_snapshots, snapshot_entries
 from vitalspark.plans import ingest
 from vitalspark.plans.daily import build_daily, publish_daily, rebuild_range
+from vitalspark.plans.sleep import detail_cells, write_sleep_details
 from vitalspark.plans.weekly import publish_weekly
 from vitalspark.plans.workspace import Workspace
 from vitalspark.sources.daily_csv import CsvColumns, read_daily_csv
@@ -202,6 +203,25 @@ def test_each_branch_of_a_rebuild_reads_its_own_endpoints_and_columns(spark, hos
     assert found == {("cycle", True), ("recovery", "sleep", False), ("workout", True)}
 
 
+def test_sleep_keys_become_columns_whatever_their_spelling(spark, workspace):
+    score = {"stage_summary": {"rem": 1, "REM": True, "a.b `c`": "text", "": None}, "sleep_needed": 5}
+    records = {**samples.RECORDS, "sleep": {**samples.RECORDS["sleep"], "score": score}}
+    files = [{"user_id": 1, "file_name": f"{name}_1.json", "body": json.dumps([one])} for name, one in records.items()]
+    wide = write_sleep_details(frame(spark, schemas.SNAPSHOT_FILES, files), workspace)
+    expected = [("stage_", None), ("stage_REM", 1), ("stage_a.b `c`", None), ("stage_rem", 1)]
+    assert wide.columns[4:] == [name for name, _ in expected]
+    assert values(detail_cells(wide, workspace), "field", "value") == expected
+
+
+def test_a_snapshot_with_a_huge_field_is_valid_and_a_too_deep_one_says_so(spark, workspace):
+    extras = {"sleep_huge.json": f'"{{{"x" * 21_000_000}"', "sleep_deep.json": "[" * 1_100 + "]" * 1_100}
+    bodies = {name: f'[{{"id": 1}}, "{{}}", {{"id": 2, "extra": {extra}}}]' for name, extra in extras.items()}
+    files = frame(spark, schemas.SNAPSHOT_FILES, [dict(user_id=1, file_name=n, body=b) for n, b in bodies.items()])
+    assert values(ingest.scan_snapshots(files, workspace), "pos", "id") == [(0, "1"), (2, "2")]
+    assert values(workspace.rejected_snapshots.read(), "problem") == ["nested 1,000 levels deep or more"]
+    assert values(field_census(snapshot_entries(files)), "field", "filled") == [("extra", 1), ("id", 2)]
+
+
 def test_csv_columns_are_parameters(spark, tmp_path):
     (tmp_path / "export.csv").write_text('day,"step count",floors\r\n2025-01-02,,x\r\n', encoding="utf-8-sig")
     columns = CsvColumns(date="day", numeric=("step count", "floors"), zero_filled=("floors",))

@@ -62,6 +62,20 @@ def test_a_table_opens_without_listing_its_past_and_survives_a_torn_pointer(spar
     assert values(table.read(), "id") == [0, 1, 5]
 
 
+def test_a_log_gathers_its_appends_once(spark, tmp_path):
+    table = Table(spark, str(tmp_path), merge_after=2)
+    for number in (0, 1, 2, 3, 4, 0):
+        table.append(spark.range(number, number + 1), f"load-{number}")
+    assert (values(table.read(), "id"), len(table.folders())) == ([0, 1, 2, 3, 4], 3)
+
+
+def test_a_repeated_write_keeps_the_rows_that_it_superseded(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), struct(user_id=BIGINT, text=STRING), ["user_id"], compact_after=1)
+    for label in ("old", "new", "new"):
+        table.upsert(spark.sql(f"SELECT 1 AS user_id, '{label}' AS text"), label)
+    assert values(table.history(), "text") == ["new", "old"]
+
+
 def test_only_a_crowded_bucket_is_rewritten(spark, tmp_path):
     table = BucketedTable(spark, str(tmp_path), struct(user_id=BIGINT), buckets=4, compact_after=2)
     table.append(spark.range(40).toDF("user_id"))

@@ -1,3 +1,3 @@
 """Load, store and analyse the fitness-wearable records of a whole population with PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -37,11 +37,11 @@ def count(spark: SparkSession, pattern: str) -> int:
     return len(system.globStatus(location) or ())
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """A small file's text: None if there is no such file, and empty if it is caught half written."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small file's text; empty if there is no such file, or if it is caught half written."""
     system, location = _open(spark, path)
     if not system.exists(location):
-        return None
+        return ""
     try:
         stream = system.open(location)
         try:

@@ -8,7 +8,7 @@ so that it still counts as a file, and an invalid one says why in ``problem``.
 from pyspark.sql import DataFrame
 
 from vitalspark import schemas
-from vitalspark.functions.json_text import array_objects, is_object, object_entries, parse_json
+from vitalspark.functions.json_text import array_objects, exceeded_limit, is_object, object_entries, parse_json
 from vitalspark.functions.sql import exprs, listed, once, string_list
 from vitalspark.operators.payloads import RecordReader
 from vitalspark.operators.ranking import top_per_key
@@ -24,7 +24,7 @@ _PROBLEM = f"""CASE
     WHEN elements IS NOT NULL THEN NULL
     WHEN body IS NULL OR NOT body RLIKE r'\\S' THEN 'empty file'
     WHEN {is_object("body")} THEN 'a JSON object, not a list'
-    WHEN body RLIKE r'\\A\\s*\\[' THEN 'a list that is cut off or malformed'
+    WHEN body RLIKE r'\\A\\s*\\[' THEN coalesce({exceeded_limit("body")}, 'a list that is cut off or malformed')
     ELSE 'not a JSON list' END"""
 
 

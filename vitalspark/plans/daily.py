@@ -41,7 +41,8 @@ def write_daily_from_store(workspace: Workspace) -> DataFrame:
 def publish_daily(daily: DataFrame, workspace: Workspace, users: DataFrame | None = None) -> DataFrame:
     """Overwrite the daily table, the full CSV and the published CSV, and return the rows that were written.
 
-    With ``users``, only their days are overwritten, and only the buckets that hold them are rewritten.
+    With ``users``, to whom all of ``daily`` must belong, only their days are overwritten, and only the buckets that
+    hold them are rewritten.
     """
     touched = None
     if users is not None and workspace.daily.exists():
@@ -105,11 +106,19 @@ def build_daily(
 
     def build() -> SnapshotBuild:
         entries = snapshot_entries(snapshots if rebuild else latest_snapshots(snapshots))
-        return daily_from_snapshots(entries, ranges=ranges)
+        built = daily_from_snapshots(entries, ranges=ranges)
+        return built if "record_json" in snapshots.columns else _rejecting_the_rest(built, users)
 
     return _run_build(build, users, workspace, "rebuild" if rebuild else "latest", bounds)
 
 
+def _rejecting_the_rest(build: SnapshotBuild, users: DataFrame) -> SnapshotBuild:
+    """Add the users of whose files not one is a snapshot."""
+    reason = f"IF(has_snapshots, reason, 'no snapshot of {listed(ENDPOINTS)}') AS reason"
+    judged = users.join(build.users.selectExpr("*", "true AS has_snapshots"), "user_id", "left")
+    return build._replace(users=judged.selectExpr("user_id", reason))
+
+
 def _outputs(workspace: Workspace) -> tuple[BucketedTable, ...]:
     return workspace.daily, workspace.daily_full_csv, workspace.daily_csv
 
@@ -122,20 +131,18 @@ def _bounds(start: TimeLike | None, end: TimeLike | None) -> list[str]:
 def _run_build(
     build: Callable[[], SnapshotBuild], users: DataFrame, workspace: Workspace, mode: str, bounds: list[str]
 ) -> DataFrame:
-    """Publish a build and record it for each of ``users``, whatever happens."""
+    """Publish a build and record it for each of its users. If it raises, it counts as failed for ``users``."""
     started_at = datetime.now(UTC)
     facts = (f"'build-{uuid.uuid4().hex[:12]}' AS run_id", f"'{SERVICE}' AS service", f"'{mode}' AS mode", *bounds)
-    runs = users.selectExpr("user_id", *facts)
     try:
         built = build()
         counts = publish_build(built, workspace).groupBy("user_id").count()
     except Exception as failure:
         error = string_literal(describe_failure(failure))
-        _record(runs.selectExpr("*", f"{error} AS error", "0L AS count"), workspace, started_at)
+        _record(users.selectExpr("user_id", *facts, f"{error} AS error", "0L AS count"), workspace, started_at)
         raise
-    judged = runs.join(built.users.selectExpr("*", "true AS has_snapshots"), "user_id", "left")
-    error = f"IF(has_snapshots, reason, 'no snapshot of {listed(ENDPOINTS)}')"
-    _record(judged.join(counts, "user_id", "left").selectExpr("*", f"{error} AS error"), workspace, started_at)
+    runs = built.users.join(counts, "user_id", "left")
+    _record(runs.selectExpr("*", *facts, "reason AS error"), workspace, started_at)
     return workspace.daily.read()
 
 

@@ -14,6 +14,8 @@ from vitalspark.sinks.landing import LandingZone
 from vitalspark.sinks.store import RecordStore
 from vitalspark.sinks.table import Table
 
+_LOG_APPENDS = 100
+
 
 def describe_failure(failure: Exception) -> str:
     """An error as it is recorded in the metrics: its type and message, without any JVM stack trace."""
@@ -58,12 +60,12 @@ class Workspace:
         )
 
         logged_fetches = schemas.struct(schemas.FETCH_LOG, request_id=schemas.BIGINT)
-        self.fetch_log = Table(spark, self.path("fetch_log"), logged_fetches)
-        self.run_events = Table(spark, self.path("run_events"), schemas.RUN_EVENTS)
+        self.fetch_log = Table(spark, self.path("fetch_log"), logged_fetches, merge_after=_LOG_APPENDS)
+        self.run_events = Table(spark, self.path("run_events"), schemas.RUN_EVENTS, merge_after=_LOG_APPENDS)
         self.run_log = Table(spark, self.path("run_log"))
-        self.rejected_snapshots = Table(spark, self.path("rejected_snapshots"))
+        self.rejected_snapshots = Table(spark, self.path("rejected_snapshots"), merge_after=_LOG_APPENDS)
         self.rejected_users = Table(spark, self.path("rejected_users"))
-        self.failed_fetches = Table(spark, self.path("failed_fetches"))
+        self.failed_fetches = Table(spark, self.path("failed_fetches"), merge_after=_LOG_APPENDS)
 
         self.load_metrics = self._metrics("loads")
         self.window_metrics = self._metrics("windows")
@@ -85,4 +87,5 @@ class Workspace:
 
     def _metrics(self, name: str, schema: StructType | None = None) -> Table:
         precise_times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-        return Table(self.spark, self.path(f"metrics/{name}"), schema, file_format="json", options=precise_times)
+        path = self.path(f"metrics/{name}")
+        return Table(self.spark, path, schema, file_format="json", options=precise_times, merge_after=_LOG_APPENDS)

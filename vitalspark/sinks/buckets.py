@@ -64,7 +64,9 @@ class BucketedTable(Table):
         """Add ``df`` to the table, and return the added rows as read back."""
         writes = Counter(folder_value(folder, "bucket") for folder in self.version().folders)
         due = writes.most_common(ceil(len(writes) / self.compact_after))
-        if crowded := {bucket for bucket, count in due if count > self.compact_after}:
+        crowded = {bucket for bucket, count in due if count > self.compact_after}
+        # A job that repeats a write may still need the rows that the write superseded.
+        if crowded and (label is None or self.written(label) is None):
             self.replace_buckets(self._current(self.scan(crowded)), crowded)
         return super().append(df, label)
 

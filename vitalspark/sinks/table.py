@@ -23,8 +23,10 @@ from vitalspark.operators.normalize import conform_schema
 
 POINTER = "_CURRENT.json"
 
-# Before the pointer moves on, its text is kept under this name in the folder of the write that it recorded.
-_RECEIPT = "_COMMITTED.json"
+# Before the pointer moves on, it is copied to the backup, and the write that it recorded gets a receipt.
+_BACKUP = "_PREVIOUS.json"
+_RECEIPT = "_COMMITTED"
+_MERGED = "merged-up-to-"
 _WRITES = "_writes"
 _LABEL = r"[A-Za-z0-9][\w.-]*"
 
@@ -46,7 +48,8 @@ class Table:
     """A folder that can be replaced, appended to and read.
 
     A write with a ``label`` happens once: repeating it, as a restarted job does, changes nothing.
-    Without a ``schema`` the table takes that of whatever is written.
+    Without a ``schema`` the table takes that of whatever is written. With ``merge_after``, so many appends
+    are gathered into one folder, once, which keeps a log quick to read however long it runs.
     """
 
     def __init__(
@@ -58,6 +61,7 @@ class Table:
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
         partition_by: Sequence[str] = (),
+        merge_after: int | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -65,18 +69,11 @@ class Table:
         self.file_format = file_format
         self.options = dict(options or {})
         self.partition_by = list(partition_by)
+        self.merge_after = merge_after
 
     def version(self) -> Version:
-        """The current version, from one small file. Only if that is torn are the earlier writes searched."""
-        text = filesystem.read_text(self.spark, f"{self.path}/{POINTER}")
-        if text is None:
-            return Version()
-        if current := _parse_version(text):
-            return current
-        receipts = filesystem.glob(self.spark, f"{self.path}/{_WRITES}/*/*/{_RECEIPT}")
-        newest_first = sorted(receipts, key=lambda path: folder_value(path, "commit"), reverse=True)
-        versions = (_parse_version(filesystem.read_text(self.spark, path)) for path in newest_first)
-        return next(filter(None, versions), Version())
+        """The current version, from one small file. If that is caught half written, the one before stands."""
+        return self._read_version(POINTER) or self._read_version(_BACKUP) or Version()
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -88,6 +85,8 @@ class Table:
 
     def append(self, df: DataFrame, label: str | None = None) -> DataFrame:
         """Add ``df`` to the table, and return the added rows as read back."""
+        if self.merge_after:
+            self._merge_appends()
         return self._write(df, label, stays=lambda folder: True)
 
     def compact(self) -> None:
@@ -129,6 +128,25 @@ class Table:
         in_files = StructType([field for field in schema if field.name not in self.partition_by])
         return conform_schema(reader.schema(in_files).load(list(folders)).where(condition), stamped)
 
+    def _merge_appends(self) -> None:
+        version = self.version()
+        loose = [folder for folder in version.folders if not folder_value(folder, "write").startswith(_MERGED)]
+        if len(loose) >= self.merge_after:
+            rows = self.load([f"{self.path}/{folder}" for folder in loose]).drop("commit")
+            self._write(rows, f"{_MERGED}{version.commit}", stays=lambda folder: folder not in loose)
+
+    def _read_version(self, name: str) -> Version | None:
+        try:
+            return Version(**json.loads(filesystem.read_text(self.spark, f"{self.path}/{name}")))
+        except ValueError:
+            return None
+
+    def _point_to(self, after: Version, before: Version) -> None:
+        if before.commit and before != self._read_version(_BACKUP):
+            filesystem.write_text(self.spark, f"{self.path}/{before.last}/{_RECEIPT}", "")
+            filesystem.write_text(self.spark, f"{self.path}/{_BACKUP}", json.dumps(before._asdict()))
+        filesystem.write_text(self.spark, f"{self.path}/{POINTER}", json.dumps(after._asdict(), indent=1))
+
     def _labelled(self, label: str, version: Version) -> str | None:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"A label is a letter or digit followed by those, '_', '.' and '-', not {label!r}")
@@ -145,20 +163,10 @@ class Table:
             name = f"{_WRITES}/write={label or '_'}/commit={before.commit + 1:09d}_{uuid.uuid4().hex[:8]}"
             folder = f"{self.path}/{name}"
             added = [name + subfolder for subfolder in self._save(rows, folder)]
-            after = Version(before.commit + 1, name, [*filter(stays, before.folders), *added])
-            if before.commit:
-                filesystem.write_text(self.spark, f"{self.path}/{before.last}/{_RECEIPT}", json.dumps(before._asdict()))
-            filesystem.write_text(self.spark, f"{self.path}/{POINTER}", json.dumps(after._asdict(), indent=1))
+            self._point_to(Version(before.commit + 1, name, [*filter(stays, before.folders), *added]), before)
         return self.load([folder], rows.schema).drop("commit")
 
     def _save(self, rows: DataFrame, folder: str) -> list[str]:
         """Write the files. Returns what to append to the folder for each unit that can be replaced on its own."""
         rows.write.save(folder, self.file_format, partitionBy=self.partition_by or None, **self.options)
         return [""]
-
-
-def _parse_version(text: str) -> Version | None:
-    try:
-        return Version(**json.loads(text))
-    except ValueError:
-        return None
