@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalspark.functions.sql import exprs, listed
-from vitalspark.session import materialize
+from vitalspark.session import materialize, stage
 
 # The most rows of a summary that are ever broadcast.
 HEAVY_KEYS = 2_000
@@ -26,6 +26,11 @@ def has_large_group(df: DataFrame, keys: Sequence[str], max_rows: int = MAX_GROU
     return not counts.where(f"count > {max_rows * fraction}").isEmpty()
 
 
+def distinct_users(rows: DataFrame) -> DataFrame:
+    """The users of some rows, to join on. Staged, a few are broadcast, and else Spark can split a hot user."""
+    return stage(rows.select("user_id").distinct(), "users")
+
+
 def attach_summary(
     rows: DataFrame,
     summary: DataFrame,

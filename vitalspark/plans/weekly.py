@@ -16,7 +16,8 @@ def publish_weekly(
 ) -> DataFrame:
     """Overwrite the weekly CSV with the report of a daily table. Returns it unrounded, with each week's days."""
     report = materialize(weekly_report(daily, settings, order))
-    workspace.weekly_csv.replace(format_numbers(report.select(*REPORT_COLUMNS)))
+    # The report is already partitioned by user.
+    workspace.weekly_csv.replace(format_numbers(report.select(*REPORT_COLUMNS)).sortWithinPartitions("user_id", "week"))
     return report
 
 

@@ -9,7 +9,7 @@ from vitalspark import schemas
 from vitalspark.operators.weekly import REPORT_COLUMNS
 from vitalspark.session import configure, scratch_folder
 from vitalspark.sinks.buckets import BucketedTable, KeyedTable
-from vitalspark.sinks.csv import csv_table
+from vitalspark.sinks.csv import csv_table, daily_csv_table
 from vitalspark.sinks.landing import LandingZone
 from vitalspark.sinks.store import RecordStore
 from vitalspark.sinks.table import Table
@@ -50,14 +50,11 @@ class Workspace:
 
         by_date = ("user_id", "date")
         self.daily = BucketedTable(spark, self.path("daily"), schemas.FULL_DAILY, buckets=buckets, sort_by=by_date)
-        self.daily_full_csv, self.daily_csv, self.weekly_csv = (
-            csv_table(spark, self.path(name), columns, csv_per_user, buckets)
-            for name, columns in (
-                ("daily_full_csv", schemas.FULL_DAILY.names),
-                ("daily_csv", schemas.PUBLISHED_DAILY.names),
-                ("weekly_csv", REPORT_COLUMNS),
-            )
+        self.daily_full_csv, self.daily_csv = (
+            daily_csv_table(spark, self.path(name), schema.names, csv_per_user, buckets)
+            for name, schema in (("daily_full_csv", schemas.FULL_DAILY), ("daily_csv", schemas.PUBLISHED_DAILY))
         )
+        self.weekly_csv = csv_table(spark, self.path("weekly_csv"), REPORT_COLUMNS, csv_per_user)
 
         logged_fetches = schemas.struct(schemas.FETCH_LOG, request_id=schemas.BIGINT)
         self.fetch_log = Table(spark, self.path("fetch_log"), logged_fetches, merge_after=_LOG_APPENDS)

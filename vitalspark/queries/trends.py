@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalspark.functions.times import time_literal
 from vitalspark.operators import history, population, trends, weekly
 from vitalspark.operators.daily import daily_table
+from vitalspark.operators.skew import distinct_users
 from vitalspark.plans.daily import build_daily
 from vitalspark.plans.weekly import publish_weekly, publish_weekly_from_csv
 from vitalspark.plans.workspace import Workspace
@@ -40,7 +41,7 @@ def republish_and_report(spark: SparkSession, data_dir: str, first_published_at:
     files, workspace = read_snapshot_files(spark, data_dir), Workspace.scratch(spark, "weekly")
     is_new = f"landed_at >= {time_literal(first_published_at)}"
     build_daily(files.where(f"NOT {is_new}"), workspace, full_rebuild=True)
-    changed = files.where(is_new).select("user_id").distinct()
+    changed = distinct_users(files.where(is_new))
     build_daily(files.join(changed, "user_id", "semi"), workspace, full_rebuild=True)
     report = publish_weekly_from_csv(read_daily_csv(spark, workspace.daily_csv.path), workspace)
     return report.select("user_id", "week", "day_count", *weekly.WEEK_METRICS)

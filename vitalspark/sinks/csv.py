@@ -12,25 +12,28 @@ from vitalspark import schemas
 from vitalspark.functions.numbers import fixed_point
 from vitalspark.functions.sql import identifier
 from vitalspark.sinks.buckets import BucketedTable
+from vitalspark.sinks.table import Table
 
 DECIMALS = 6
 OPTIONS = {"header": "true", "lineSep": "\n", "escape": '"'}
 
 
-def csv_table(
-    spark: SparkSession, path: str, columns: Sequence[str], per_user: bool = False, buckets: int | None = None
+def daily_csv_table(
+    spark: SparkSession, path: str, columns: Sequence[str], per_user: bool, buckets: int | None
 ) -> BucketedTable:
-    """A table of CSV files, sorted by its first two columns, of which the first is the user. Cells read as text."""
-    return BucketedTable(
-        spark,
-        path,
-        schemas.struct(user_id=schemas.BIGINT, **dict.fromkeys(columns[1:], schemas.STRING)),
-        file_format="csv",
-        options=OPTIONS,
-        buckets=buckets,
-        partition_by=["user_id"] if per_user else [],
-        sort_by=columns[:2],
-    )
+    """CSV files sorted by user and date, of which those of a few users can be replaced."""
+    return BucketedTable(spark, path, buckets=buckets, sort_by=("user_id", "date"), **_layout(columns, per_user))
+
+
+def csv_table(spark: SparkSession, path: str, columns: Sequence[str], per_user: bool) -> Table:
+    """CSV files that are replaced as a whole, for rows that are already partitioned and sorted by user."""
+    return Table(spark, path, **_layout(columns, per_user))
+
+
+def _layout(columns: Sequence[str], per_user: bool) -> dict:
+    """All cells but the user read back as text."""
+    schema = schemas.struct(**{name: schemas.BIGINT if name == "user_id" else schemas.STRING for name in columns})
+    return dict(schema=schema, file_format="csv", options=OPTIONS, partition_by=["user_id"] if per_user else [])
 
 
 def format_numbers(df: DataFrame, decimals: int = DECIMALS) -> DataFrame:
@@ -41,7 +44,7 @@ def format_numbers(df: DataFrame, decimals: int = DECIMALS) -> DataFrame:
     )
 
 
-def published_lines(table: BucketedTable) -> DataFrame:
+def published_lines(table: Table) -> DataFrame:
     """The data lines of a published daily CSV, without the user cell, numbered by date within each user."""
     lines = table.spark.read.text(table.folders(), recursiveFileLookup=True)
     lines = lines.where("NOT startswith(value, 'user_id,')")

@@ -14,6 +14,7 @@ from vitalspark import schemas
 from vitalspark.operators.daily import CYCLE_KEY, DAILY_INPUTS, DAY_KEY, IS_NIGHT, daily_table
 from vitalspark.operators.landed import current_copies, landed_rows, typed_records
 from vitalspark.operators.ranking import top_per_key
+from vitalspark.operators.skew import distinct_users
 from vitalspark.plans.workspace import Workspace
 from vitalspark.session import materialize, stage
 from vitalspark.sinks.buckets import KeyedTable
@@ -45,7 +46,7 @@ def start_daily_refresh(
         if not daily.exists():
             daily.upsert(daily_table(arrivals), label)
             return
-        history = stage(copies.history(arrivals.select("user_id").distinct()), "history")
+        history = stage(copies.history(distinct_users(arrivals)), "history")
         days = materialize(_touched_days(history, arrivals))
         needed = history.join(_contributors(history, days), list(_COPY_KEY), "semi")
         records = materialize(top_per_key(needed, _COPY_KEY, _COPY_RANK))
