@@ -98,6 +98,18 @@ def test_odd_pages(spark, model):
     assert extract_main_text(source.limit(0), model).count() == 0
 
 
+def test_misleading_class_names_do_not_hide_the_article(spark):
+    story, lengthy = "<h1>Title</h1><p>Body.", "<p>" + "Many more words than the story has. " * 9
+    pages = [
+        f'<article class="post tags-social comments-open">{story}</article><aside>{lengthy}</aside>',
+        f'<form><article>{story}<div class="topnav">Menu</div></article></form>',
+        "<article><header><h1>Title</h1><p>By someone</header><p>Body.</article>"
+        f'<div id="comments"><article>{lengthy}</article></div>',
+    ]
+    labelled = label_by_markup(table(spark, "html string", [(page,) for page in pages]))
+    assert values(labelled, "main_text") == ["Title\n\nBody."] * 3
+
+
 def test_markup_labels_a_bounded_sample(spark):
     marked = [labelled_page(seed) for seed in range(20)]
     source = table(spark, LABELLED, [*marked, *marked, labelled_page(1, semantic=False), (None, None)]).select("html")

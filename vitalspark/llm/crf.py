@@ -36,7 +36,7 @@ class ChainModel:
 
 
 def fit_chains(
-    chains: Sequence[Chain], labels: Sequence[Sequence[int]], passes: int = 60, penalty: float = 1.0
+    chains: Sequence[Chain], labels: Sequence[Sequence[int]], passes: int = 120, penalty: float = 0.3
 ) -> ChainModel:
     """Maximise the likelihood of the labels less an L2 ``penalty``, by Adagrad on the exact gradient.
 

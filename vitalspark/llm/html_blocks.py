@@ -41,6 +41,7 @@ ROLE_OF_WORD = {word: role for role, words in ROLE_WORDS.items() for word in wor
 CONTENT_ROLES = frozenset(("article", "content"))
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_WITHIN_NAME = re.compile(r"sidebar|footer|cookie|advert|sponsor|comments|menu|nav\b")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -151,6 +152,6 @@ def _roles(tag: str, attrs: list[tuple[str, str | None]]) -> frozenset[str]:
     words, hidden = [tag], False
     for name, value in attrs:
         if name in ("class", "id", "role", "itemprop") and value:
-            words += map(str.lower, _NAME_WORD.findall(value))
+            words += [*map(str.lower, _NAME_WORD.findall(value)), *_WITHIN_NAME.findall(value)]
         hidden = hidden or name == "hidden" or (name == "style" and bool(_INVISIBLE.search(value or "")))
     return frozenset([ROLE_OF_WORD[word] for word in words if word in ROLE_OF_WORD] + ["hidden"] * hidden)

@@ -54,10 +54,11 @@ def _ancestries(page: Page) -> dict[Element, _Ancestry]:
         elif not element.roles:
             continue
         # The element around the bulk of a page often has a class such as "has-sidebar" or "tags-travel".
-        is_bulk = 2 * element.prose > root.prose and "comments" not in roles | element.roles and "aside" not in tags
-        if element.tag == "main" or (element.tag == "article" and is_bulk):
+        is_bulk = 2 * element.prose > root.prose
+        is_secondary = "comments" in roles | element.roles or "aside" in tags
+        if element.tag == "main" or (element.tag == "article" and (element.titled or (is_bulk and not is_secondary))):
             found[element] = _Ancestry(tags, (roles | element.roles) & CONTENT_ROLES, None)
-        elif not (is_bulk and element.titled and "header" not in element.roles and element.roles - CONTENT_ROLES):
+        elif not (is_bulk and element.titled and element.roles - CONTENT_ROLES - {"header"}):
             clutter = element.prose if element.roles - CONTENT_ROLES else clutter
             found[element] = _Ancestry(tags, roles | element.roles, clutter)
     return found
