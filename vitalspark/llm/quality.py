@@ -20,7 +20,9 @@ from vitalspark.functions.sql import exprs
 from vitalspark.llm.arrays import bounds_of, chain, mix, owners_of, ranges, run_starts
 from vitalspark.llm.words import Words, readable, split_words, text_spans
 
-_CHUNK_BYTES = 2 << 20
+# A word has some thirty features, so those of only so many words, or so much training text, exist at a time.
+_WORDS_AT_ONCE = 8_000
+_TRAINING_BYTES = 1 << 17
 
 # Stands for a word that repeats the one before it. Being white space, it equals no real word.
 _DITTO = "\t" * 4
@@ -98,7 +100,7 @@ def _buckets(hashes: np.ndarray, settings: QualitySettings) -> np.ndarray:
 
 def feature_bags(texts: pa.Array, settings: QualitySettings) -> Iterator[Bag]:
     """The bag of each text."""
-    for start, end in text_spans(texts, _CHUNK_BYTES // 4):
+    for start, end in text_spans(texts, _TRAINING_BYTES):
         words = model_words(texts[start:end])
         of_words, of_pairs = word_features(words, settings), pair_features(words, settings)
         by_word = of_words.buckets[np.argsort(of_words.owners, kind="stable")]
@@ -161,23 +163,24 @@ class QualityModel:
 
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
-            spans = text_spans(texts, _CHUNK_BYTES)
-            means = [_mean_logits(model_words(texts[start:end]), logits, settings) for start, end in spans]
+            means = [_mean_logits(model_words(texts[start:end]), logits, settings) for start, end in text_spans(texts)]
             return pa.array(softmax(np.hstack([np.zeros((2, 0)), *means]) + bias[:, None])[1])
 
         return quality(F.expr(readable(column)))
 
 
 def _mean_logits(words: Words, logits: np.ndarray, settings: QualitySettings) -> np.ndarray:
-    of_words, of_pairs = word_features(words, settings), pair_features(words, settings)
-    owner, texts = owners_of(words.lengths), len(words.lengths)
-
-    def per_text(word_values: np.ndarray | None, pair_values: np.ndarray | None) -> np.ndarray:
-        per_word = np.bincount(of_words.owners, word_values)
-        return np.bincount(owner, per_word[words.codes], texts) + np.bincount(of_pairs.owners, pair_values, texts)
+    def totals(features: Features, owners: int) -> np.ndarray:
+        """For each owner, the sum of either logit and the number of features."""
+        return np.array([np.bincount(features.owners, row, owners) for row in (*logits[:, features.buckets], None)])
 
-    sums = [per_text(row[of_words.buckets], row[of_pairs.buckets]) for row in logits]
-    return np.array(sums) / np.maximum(per_text(None, None), 1)
+    starts = range(0, len(words.vocabulary), _WORDS_AT_ONCE)
+    parts = (words._replace(vocabulary=words.vocabulary[start : start + _WORDS_AT_ONCE]) for start in starts)
+    of_words = np.hstack([totals(word_features(part, settings), len(part.vocabulary)) for part in parts])
+    owner, texts = owners_of(words.lengths), len(words.lengths)
+    sums = [np.bincount(owner, row[words.codes], texts) for row in of_words]
+    sums = totals(pair_features(words, settings), texts) + sums
+    return sums[:2] / np.maximum(sums[2], 1)
 
 
 def train_quality_model(

@@ -13,10 +13,11 @@ from vitalspark.llm.license_scan import scan_licenses
 from vitalspark.llm.packing import pack_pieces
 from vitalspark.llm.quality import QualityModel, train_quality_model
 from vitalspark.llm.secret_scan import PATTERN_KINDS, find_secrets
+from vitalspark.llm.staging import configure
 from vitalspark.llm.token_counts import Vocabulary, count_tokens
 from vitalspark.llm.token_pieces import cut_documents
 from vitalspark.llm.warc import read_archives, resolve_revisits, write_archives
-from vitalspark.session import configure, scratch_folder, spread
+from vitalspark.session import scratch_folder, spread
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 0

@@ -1,4 +1,4 @@
-"""Intermediate tables in the shared folder, and joins that check a side's size before broadcasting it."""
+"""Session settings, intermediate tables in the shared folder, and joins that check a side's size before broadcasting it."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,6 +14,13 @@ MAX_BROADCAST_ROWS = 500_000
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def configure(spark: SparkSession) -> SparkSession:
+    """Apply the library's settings and, unless the session chose a size, keep batches of texts for Python small."""
+    for key, value in session.left_open(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}).items():
+        spark.conf.set(key, value)
+    return session.configure(spark)
+
+
 def stage(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` once, into Parquet that outlives any executor and that each reader can prune.
 

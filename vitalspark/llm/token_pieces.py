@@ -1,6 +1,7 @@
 """Tokenising documents and cutting them into pieces that fit a training window."""
 
 import json
+import os
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -97,6 +98,8 @@ def _safe_followers(definition: dict) -> np.ndarray:
 def _cut_batches(
     batches: Iterator[pa.RecordBatch], definition: str, window: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
+    # Spark already runs a task per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encoder = None
     for chunk in text_chunks(batches):
         encoder = encoder or BatchEncoder(definition)

@@ -11,7 +11,7 @@ from xxhash import xxh3_64_intdigest
 from vitalspark.llm.arrays import bounds_of, even_spans, ranges
 
 # A task works on about this much text at a time, which bounds its memory. A longer text is still taken whole.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 
 def readable(column: str) -> str:
@@ -29,6 +29,8 @@ def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) ->
     for batch in batches:
         for start, end in text_spans(batch["text"], limit):
             yield batch[start:end]
+        # Workers are reused, and Arrow's allocator would hold on to its peak while numpy's grows beside it.
+        pa.default_memory_pool().release_unused()
 
 
 class Words(NamedTuple):
@@ -78,7 +80,7 @@ def number_words(words: pa.Array, bounds: np.ndarray) -> Words:
 class WordMemo:
     """Remembers what a costly function gave for each word, and starts afresh beyond ``max_bytes``."""
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 48 << 20):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 32 << 20):
         self.compute = compute
         self.max_bytes = max_bytes
         self.words: pa.Array | None = None
@@ -89,7 +91,9 @@ class WordMemo:
         if self.words is None or self.words.nbytes + self.values.nbytes > self.max_bytes:
             self.words, self.values = vocabulary, self.compute(vocabulary)
             return self.values
-        places = pc.index_in(vocabulary, self.words).fill_null(-1).to_numpy().copy()
+        # Asked this way round, Arrow builds its hash table of the few new words and not of the many known.
+        asked_at, places = pc.index_in(self.words, vocabulary), np.full(len(vocabulary), -1)
+        places[asked_at.drop_null().to_numpy()] = pc.indices_nonzero(asked_at.is_valid()).to_numpy()
         unseen = vocabulary.filter(places < 0)
         places[places < 0] = len(self.words) + np.arange(len(unseen))
         self.words = pa.concat_arrays([self.words, unseen])
