@@ -99,6 +99,11 @@ def test_allow_list_spares_harmless_strings_but_no_fixed_pattern(spark):
     assert found == [[]] * len(harmless) + [[("entropy_base64", 4, 96)], [("hex", 7, 39)], [("assign", 9, 16)]]
 
 
+def test_a_secret_at_the_end_of_a_very_long_text(spark):
+    found = find_secrets(documents(spark, ["😀 word " * 300_000 + KEY]))
+    assert spans(rows(found)) == [[("entropy_base64", 2_100_000, 2_100_032)]]
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark):
     assert values(find_secrets(documents(spark, [KEY] * 3, [1, 1, None])), "doc_id") == [None, 1, 1]
     assert find_secrets(documents(spark, [])).count() == 0

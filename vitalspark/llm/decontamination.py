@@ -69,7 +69,7 @@ class _Benchmark(NamedTuple):
 def find_leaks(documents: DataFrame, items: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
     """One row for each document and each item that has leaked into it. Clean documents have none.
 
-    ``items`` has ``item_id`` and either ``question`` and ``answer``, or one ``text``. The answer of such a text is
+    ``items`` has ``item_id`` and one ``text``, or else ``question`` and ``answer``. The answer within a text is
     what follows its last question mark or "Answer:", and without one the last third of its words.
 
     The columns are ``doc_id``, ``item_id``, the best BM25 ``score``, the ``first_word`` of the first passage with
@@ -105,7 +105,7 @@ def plain_words(texts: pa.Array) -> Words:
 
 def _hashed_items(items: DataFrame) -> DataFrame:
     """The distinct items with a number ``item``, their hashed ``words``, and how many of those are the question."""
-    if {"question", "answer"} <= set(items.columns):
+    if "text" not in items.columns:
         parts, asked = items.select("item_id", "question", "answer"), "size(question)"
     else:
         question = r"regexp_extract(text, '(?is)^.*(?:\\?|\\banswer\\s*:)', 0)"

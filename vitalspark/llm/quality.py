@@ -20,9 +20,8 @@ from vitalspark.functions.sql import exprs
 from vitalspark.llm.arrays import bounds_of, chain, mix, owners_of, ranges, run_starts
 from vitalspark.llm.words import Words, readable, split_words, text_spans
 
-# A word has some thirty features, so those of only so many words, or so much training text, exist at a time.
-_WORDS_AT_ONCE = 8_000
-_TRAINING_BYTES = 1 << 17
+# Every character gives several features, so they are made for only this many bytes at a time.
+_FEATURE_BYTES = 1 << 17
 
 # Stands for a word that repeats the one before it. Being white space, it equals no real word.
 _DITTO = "\t" * 4
@@ -100,7 +99,7 @@ def _buckets(hashes: np.ndarray, settings: QualitySettings) -> np.ndarray:
 
 def feature_bags(texts: pa.Array, settings: QualitySettings) -> Iterator[Bag]:
     """The bag of each text."""
-    for start, end in text_spans(texts, _TRAINING_BYTES):
+    for start, end in text_spans(texts, _FEATURE_BYTES):
         words = model_words(texts[start:end])
         of_words, of_pairs = word_features(words, settings), pair_features(words, settings)
         by_word = of_words.buckets[np.argsort(of_words.owners, kind="stable")]
@@ -174,8 +173,8 @@ def _mean_logits(words: Words, logits: np.ndarray, settings: QualitySettings) ->
         """For each owner, the sum of either logit and the number of features."""
         return np.array([np.bincount(features.owners, row, owners) for row in (*logits[:, features.buckets], None)])
 
-    starts = range(0, len(words.vocabulary), _WORDS_AT_ONCE)
-    parts = (words._replace(vocabulary=words.vocabulary[start : start + _WORDS_AT_ONCE]) for start in starts)
+    spans = text_spans(words.vocabulary, _FEATURE_BYTES)
+    parts = (words._replace(vocabulary=words.vocabulary[start:end]) for start, end in spans)
     of_words = np.hstack([totals(word_features(part, settings), len(part.vocabulary)) for part in parts])
     owner, texts = owners_of(words.lengths), len(words.lengths)
     sums = [np.bincount(owner, row[words.codes], texts) for row in of_words]
