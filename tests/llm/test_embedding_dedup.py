@@ -22,7 +22,9 @@ def test_links_equal_all_pairs(spark):
     random = np.random.default_rng(1)
     base = random.normal(size=(60, 32))
     crowd = base[0] + random.normal(size=(150, 32)) * 0.25
-    vectors = np.vstack([base, at_cosine(random, base, 0.9301) * 9, at_cosine(random, base, 0.9299), crowd, crowd[:20]])
+    tight = base[1] + random.normal(size=(150, 32)) * random.choice((0.02, 0.1, 0.4), (150, 1))
+    around_threshold = [at_cosine(random, base, 0.9301) * 9, at_cosine(random, base, 0.9299)]
+    vectors = np.vstack([base, *around_threshold, crowd, crowd[:20], tight, tight[:9]])
     labels = (random.random(len(vectors)) < 0.2).astype(int)
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (unit @ unit.T >= 0.93) & (labels[:, None] == labels)

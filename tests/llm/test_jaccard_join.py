@@ -37,7 +37,7 @@ def all_pairs(texts: list[str | None], settings: JaccardSettings) -> list[tuple]
 
 
 def hard_texts() -> list[str | None]:
-    """Near copies around the threshold at many sizes, a crowd, a long chain, nested texts and a common passage."""
+    """Near copies around the threshold at many sizes, two crowds, a long chain, nested texts and a common passage."""
     random, texts = Random(5), []
     for length in (*range(2, 40), 60, 90, 140, 210, 320, 2_000):
         original = prose(random, length)
@@ -45,6 +45,7 @@ def hard_texts() -> list[str | None]:
         texts += [edited(random, original, random.randint(1, 1 + length // 30)) for _ in range(2)]
     crowd, passage, chain = prose(random, 150), prose(random, 70), prose(random, 400)
     texts += [edited(random, crowd, random.randint(0, 5)) for _ in range(130)]
+    texts += [[*chain[:200], f"stamp{number % 70}"] for number in range(80)]
     texts += [prose(random, random.randint(0, 40)) + passage for _ in range(80)]
     texts += [chain[start : start + 100] for start in range(0, 300, 7)] + [chain[:end] for end in range(1, 60)]
     random.shuffle(texts)
@@ -69,6 +70,14 @@ def test_first_of_each_group_stays_with_its_columns(spark):
     assert values(kept, "doc_id") == [None, 1, 2, 3, 3, 3]
 
 
+def test_documents_larger_than_a_tile(spark):
+    random = Random(3)
+    words = prose(random, 40_000)
+    texts = [" ".join(each) for each in (words, edited(random, words, 100), words[:30_000] + prose(random, 10_000))]
+    found = group_similar_documents(documents(spark, texts), JaccardSettings(tile_bytes=100))
+    assert values(found, "doc_id", "n_links", "component_id") == [(0, 1, 0), (1, 1, 0), (2, 0, 2)]
+
+
 def test_no_documents(spark):
     assert group_similar_documents(documents(spark, [])).count() == 0
 

@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from vitalspark.functions.sql import exprs
 from vitalspark.llm.arrays import chain, even_spans, mix
 from vitalspark.llm.staging import stage
-from vitalspark.llm.tiles import verify_cells, with_groups
+from vitalspark.llm.tiles import Cells, with_groups
 
 # Projections are computed on whole numbers of this scale. They are then exact, and so the same in every task.
 _SCALE = 1 << 20
 
 _PROJECTIONS_AT_ONCE = 1 << 21
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -104,11 +105,14 @@ def group_embeddings(embeddings: DataFrame, settings: EmbeddingSettings = Embedd
     (largest,) = classes.groupBy("label", "dimensions").count().agg(F.max("count")).first()
     hasher = StableHasher.for_rows(largest or 0, settings)
     tables, step = range(hasher.tables), settings.tables_per_pass
-    links = (_links_in_tables(classes, hasher, tables[first : first + step], settings) for first in tables[::step])
-    return with_groups(vectors.select("vec_id", "fingerprint"), "vec_id", reduce(DataFrame.union, links))
+    close, half_angle = partial(_close_pairs, hasher=hasher), math.sqrt((1 + settings.min_cosine) / 2) + _ROUNDING
+    cliques = _buckets(classes, hasher, tables[:1], settings).find_cliques(partial(close, min_cosine=half_angle))
+    passes = (_buckets(classes, hasher, tables[first : first + step], settings) for first in tables[::step])
+    links = (cells.verify(partial(close, min_cosine=settings.min_cosine), ["fingerprint"], cliques) for cells in passes)
+    return with_groups(vectors.select("vec_id", "fingerprint"), "vec_id", reduce(DataFrame.union, links), cliques)
 
 
-def _links_in_tables(classes: DataFrame, hasher: StableHasher, tables: range, settings: EmbeddingSettings) -> DataFrame:
+def _buckets(classes: DataFrame, hasher: StableHasher, tables: range, settings: EmbeddingSettings) -> Cells:
     @F.arrow_udf("array<bigint>")
     def buckets_of(embeddings: pa.Array) -> pa.Array:
         lengths = embeddings.value_lengths().to_numpy()
@@ -123,9 +127,7 @@ def _links_in_tables(classes: DataFrame, hasher: StableHasher, tables: range, se
     members = classes.select("*", F.posexplode_outer(buckets_of("embedding"))).selectExpr(
         "* EXCEPT (pos, col)", f"pos + {tables.start} AS table", "col AS bucket", "true AS asks", "true AS listed"
     )
-    cell = ("label", "dimensions", "table", "bucket")
-    compare = partial(_close_pairs, hasher=hasher, min_cosine=settings.min_cosine)
-    return stage(verify_cells(members, cell, ["fingerprint"], f"1 / {settings.tile_rows}", compare), "vector-links")
+    return Cells(members, ["bucket", "table", "label", "dimensions"], f"1 / {settings.tile_rows}")
 
 
 def _matrix(embeddings: pa.Array) -> np.ndarray:

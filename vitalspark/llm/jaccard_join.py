@@ -27,7 +27,7 @@ from vitalspark.llm.arrays import bounds_of
 from vitalspark.llm.pigeonhole import SizeBands
 from vitalspark.llm.shingles import hashed_shingles, intersection_sizes, numbered_shingles
 from vitalspark.llm.staging import broadcast_if_small, stage, without_ids
-from vitalspark.llm.tiles import verify_cells, with_groups
+from vitalspark.llm.tiles import Cells, with_groups
 from vitalspark.llm.words import readable, text_chunks
 
 _CHUNK_BYTES = 1 << 20
@@ -65,10 +65,12 @@ def group_similar_documents(documents: DataFrame, settings: JaccardSettings = Ja
     entries = _unsettled_entries(sketches, texts)
     postings = _shared_postings(entries, settings)
     members = _cell_members(_allocate(postings), postings).join(entries.drop("band", "home", "spare"), "entry")
-    share = f"greatest(1 / {settings.tile_rows}, bytes / {settings.tile_bytes})"
-    links = verify_cells(members, ["cell"], ["size", "fingerprint"], share, partial(_similar_pairs, settings=settings))
+    cells = Cells(members, ["cell"], f"greatest(1 / {settings.tile_rows}, least(1, bytes / {settings.tile_bytes}))")
+    similar = partial(_similar_pairs, shingle_words=settings.shingle_words)
+    cliques = cells.find_cliques(partial(similar, percent=(100 + settings.percent) / 2))
+    links = cells.verify(partial(similar, percent=settings.percent), ["size", "fingerprint"], cliques)
     rows = sketches.where("home").selectExpr("doc_id", "size AS n_shingles", "fingerprint")
-    return with_groups(rows, "doc_id", stage(links, "jaccard-links"))
+    return with_groups(rows, "doc_id", links, cliques)
 
 
 def drop_similar_documents(documents: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
@@ -203,7 +205,9 @@ def _cell_members(lookups: DataFrame, postings: DataFrame) -> DataFrame:
     )
 
 
-def _similar_pairs(tile: pa.Table, asking: np.ndarray, listed: np.ndarray, settings: JaccardSettings) -> np.ndarray:
-    sets = numbered_shingles(tile["text"].combine_chunks(), settings.shingle_words)
+def _similar_pairs(
+    tile: pa.Table, asking: np.ndarray, listed: np.ndarray, shingle_words: int, percent: float
+) -> np.ndarray:
+    sets = numbered_shingles(tile["text"].combine_chunks(), shingle_words)
     shared = intersection_sizes(sets, asking, listed)
-    return 100 * shared >= settings.percent * (sets.sizes[asking, None] + sets.sizes[listed] - shared)
+    return 100 * shared >= percent * (sets.sizes[asking, None] + sets.sizes[listed] - shared)

@@ -4,54 +4,136 @@ Exact copies are first reduced to one *class*, with a ``fingerprint``, the small
 of ``copies``. Candidate classes meet in *cells*, where those that ``ask`` are compared with those that are
 ``listed``. A large cell is cut into *tiles* of bounded size, which spread over all executors. A tile gives one row
 per linked class, with its number of links and the smallest id that it reaches there.
+
+A crowd of nearly equal classes is not even compared. Those within half the linking distance of one *pivot* form
+a *clique*: by the triangle inequality all its pairs are linked, so its links follow from its size.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from vitalspark.functions.sql import exprs
+from vitalspark.functions.sql import exprs, listed
 from vitalspark.llm.components import connected_components, smallest_reachable
 from vitalspark.llm.staging import broadcast_if_small, stage
 
-# Takes a tile and the row numbers of its asking and its listed classes, and gives a matrix of which are linked.
+# Takes a tile and the row numbers of its asking and its listed classes, and gives a matrix of which are close.
 Comparison = Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]
 
+_CLASS = ("fingerprint", "first_id", "copies")
 
-def verify_cells(
-    members: DataFrame, cell: Sequence[str], order: Sequence[str], share: str, compare: Comparison
-) -> DataFrame:
-    """Link each asking class with the similar listed classes of its cell that precede it in ``order``.
 
-    ``members`` has one row per cell and class, and ``share`` is SQL for how much of a tile's side a class takes.
-    The result has ``fingerprint``, ``first_id``, ``links`` (counting copies) and ``reached``.
-    """
-    sides = (f"int(ceil(sum(IF({role}, {share}, 0)))) AS {role}_blocks" for role in ("asks", "listed"))
-    large = members.groupBy(*cell).agg(*exprs(*sides)).where("asks_blocks > 1 OR listed_blocks > 1")
-    rows, columns = (f"greatest({role}_blocks, 1)" for role in ("asks", "listed"))
-    own_row, own_column = (f"int(pmod(xxhash64(fingerprint), {blocks}))" for blocks in (rows, columns))
-    across = f"transform(sequence(0, {columns} - 1), c -> named_struct('tile_row', {own_row}, 'tile_column', c))"
-    down = f"transform(sequence(0, {rows} - 1), r -> named_struct('tile_row', r, 'tile_column', {own_column}))"
-    tiles = (
-        members.join(broadcast_if_small(stage(large, "large-cells")), list(cell), "left")
-        .selectExpr("*", f"inline(array_union(IF(asks, {across}, array()), IF(listed, {down}, array())))")
-        .selectExpr(
-            "* EXCEPT (asks, listed, asks_blocks, listed_blocks)",
-            f"asks AND tile_row = {own_row} AS asks",
-            f"listed AND tile_column = {own_column} AS listed",
+@dataclass(frozen=True)
+class Cells:
+    """One row of ``members`` per cell and class. ``share`` is SQL for how much of a tile's side a class takes."""
+
+    members: DataFrame
+    keys: Sequence[str]
+    share: str
+
+    def find_cliques(self, within_half: Comparison) -> DataFrame | None:
+        """The classes close to the pivot of a cell that exceeds a tile, with their ``clique``; None without any."""
+        cells = self.members.groupBy(*self.keys).agg(*exprs("min(fingerprint) AS clique", f"sum({self.share}) AS load"))
+        crowded = stage(cells.where("load > 1").drop("load"), "crowded-cells")
+        if crowded.isEmpty():
+            return None
+        crowds = self.members.join(broadcast_if_small(crowded), list(self.keys))
+        around_pivots = crowds.selectExpr("* EXCEPT (asks, listed)", "fingerprint = clique AS asks", "true AS listed")
+
+        def near_pivot(tile: pa.Table, pivot: np.ndarray, crowd: np.ndarray) -> pa.Table:
+            return tile.select([*_CLASS, "clique"]).take(crowd[within_half(tile, pivot, crowd)[0] | (crowd == pivot)])
+
+        schema = "fingerprint binary, first_id bigint, copies bigint, clique binary"
+        near = Cells(around_pivots, self.keys, self.share)._map_tiles(near_pivot, schema, ["fingerprint"])
+        return stage(near.groupBy(*_CLASS).agg(*exprs("min(clique) AS clique")), "cliques")
+
+    def verify(self, compare: Comparison, order: Sequence[str], cliques: DataFrame | None) -> DataFrame:
+        """Link each asking class with the close listed classes of its cell that precede it in ``order``.
+
+        The staged result has ``fingerprint``, ``first_id``, ``links`` (counting copies) and ``reached``. It leaves
+        the pairs within a clique to ``clique_links``.
+        """
+
+        def link_tile(tile: pa.Table, asking: np.ndarray, offered: np.ndarray) -> pa.Table | None:
+            linked = compare(tile, asking, offered) & (asking[:, None] > offered)
+            if "clique" in tile.column_names and linked.any():
+                clique = tile["clique"].combine_chunks().dictionary_encode().indices.to_numpy()
+                linked &= clique[asking, None] != clique[offered]
+            one, other = np.nonzero(linked)
+            return _link_rows(tile, asking[one], offered[other]) if len(one) else None
+
+        cells = self if cliques is None else self._parted(cliques)
+        schema = "fingerprint binary, first_id bigint, links bigint, reached bigint"
+        return stage(cells._map_tiles(link_tile, schema, order), "links")
+
+    def _parted(self, cliques: DataFrame) -> "Cells":
+        """Split each cell so that its first clique never meets itself.
+
+        In one part the other classes ask everyone, and in the second that clique asks the other classes.
+        """
+        members = self.members.join(broadcast_if_small(cliques.select("fingerprint", "clique")), "fingerprint", "left")
+        firsts = members.where("clique IS NOT NULL").groupBy(*self.keys).agg(*exprs("min(clique) AS first_clique"))
+        parts = (
+            members.join(broadcast_if_small(stage(firsts, "cell-cliques")), list(self.keys), "left")
+            .selectExpr("*", "(clique = first_clique) IS TRUE AS inside")
+            .selectExpr("*", "explode(IF(first_clique IS NULL, array(false), array(false, true))) AS second")
+            .selectExpr(
+                "* EXCEPT (asks, listed, clique, first_clique, inside)",
+                "asks AND inside = second AS asks",
+                "listed AND NOT (inside AND second) AS listed",
+                "coalesce(clique, fingerprint || X'00') AS clique",
+            )
         )
-    )
+        return Cells(parts, [*self.keys, "second"], self.share)
 
-    def link_tile(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([(column, "ascending") for column in order])
-        asking, listed = (np.flatnonzero(tile[role].to_numpy()) for role in ("asks", "listed"))
-        one, other = np.nonzero(compare(tile, asking, listed) & (asking[:, None] > listed))
-        return _link_rows(tile, asking[one], listed[other])
+    def _map_tiles(self, function: Callable[..., pa.Table | None], schema: str, order: Sequence[str]) -> DataFrame:
+        """Call a function with each tile, sorted by ``order``, and its asking and its listed rows."""
+        sides = (f"int(ceil(sum(IF({role}, {self.share}, 0)))) AS {role}_blocks" for role in ("asks", "listed"))
+        large = self.members.groupBy(*self.keys).agg(*exprs(*sides)).where("asks_blocks > 1 OR listed_blocks > 1")
+        rows, columns = (f"greatest({role}_blocks, 1)" for role in ("asks", "listed"))
+        own_row, own_column = (f"int(pmod(xxhash64(fingerprint), {blocks}))" for blocks in (rows, columns))
+        across = f"transform(sequence(0, {columns} - 1), c -> named_struct('tile_row', {own_row}, 'tile_column', c))"
+        down = f"transform(sequence(0, {rows} - 1), r -> named_struct('tile_row', r, 'tile_column', {own_column}))"
+        in_tile = f"PARTITION BY {listed(self.keys)}, tile_row, tile_column ORDER BY {listed(order)}"
 
-    schema = "fingerprint binary, first_id bigint, links bigint, reached bigint"
-    return tiles.groupBy(*cell, "tile_row", "tile_column").applyInArrow(link_tile, schema)
+        # Most tiles are tiny. Sent many to a batch, they cost far less than as groups of applyInArrow.
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for tile in _whole_tiles(batches):
+                asking, offered = (np.flatnonzero(tile[role].to_numpy()) for role in ("asks", "listed"))
+                if len(asking) and len(offered) and (result := function(tile, asking, offered)) is not None:
+                    yield from result.to_batches()
+
+        return (
+            self.members.join(broadcast_if_small(stage(large, "large-cells")), list(self.keys), "left")
+            .selectExpr("*", f"inline(array_union(IF(asks, {across}, array()), IF(listed, {down}, array())))")
+            .selectExpr(
+                "* EXCEPT (asks, listed, asks_blocks, listed_blocks)",
+                f"asks AND tile_row = {own_row} AS asks",
+                f"listed AND tile_column = {own_column} AS listed",
+                f"row_number() OVER ({in_tile}) = 1 AS opens_tile",
+            )
+            .mapInArrow(run, schema)
+        )
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The tiles of more than one row, put together again where batches cut through them."""
+    parts, rows = [], 0
+    for batch in batches:
+        openings = np.flatnonzero(batch["opens_tile"].to_numpy(zero_copy_only=False)).tolist()
+        for start, end in pairwise([0, *openings, len(batch)]):
+            parts.append(batch[start:end])
+            rows += end - start
+            if end < len(batch):
+                if rows > 1:
+                    yield pa.Table.from_batches(parts)
+                parts, rows = [], 0
+    if rows > 1:
+        yield pa.Table.from_batches(parts)
 
 
 def _link_rows(tile: pa.Table, one: np.ndarray, other: np.ndarray) -> pa.Table:
@@ -62,11 +144,19 @@ def _link_rows(tile: pa.Table, one: np.ndarray, other: np.ndarray) -> pa.Table:
     return pa.table(columns, ["fingerprint", "first_id", "links", "reached"]).filter(links > 0)
 
 
-def with_groups(rows: DataFrame, id_column: str, links: DataFrame) -> DataFrame:
-    """Replace the ``fingerprint`` of each row by its ``n_links`` and ``component_id``, given the staged links.
+def clique_links(cliques: DataFrame) -> DataFrame:
+    """The links that each class has within its clique, in the columns of ``Cells.verify``."""
+    totals = cliques.groupBy("clique").agg(*exprs("sum(copies) AS total", "min(first_id) AS reached"))
+    joined = cliques.join(broadcast_if_small(stage(totals, "clique-totals")), "clique")
+    return joined.selectExpr("fingerprint", "first_id", "total - copies AS links", "reached")
+
+
+def with_groups(rows: DataFrame, id_column: str, links: DataFrame, cliques: DataFrame | None) -> DataFrame:
+    """Replace the ``fingerprint`` of each row by its ``n_links`` and ``component_id``.
 
     Copies are linked with each other. A row without a fingerprint is a component of its own.
     """
+    links = links if cliques is None else links.union(clique_links(cliques))
     counted = rows.where("fingerprint IS NOT NULL").selectExpr("fingerprint", f"{id_column} AS first_id", "1L AS links")
     components = connected_components(links.select("first_id", "reached")).toDF("first_id", "component")
     classes = (
