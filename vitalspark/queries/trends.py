@@ -44,7 +44,8 @@ def republish_and_report(spark: SparkSession, data_dir: str, first_published_at:
     changed = distinct_users(files.where(is_new))
     build_daily(files.join(changed, "user_id", "semi"), workspace, full_rebuild=True)
     report = publish_weekly_from_csv(read_daily_csv(spark, workspace.daily_csv.path), workspace)
-    return report.select("user_id", "week", "day_count", *weekly.WEEK_METRICS)
+    counted = report.withColumn("sum_workout_count", report["sum_workout_count"].cast("bigint"))
+    return counted.select("user_id", "week", "day_count", *weekly.WEEK_METRICS)
 
 
 def scan_daily_csv(spark: SparkSession, data_dir: str) -> DataFrame:
