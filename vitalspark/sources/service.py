@@ -30,7 +30,7 @@ from vitalspark.operators.normalize import add_missing_columns
 from vitalspark.operators.pages import page_elements, page_problem, reachable_replies, read_replies, walk_chains
 from vitalspark.operators.ranges import page_size
 from vitalspark.schemas import BIGINT, FETCH_KEY, INT, TIMESTAMP
-from vitalspark.session import stage
+from vitalspark.session import spread, stage
 from vitalspark.sources import paging
 from vitalspark.sources.paging import DEFAULT_LIMITS, Fetch, FetchPage, PageRequest, PagingLimits
 
@@ -162,7 +162,7 @@ class RecordedService:
     def _bounded_replies(self) -> DataFrame:
         oversized = self.responses.groupBy(*FETCH_KEY).count().where(f"count > {self.max_responses}")
         if oversized.isEmpty():
-            return read_replies(self.responses)
+            return read_replies(spread(self.responses, *FETCH_KEY))
         keys = stage(oversized, "large-fetches")
         small, large = (read_replies(self.responses.join(keys, list(FETCH_KEY), how)) for how in ("anti", "semi"))
         return small.unionByName(reachable_replies(large, self.limits))
