@@ -64,7 +64,7 @@ def group_similar_documents(documents: DataFrame, settings: JaccardSettings = Ja
     sketches = stage(sketches.selectExpr("*", "xxhash64(fingerprint, band) AS entry"), "jaccard-sketches")
     entries = _unsettled_entries(sketches, texts)
     postings = _shared_postings(entries, settings)
-    members = _cell_members(_allocate(postings), postings).join(entries.drop("band", "home", "spare"), "entry")
+    members = _cell_members(_allocate(postings), postings, entries)
     cells = Cells(members, ["cell"], f"greatest(1 / {settings.tile_rows}, least(1, bytes / {settings.tile_bytes}))")
     similar = partial(_similar_pairs, shingle_words=settings.shingle_words)
     cliques = cells.find_cliques(partial(similar, percent=(100 + settings.percent) / 2))
@@ -192,7 +192,7 @@ def _allocate(postings: DataFrame) -> DataFrame:
     )
 
 
-def _cell_members(lookups: DataFrame, postings: DataFrame) -> DataFrame:
+def _cell_members(lookups: DataFrame, postings: DataFrame, entries: DataFrame) -> DataFrame:
     """The entries that ask in each cell, and those on any list that they read. A cell reads a list once."""
     index = postings.where("home").selectExpr("IF(whole, signature, ~signature) AS list", "entry")
     listed = lookups.select("cell", "list").distinct().join(index, "list")
@@ -200,7 +200,8 @@ def _cell_members(lookups: DataFrame, postings: DataFrame) -> DataFrame:
         lookups.selectExpr("cell", "entry", "true AS asking")
         .union(listed.selectExpr("cell", "entry", "false AS asking"))
         .groupBy("cell", "entry")
-        .agg(*exprs("bool_or(asking) AS asks", "bool_or(NOT asking) AS listed")),
+        .agg(*exprs("bool_or(asking) AS asks", "bool_or(NOT asking) AS listed"))
+        .join(entries.drop("band", "home", "spare"), "entry"),
         "jaccard-members",
     )
 
