@@ -20,6 +20,7 @@ from vitalspark.llm.token_pieces import BatchEncoder, cut_documents
 
 PIECES = "doc_id bigint, start bigint, length bigint"
 FRAGMENTS = [" ", " ", "\n", "\t", " ", " ", "\x85", "\x1c", "'s", "a", "é", "1", "…", "<", "<|endoftext|>"]
+FRAGMENTS += ["the", ".", "...", ",", "?!"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])

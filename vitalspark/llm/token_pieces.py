@@ -21,6 +21,8 @@ _ENCODE_BYTES = 1 << 16
 
 # Every byte with which a white-space character can start in UTF-8.
 _SPACE_STARTS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+_MARKS = set(b".,;:!?")
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 def cut_documents(documents: DataFrame, tokenizer_file: str, window: int, end_id: int) -> DataFrame:
@@ -41,15 +43,16 @@ def cut_documents(documents: DataFrame, tokenizer_file: str, window: int, end_id
 class BatchEncoder:
     """Gives the ids that a tokenizer gives, but shows it each distinct word only once.
 
-    A byte-level tokenizer never merges across a space that is followed by a visible character, so texts can be
-    cut there and their stretches encoded apart. Any other tokenizer gets whole texts.
+    A byte-level tokenizer never merges across a space that a visible character follows, nor a letter with a
+    punctuation mark. So texts can be cut there and their stretches encoded apart. Any other tokenizer gets
+    whole texts.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.cuts_before = _safe_followers(json.loads(definition))
+        self.after_space, self.after_letter = _safe_cuts(json.loads(definition))
         self.ids_of = WordMemo(self._encode)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -64,9 +67,10 @@ class BatchEncoder:
         starts = np.frombuffer(offsets, np.int32, len(texts) + 1)
         data = np.frombuffer(content, np.uint8, starts[-1])
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[: max(len(data) - 1, 0)] = (data[:-1] == ord(" ")) & self.cuts_before[data[1:]]
+        is_cut[:-2] = (data[:-1] == ord(" ")) & self.after_space[data[1:]]
         # The byte after a text's last one belongs to the next text.
         is_cut[starts - 1] = False
+        is_cut[1:-1] |= _IS_LETTER[data[:-1]] & self.after_letter[data[1:]]
         is_cut[starts] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         stretches = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
@@ -81,18 +85,20 @@ class BatchEncoder:
         return pa.concat_arrays(parts)
 
 
-def _safe_followers(definition: dict) -> np.ndarray:
-    """For each byte, whether a text may be cut before a space that this byte follows."""
+def _safe_cuts(definition: dict) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte: may a text be cut before a space that it follows, and may it be cut off a letter?"""
     splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens") or []
-    splits_at_spaces = (
+    is_byte_level = (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not definition.get("normalizer")
         and not any(" " in token["content"] or token["rstrip"] for token in added)
     )
-    safe = np.full(256, splits_at_spaces)
-    safe[_SPACE_STARTS + [token["content"].encode()[0] for token in added]] = False
-    return safe
+    after_space, after_letter = np.full(256, is_byte_level), np.zeros(256, bool)
+    after_space[_SPACE_STARTS + [token["content"].encode()[0] for token in added]] = False
+    marks = _MARKS.difference(*(token["content"].encode() for token in added))
+    after_letter[list(marks)] = is_byte_level and not splitter.get("add_prefix_space")
+    return after_space, after_letter
 
 
 def _cut_batches(
