@@ -59,6 +59,12 @@ def test_plan_places_every_piece_once(histogram):
     assert placed == histogram
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_rounding_wastes_little_on_a_sparse_histogram(seed):
+    lengths = np.random.default_rng(seed).lognormal(4.3, 1, 300).astype(int) % 256 + 1
+    assert plan_patterns(Counter(lengths.tolist()), 256).total() <= -(-lengths.sum() // 256) + 1
+
+
 def test_plan_beats_greedy_packing():
     # Taking the largest first would pair the fours and need 1,167 sequences.
     assert plan_patterns({4: 1_000, 3: 2_000}, 10) == {(4, 3, 3): 1_000}

@@ -29,22 +29,32 @@ Pattern = tuple[int, ...]
 
 
 def plan_patterns(histogram: Mapping[int, int], capacity: int) -> Counter[Pattern]:
-    """How often to use each pattern, so that every piece of the histogram has exactly one place."""
-    left = np.zeros(capacity + 1, np.int64)
-    left[list(histogram)] = list(histogram.values())
-    plan: Counter[Pattern] = Counter()
+    """How often to use each pattern, so that every piece of the histogram has exactly one place.
+
+    Rounding up can spend the short pieces that the residual needs to fill its gaps. The fitted repeats are
+    therefore rounded both to the nearest number and down, and the plan with fewer sequences wins.
+    """
+    counts = np.zeros(capacity + 1, np.int64)
+    counts[list(histogram)] = list(histogram.values())
+    patterns = filling_patterns(counts > 0)
+    # Full pieces need no plan, and their number would dwarf the rest of the fit.
+    repeats = solve_nnls(patterns, counts[:-1]) if len(patterns) else np.zeros(0)
+    used = np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats)]
+    plans = (_completed(patterns[used], np.floor(repeats[used] + lift), counts) for lift in (0.5, 1e-6))
+    return min(plans, key=Counter.total)
+
+
+def _completed(patterns: np.ndarray, repeats: np.ndarray, counts: np.ndarray) -> Counter[Pattern]:
+    """Use each pattern as often as wanted while its pieces last, and pack the rest greedily."""
+    left, plan = counts.copy(), Counter()
 
     def use(pattern: Pattern, wanted: float) -> None:
-        repeats = int(min(wanted, *(left[size] // count for size, count in Counter(pattern).items())))
-        np.subtract.at(left, list(pattern), repeats)
-        plan[pattern] += repeats
-
-    patterns = filling_patterns(left > 0)
-    if len(patterns):
-        # Full pieces need no plan, and their number would dwarf the rest of the fit.
-        repeats = solve_nnls(patterns, left[:-1])
-        for place in sorted(np.flatnonzero(repeats >= 0.5), key=lambda place: -repeats[place]):
-            use(tuple(size for size in patterns[place].tolist() if size), np.floor(repeats[place] + 0.5))
+        times = int(min(wanted, *(left[size] // count for size, count in Counter(pattern).items())))
+        np.subtract.at(left, list(pattern), times)
+        plan[pattern] += times
+
+    for sizes, wanted in zip(patterns.tolist(), repeats.tolist(), strict=True):
+        use(tuple(filter(None, sizes)), max(wanted, 0))
     while left.any():
         use(tuple(_largest_that_fit(left.copy())), np.inf)
     return +plan
