@@ -62,6 +62,13 @@ def test_join_equals_all_pairs(spark, monkeypatch, settings, broadcast_rows):
     assert values(found, "doc_id", "n_shingles", "n_links", "component_id") == all_pairs(texts, settings)
 
 
+def test_components_are_the_same_without_link_counts(spark):
+    texts, settings = hard_texts(), JaccardSettings(tile_rows=12)
+    found = group_similar_documents(documents(spark, texts), settings, count_links=False)
+    assert found.columns == ["doc_id", "n_shingles", "component_id"]
+    assert values(found, "doc_id", "component_id") == [(row[0], row[3]) for row in all_pairs(texts, settings)]
+
+
 def test_first_of_each_group_stays_with_its_columns(spark):
     text = " ".join(prose(Random(1), 80))
     source = documents(spark, [text, text, text + " more", text, None, None, "other"], [3, 3, 8, None, 1, 2, 3])

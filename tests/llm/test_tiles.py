@@ -1,20 +1,26 @@
-"""Tiles and cliques on points of a line, which link if they are at most 1 apart."""
+"""Tiles, cliques and clusters on points of a line, which link if they are at most 1 apart."""
 
 import numpy as np
+import pytest
 
 from tests.helpers import values
-from tests.llm.corpus import smallest_connected, table
+from tests.llm.corpus import table
 from vitalspark.llm.tiles import Cells, with_groups
 
 
-def test_a_tight_crowd_is_linked_without_comparing_its_pairs(spark):
-    points = np.concatenate((np.linspace(0, 0.4, 3_000), [0.8, 1.2, 1.9, 5, 5.5, 9]))
-    records = [(number.to_bytes(2), number, point) for number, point in enumerate(points.tolist())]
-    members = table(spark, "fingerprint binary, first_id bigint, point double", records)
-    members = members.selectExpr("*", "1L AS copies", "0 AS cell", "true AS asks", "true AS listed")
-    compared, oversized = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+class Line:
+    """Points in one cell, numbered from 0, with a count of the pairs compared and of the tiles that are too large."""
+
+    def __init__(self, spark, points: np.ndarray):
+        records = [(number.to_bytes(2), number, point) for number, point in enumerate(points.tolist())]
+        members = table(spark, "fingerprint binary, first_id bigint, point double", records)
+        self.members = members.selectExpr("*", "1L AS copies", "0 AS cell", "true AS asks", "true AS listed")
+        self.cells = Cells(self.members, ["cell"], "1 / 100")
+        self.compared, self.oversized = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def within(self, distance: float):
+        compared, oversized = self.compared, self.oversized
 
-    def within(distance: float):
         def compare(tile, asking, listed):
             compared.add(len(asking) * len(listed))
             oversized.add(int(len(tile) > 300))
@@ -22,13 +28,32 @@ def test_a_tight_crowd_is_linked_without_comparing_its_pairs(spark):
 
         return compare
 
-    cells = Cells(members, ["cell"], "1 / 100")
-    cliques = cells.find_cliques(within(0.5))
-    links = cells.verify(within(1), ["fingerprint"], cliques)
-    found = with_groups(members.selectExpr("first_id AS id", "fingerprint"), "id", links, cliques)
+    def groups(self, cliques):
+        links = self.cells.verify(self.within(1), ["fingerprint"], cliques)
+        return with_groups(self.members.selectExpr("first_id AS id", "fingerprint"), "id", links, cliques)
+
+
+def components(points: np.ndarray) -> dict[int, int]:
+    order = np.argsort(points)
+    stretches = np.split(order, np.flatnonzero(np.diff(points[order]) > 1) + 1)
+    return {number: int(stretch.min()) for stretch in stretches for number in stretch.tolist()}
 
-    linked = np.abs(points[:, None] - points) <= 1
-    groups = smallest_connected(range(len(points)), [(0, 3_000), (3_000, 3_001), (3_001, 3_002), (3_003, 3_004)])
-    expected = [(n, linked[n].sum() - 1, groups[n] if n >= 3_000 else 0) for n in range(len(points))]
+
+@pytest.mark.parametrize("outliers_first", [False, True])
+def test_a_tight_crowd_is_linked_without_comparing_its_pairs(spark, outliers_first):
+    crowd, outliers = np.linspace(0, 0.4, 3_000), [9, 0.8, 1.2, 1.9, 5, 5.5]
+    points = np.concatenate((outliers, crowd) if outliers_first else (crowd, outliers))
+    line = Line(spark, points)
+    found = line.groups(line.cells.find_cliques(line.within(0.5)))
+    linked, groups = np.abs(points[:, None] - points) <= 1, components(points)
+    expected = [(number, linked[number].sum() - 1, groups[number]) for number in range(len(points))]
     assert values(found, "id", "n_links", "component_id") == expected
-    assert compared.value < 15 * len(points) and not oversized.value
+    assert line.compared.value < 15 * len(points) and not line.oversized.value
+
+
+def test_a_crowd_wider_than_a_link_is_grouped_without_comparing_its_pairs(spark):
+    points = np.concatenate((np.random.default_rng(0).uniform(0, 1.8, 3_000), [2.7, 3.6, 5, 5.5, 9]))
+    line = Line(spark, points)
+    found = line.groups(line.cells.find_clusters(line.within(1)))
+    assert values(found, "id", "component_id") == sorted(components(points).items())
+    assert line.compared.value < 20 * len(points) and not line.oversized.value

@@ -50,11 +50,16 @@ class JaccardSettings:
             raise ValueError("Shingles need at least one word, and percent must be from 50 to 100")
 
 
-def group_similar_documents(documents: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
+def group_similar_documents(
+    documents: DataFrame, settings: JaccardSettings = JaccardSettings(), *, count_links: bool = True
+) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``n_links`` and ``component_id`` for each row of ``doc_id`` and ``text``.
 
     The component is the smallest id reachable by links. A text that is null or has no words links with nothing,
     nor does a row with a null id. Repeated rows are copies of each other, and further columns are ignored.
+
+    Without ``count_links`` there is no ``n_links``. The components are the same, but the near copies in a large
+    crowd are no longer compared with each other once they are known to be connected.
     """
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", f"{readable('text')} AS text", "xxhash64(text) AS version")
     columns = "doc_id bigint, version bigint, fingerprint binary, size bigint, band bigint, home boolean"
@@ -67,10 +72,12 @@ def group_similar_documents(documents: DataFrame, settings: JaccardSettings = Ja
     members = _cell_members(_allocate(postings), postings, entries)
     cells = Cells(members, ["cell"], f"greatest(1 / {settings.tile_rows}, least(1, bytes / {settings.tile_bytes}))")
     similar = partial(_similar_pairs, shingle_words=settings.shingle_words)
-    cliques = cells.find_cliques(partial(similar, percent=(100 + settings.percent) / 2))
-    links = cells.verify(partial(similar, percent=settings.percent), ["size", "fingerprint"], cliques)
+    linked, within_half = (partial(similar, percent=at) for at in (settings.percent, (100 + settings.percent) / 2))
+    cliques = cells.find_cliques(within_half) if count_links else cells.find_clusters(linked)
+    links = cells.verify(linked, ["size", "fingerprint"], cliques)
     rows = sketches.where("home").selectExpr("doc_id", "size AS n_shingles", "fingerprint")
-    return with_groups(rows, "doc_id", links, cliques)
+    groups = with_groups(rows, "doc_id", links, cliques)
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_similar_documents(documents: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
@@ -78,7 +85,8 @@ def drop_similar_documents(documents: DataFrame, settings: JaccardSettings = Jac
 
     Rows of one id are one document and stay or go together. Texts without words and null ids always stay.
     """
-    return without_ids(documents, group_similar_documents(documents, settings).where("component_id < doc_id"))
+    groups = group_similar_documents(documents, settings, count_links=False)
+    return without_ids(documents, groups.where("component_id < doc_id"))
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], settings: JaccardSettings) -> Iterator[pa.RecordBatch]:

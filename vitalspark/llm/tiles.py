@@ -6,7 +6,8 @@ of ``copies``. Candidate classes meet in *cells*, where those that ``ask`` are c
 per linked class, with its number of links and the smallest id that it reaches there.
 
 A crowd of nearly equal classes is not even compared. Those within half the linking distance of one *pivot* form
-a *clique*: by the triangle inequality all its pairs are linked, so its links follow from its size.
+a *clique*: by the triangle inequality all its pairs are linked, so its links follow from its size. Where only
+the groups are wanted, all that links lead to from the pivots is a *cluster*, whose inner pairs cannot change them.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -24,6 +25,9 @@ from vitalspark.llm.staging import broadcast_if_small, stage
 # Takes a tile and the row numbers of its asking and its listed classes, and gives a matrix of which are close.
 Comparison = Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]
 
+# A crowded cell tries several pivots, so that an outlier among them does not hide its crowd.
+MAX_PIVOTS = 8
+
 _CLASS = ("fingerprint", "first_id", "copies")
 
 
@@ -36,20 +40,22 @@ class Cells:
     share: str
 
     def find_cliques(self, within_half: Comparison) -> DataFrame | None:
-        """The classes close to the pivot of a cell that exceeds a tile, with their ``clique``; None without any."""
-        cells = self.members.groupBy(*self.keys).agg(*exprs("min(fingerprint) AS clique", f"sum({self.share}) AS load"))
-        crowded = stage(cells.where("load > 1").drop("load"), "crowded-cells")
-        if crowded.isEmpty():
+        """The classes close to a pivot, each in the largest ``clique`` that it can join; None without crowded cells."""
+        near = self._near_pivots(within_half)
+        if near is None:
             return None
-        crowds = self.members.join(broadcast_if_small(crowded), list(self.keys))
-        around_pivots = crowds.selectExpr("* EXCEPT (asks, listed)", "fingerprint = clique AS asks", "true AS listed")
-
-        def near_pivot(tile: pa.Table, pivot: np.ndarray, crowd: np.ndarray) -> pa.Table:
-            return tile.select([*_CLASS, "clique"]).take(crowd[within_half(tile, pivot, crowd)[0] | (crowd == pivot)])
-
-        schema = "fingerprint binary, first_id bigint, copies bigint, clique binary"
-        near = Cells(around_pivots, self.keys, self.share)._map_tiles(near_pivot, schema, ["fingerprint"])
-        return stage(near.groupBy(*_CLASS).agg(*exprs("min(clique) AS clique")), "cliques")
+        sizes = broadcast_if_small(stage(near.groupBy("clique").count(), "clique-sizes"))
+        largest = near.join(sizes, "clique").groupBy(*_CLASS).agg(*exprs("max_by(clique, (count, clique)) AS clique"))
+        return stage(largest, "cliques")
+
+    def find_clusters(self, linked: Comparison) -> DataFrame | None:
+        """Clusters, in the columns of ``find_cliques``. In their place they give exact groups, but no link counts."""
+        near = self._near_pivots(linked)
+        if near is None:
+            return None
+        roots = connected_components(near.select("fingerprint", "clique")).toDF("fingerprint", "root")
+        classes = near.select(*_CLASS).distinct().join(roots, "fingerprint", "left")
+        return stage(classes.selectExpr(*_CLASS, "coalesce(root, fingerprint) AS clique"), "clusters")
 
     def verify(self, compare: Comparison, order: Sequence[str], cliques: DataFrame | None) -> DataFrame:
         """Link each asking class with the close listed classes of its cell that precede it in ``order``.
@@ -59,6 +65,9 @@ class Cells:
         """
 
         def link_tile(tile: pa.Table, asking: np.ndarray, offered: np.ndarray) -> pa.Table | None:
+            asking, offered = asking[asking > offered[0]], offered[offered < asking[-1]]
+            if not len(asking):
+                return None
             linked = compare(tile, asking, offered) & (asking[:, None] > offered)
             if "clique" in tile.column_names and linked.any():
                 clique = tile["clique"].combine_chunks().dictionary_encode().indices.to_numpy()
@@ -70,19 +79,50 @@ class Cells:
         schema = "fingerprint binary, first_id bigint, links bigint, reached bigint"
         return stage(cells._map_tiles(link_tile, schema, order), "links")
 
+    def _near_pivots(self, close: Comparison) -> DataFrame | None:
+        """For the cells that exceed a tile, each class and every pivot close to it, as its ``clique``.
+
+        Pivots go into every tile of their cell, so there are only as many as fill a quarter of a side.
+        """
+        keys = list(self.keys)
+        draws = f"int(greatest(1, least({MAX_PIVOTS}, 0.25 / max({self.share})))) AS draws"
+        cells = self.members.groupBy(keys).agg(*exprs(draws, f"sum({self.share}) AS load"))
+        crowded = stage(cells.where("load > 1").drop("load"), "crowded-cells")
+        if crowded.isEmpty():
+            return None
+        drawn = (
+            self.members.join(broadcast_if_small(crowded), keys)
+            .groupBy(*keys, *exprs("pmod(hash(fingerprint), draws) AS draw"))
+            .agg(*exprs("min(fingerprint) AS fingerprint"))
+            .groupBy(keys)
+            .agg(*exprs("collect_list(fingerprint) AS pivots"))
+        )
+        crowds = self.members.join(broadcast_if_small(stage(drawn, "pivots")), keys).selectExpr(
+            "* EXCEPT (asks, listed, pivots)", "array_contains(pivots, fingerprint) AS asks", "true AS listed"
+        )
+
+        def near_pivots(tile: pa.Table, pivots: np.ndarray, crowd: np.ndarray) -> pa.Table:
+            pivot, member = np.nonzero(close(tile, pivots, crowd) | (pivots[:, None] == crowd))
+            classes = tile.select(_CLASS).take(crowd[member])
+            return classes.append_column("clique", tile["fingerprint"].take(pivots[pivot]))
+
+        schema = "fingerprint binary, first_id bigint, copies bigint, clique binary"
+        return stage(Cells(crowds, keys, self.share)._map_tiles(near_pivots, schema, ["fingerprint"]), "near-pivots")
+
     def _parted(self, cliques: DataFrame) -> "Cells":
-        """Split each cell so that its first clique never meets itself.
+        """Split each cell so that its largest clique never meets itself.
 
         In one part the other classes ask everyone, and in the second that clique asks the other classes.
         """
         members = self.members.join(broadcast_if_small(cliques.select("fingerprint", "clique")), "fingerprint", "left")
-        firsts = members.where("clique IS NOT NULL").groupBy(*self.keys).agg(*exprs("min(clique) AS first_clique"))
+        sizes = members.where("clique IS NOT NULL").groupBy(*self.keys, "clique").count()
+        largest = sizes.groupBy(*self.keys).agg(*exprs("max_by(clique, (count, clique)) AS largest"))
         parts = (
-            members.join(broadcast_if_small(stage(firsts, "cell-cliques")), list(self.keys), "left")
-            .selectExpr("*", "(clique = first_clique) IS TRUE AS inside")
-            .selectExpr("*", "explode(IF(first_clique IS NULL, array(false), array(false, true))) AS second")
+            members.join(broadcast_if_small(stage(largest, "cell-cliques")), list(self.keys), "left")
+            .selectExpr("*", "(clique = largest) IS TRUE AS inside")
+            .selectExpr("*", "explode(IF(largest IS NULL, array(false), array(false, true))) AS second")
             .selectExpr(
-                "* EXCEPT (asks, listed, clique, first_clique, inside)",
+                "* EXCEPT (asks, listed, clique, largest, inside)",
                 "asks AND inside = second AS asks",
                 "listed AND NOT (inside AND second) AS listed",
                 "coalesce(clique, fingerprint || X'00') AS clique",
