@@ -2,6 +2,7 @@
 
 import gzip
 import io
+import zlib
 from datetime import UTC, datetime
 from hashlib import sha256
 
@@ -42,7 +43,7 @@ def test_headers_of_odd_rows(spark, tmp_path):
     body = "z" * 100
     pages = [(None, None, body), (4, "http://a/b c\r\nWARC-Type: x", body), (4, "", body), (None, "u", "alone" * 30)]
     write_archives(table(spark, PAGES, pages), str(tmp_path / "out"), captured_at=datetime(2025, 1, 2, tzinfo=UTC))
-    raw = b"".join(gzip.decompress(path.read_bytes()) for path in (tmp_path / "out").glob("*.gz"))
+    raw = b"".join(gzip.decompress(path.read_bytes()) for path in (tmp_path / "out").glob("part-*"))
     headers = [header for header, _ in parse_records(io.BytesIO(raw), "all")]
     assert sorted((each["warc-type"], each.get("page-id", ""), each["warc-target-uri"]) for each in headers) == [
         ("response", "", "u"),
@@ -55,6 +56,22 @@ def test_headers_of_odd_rows(spark, tmp_path):
     assert raw.startswith(b"WARC/1.1\r\n") and raw.count(f"\r\n\r\n{body}\r\n\r\n".encode()) == 2
 
 
+def test_every_record_can_be_unpacked_on_its_own(spark, tmp_path):
+    bodies = ["", LOOKS_LIKE_A_RECORD, "y" * (1 << 24), "last"]
+    pages = table(spark, PAGES, [(number, "u", body) for number, body in enumerate(bodies)])
+    write_archives(pages.coalesce(1), str(tmp_path / "out"))
+    members = []
+    for path in (tmp_path / "out").glob("part-*"):
+        rest = path.read_bytes()
+        while rest:
+            unpacker = zlib.decompressobj(wbits=31)
+            members.append([payload for _, payload in parse_records(io.BytesIO(unpacker.decompress(rest)), path.name)])
+            assert unpacker.eof
+            rest = unpacker.unused_data
+    assert sorted(filter(None, members)) == sorted([body.encode()] for body in bodies)
+    assert read_archives(spark, str(tmp_path / "out")).count() == len(bodies)
+
+
 def test_archives_of_other_writers(spark, tmp_path):
     records = [
         record("warcinfo", "", b"software: none"),

@@ -6,12 +6,14 @@ records, which hold only headers and name that response. Finding the groups shuf
 
 import gzip
 import io
+import zlib
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from vitalspark.functions.sql import exprs, identifier, listed, once, string_literal
@@ -32,6 +34,7 @@ _HEADERS = {
 }
 _RECORD = pa.schema({"archive": pa.string(), **dict.fromkeys(_HEADERS, pa.string()), "payload": pa.binary()})
 _GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_FORMAT = 16 + zlib.MAX_WBITS
 
 
 def write_archives(
@@ -42,12 +45,13 @@ def write_archives(
     captured_at: datetime | None = None,
     records_per_file: int = 5_000,
 ) -> None:
-    """Write a record for each row of ``page_id``, ``url`` and ``html``, into gzipped archives in a new folder.
+    """Write a record for each row of ``page_id``, ``url`` and ``html``, into archives in a new folder.
 
     The payload is the HTML in UTF-8, empty if null. Among equal payloads of at least ``min_revisit_bytes``, the
     smallest ``page_id`` is the response; rows that repeat this id are responses too, and a null id comes last.
     A missing URL is written as ``about:blank``, and further columns are ignored. Every record gets fresh headers,
     dated ``captured_at`` or now. Spark's own writer commits the files, so a retried task adds no records.
+    Records are gzipped one by one, as the standard recommends, so that an index can point a reader to any of them.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     captures = _captures(pages, date)
@@ -59,8 +63,20 @@ def write_archives(
         .where("copies > 1")
     )
     # Staged, the originals have a known size: Spark broadcasts a few, and else splits the partitions of hot digests.
-    records = captures.join(stage(originals, "warc-originals"), "digest", "left").selectExpr(_record_text(date))
-    records.write.option("maxRecordsPerFile", records_per_file).text(folder, compression="gzip", lineSep="\r\n\r\n")
+    records = captures.join(stage(originals, "warc-originals"), "digest", "left")
+    member = F.arrow_udf(_open_members, "binary")(F.expr(_record_text(date)).cast("binary"))
+    lines = records.select(member.cast("string").alias("value"))
+    lines.write.option("maxRecordsPerFile", records_per_file).text(folder, compression="none", lineSep="\0")
+
+
+def _open_members(records: pa.Array) -> pa.Array:
+    """Each record in gzip, short of a final zero byte, which the text writer adds as its line separator.
+
+    A gzip member ends in the highest byte of its length. Where that is not zero, an empty member follows.
+    """
+    empty = zlib.compress(b"", wbits=_GZIP_FORMAT)
+    members = (zlib.compress(record, wbits=_GZIP_FORMAT) for record in records.to_pylist())
+    return pa.array([(member + empty if member[-1] else member)[:-1] for member in members], pa.binary())
 
 
 def _captures(pages: DataFrame, date: str) -> DataFrame:
@@ -77,7 +93,7 @@ def _captures(pages: DataFrame, date: str) -> DataFrame:
 
 
 def _record_text(date: str) -> str:
-    """SQL for a whole record but the two line ends that close it."""
+    """SQL for a whole record, with the two line ends that close it."""
     is_revisit = "original IS NOT NULL AND NOT page_id <=> original.page_id"
     http = _header_lines(
         "HTTP/1.1 200 OK", {"Content-Type": "'text/html; charset=utf-8'", "Content-Length": "octet_length(payload)"}
@@ -100,7 +116,7 @@ def _record_text(date: str) -> str:
         "Content-Type": "'application/http; msgtype=response'",
         "Content-Length": f"octet_length({http}) + octet_length({body})",
     }
-    return f"concat({_header_lines('WARC/1.1', fields)}, {http}, {body})"
+    return rf"concat({_header_lines('WARC/1.1', fields)}, {http}, {body}, '\r\n\r\n')"
 
 
 def _header_lines(first_line: str, fields: dict[str, str]) -> str:
