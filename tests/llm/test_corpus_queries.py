@@ -6,6 +6,7 @@ from hashlib import sha256
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -83,12 +84,27 @@ def test_leaks_are_the_copied_items(results, data_dir, texts):
 
 def test_secret_digests(results, texts):
     for row, text in zip(results[queries.secret_report].result(), texts.values(), strict=True):
-        fixed = [f"{kind}:{start}:{end}" for kind, start, end in expected_secrets(text) if "entropy" not in kind]
+        secrets = expected_secrets(text, whole_matches=True)
+        fixed = [f"{kind}:{start}:{end}" for kind, start, end in secrets if "entropy" not in kind]
         assert row["base_sha256"] == sha256(",".join(fixed).encode()).hexdigest()
         assert row["n_assign"] + row["n_access"] + row["n_hex"] == len(fixed)
         assert set(fixed) <= set(row["spans"].split(","))
 
 
+def test_a_reported_assignment_starts_at_its_keyword(spark, tmp_path):
+    # The credentials are made up for the test.
+    expected = {
+        "😀 PassWord = 'hunter2'": "assign:2:21",
+        "password=short token=sixsix": "assign:15:27",
+        f"token={'ab' * 12} AKIA{'Z' * 16}": "assign:0:30,hex:6:30,access:31:51",
+        None: "",
+    }
+    pq.write_table(pa.table({"doc_id": range(len(expected)), "text": list(expected)}), tmp_path / "documents.parquet")
+    for row, spans in zip(rows(queries.secret_report(spark, str(tmp_path)), "doc_id"), expected.values(), strict=True):
+        assert (row["spans"], row["base_sha256"]) == (spans, sha256(spans.encode()).hexdigest())
+        assert all(row[f"n_{kind}"] == spans.count(kind) for kind in ("assign", "access", "hex"))
+
+
 def test_held_out_quality(results, data_dir):
     labels, scored = by_id(data_dir, "labels", "quality"), results[queries.quality_scores].result()
     assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2) for row in scored)

@@ -29,8 +29,9 @@ def highest_entropy(run: str, window: int) -> float:
     return max(-sum(n / window * math.log2(n / window) for n in each) for each in counts)
 
 
-def expected_secrets(text: str) -> list[tuple[str, int, int]]:
-    found = [("assign", *match.span(2)) for match in ASSIGNMENT.finditer(text) if len(match[2]) >= 6]
+def expected_secrets(text: str, whole_matches: bool = False) -> list[tuple[str, int, int]]:
+    group = 0 if whole_matches else 2
+    found = [("assign", *match.span(group)) for match in ASSIGNMENT.finditer(text) if len(match[2]) >= 6]
     found += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
     found += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
     for kind, alphabet, window, min_bits in CHARACTER_CLASSES:
@@ -62,6 +63,12 @@ def test_spans_equal_a_plain_scan(spark):
     assert "Python" not in physical_plan(found)
 
 
+def test_whole_matches_equal_a_plain_scan(spark):
+    texts, settings = littered_texts(), ScanSettings(allowed_values=(), allowed_leads=(), whole_matches=True)
+    found = find_secrets(documents(spark, texts), settings)
+    assert spans(rows(found, "doc_id")) == [expected_secrets(text or "", whole_matches=True) for text in texts]
+
+
 def test_redaction_masks_exactly_the_spans(spark):
     def masked(text: str) -> str:
         parts, done = [], 0

@@ -12,7 +12,7 @@ from vitalspark.llm.jaccard_join import JaccardSettings, group_similar_documents
 from vitalspark.llm.license_scan import scan_licenses
 from vitalspark.llm.packing import pack_pieces
 from vitalspark.llm.quality import QualityModel, train_quality_model
-from vitalspark.llm.secret_scan import PATTERN_KINDS, find_secrets
+from vitalspark.llm.secret_scan import PATTERN_KINDS, ScanSettings, find_secrets
 from vitalspark.llm.staging import configure
 from vitalspark.llm.token_counts import Vocabulary, count_tokens
 from vitalspark.llm.token_pieces import cut_documents
@@ -49,13 +49,16 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the number of secrets of each fixed pattern, a digest of those, and all spans as text."""
+    """Per document, the number of secrets of each fixed pattern, a digest of those, and all spans as text.
+
+    The span of a fixed pattern is its whole match, so that of an assignment starts at the keyword.
+    """
 
     def joined(spans: str) -> str:
         return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
     by_pattern = f"filter(secrets, s -> s.kind IN ({string_list(PATTERN_KINDS)}))"
-    return find_secrets(read_corpus(spark, data_dir, "documents")).selectExpr(
+    return find_secrets(read_corpus(spark, data_dir, "documents"), ScanSettings(whole_matches=True)).selectExpr(
         "doc_id",
         *(f"bigint(size(filter(secrets, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in PATTERN_KINDS),
         f"sha2({joined(by_pattern)}, 256) AS base_sha256",

@@ -69,11 +69,15 @@ _MICRO = 1_000_000
 
 @dataclass(frozen=True)
 class ScanSettings:
-    """The character classes, and the allow-list as regular expressions for a candidate and the text before it."""
+    """The character classes, and the allow-list as regular expressions for a candidate and the text before it.
+
+    The span of an assignment is its value, or with ``whole_matches`` everything from its keyword to the value's end.
+    """
 
     classes: tuple[CharacterClass, ...] = CHARACTER_CLASSES
     allowed_values: tuple[str, ...] = ALLOWED_VALUES
     allowed_leads: tuple[str, ...] = ALLOWED_LEADS
+    whole_matches: bool = False
 
 
 def find_secrets(documents: DataFrame, settings: ScanSettings = ScanSettings()) -> DataFrame:
@@ -103,10 +107,10 @@ def _secrets(settings: ScanSettings) -> str:
     """The ordered secrets of ``text``. Two cheap tests spare most texts the scans that cannot match."""
     alphabet = string.ascii_letters + string.digits + "".join(each.alphabet for each in settings.classes)
     shortest = min(ACCESS_KEY.min_length, HEX_STRING.min_length, *(each.window for each in settings.classes))
-    in_runs = [_pattern_spans(ACCESS_KEY), _pattern_spans(HEX_STRING)]
+    in_runs = [_pattern_spans(ACCESS_KEY, settings), _pattern_spans(HEX_STRING, settings)]
     in_runs += [_entropy_spans(each, settings) for each in settings.classes]
     found = (
-        f"IF(contains(text, '=') OR contains(text, ':'), {_pattern_spans(ASSIGNMENT)}, array())"
+        f"IF(contains(text, '=') OR contains(text, ':'), {_pattern_spans(ASSIGNMENT, settings)}, array())"
         f" || IF(text RLIKE {string_literal(_run_of(alphabet, shortest))}, concat({listed(in_runs)}), array())"
     )
     kinds = f"array({string_list([*PATTERN_KINDS, *(each.kind for each in settings.classes)])})"
@@ -120,8 +124,11 @@ def _run_of(alphabet: str, min_length: int) -> str:
     return f"(?<![{members}])[{members}]{{{min_length},}}"
 
 
-def _pattern_spans(secret: SecretPattern) -> str:
-    return _spans(secret.kind, _matches(secret.pattern, secret.group), f"length(m.value) >= {secret.min_length}")
+def _pattern_spans(secret: SecretPattern, settings: ScanSettings) -> str:
+    spanned, value = secret.group, "m.value"
+    if settings.whole_matches and secret.group:
+        spanned, value = 0, f"regexp_extract(m.value, {string_literal(secret.pattern)}, {secret.group})"
+    return _spans(secret.kind, _matches(secret.pattern, spanned), f"length({value}) >= {secret.min_length}")
 
 
 def _entropy_spans(characters: CharacterClass, settings: ScanSettings) -> str:
