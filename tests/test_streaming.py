@@ -21,7 +21,7 @@ from vitalspark.plans.workspace import Workspace
 from vitalspark.sinks.table import Table
 from vitalspark.sources.tables import read_table
 from vitalspark.streaming import daily, ingest, monitoring, trends
-from vitalspark.streaming.feeds import read_feed, replay, replay_in_order
+from vitalspark.streaming.feeds import read_feed, replay, replay_in_order, replay_table
 
 
 @pytest.fixture(scope="module")
@@ -99,6 +99,35 @@ def test_a_moved_cycle_rewrites_its_old_and_new_day_and_no_other(spark, tmp_path
     assert [date.day for date in values(table.history(), "date")] == [1, 2, 2, 3]
 
 
+@pytest.mark.parametrize("quiet_days", [1, 100], ids=["bulk", "small"])
+def test_corrections_rewrite_only_their_days_and_a_bulk_batch_copies_no_history(
+    spark, tmp_path, workspace, monkeypatch, quiet_days
+):
+    def cycle(name: str, day: int, updated: int = 1) -> dict:
+        return dict(id=name, start_at=f"2025-06-0{day}", updated_at=f"2025-07-0{updated}")
+
+    def sleep(cycle_id: str, updated: int) -> dict:
+        return dict(id="s", cycle_id=cycle_id, updated_at=f"2025-07-0{updated}", score={"respiratory_rate": 15.0})
+
+    staged, stage, landing = [], daily.stage, iter(range(1_000))
+    monkeypatch.setattr(daily, "stage", lambda df, purpose: staged.append(purpose) or stage(df, purpose))
+    quiet = [dict(id=f"quiet{n}", start_at=f"{1900 + n}-01-01") for n in range(quiet_days)]
+    feeds = Feeds(spark, tmp_path, "cycles", "sleeps")
+    for batch in (
+        {"cycles": [*quiet, cycle("a", 1), cycle("b", 2), cycle("c", 3), cycle("d", 5, 2)], "sleeps": [sleep("a", 1)]},
+        {"cycles": [cycle("c", 4, 2), cycle("d", 6)], "sleeps": [sleep("b", 2)]},
+    ):
+        for name, arrivals in batch.items():
+            feeds.deliver(name, [dict(row, user_id=1, seq=next(landing)) for row in arrivals])
+        streams = dict(zip(("cycle", "sleep"), feeds.streams, strict=True))
+        daily.start_daily_refresh(streams, workspace).awaitTermination()
+    table = daily.live_daily_table(workspace)
+    found = values(table.read().where("year(date) = 2025"), "date", "resp_rate")
+    assert [(date.day, rate) for date, rate in found] == [(1, None), (2, 15.0), (4, None), (5, None)]
+    assert [part.where("year(date) < 2025").count() for part in (table.read(), table.history())] == [quiet_days] * 2
+    assert ("history" in staged) == (quiet_days == 100)
+
+
 def test_fatigue_alerts(spark, tmp_path, tables, workspace):
     feeds = Feeds(spark, tmp_path, "daily_history")
     feeds.run_with_a_crash(tables, lambda: trends.start_fatigue_alerts(*feeds.streams, workspace))
@@ -144,3 +173,15 @@ def test_a_replay_delivers_every_row_over_several_batches(spark, tmp_path, in_or
         writer.option("checkpointLocation", str(tmp_path)).trigger(availableNow=True).start().awaitTermination()
     delivered = [n for batch in batches for n in batch]
     assert (len(batches), delivered if in_order else sorted(delivered)) == (3, list(range(300)))
+
+
+@pytest.mark.parametrize(("files", "in_place"), [(1, False), (4, False), (8, True)])
+def test_a_table_of_enough_files_is_replayed_without_a_copy(spark, tmp_path, files, in_place):
+    folder, batches = tmp_path / "cycles.parquet", []
+    spark.range(240, numPartitions=files).selectExpr("id AS seq").write.parquet(str(folder))
+    stream = replay_table(spark, str(tmp_path), "cycles").selectExpr("seq", "_metadata.file_path AS path")
+    writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(rows(batch)))
+    writer.option("checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True).start().awaitTermination()
+    delivered = [row for batch in batches for row in batch]
+    assert (len(batches), sorted(row["seq"] for row in delivered)) == (3, list(range(240)))
+    assert {str(folder) in row["path"] for row in delivered} == {in_place}

@@ -1,7 +1,7 @@
 """From records to one row per cycle, and on to one row per user and day.
 
-No step groups by user alone, and every ranking or total combines rows before
-the shuffle, so an account that many installations share spreads over the cluster like any other.
+No step groups by user alone. The cycles of one user and date are sorted together, and every other ranking or total
+combines rows before the shuffle, so an account that many installations share still spreads over the cluster.
 """
 
 from collections.abc import Sequence
@@ -100,7 +100,9 @@ def collapse_daily(cycles: DataFrame) -> DataFrame:
 
     Each metric is separately the first non-null value in order of cycle start, id and landing.
     """
-    turn = "struct(cycle_start, cycle_id IS NULL, cycle_id, cycle_seq) AS turn"
+    # Every metric keeps a turn of its own while it is aggregated, so a number is much cheaper than the sort key.
+    order = "cycle_start, cycle_id NULLS LAST, cycle_seq"
+    turn = f"row_number() OVER (PARTITION BY {listed(DAY_KEY)} ORDER BY {order}) AS turn"
     ordered = cycles.where("date IS NOT NULL").selectExpr("*", turn)
     firsts = [
         f"min_by({name}, turn) FILTER (WHERE {name} IS NOT NULL) AS {name}"

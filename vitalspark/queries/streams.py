@@ -10,11 +10,11 @@ from vitalspark.plans.workspace import Workspace
 from vitalspark.session import run_together
 from vitalspark.sources.tables import read_table
 from vitalspark.streaming import daily, ingest, monitoring, trends
-from vitalspark.streaming.feeds import replay, replay_in_order
+from vitalspark.streaming.feeds import replay_in_order, replay_table
 
 
 def _streams(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
-    return run_together(spark, *(partial(replay, read_table(spark, data_dir, name)) for name in tables))
+    return run_together(spark, *(partial(replay_table, spark, data_dir, name) for name in tables))
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

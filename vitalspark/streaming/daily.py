@@ -1,13 +1,15 @@
 """Keeping the daily table current as records and their corrections stream in.
 
-A batch is appended to a store of copies, from which the history of its users is read once. That tells which
-days the batch touches and which records those days are made of, and only these days are rebuilt. The first
+A batch is appended to a store of copies. The history of its users tells which days the batch touches, and only
+these days are written anew. A small batch first narrows that history to the records those days are made of. A bulk
+batch needs too many of them for that to pay, and reads each endpoint's columns straight from the store. The first
 batch, usually the largest, has no history to look up.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitalspark import schemas
@@ -16,13 +18,19 @@ from vitalspark.operators.landed import current_copies, landed_rows, typed_recor
 from vitalspark.operators.ranking import top_per_key
 from vitalspark.operators.skew import distinct_users
 from vitalspark.plans.workspace import Workspace
-from vitalspark.session import materialize, stage
+from vitalspark.session import stage
 from vitalspark.sinks.buckets import KeyedTable
 from vitalspark.streaming.runner import start
 
 _COPY_KEY = ("record_key", "user_id", "endpoint")
 _COPY_RANK = ("updated_at", "seq")
 
+# A bulk batch brings at least this share of the rows in its buckets. That chooses a plan, not a result.
+_BULK_SHARE = 0.1
+
+# The most user ids that are ever broadcast.
+_BROADCAST_USERS = 1_000_000
+
 
 def live_daily_table(workspace: Workspace) -> KeyedTable:
     """The daily table that ``start_daily_refresh`` maintains."""
@@ -36,7 +44,8 @@ def start_daily_refresh(
 
     Rows may arrive in any order. The table always equals a batch build of all that has arrived.
     """
-    stream = landed_rows(tables)
+    # Spark does not prune columns across foreachBatch, so a stream reads all that it is left with.
+    stream = landed_rows(tables).drop("snapshot_at", *schemas.FLAT_DETAIL.names)
     schema = _as_stored(stream).schema.toNullable()
     copies = workspace.live_table("current_copies", schema, _COPY_KEY, rank=_COPY_RANK)
     daily = live_daily_table(workspace)
@@ -46,11 +55,8 @@ def start_daily_refresh(
         if not daily.exists():
             daily.upsert(daily_table(arrivals), label)
             return
-        history = stage(copies.history(distinct_users(arrivals)), "history")
-        days = materialize(_touched_days(history, arrivals))
-        needed = history.join(_contributors(history, days), list(_COPY_KEY), "semi")
-        records = materialize(top_per_key(needed, _COPY_KEY, _COPY_RANK))
-        rebuilt = days.join(daily_table(records), list(DAY_KEY), "left")
+        days, needed = _days_to_refresh(copies, arrivals)
+        rebuilt = days.join(daily_table(_newest(needed)), list(DAY_KEY), "left")
         daily.upsert(rebuilt.selectExpr("*", "workout_count IS NULL AS removed"), label)
 
     return start(stream, workspace, "daily_refresh", apply, interval)
@@ -61,17 +67,46 @@ def _as_stored(landed: DataFrame) -> DataFrame:
     return typed_records(landed).selectExpr(key, "updated_at", *DAILY_INPUTS)
 
 
+def _days_to_refresh(copies: KeyedTable, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The days that a batch touches, and all stored copies of at least the records that these days are made of."""
+    users = distinct_users(arrivals)
+    stored, few_users = copies.scan(copies.buckets_of(users)), users.count() <= _BROADCAST_USERS
+    history = stored.join(F.broadcast(users) if few_users else users, "user_id", "semi")
+    if arrivals.count() >= _BULK_SHARE * stored.count():
+        history = history if few_users else stored
+        return stage(_touched_days(history, arrivals), "days"), history
+    history = stage(history, "history")
+    days = stage(_touched_days(history, arrivals), "days")
+    return days, stage(_alike(history, _contributors(history, days), _COPY_KEY), "needed")
+
+
+def _newest(stored: DataFrame) -> DataFrame:
+    """The current copy of each record. A batch stores at most one, so none need be dropped before the shuffle."""
+    dealt = stored.withColumn("_hash", F.xxhash64(*_COPY_KEY)).repartition("_hash")
+    return top_per_key(dealt, ("_hash", *_COPY_KEY), _COPY_RANK).drop("_hash")
+
+
+def _alike(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` have the hash of those of some other row, which is far cheaper to sort than ids.
+
+    No match is ever lost, and a collision only has a day refreshed or a record read in vain.
+    """
+    hashes = others.select(F.xxhash64(*keys).alias("_hash"))
+    return rows.withColumn("_hash", F.xxhash64(*keys)).join(hashes, "_hash", "semi").drop("_hash")
+
+
 def _touched_days(history: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The dates on which any copy of an arrived record counts. A night counts on the date of its cycle."""
-    touched = history.join(arrivals, list(_COPY_KEY), "semi")
-    cycle_ids = touched.where(IS_NIGHT).select(*CYCLE_KEY).distinct()
-    their_cycles = history.where("endpoint = 'cycle'").join(cycle_ids, list(CYCLE_KEY), "semi")
+    touched = _alike(history, arrivals, _COPY_KEY)
+    nights = touched.where(f"{IS_NIGHT} AND cycle_id IS NOT NULL").select(*CYCLE_KEY).distinct()
+    their_cycles = _alike(history.where("endpoint = 'cycle' AND cycle_id IS NOT NULL"), nights, CYCLE_KEY)
     dated = touched.where(f"NOT {IS_NIGHT}").unionByName(their_cycles)
     return dated.select(*DAY_KEY).where("date IS NOT NULL").distinct()
 
 
 def _contributors(history: DataFrame, days: DataFrame) -> DataFrame:
     """The keys of the records of which any copy counts on one of the given days."""
-    dated = history.where(f"NOT {IS_NIGHT}").join(days, list(DAY_KEY), "semi")
-    nights = history.where(IS_NIGHT).join(dated.where("endpoint = 'cycle'"), list(CYCLE_KEY), "semi")
-    return dated.unionByName(nights).select(*_COPY_KEY)
+    dated = _alike(history.where(f"NOT {IS_NIGHT} AND date IS NOT NULL"), days, DAY_KEY)
+    nights = history.where(f"{IS_NIGHT} AND cycle_id IS NOT NULL")
+    cycles = dated.where("endpoint = 'cycle' AND cycle_id IS NOT NULL")
+    return dated.unionByName(_alike(nights, cycles, CYCLE_KEY)).select(*_COPY_KEY)

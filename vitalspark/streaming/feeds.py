@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from vitalspark import filesystem
 from vitalspark.functions.sql import listed
 from vitalspark.session import configure, scratch_folder
+from vitalspark.sources.tables import read_table
 
 
 def read_feed(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1_000) -> DataFrame:
@@ -31,6 +32,17 @@ def replay(table: DataFrame, batches: int = 3) -> DataFrame:
     return read_feed(spark, folder, table.schema, max(1, ceil(written / batches)))
 
 
+def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
+    """Like ``replay`` for an input table. A plain folder with files enough for the batches is read without a copy."""
+    table = read_table(spark, data_dir, name)
+    files = table.inputFiles()
+    files_per_batch = ceil(len(files) / batches)
+    is_plain = all(path.rpartition("/")[0].endswith(f"/{name}.parquet") for path in files)
+    if is_plain and len(files) > files_per_batch * (batches - 1):
+        return read_feed(spark, f"{data_dir}/{name}.parquet", table.schema, files_per_batch)
+    return replay(table, batches)
+
+
 def replay_in_order(table: DataFrame, time_column: str, batches: int = 3) -> Iterator[DataFrame]:
     """Add a table to a stream in slices of time, oldest first, and yield that same stream after each.
 
