@@ -110,6 +110,16 @@ def test_misleading_class_names_do_not_hide_the_article(spark):
     assert values(labelled, "main_text") == ["Title\n\nBody."] * 3
 
 
+def test_doubtful_markup_gives_no_label(spark):
+    pages = [
+        "<h1>Title</h1><article><p>The body of the story.</article>",
+        "<article><header><h2>Title</h2></header><p>The body of the story.</article>",
+        "<div><p>The body of the story.</div><div><article><p>A reply.</article></div>",
+    ]
+    labelled = label_by_markup(table(spark, "html string", [(page,) for page in pages]))
+    assert values(labelled, "main_text") == [None] * 3
+
+
 def test_markup_labels_a_bounded_sample(spark):
     marked = [labelled_page(seed) for seed in range(20)]
     source = table(spark, LABELLED, [*marked, *marked, labelled_page(1, semantic=False), (None, None)]).select("html")

@@ -157,7 +157,10 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
 
 
 def label_by_markup(pages: DataFrame, bounds: TrainingBounds = TrainingBounds()) -> DataFrame:
-    """``html`` and ``main_text`` of a sample of the pages that mark their main text as an ``article``."""
+    """``html`` and ``main_text`` of a sample of the pages that mark their main text as an ``article``.
+
+    The text is null where the markup is in doubt: a headline, or most of the prose, lies unmarked beside the article.
+    """
 
     @F.arrow_udf("string")
     def marked(htmls: pa.Array) -> pa.Array:
@@ -168,13 +171,16 @@ def label_by_markup(pages: DataFrame, bounds: TrainingBounds = TrainingBounds())
 
 
 def _marked_text(page: Page) -> str | None:
-    ancestries = _ancestries(page)
-    marked = (
-        text
-        for text, _, element in page.blocks
-        if _is_article(ancestries[element]) or (element.tag == "h1" and _is_lead(ancestries[element]))
-    )
-    return BLOCK_SEPARATOR.join(marked) or None
+    ancestries, marked, beside = _ancestries(page), [], 0
+    for text, linked, element in page.blocks:
+        ancestry = ancestries[element]
+        if _is_article(ancestry) or (element.tag == "h1" and _is_lead(ancestry)):
+            marked.append(text)
+        elif (ancestry.clutter is None or _is_lead(ancestry)) and len(text) > linked:
+            if element.tag in ("h1", "h2") and not marked:
+                return None
+            beside += 0 if _is_lead(ancestry) else len(text) - linked
+    return BLOCK_SEPARATOR.join(marked) if sum(map(len, marked)) > beside else None
 
 
 def _sample(pages: DataFrame, bounds: TrainingBounds) -> DataFrame:
